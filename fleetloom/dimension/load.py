@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetloom.dimension.schema import DIMENSION_SCHEMA, VEHICLES
-from fleetloom.functions.dates import moment
 from fleetloom.operators import scd
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest, require_unique
@@ -41,7 +40,7 @@ def retire_missing(staged: DataFrame, dimension: SnapshotTable) -> JobResult:
     if closing_time is None:
         log.info("staging has no ingest time; %s stays as it is", dimension)
         return JobResult(SKIPPED)
-    dimension.replace(scd.close_missing(read_versions(dimension), staged, VEHICLES, moment(closing_time)))
+    dimension.replace(scd.close_missing(read_versions(dimension), staged, VEHICLES, closing_time))
     return JobResult(DONE)
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.dimension import load, reports
-from fleetloom.dimension.schema import DIMENSION, VEHICLES
+from fleetloom.dimension.dataset import DIMENSION
+from fleetloom.dimension.schema import VEHICLES
 from fleetloom.operators import scd, timeline
 from fleetloom.operators.latest import keep_latest
 from fleetloom.results import SKIPPED
 from fleetloom.storage.snapshot import new_table, store
-from fleetloom.vehicles.schema import LANDING, RECENCY, STAGING, delivery_date
+from fleetloom.vehicles.dataset import LANDING, STAGING
+from fleetloom.vehicles.schema import RECENCY, delivery_date
 from fleetloom.vehicles.staging import conform_records
 
 PLATE_AND_LEASE = ("registration_number", "leasing_company", "leasing_contract_ref")

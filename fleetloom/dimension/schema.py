@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql.types import BooleanType, StructField, StructType, TimestampNTZType
 
 from fleetloom.operators.scd import DimensionSpec
-from fleetloom.sources.dataset import DatasetTable
 from fleetloom.vehicles.schema import STAGING_SCHEMA
 
 # The day on which the dimension's history begins. Older records are valid from then.
@@ -27,5 +26,3 @@ DIMENSION_SCHEMA = StructType(
         StructField("is_current", BooleanType()),
     ]
 )
-
-DIMENSION = DatasetTable("vehicle_dimension", DIMENSION_SCHEMA)

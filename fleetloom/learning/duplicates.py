@@ -1,8 +1,8 @@
 """Finding keys that probably describe one vehicle although neither chassis number nor plate says so.
 
-A rule is a set of traits that survive a resale. Keys with chassis numbers show how often two keys that agree in a rule's
-traits are the same vehicle, and the rules that are mostly right are then applied to all keys. Pairs are only ever
-counted, from the sizes of groups, and never listed.
+A rule is a set of traits that survive a resale. Keys with chassis numbers show how often two keys that agree in a
+rule's traits are the same vehicle, and the rules that are mostly right are then applied to all keys. Pairs are only
+ever counted, from the sizes of groups, and never listed.
 """
 
 import logging
@@ -23,19 +23,23 @@ Rule = tuple[str, ...]
 
 TRAITS = ("model", "vehicle_date", "tank_capacity", "battery_capacity", "co2", "horse_power")
 CANDIDATE_RULES = tuple(rule for size in (3, 4) for rule in combinations(TRAITS, size))
+SAME_PLATE = ("plate",)
 MIN_PRECISION = 0.9
 
 
 def find_duplicates(dimension: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
     """Pairs of a key and the least key that a good rule matches it with, where no chassis number or plate is shared.
 
-    ``confidence`` is the precision of the best such rule and ``matched_on`` its traits. ``chassis`` says whether a
-    number is ``missing`` or the two ``differ``, in which case the pair deserves more doubt.
+    ``matched_on`` names the traits of the best such rule, and ``chassis`` says whether a number is ``missing`` or the
+    two ``differ``. ``probability`` is the rule's precision, lowered by the evidence of two different numbers.
     """
     profiles = materialize(vehicle_profiles(dimension), "vehicle_profiles")
-    rules = {rule: precision for rule, precision in measure_rules(profiles).items() if precision >= min_precision}
+    precisions = measure_rules(profiles, [SAME_PLATE, *CANDIDATE_RULES])
+    # Keys that share a plate show how often one vehicle is on record under two chassis numbers.
+    mismatch_rate = 1 - precisions.pop(SAME_PLATE)
+    rules = {rule: precision for rule, precision in precisions.items() if precision >= min_precision}
     log.info("%d of %d matching rules reach a precision of %s", len(rules), len(CANDIDATE_RULES), min_precision)
-    return apply_rules(profiles, rules)
+    return apply_rules(profiles, rules, mismatch_rate)
 
 
 def vehicle_profiles(dimension: DataFrame) -> DataFrame:
@@ -46,22 +50,23 @@ def vehicle_profiles(dimension: DataFrame) -> DataFrame:
         "chassis": serial_number("chassis_number"),
         "plate": serial_number("registration_number"),
     }
-    versions = dimension.dropna(subset=VEHICLES.key).withColumns(values)
-    last_known = (F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*VEHICLES.order))).alias(name) for name in values)
-    return versions.groupBy(VEHICLES.key).agg(*last_known)
+    position = F.struct(*VEHICLES.order)
+    last_known = (F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name) for name in values)
+    return dimension.dropna(subset=VEHICLES.key).withColumns(values).groupBy(VEHICLES.key).agg(*last_known)
 
 
-def measure_rules(profiles: DataFrame, rules: Sequence[Rule] = CANDIDATE_RULES) -> dict[Rule, float]:
-    """Per rule, the share of the pairs it matches that have one chassis number; little evidence pulls it toward a half."""
-    same_chassis = _signatures(profiles.dropna(subset="chassis"), rules).groupBy("rule", "signature", "chassis").count()
-    groups = same_chassis.groupBy("rule", "signature").agg(
-        F.expr("double(sum(count)) AS size"), F.expr("sum(double(count) * (count - 1) / 2) AS right_pairs")
+def measure_rules(profiles: DataFrame, rules: Sequence[Rule]) -> dict[Rule, float]:
+    """Per rule, the share of its pairs that have the same chassis number. Little evidence pulls it toward a half."""
+    signed = _signatures(profiles.dropna(subset="chassis"), rules)
+    vehicles = signed.groupBy("rule", "signature", "chassis").agg(F.count("*").cast("double").alias("keys"))
+    groups = vehicles.groupBy("rule", "signature").agg(
+        F.expr("sum(keys) * (sum(keys) - 1) / 2 AS pairs"), F.expr("sum(keys * (keys - 1) / 2) AS right_pairs")
     )
-    precisions = groups.groupBy("rule").agg(F.expr("(sum(right_pairs) + 1) / (sum(size * (size - 1) / 2) + 2)"))
-    return {rules[index]: precision for index, precision in precisions.collect()}
+    measured = dict(groups.groupBy("rule").agg(F.expr("(sum(right_pairs) + 1) / (sum(pairs) + 2)")).collect())
+    return {rule: measured.get(index, 0.5) for index, rule in enumerate(rules)}
 
 
-def apply_rules(profiles: DataFrame, rules: Mapping[Rule, float]) -> DataFrame:
+def apply_rules(profiles: DataFrame, rules: Mapping[Rule, float], mismatch_rate: float) -> DataFrame:
     """The result of :func:`find_duplicates` for rules whose precision is known."""
     signed = _signatures(profiles, list(rules))
     firsts = signed.groupBy("rule", "signature").agg(F.min(F.struct(VEHICLES.key, "chassis", "plate")).alias("first"))
@@ -70,17 +75,22 @@ def apply_rules(profiles: DataFrame, rules: Mapping[Rule, float]) -> DataFrame:
     )
     precision = F.lit(list(rules.values())).cast("array<double>")[F.col("rule")]
     traits = F.lit([",".join(rule) for rule in rules]).cast("array<string>")[F.col("rule")]
+    differ = F.col("chassis") != F.col("first.chassis")
+    support = F.when(differ, precision * mismatch_rate).otherwise(precision)
+    match = F.struct((support / (support + 1 - precision)).alias("probability"), traits.alias("matched_on"))
     pairs = unlinked.groupBy(
         VEHICLES.key,
         F.col("first.vehicle_key").alias("duplicate_of"),
-        F.expr("if(chassis <> first.chassis, 'differ', 'missing') AS chassis"),
+        F.when(differ, "differ").otherwise("missing").alias("chassis"),
     )
-    best = pairs.agg(F.max(F.struct(precision.alias("confidence"), traits.alias("matched_on"))).alias("best"))
-    return best.select(VEHICLES.key, "duplicate_of", "best.*", "chassis")
+    return pairs.agg(F.max(match).alias("best")).select(VEHICLES.key, "duplicate_of", "best.*", "chassis")
 
 
 def _signatures(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per key and ``rule`` index whose traits it has, with their values hashed into a ``signature``."""
-    hashes = (F.expr(f"if({' OR '.join(f'{name} IS NULL' for name in rule)}, NULL, xxhash64({', '.join(rule)}))") for rule in rules)
+    hashes = []
+    for rule in rules:
+        incomplete = " OR ".join(f"{name} IS NULL" for name in rule)
+        hashes.append(F.expr(f"if({incomplete}, NULL, xxhash64({', '.join(rule)}))"))
     signed = F.posexplode(F.array(*hashes).cast("array<bigint>")).alias("rule", "signature")
     return profiles.select(VEHICLES.key, "chassis", "plate", signed).dropna(subset="signature")

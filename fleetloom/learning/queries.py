@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.dimension.schema import DIMENSION
+from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.learning.anomalies import rank_records
 from fleetloom.learning.duplicates import find_duplicates
 from fleetloom.learning.electric_range import predict_range
 from fleetloom.learning.power_supply import predict_power_supply
 from fleetloom.learning.segments import segment_fleets
-from fleetloom.vehicles.schema import LANDING, STAGING
+from fleetloom.vehicles.dataset import LANDING, STAGING
 
 
 def learned_power_supply(spark: SparkSession, data_dir: str) -> DataFrame:

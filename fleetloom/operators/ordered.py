@@ -138,4 +138,4 @@ def _scan_in_slices(rows: DataFrame, key: str, order: Sequence[str], scans: Mapp
 
     scanned = join_null_safe(_scan(sliced, group, order, scans), carries, group)
     merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-    return scanned.withColumns(merged).drop("_carried")
+    return scanned.withColumns(merged).drop("_slice", "_carried")

@@ -124,14 +124,14 @@ def overwritten_values(dimension: DataFrame, staged: DataFrame, spec: DimensionS
     return changed_values(pairs, "old", "new")
 
 
-def close_missing(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, closing_time: Column) -> DataFrame:
+def close_missing(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, closing_time: datetime) -> DataFrame:
     """The whole dimension, with the live rows of keys that aren't staged closed and marked as ``retired``."""
     live = dimension.where(is_live(spec.key))
     marked = live.join(staged.select(spec.key, F.lit(False).alias("retired")), spec.key, "left")
     retired = F.col("retired").isNull()
     revised = marked.withColumns(
         {
-            "valid_to": F.when(retired, closing_time).otherwise(F.col("valid_to")),
+            "valid_to": F.when(retired, moment(closing_time)).otherwise(F.col("valid_to")),
             "is_current": ~retired,
             "retired": retired,
         }

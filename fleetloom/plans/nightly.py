@@ -84,8 +84,12 @@ class NightlyLoad:
         return self._target_rows(self.station_ingest), self._spark.table(table).count()
 
     def station_publish(self) -> tuple[int, int]:
-        target = self._table(self._layout.station_published)
-        publish(self._spark, table_name(self._layout.station_landing, database=self._database), target)
+        landing, target = self._at(self._layout.station_landing), self._table(self._layout.station_published)
+        source = table_name(landing, database=self._database)
+        if not self._spark.catalog.tableExists(source):
+            # A session without a metastore has forgotten what the stopped run registered.
+            register_landing(self._spark, landing, database=self._database)
+        publish(self._spark, source, target)
         return self._target_rows(self.station_landing_register), target.read_or_empty(PUBLISHED_SCHEMA).count()
 
     def vehicle_stage_load(self) -> tuple[int, int]:

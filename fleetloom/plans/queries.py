@@ -4,21 +4,16 @@ The data set is only read. The targets are folders and tables in the shared work
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.dimension.schema import DIMENSION
+from fleetloom.dimension.dataset import DIMENSION
+from fleetloom.plans.dataset import new_environment
 from fleetloom.plans.feeds import run_station_feed, run_vehicle_feed
-from fleetloom.plans.nightly import Layout, NightlyLoad
-from fleetloom.sources.drop_folder import restore_files
-from fleetloom.stations.queries import RUN_TIME, new_drop_folder, new_landing_folder, new_table_prefix
-from fleetloom.stations.schema import DROP_FILES, LANDING, PUBLISHED, landing_folder
-from fleetloom.storage.files import Folder
+from fleetloom.plans.nightly import NightlyLoad
+from fleetloom.stations.dataset import LANDING, PUBLISHED, RUN_TIME, new_drop_folder, new_landing_folder, new_table_prefix
 from fleetloom.storage.snapshot import new_table
-from fleetloom.storage.workspace import new_folder, unique_name
-from fleetloom.vehicles.queries import landing_sources
-from fleetloom.vehicles.schema import STAGING
+from fleetloom.vehicles.dataset import landing_sources
 
 
 def station_drop_to_published(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -35,21 +30,6 @@ def vehicle_landing_to_dimension(spark: SparkSession, data_dir: str) -> DataFram
     return dimension.read()
 
 
-def new_environment(spark: SparkSession, data_dir: str) -> tuple[str, Layout]:
-    """The name and layout of a new environment whose sources and targets hold the data set's tables."""
-    environment = unique_name("trial")
-    deliveries = [Folder(spark, source).uri for source in landing_sources(data_dir)]
-    layout = Layout(new_folder(spark, "environments"), vehicle_landing=deliveries)
-    locate = partial(layout.locate, environment)
-
-    restore_files(DROP_FILES.read(spark, data_dir), locate(layout.station_drop))
-    landing_folder(spark, locate(layout.station_landing)).append(LANDING.read(spark, data_dir))
-    PUBLISHED.as_target(spark, data_dir, locate(layout.station_published))
-    STAGING.as_target(spark, data_dir, locate(layout.vehicle_staging))
-    DIMENSION.as_target(spark, data_dir, locate(layout.vehicle_dimension))
-    return environment, layout
-
-
 def nightly_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """All five jobs of both feeds in dependency order; returns the run log."""
     environment, layout = new_environment(spark, data_dir)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetloom.functions.text import tidy_code
 from fleetloom.profiling import sketches
 from fleetloom.storage.snapshot import store
+from fleetloom.vehicles.dataset import LANDING, read_all_deliveries
 from fleetloom.vehicles.deliveries import dated_records
-from fleetloom.vehicles.queries import read_all_deliveries
-from fleetloom.vehicles.schema import LANDING, MEASURES, SOURCE_COLUMNS, vehicle_key
+from fleetloom.vehicles.schema import MEASURES, SOURCE_COLUMNS, vehicle_key
 
 IDENTIFIERS = ("vehicle_key", "companyid", "registrationnumber", "chassisnumber")
 HEAVY_SHARE = 0.0015

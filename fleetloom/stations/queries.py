@@ -4,7 +4,6 @@ The data set is only read. A job that writes gets folders and tables of its own
 the data set's tables, and its target is returned as read back.
 """
 
-import posixpath
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +15,18 @@ from fleetloom.sources.arrivals import split_by_arrival
 from fleetloom.sources.catalog import crawl
 from fleetloom.sources.drop_folder import DropFolder, restore_files
 from fleetloom.stations import drop_checks, ingest, mapping, publish
-from fleetloom.stations.schema import DETAILS, DROP_FILES, LANDING, LANDING_SCHEMA, PAIR, PUBLISHED, landing_folder
-from fleetloom.storage.partitioned import PartitionedFolder
+from fleetloom.stations.dataset import (
+    DROP_FILES,
+    LANDING,
+    PUBLISHED,
+    RUN_TIME,
+    new_drop_folder,
+    new_landing_folder,
+    new_table_prefix,
+)
+from fleetloom.stations.schema import DETAILS, PAIR
 from fleetloom.storage.snapshot import new_table, store
-from fleetloom.storage.workspace import materialize, new_folder, unique_name
-
-RUN_TIME = datetime(2026, 11, 30)
-
-
-def new_drop_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the data set's drop files as files."""
-    path = new_folder(spark, "inbound")
-    restore_files(DROP_FILES.read(spark, data_dir), path)
-    return path
-
-
-def new_landing_folder(spark: SparkSession, *appends: DataFrame) -> PartitionedFolder:
-    """A new landing folder to which the given rows have been appended in turn."""
-    landing = landing_folder(spark, posixpath.join(new_folder(spark, "landing"), "station_mapping"))
-    for rows in appends:
-        landing.append(rows)
-    return landing
-
-
-def new_table_prefix() -> str:
-    """A prefix under which a crawl can't meet the table of another folder of the same name."""
-    return unique_name("table") + "_"
+from fleetloom.storage.workspace import materialize, new_folder
 
 
 def station_drop_read(spark: SparkSession, data_dir: str) -> DataFrame:

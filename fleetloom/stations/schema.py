@@ -1,10 +1,9 @@
-"""The columns and tables of the station feed."""
+"""The columns of the station feed."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from fleetloom.functions.dates import DATE_PARTS
-from fleetloom.sources.dataset import DatasetTable
 from fleetloom.storage.partitioned import PartitionedFolder
 
 # The forecourt system's id and the accounting system's number. Together they are the key of the mapping.
@@ -24,10 +23,6 @@ FILE_SCHEMA = StructType([*_text("file_path"), StructField("arrived_at", Timesta
 LANDING_SCHEMA = StructType([*_text(*PAIR, *DETAILS), _INGEST_TIMESTAMP, *_text(*DATE_PARTS)])
 PUBLISHED_SCHEMA = StructType([*_text(*PAIR), _INGEST_TIMESTAMP])
 
-DROP_FILES = DatasetTable("station_drop_files", FILE_SCHEMA)
-LANDING = DatasetTable("station_landing", LANDING_SCHEMA)
-PUBLISHED = DatasetTable("station_published", PUBLISHED_SCHEMA)
-
 
 def landing_folder(spark: SparkSession, path: str) -> PartitionedFolder:
     """The station landing folder at ``path``, partitioned by the date in the drop files' paths."""

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetloom.dimension.schema import DIMENSION
+from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.functions.dates import DATE_PARTS
 from fleetloom.sources.dataset import DatasetTable
-from fleetloom.stations.schema import DROP_FILES
+from fleetloom.stations.dataset import DROP_FILES
 from fleetloom.storage.snapshot import new_table
 from fleetloom.storage.workspace import new_folder
 from fleetloom.streaming import monitoring, stations, vehicles
 from fleetloom.streaming.runner import Progress, replay
-from fleetloom.vehicles.schema import KEY, LANDING, RECENCY
+from fleetloom.vehicles.dataset import LANDING
+from fleetloom.vehicles.schema import KEY, RECENCY
 
 
 def stream_station_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,25 +13,8 @@ from fleetloom.sources.arrivals import split_by_arrival
 from fleetloom.storage.snapshot import new_table, store
 from fleetloom.storage.workspace import new_folder
 from fleetloom.vehicles import deliveries, landing, quality, staging
-from fleetloom.vehicles.schema import (
-    COLUMN_MAP,
-    EARLY_LANDING,
-    LANDING,
-    STAGING,
-    STAGING_SCHEMA,
-    TEXT_UPLOADS,
-    landing_folder,
-)
-
-
-def landing_sources(data_dir: str) -> list[str]:
-    """The locations of the deliveries under the older and the newer schema."""
-    return [EARLY_LANDING.location(data_dir), LANDING.location(data_dir)]
-
-
-def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries of both schemas as one table; columns that the older ones lack are null."""
-    return spark.read.schema(LANDING.schema).parquet(*landing_sources(data_dir))
+from fleetloom.vehicles.dataset import EARLY_LANDING, LANDING, STAGING, TEXT_UPLOADS, landing_sources, read_all_deliveries
+from fleetloom.vehicles.schema import COLUMN_MAP, STAGING_SCHEMA, landing_folder
 
 
 def vehicle_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The columns and tables of the vehicle feed."""
+"""The columns of the vehicle feed."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fleetloom.functions.dates import DATE_PARTS, calendar_date
 from fleetloom.functions.text import composite_key
 from fleetloom.operators.conform import Field, Key, Kind, source_schema, target_schema
-from fleetloom.sources.dataset import DatasetTable
 from fleetloom.storage.partitioned import PartitionedFolder
 
 # The register's own columns: the name in landing, the name in the warehouse, and how the value is read.
@@ -59,11 +58,6 @@ PLUG_IN_SUPPLIES = ("ELECTRIC", "PLUGIN_HYBRID")
 LANDING_SCHEMA = source_schema(COLUMN_MAP)
 STAGING_SCHEMA = StructType([StructField(KEY.name, StringType()), *target_schema([*SOURCE_FIELDS, INGEST_TIMESTAMP])])
 
-LANDING = DatasetTable("vehicle_landing", LANDING_SCHEMA)
-EARLY_LANDING = DatasetTable("vehicle_landing_early")
-TEXT_UPLOADS = DatasetTable("vehicle_landing_text")
-STAGING = DatasetTable("vehicle_staging", STAGING_SCHEMA)
-
 
 def vehicle_key() -> Column:
     """The key of a landed record."""
