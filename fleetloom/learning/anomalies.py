@@ -31,7 +31,7 @@ def rank_records(landing: DataFrame) -> DataFrame:
         "vehicle_key",
         *RECENCY,
         *(tidy_code(name).alias(name) for name in PEERS[0]),
-        *(F.asinh(value).alias(name) for name, value in traits.items()),
+        *(_log_scale(value).alias(name) for name, value in traits.items()),
     )
     # A vehicle is delivered again and again, but has only one say in what is normal.
     vehicles = keep_latest(records, ["vehicle_key"], RECENCY)
@@ -61,6 +61,11 @@ def _traits() -> dict[str, Column]:
     }
 
 
+def _log_scale(value: Column) -> Column:
+    """A logarithm that also takes zero and negative values. Spark's own asinh() turns very negative ones infinite."""
+    return F.signum(value) * F.asinh(F.abs(value.cast("double")))
+
+
 def _deviation(trait: str) -> Column:
     """How far a trait lies from its peers' median, in units of their spread on that side; 0 if either is unknown."""
     low, median, high = (F.col(f"{trait}_norm")[index] for index in range(3))

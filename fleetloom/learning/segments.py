@@ -46,5 +46,7 @@ def _best_clustering(companies: DataFrame, segments: int, tasks: int) -> KMeansM
     profiles = companies.groupBy(*SHARES).agg(F.count("*").alias("companies"))
     laid_out = profiles.repartition(tasks, *SHARES).sortWithinPartitions(*SHARES)
     points = checkpoint(laid_out.select(array_to_vector(F.array(*SHARES)).alias("features"), "companies"))
-    models = (KMeans(k=segments, weightCol="companies", seed=seed).fit(points) for seed in range(RESTARTS))
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, weightCol="companies", solver="row")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(RESTARTS))
     return min(models, key=lambda model: model.summary.trainingCost)
