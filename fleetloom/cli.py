@@ -2,47 +2,69 @@
 
 import argparse
 import logging
+import posixpath
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.dimension.load import merge_staging
+from fleetloom.dimension import load, upkeep
+from fleetloom.functions.delimited import Dialect
 from fleetloom.plans.nightly import Layout, NightlyLoad
 from fleetloom.registry import all_queries
-from fleetloom.results import DONE
+from fleetloom.results import DONE, JobResult
 from fleetloom.session import build_session
 from fleetloom.sources.catalog import TABLE_PREFIX, crawl
+from fleetloom.sources.drop_folder import DropFolder
+from fleetloom.stations import drop_checks, ingest
 from fleetloom.stations import schema as stations
-from fleetloom.stations.ingest import ingest, ingest_new_files
 from fleetloom.stations.publish import publish
+from fleetloom.storage.refresh import CatalogTable, Target, WarehouseTable, refresh
 from fleetloom.storage.snapshot import SnapshotTable
+from fleetloom.streaming.monitoring import maintain_hourly_metrics, maintain_sessions
+from fleetloom.streaming.runner import Progress, read_stream
+from fleetloom.streaming.stations import maintain_mapping
+from fleetloom.streaming.vehicles import emit_new_versions, maintain_history, maintain_staging
 from fleetloom.vehicles import schema as vehicles
 from fleetloom.vehicles.landing import purge_superseded
-from fleetloom.vehicles.staging import load_new_files, load_staging
+from fleetloom.vehicles.staging import load_new_files, load_staging, read_source
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | JobResult | str | None]
+
+VEHICLE_STREAMS = {
+    "staging": maintain_staging,
+    "versions": emit_new_versions,
+    "history": maintain_history,
+    "metrics": maintain_hourly_metrics,
+    "sessions": maintain_sessions,
+}
+
+_PROGRESS = "folder that remembers processed files; with it, only new files are read"
+_STAGING, _DIMENSION = "folder of the staging table", "folder of the dimension table"
+_DELIVERIES = "vehicle landing folder or catalog table"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then start Spark, run the command and print its outcome."""
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    if args.run is _stage and args.progress and len(args.source) > 1:
-        parser.error("--progress goes with a single --source folder")
+    args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetloom").setLevel(logging.INFO)
 
     outcome = args.run(build_session(f"fleetloom {args.command}"), args)
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=False)
+    elif isinstance(outcome, JobResult):
+        print(outcome.status)
     else:
-        print(outcome)
+        print(DONE if outcome is None else outcome)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(name: str, run: Command, **required: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -51,87 +73,211 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=text)
         return command
 
-    progress = "folder that remembers processed files; with it, only new files are read"
+    for add_commands in (_general_commands, _station_commands, _vehicle_commands, _dimension_commands):
+        add_commands(add)
+    return parser
 
+
+def _general_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command = add("nightly", _nightly, root="folder of all environments", environment="such as dev or prod")
     command.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="give it again to resume")
+    command.add_argument("--layout", type=_toml_file, default={}, help="TOML file of locations other than the usual")
+    command.add_argument("--incremental", action="store_true", help="read only files that no such run has read")
+
+    command = add("stream", _stream, source="drop or vehicle landing folder", target="folder of the table to keep")
+    command.add_argument("table", choices=["mapping", *VEHICLE_STREAMS], help="what to keep; mapping reads drop files")
+    command.add_argument("--progress", required=True, help="folder of the stream's checkpoint")
+    command.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and end")
+
+    _add_target(add("export", _export, table="folder of a stored table"))
+
+    command = add("unused", _unused, table="folder of a stored table")
+    command.add_argument("--keep", type=int, default=7, help="number of latest versions that must stay readable")
+
+    command = add("query", _query, data="data set folder")
+    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    command.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
+
+
+def _station_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    add("check", _check, source="drop folder", output="folder for the tables manifest, quarantine and accepted")
 
     command = add("ingest", _ingest, source="drop folder", target="landing folder")
     command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    command.add_argument("--progress", help=progress)
+    command.add_argument("--separator", type=Dialect, default=Dialect(), dest="dialect", help="default: ;")
+    command.add_argument("--progress", help=_PROGRESS)
+
+    command = add("backfill", _backfill, source="folder of late and corrected files", target="landing folder")
+    command.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="time to stamp the rows with")
 
     command = add("crawl", _crawl, folder="Parquet folder")
     command.add_argument("--prefix", default=TABLE_PREFIX, help="start of the table's name")
     command.add_argument("--database", help="default: the session's")
 
-    add("publish", _publish, source="catalog table", target="folder of the published table")
+    _add_target(add("publish", _publish, source="catalog table"))
+    add("compact", _compact, folder="station landing folder")
 
-    command = add("stage", _stage, target="folder of the staging table")
-    command.add_argument("--source", nargs="+", required=True, help="landing folders or catalog tables")
-    command.add_argument("--progress", help=progress)
 
-    add("merge", _merge, staging="folder of the staging table", dimension="folder of the dimension table")
-    add("compact", _compact, folder="station landing folder")
+def _vehicle_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    command = _add_target(add("stage", _stage))
+    command.add_argument("--source", nargs="+", required=True, help="landing folders or catalog tables")
+    command.add_argument("--progress", help=_PROGRESS)
 
     command = add("purge", _purge, folder="vehicle landing folder")
     command.add_argument("--before", type=date.fromisoformat, required=True, help="first delivery date to keep whole")
 
-    command = add("query", _query, data="data set folder")
-    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    command.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
-    return parser
 
+def _dimension_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    command = add("merge", _merge, staging=_STAGING, dimension=_DIMENSION)
+    command.add_argument("--quarantine", help="folder for staged rows that break a rule; with it, they aren't merged")
+
+    add("catch-up", _catch_up, source=_DELIVERIES, dimension=_DIMENSION)
+    add("rebuild", _rebuild, source=_DELIVERIES, dimension=_DIMENSION)
+    add("splice", _splice, source=_DELIVERIES, dimension=_DIMENSION)
+    add("retire", _retire, staging=_STAGING, dimension=_DIMENSION)
+    add("repair", _repair, dimension=_DIMENSION)
+    add("collapse", _collapse, dimension=_DIMENSION)
+
+    command = add("roll-back", _roll_back, dimension=_DIMENSION)
+    command.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="time of the first bad load")
+
+
+def _add_target(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--target", required=True, help="a table's folder or, without a slash, its name")
+    command.add_argument("--warehouse", type=_toml_file, help="TOML file of JDBC options, if the target is there")
+    return command
 
-def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+
+def _toml_file(path: str) -> dict:
+    try:
+        return tomllib.loads(Path(path).read_text())
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _target(spark: SparkSession, args: Arguments) -> Target:
+    if args.warehouse is not None:
+        return WarehouseTable(args.warehouse["url"], args.target, args.warehouse)
+    return SnapshotTable(spark, args.target) if "/" in args.target else CatalogTable(args.target)
+
+
+def _nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run all five jobs of both feeds."""
-    return NightlyLoad(spark, args.environment, args.run_time, Layout(args.root)).run()
+    return NightlyLoad(spark, args.environment, args.run_time, Layout(args.root, **args.layout), args.incremental).run()
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current as files arrive."""
+    target, progress = SnapshotTable(spark, args.target), Progress(args.progress, args.interval)
+    if args.table == "mapping":
+        maintain_mapping(DropFolder(spark, args.source).stream_files(), target, progress)
+    else:
+        VEHICLE_STREAMS[args.table](read_stream(spark, args.source, vehicles.LANDING_SCHEMA), target, progress)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
+def _export(spark: SparkSession, args: Arguments) -> JobResult:
+    """Copy a stored table's latest version to the catalog or the warehouse."""
+    return refresh(_target(spark, args), SnapshotTable(spark, args.table).read())
+
+
+def _unused(spark: SparkSession, args: Arguments) -> str:
+    """List the data folders of a stored table that only its old versions need."""
+    return "\n".join(SnapshotTable(spark, args.table).unused_folders(args.keep))
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a job or report on a data set, which is only read."""
+    result = all_queries()[args.name](spark, args.data)
+    return result.write.parquet(args.output) if args.output else result
+
+
+def _check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the station drop files, set their bad lines aside, and show their columns."""
+    files = DropFolder(spark, args.source).files()
+    names = ("manifest", "quarantine", "accepted")
+    manifest, quarantine, accepted = (SnapshotTable(spark, posixpath.join(args.output, name)) for name in names)
+    manifest.replace(drop_checks.manifest(files))
+    drop_checks.quarantine_lines(files, quarantine, accepted)
+    return drop_checks.discover_columns(files)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> JobResult:
     """Land the station drop files."""
     if args.progress:
-        return ingest_new_files(spark, args.source, args.target, args.progress, args.run_time).status
-    return ingest(spark, args.source, args.target, args.run_time).status
+        return ingest.ingest_new_files(spark, args.source, args.target, args.progress, args.run_time, args.dialect)
+    return ingest.ingest(spark, args.source, args.target, args.run_time, args.dialect)
+
 
+def _backfill(spark: SparkSession, args: Arguments) -> JobResult:
+    """Land late and corrected station files into their own days."""
+    return ingest.backfill(spark, args.source, args.target, args.run_time)
 
-def _crawl(spark: SparkSession, args: argparse.Namespace) -> str:
+
+def _crawl(spark: SparkSession, args: Arguments) -> str:
     """Register a folder as a catalog table, or bring that table up to date."""
     return crawl(spark, args.folder, args.prefix, args.database)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> str:
+def _publish(spark: SparkSession, args: Arguments) -> JobResult:
     """Fully refresh the published station mapping."""
-    return publish(spark, args.source, SnapshotTable(spark, args.target)).status
+    return publish(spark, args.source, _target(spark, args))
+
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the station landing folder into few files without repeated rows."""
+    stations.landing_folder(spark, args.folder).compact()
 
-def _stage(spark: SparkSession, args: argparse.Namespace) -> str:
+
+def _stage(spark: SparkSession, args: Arguments) -> JobResult:
     """Fully refresh vehicle staging."""
-    target = SnapshotTable(spark, args.target)
     if args.progress:
-        return load_new_files(spark, args.source[0], target, args.progress).status
-    return load_staging(spark, args.source, target).status
+        return load_new_files(spark, args.source, _target(spark, args), args.progress)
+    return load_staging(spark, args.source, _target(spark, args))
+
+
+def _purge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take superseded records out of old vehicle deliveries."""
+    return purge_superseded(vehicles.landing_folder(spark, args.folder), args.before)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> str:
+def _merge(spark: SparkSession, args: Arguments) -> JobResult:
     """Merge vehicle staging into the dimension."""
-    return merge_staging(SnapshotTable(spark, args.staging), SnapshotTable(spark, args.dimension)).status
+    staging, dimension = SnapshotTable(spark, args.staging), SnapshotTable(spark, args.dimension)
+    if args.quarantine:
+        return load.merge_valid_rows(staging, dimension, SnapshotTable(spark, args.quarantine))
+    return load.merge_staging(staging, dimension)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Rewrite the station landing folder into few files without repeated rows."""
-    stations.landing_folder(spark, args.folder).compact()
-    return DONE
+def _catch_up(spark: SparkSession, args: Arguments) -> JobResult:
+    """Merge every delivery since the dimension's last load, in date order."""
+    return load.catch_up(read_source(spark, args.source), SnapshotTable(spark, args.dimension))
 
 
-def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Take superseded records out of old vehicle deliveries."""
-    return purge_superseded(vehicles.landing_folder(spark, args.folder), args.before)
+def _rebuild(spark: SparkSession, args: Arguments) -> JobResult:
+    """Build the dimension anew from all landed deliveries."""
+    return load.rebuild(read_source(spark, args.source), SnapshotTable(spark, args.dimension))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | str:
-    """Run a job or report on a data set, which is only read."""
-    result = all_queries()[args.name](spark, args.data)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return DONE
+def _splice(spark: SparkSession, args: Arguments) -> None:
+    """Fit versions that landed but were never merged into the dimension."""
+    upkeep.splice_missed_versions(read_source(spark, args.source), SnapshotTable(spark, args.dimension))
+
+
+def _retire(spark: SparkSession, args: Arguments) -> JobResult:
+    """Close the vehicles that staging no longer holds."""
+    return upkeep.retire_missing(SnapshotTable(spark, args.staging).read(), SnapshotTable(spark, args.dimension))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Give each vehicle an unbroken timeline with one current row."""
+    upkeep.repair_timelines(SnapshotTable(spark, args.dimension))
+
+
+def _collapse(spark: SparkSession, args: Arguments) -> None:
+    """Join successive versions that differ only in date and odometer."""
+    upkeep.collapse_versions(SnapshotTable(spark, args.dimension))
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Undo the versions that bad loads added to the dimension."""
+    upkeep.roll_back(SnapshotTable(spark, args.dimension), args.cutoff)

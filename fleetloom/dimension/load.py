@@ -1,56 +1,61 @@
-"""Jobs that bring the stored vehicle dimension up to date. Each takes effect as one change, or not at all."""
+"""Jobs that load the stored vehicle dimension. Each takes effect as one change, or not at all."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetloom.dimension.schema import DIMENSION_SCHEMA, VEHICLES
-from fleetloom.operators import scd
+from fleetloom.dimension.schema import DIMENSION_SCHEMA, KEY_MAP_SCHEMA, VEHICLES
+from fleetloom.operators import replay, scd
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.operators.latest import keep_latest, require_unique
+from fleetloom.operators.latest import require_unique
 from fleetloom.operators.ordered import number_rows
-from fleetloom.operators.timeline import splice
 from fleetloom.results import DONE, SKIPPED, JobResult
+from fleetloom.storage.refresh import Target, refresh
 from fleetloom.storage.snapshot import SnapshotTable
-from fleetloom.storage.workspace import materialize
-from fleetloom.vehicles.schema import RECENCY, STAGING_SCHEMA
-from fleetloom.vehicles.staging import conform_records
+from fleetloom.vehicles.schema import STAGING_SCHEMA
+from fleetloom.vehicles.staging import delivered_records, stage_each_delivery
+from fleetloom.vehicles.validation import split_by_rules
 
 log = logging.getLogger(__name__)
 
-KEY_MAP_SCHEMA = StructType([*(DIMENSION_SCHEMA[name] for name in VEHICLES.version), StructField("version_id", LongType())])
-
 
 def merge_staging(staging: SnapshotTable, dimension: SnapshotTable) -> JobResult:
-    """Close changed versions, overwrite unchanged ones and insert new ones. A dimension that doesn't exist is created."""
-    log.info("merge of %s into %s started", staging, dimension)
-    staged = staging.read_or_empty(STAGING_SCHEMA)
-    rows = require_unique(staged, [VEHICLES.key])
-    if rows:
-        dimension.replace(scd.merge(read_versions(dimension), staged, VEHICLES))
-    log.info("merge of %d staged rows into %s finished", rows, dimension)
-    return JobResult(DONE if rows else SKIPPED, rows)
+    """Close changed versions, overwrite unchanged ones and insert new ones. A missing dimension is created.
+
+    Only the files that hold current rows are rewritten. The closed rows among them move to files of their own, which
+    later merges leave alone, so a merge writes as much as the fleet is large, however long its history has grown.
+    """
+    return _merge(staging.read_or_empty(STAGING_SCHEMA), dimension)
+
+
+def merge_valid_rows(staging: SnapshotTable, dimension: SnapshotTable, quarantine: Target) -> JobResult:
+    """Like :func:`merge_staging`, but rows that break a staging rule go to ``quarantine`` and change nothing."""
+    sound, broken = split_by_rules(staging.read_or_empty(STAGING_SCHEMA))
+    quarantine.replace(broken)
+    return _merge(sound, dimension)
 
 
-def retire_missing(staged: DataFrame, dimension: SnapshotTable) -> JobResult:
-    """Close the vehicles that a complete delivery lacks, at its latest ingest time. Without such a time, do nothing."""
-    closing_time = staged.agg(F.max(VEHICLES.loaded)).first()[0]
-    if closing_time is None:
-        log.info("staging has no ingest time; %s stays as it is", dimension)
-        return JobResult(SKIPPED)
-    dimension.replace(scd.close_missing(read_versions(dimension), staged, VEHICLES, closing_time))
+def catch_up(landing: DataFrame, dimension: SnapshotTable) -> JobResult:
+    """Merge, in date order, each delivery dated after the day of the dimension's last load.
+
+    After a pause, staging would hold only each vehicle's latest record, and the versions in between would be missed.
+    """
+    stored, pending = read_versions(dimension), delivered_records(landing)
+    last_day = stored.agg(F.max(VEHICLES.loaded).cast("date").cast("string")).first()[0]
+    if last_day is not None:
+        pending = pending.where(F.col("delivery_date") > F.lit(last_day).cast("date"))
+    if pending.isEmpty():
+        log.info("no delivery is dated after %s; %s stays as it is", last_day, dimension)
+        return JobResult(SKIPPED, rows_read=0)
+    dimension.replace(replay.catch_up(stored, stage_each_delivery(pending), VEHICLES, "delivery_date"))
     return JobResult(DONE)
 
 
-def splice_missed_versions(landing: DataFrame, dimension: SnapshotTable) -> None:
-    """Add the dated versions that landed but were never merged, marked as ``spliced``, and relink their vehicles."""
-    stored = read_versions(dimension)
-    records = conform_records(landing).dropna(subset=VEHICLES.version)
-    landed = keep_latest(records, VEHICLES.version, ["record_id"]).drop(*RECENCY)
-    missed = materialize(landed.join(stored, VEHICLES.version, "left_anti"), "missed_versions")
-    dimension.replace(splice(stored.withColumn("spliced", F.lit(False)), missed.withColumn("spliced", F.lit(True)), VEHICLES))
+def rebuild(landing: DataFrame, dimension: SnapshotTable) -> JobResult:
+    """Replace the dimension with what merging every delivery in date order would give, unless there is none."""
+    delivered = delivered_records(landing)
+    return refresh(dimension, replay.replay(stage_each_delivery(delivered), VEHICLES, "delivery_date"), delivered)
 
 
 def extend_key_map(versions: DataFrame, key_map: SnapshotTable) -> int:
@@ -68,5 +73,19 @@ def extend_key_map(versions: DataFrame, key_map: SnapshotTable) -> int:
 
 
 def read_versions(dimension: SnapshotTable) -> DataFrame:
-    """The dimension's own columns, without the mark that a maintenance job leaves on the table version it writes."""
+    """The dimension's own columns, without the mark that an upkeep job leaves on the table version that it writes."""
     return dimension.read_or_empty(DIMENSION_SCHEMA).to(DIMENSION_SCHEMA)
+
+
+def _merge(staged: DataFrame, dimension: SnapshotTable) -> JobResult:
+    log.info("merge into %s started", dimension)
+    rows = require_unique(staged, [VEHICLES.key])
+    if rows:
+        all_versions = read_versions(dimension)
+        dimension.rewrite(
+            affected=lambda stored: stored.where(scd.is_live(VEHICLES.key)),
+            change=lambda stored: scd.merge(stored.to(DIMENSION_SCHEMA), staged, VEHICLES, known=all_versions),
+            if_missing=DIMENSION_SCHEMA,
+        )
+    log.info("merge of %d staged rows into %s finished", rows, dimension)
+    return JobResult(DONE if rows else SKIPPED, rows)

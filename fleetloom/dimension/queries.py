@@ -10,16 +10,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.dimension import load, reports
+from fleetloom.dimension import load, reports, upkeep
 from fleetloom.dimension.dataset import DIMENSION
-from fleetloom.dimension.schema import VEHICLES
+from fleetloom.dimension.schema import KEY_MAP_SCHEMA, VEHICLES
 from fleetloom.operators import scd, timeline
-from fleetloom.operators.latest import keep_latest
 from fleetloom.results import SKIPPED
 from fleetloom.storage.snapshot import new_table, store
 from fleetloom.vehicles.dataset import LANDING, STAGING
-from fleetloom.vehicles.schema import RECENCY, delivery_date
-from fleetloom.vehicles.staging import conform_records
 
 PLATE_AND_LEASE = ("registration_number", "leasing_company", "leasing_contract_ref")
 
@@ -31,6 +28,13 @@ def vehicle_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
+def dimension_merge_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge only the staged vehicles that pass validation; the others are quarantined and keep their old rows."""
+    dimension = DIMENSION.as_target(spark, data_dir)
+    load.merge_valid_rows(STAGING.as_target(spark, data_dir), dimension, new_table(spark, "quarantined_vehicles"))
+    return dimension.read()
+
+
 def dimension_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the merge would do with each staged vehicle, so that a bad load can be stopped first."""
     return scd.preview(DIMENSION.read(spark, data_dir), STAGING.read(spark, data_dir), VEHICLES)
@@ -55,7 +59,10 @@ def dimension_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_merge_tracked_attributes(
-    spark: SparkSession, data_dir: str, tracked: Sequence[str] = PLATE_AND_LEASE, load_time: datetime = datetime(2026, 11, 8)
+    spark: SparkSession,
+    data_dir: str,
+    tracked: Sequence[str] = PLATE_AND_LEASE,
+    load_time: datetime = datetime(2026, 11, 8),
 ) -> DataFrame:
     """Merge staging with history kept only for the ``tracked`` business columns."""
     dimension, staged = DIMENSION.as_target(spark, data_dir), STAGING.read(spark, data_dir)
@@ -66,43 +73,50 @@ def dimension_merge_tracked_attributes(
 def dimension_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire the vehicles that staging no longer holds, which the regular merge leaves open forever."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    if load.retire_missing(STAGING.read(spark, data_dir), dimension).status == SKIPPED:
+    if upkeep.retire_missing(STAGING.read(spark, data_dir), dimension).status == SKIPPED:
         return dimension.read().withColumn("retired", F.lit(False))
     return dimension.read()
 
 
 def dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dimension from nothing, as if every landed delivery had been merged in date order."""
-    records = conform_records(LANDING.read(spark, data_dir)).withColumn("delivery_date", delivery_date())
-    loads = keep_latest(records.dropna(subset="delivery_date"), [VEHICLES.key, "delivery_date"], ["record_id"])
-    return store(timeline.replay(loads.drop(*RECENCY), VEHICLES, "delivery_date"), "vehicle_dimension")
+    dimension = new_table(spark, "vehicle_dimension")
+    load.rebuild(LANDING.read(spark, data_dir), dimension)
+    return load.read_versions(dimension)
+
+
+def dimension_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every delivery since the dimension's last load in date order, so that a pause loses no version."""
+    dimension = DIMENSION.as_target(spark, data_dir)
+    load.catch_up(LANDING.read(spark, data_dir), dimension)
+    return dimension.read()
 
 
 def dimension_late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splice versions that landed but were never merged into their place in the history."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    load.splice_missed_versions(LANDING.read(spark, data_dir), dimension)
+    upkeep.splice_missed_versions(LANDING.read(spark, data_dir), dimension)
     return dimension.read()
 
 
 def dimension_timeline_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vehicle an unbroken timeline without overlaps and with exactly one current row."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    dimension.replace(timeline.relink(dimension.read(), VEHICLES))
+    upkeep.repair_timelines(dimension)
     return dimension.read()
 
 
 def dimension_collapse_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join successive versions in which nothing but the modification date and the odometer changed."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    dimension.replace(timeline.collapse(dimension.read(), VEHICLES, ignored=["last_odometer"]))
+    upkeep.collapse_versions(dimension)
     return dimension.read()
 
 
 def dimension_rollback(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 9, 1)) -> DataFrame:
     """Undo the versions loaded from ``cutoff`` on, and reopen the rows that they closed."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    dimension.replace(timeline.roll_back(dimension.read(), VEHICLES, cutoff))
+    upkeep.roll_back(dimension, cutoff)
     return dimension.read()
 
 
@@ -111,7 +125,7 @@ def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     key_map = new_table(spark, "version_ids")
     load.extend_key_map(DIMENSION.read(spark, data_dir), key_map)
     highest_before = load.extend_key_map(STAGING.read(spark, data_dir), key_map)
-    return key_map.read_or_empty(load.KEY_MAP_SCHEMA).withColumn("is_new", F.col("version_id") > highest_before)
+    return key_map.read_or_empty(KEY_MAP_SCHEMA).withColumn("is_new", F.col("version_id") > highest_before)
 
 
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

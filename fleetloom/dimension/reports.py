@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.dimension.schema import VEHICLES
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import serial_number, tidy_code
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.intervals import as_of_join
@@ -29,9 +30,8 @@ def as_of_lookup(landing: DataFrame, dimension: DataFrame, columns: tuple[str, .
     """Each landed record once, with the version that was valid when it landed; of several, the last in order."""
     records = landing.select("record_id", vehicle_key().alias(VEHICLES.key), "ingest_timestamp")
     hot = hot_keys(records.select(VEHICLES.key).union(dimension.select(VEHICLES.key)), VEHICLES.key)
-    found = as_of_join(
-        records.distinct(), dimension, VEHICLES.key, "ingest_timestamp", "record_id", [*VEHICLES.order, *columns], hot=hot
-    )
+    attached = [*VEHICLES.order, *columns]
+    found = as_of_join(records.distinct(), dimension, VEHICLES.key, "ingest_timestamp", "record_id", attached, hot=hot)
     return found.withColumnRenamed("matches", "matching_versions")
 
 
@@ -40,7 +40,8 @@ def reconcile(landing: DataFrame, dimension: DataFrame) -> DataFrame:
     records = landing.select(vehicle_key().alias(VEHICLES.key), *RECENCY, "lastmodifieddate", "lastodometer")
     landed = keep_latest(records.dropna(subset=VEHICLES.key), [VEHICLES.key], RECENCY)
     current = F.max(F.when(F.col("is_current"), F.struct(*VEHICLES.order, "last_odometer")))
-    stored = dimension.dropna(subset=VEHICLES.key).groupBy(VEHICLES.key).agg(current.alias("row"), F.count("*").alias("versions"))
+    vehicles = dimension.dropna(subset=VEHICLES.key).groupBy(VEHICLES.key)
+    stored = vehicles.agg(current.alias("row"), F.count("*").alias("versions"))
     status = (
         F.when(F.col("record_id").isNull(), "not_in_landing")
         .when(F.col("versions").isNull(), "not_in_dimension")
@@ -101,14 +102,15 @@ def electrification(dimension: DataFrame) -> DataFrame:
 
 def transfers(dimension: DataFrame) -> DataFrame:
     """Each time that a chassis number turns up at another company than the one that had it before."""
-    versions = dimension.withColumn("chassis", serial_number("chassis_number"))
+    versions = dimension.withColumn("chassis", evaluated_once(serial_number("chassis_number")))
     versions = versions.dropna(subset=["chassis", "vehicle_key", "company_id"])
     holdings = versions.groupBy("chassis", "company_id", "vehicle_key").agg(F.min("valid_from").alias("since"))
-    order, hot = ["since", "vehicle_key", "company_id"], hot_keys(versions, "chassis")
 
-    paired = scan_in_order(holdings, "chassis", order, {"before": previous("company_id", "vehicle_key")}, hot)
-    moves = paired.where("before.company_id <> company_id")
-    return scan_in_order(moves, "chassis", order, {"number": running_sum(F.lit(1))}, hot).selectExpr(
+    moved = F.coalesce(F.col("before.company_id") != F.col("company_id"), F.lit(False))
+    steps = {"before": previous("company_id", "vehicle_key")}, {"number": running_sum(moved.cast("int"))}
+    order, hot = ["since", "vehicle_key", "company_id"], hot_keys(versions, "chassis")
+    moves = scan_in_order(holdings, "chassis", order, *steps, hot=hot).where(moved)
+    return moves.selectExpr(
         "chassis",
         "int(number) AS transfer_number",
         "before.company_id AS from_company",
@@ -123,4 +125,5 @@ def identity_groups(dimension: DataFrame) -> DataFrame:
     """Each key with the least and the number of the keys that chains of shared chassis numbers and plates tie it to."""
     links = (F.concat(F.lit(f"{name}:"), serial_number(name)) for name in ("chassis_number", "registration_number"))
     memberships = dimension.select(F.col(VEHICLES.key).alias("member"), F.explode(F.array(*links)).alias("link"))
-    return connected_components(memberships).selectExpr("member AS vehicle_key", "component AS group_key", "members AS group_size")
+    groups = connected_components(memberships)
+    return groups.selectExpr("member AS vehicle_key", "component AS group_key", "members AS group_size")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql.types import BooleanType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from fleetloom.operators.scd import DimensionSpec
 from fleetloom.vehicles.schema import STAGING_SCHEMA
@@ -26,3 +26,5 @@ DIMENSION_SCHEMA = StructType(
         StructField("is_current", BooleanType()),
     ]
 )
+
+KEY_MAP_SCHEMA = StructType([DIMENSION_SCHEMA[name] for name in VEHICLES.version]).add("version_id", LongType())

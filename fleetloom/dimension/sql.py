@@ -2,7 +2,7 @@
 
 from fleetloom.operators.conform import Kind
 from fleetloom.vehicles.schema import SOURCE_FIELDS
-from fleetloom.vehicles.sql import CONFORMED, DELIVERY_DATE, LATEST_FIRST, VEHICLE_KEY
+from fleetloom.vehicles.sql import CONFORMED, DELIVERY_DATE, LATEST_FIRST, VEHICLE_KEY, VEHICLE_STAGING_VALIDATE
 
 OPEN_END = "TIMESTAMP '9999-12-31'"
 VALID_FROM = "greatest(coalesce(last_modified_date, creation_date), TIMESTAMP '2026-03-01')"
@@ -47,6 +47,11 @@ merged AS (
 
 VEHICLE_DIMENSION_MERGE = f"WITH staged AS (FROM vehicle_staging), {MERGED} SELECT * FROM merged"
 
+DIMENSION_MERGE_VALIDATED = f"""
+WITH staged AS (FROM vehicle_staging s WHERE NOT EXISTS (FROM ({VEHICLE_STAGING_VALIDATE}) d WHERE {_SAME_KEY})),
+{MERGED} SELECT * FROM merged
+"""
+
 DIMENSION_REPLICA_SYNC = VEHICLE_DIMENSION_MERGE
 
 DIMENSION_CHANGE_FEED = f"WITH staged AS (FROM vehicle_staging), {MERGED} SELECT * FROM changes"
@@ -99,7 +104,8 @@ WITH judged AS (
     FROM vehicle_dimension d
 ),
 marked AS (SELECT * EXCLUDE (missing), missing AND closing IS NOT NULL AS retired FROM judged)
-SELECT * EXCLUDE (closing) REPLACE (if(retired, closing, valid_to) AS valid_to, is_current AND NOT retired AS is_current)
+SELECT * EXCLUDE (closing)
+       REPLACE (if(retired, closing, valid_to) AS valid_to, is_current AND NOT retired AS is_current)
 FROM marked
 """
 
@@ -124,6 +130,32 @@ WHERE s.day = d.day OR (d.vehicle_key IS NOT NULL AND (closed_on IS NULL OR s.da
 QUALIFY row_number() OVER (PARTITION BY d.vehicle_key, d.last_modified_date ORDER BY s.day DESC) = 1
 """
 
+DIMENSION_CATCH_UP = f"""
+WITH loads AS (
+    SELECT {CONFORMED}, {DELIVERY_DATE} AS day FROM vehicle_landing
+    WHERE day > (SELECT coalesce(max(ingest_timestamp)::DATE, '-infinity') FROM vehicle_dimension)
+    QUALIFY row_number() OVER (PARTITION BY vehicle_key, day ORDER BY record_id DESC) = 1
+),
+versions AS (
+    SELECT *, DATE '-infinity' AS day FROM vehicle_dimension
+    UNION ALL BY NAME
+    SELECT *, {VALID_FROM} AS valid_from, {OPEN_END} AS valid_to, true AS is_current
+    FROM loads s WHERE NOT EXISTS (FROM vehicle_dimension d WHERE {_SAME_KEY} AND {_SAME_DATE})
+    QUALIFY row_number() OVER (PARTITION BY vehicle_key, last_modified_date ORDER BY day) = 1
+),
+lives AS (
+    SELECT d.*, min(s.day) AS closed_on, first(s.last_modified_date ORDER BY s.day) AS closed_at
+    FROM versions d LEFT JOIN loads s ON {_LIVE_MATCH} AND s.day > d.day AND NOT ({_SAME_DATE})
+    GROUP BY ALL
+)
+SELECT d.* EXCLUDE (day, closed_on, closed_at) REPLACE (
+    {", ".join(f"if(s.day IS NULL, d.{name}, s.{name}) AS {name}" for name in _ATTRIBUTES)},
+    if(closed_on IS NULL, d.valid_to, closed_at) AS valid_to, d.is_current AND closed_on IS NULL AS is_current
+)
+FROM lives d LEFT JOIN loads s ON {_LIVE_MATCH} AND s.day > d.day AND (closed_on IS NULL OR s.day < closed_on)
+QUALIFY row_number() OVER (PARTITION BY d.vehicle_key, d.last_modified_date ORDER BY s.day DESC) = 1
+"""
+
 DIMENSION_LATE_VERSIONS = f"""
 WITH landed AS (
     SELECT {CONFORMED} FROM vehicle_landing WHERE vehicle_key IS NOT NULL AND lastmodifieddate IS NOT NULL
@@ -136,7 +168,8 @@ versions AS (
     FROM landed ANTI JOIN vehicle_dimension USING (vehicle_key, last_modified_date)
 ),
 linked AS (
-    SELECT *, bool_or(spliced) OVER (PARTITION BY vehicle_key) AS gained, lead(valid_from) OVER {_IN_ORDER} AS next_start
+    SELECT *, bool_or(spliced) OVER (PARTITION BY vehicle_key) AS gained,
+           lead(valid_from) OVER {_IN_ORDER} AS next_start
     FROM versions
 )
 SELECT * EXCLUDE (gained, next_start) REPLACE (
@@ -179,7 +212,8 @@ WITH first_removed AS (
 remaining AS (
     SELECT *, EXISTS (
         FROM first_removed r
-        WHERE r.vehicle_key = d.vehicle_key AND NOT d.is_current AND d.valid_to IS NOT DISTINCT FROM r.last_modified_date
+        WHERE r.vehicle_key = d.vehicle_key AND NOT d.is_current
+          AND d.valid_to IS NOT DISTINCT FROM r.last_modified_date
     ) AS reopened
     FROM vehicle_dimension d WHERE ingest_timestamp IS NULL OR ingest_timestamp < TIMESTAMP '2026-09-01'
 )
@@ -189,7 +223,8 @@ FROM remaining
 
 DIMENSION_SURROGATE_KEYS = f"""
 SELECT vehicle_key, last_modified_date,
-       row_number() OVER (ORDER BY is_new, vehicle_key NULLS FIRST, last_modified_date NULLS FIRST) AS version_id, is_new
+       row_number() OVER (ORDER BY is_new, vehicle_key NULLS FIRST, last_modified_date NULLS FIRST) AS version_id,
+       is_new
 FROM (
     SELECT vehicle_key, last_modified_date, false AS is_new FROM vehicle_dimension
     UNION ALL
@@ -254,7 +289,9 @@ QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY {_LAST_FIRST}) = 1
 """
 
 FLEET_MONTH_END_MIX = f"""
-WITH months AS (SELECT make_date(2026, m, 1) AS month_start, make_date(2026, m + 1, 1) AS closing FROM range(3, 11) t(m)),
+WITH months AS (
+    SELECT make_date(2026, m, 1) AS month_start, make_date(2026, m + 1, 1) AS closing FROM range(3, 11) t(m)
+),
 in_force AS (
     SELECT month_start, company_id, co2, coalesce(nullif(upper(trim(power_supply, ' ')), ''), 'UNKNOWN') AS supply
     FROM vehicle_dimension JOIN months ON valid_from < closing AND valid_to >= closing WHERE vehicle_key IS NOT NULL

@@ -1,14 +1,10 @@
 """Lenient casts: a value that can't be read becomes null instead of failing the job."""
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType, TimestampType
 
-from fleetloom.functions.dates import moment
-
-EPOCH = datetime(1970, 1, 1)
+from fleetloom.functions.dates import from_epoch_micros, utc_time
 
 # The first instants of the years 1 and 10000, in epoch milliseconds.
 MIN_MILLIS = -62_135_596_800_000
@@ -18,31 +14,29 @@ END_MILLIS = 253_402_300_800_000
 INTEGER_TEXT = r"\A\s*([+-]?\d+)(?:\.(\d*))?\s*\z"
 NUMBER_TEXT = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 TIMESTAMP_TEXT = (
-    r"\A\s*\d{4}(?:-\d\d?(?:-\d\d?"
-    r"(?:[T ]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?( ?(?:Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?))?)?"
-    r")?)?\s*\z"
+    r"\A\s*(\d{4}(?:-\d\d?){0,2}(?=\s*\z)|\d{4}-\d\d?-\d\d?[T ]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)"
+    r"(?: ?(?:Z|([+-](?:0\d|1[0-8])(?::?[0-5]\d)?)))?\s*\z"
 )
-_LOCAL_TIME = r"[\d-]+(?:[T ][\d:.]+)?"
 
 
 def to_integer(value: Column, source_type: DataType, target: str = "int") -> Column:
     """A whole number, cut toward zero: ``' 12.7 '`` gives 12; ``'12,5'``, ``'1E5'`` and overflows give null."""
     if isinstance(source_type, StringType):
-        value = F.regexp_extract(value, INTEGER_TEXT, 1)
+        value = _accepted(value, INTEGER_TEXT)
     return value.try_cast(target)
 
 
 def loses_fraction(text: Column) -> Column:
     """Whether :func:`to_integer` cuts off a fraction other than zero."""
-    return F.regexp_extract(text, INTEGER_TEXT, 2).rlike("[1-9]")
+    return text.contains(".") & F.regexp_extract(text, INTEGER_TEXT, 2).rlike("[1-9]")
 
 
 def from_epoch_millis(value: Column, source_type: DataType) -> Column:
     """The timestamp that a count of epoch milliseconds stands for; null outside the years 1 to 9999."""
     if isinstance(source_type, StringType):
-        value = F.regexp_extract(value, NUMBER_TEXT, 1).try_cast("double")
+        value = _accepted(value, NUMBER_TEXT).try_cast("double")
     exact = value.try_cast("bigint" if isinstance(source_type, IntegralType) else "decimal(18,3)")
-    return F.when((value >= MIN_MILLIS) & (value < END_MILLIS), _from_epoch_micros((exact * 1000).cast("bigint")))
+    return F.when((value >= MIN_MILLIS) & (value < END_MILLIS), from_epoch_micros((exact * 1000).cast("bigint")))
 
 
 def to_timestamp(value: Column, source_type: DataType) -> Column:
@@ -50,7 +44,7 @@ def to_timestamp(value: Column, source_type: DataType) -> Column:
     if isinstance(source_type, StringType):
         return _parse_timestamp(value)
     if isinstance(source_type, TimestampType):
-        return _from_epoch_micros(F.unix_micros(value))
+        return utc_time(value)
     return value.try_cast("timestamp_ntz")
 
 
@@ -63,14 +57,15 @@ def to_text(value: Column, source_type: DataType) -> Column:
     return text
 
 
-def _from_epoch_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
+def _accepted(text: Column, spelling: str) -> Column:
+    """The part of a well-spelt text that is to be cast, else null: a cast that fails costs a thrown exception."""
+    return F.get(F.regexp_extract_all(text, F.lit(spelling), 1), 0)
 
 
 def _parse_timestamp(text: Column) -> Column:
-    local = F.when(text.rlike(TIMESTAMP_TEXT), F.regexp_extract(text, _LOCAL_TIME, 0)).try_cast("timestamp_ntz")
+    local = _accepted(text, TIMESTAMP_TEXT).try_cast("timestamp_ntz")
     # '+02', '+0200' and '+02:00' all become the number 200; 'Z' and no zone at all become 0.
-    offset = F.rpad(F.translate(F.regexp_extract(text, TIMESTAMP_TEXT, 1), " Z:", ""), 5, "0").cast("int")
+    offset = F.rpad(F.replace(F.regexp_extract(text, TIMESTAMP_TEXT, 2), F.lit(":")), 5, "0").cast("int")
     minutes = (offset / 100).cast("int") * 60 + offset % 100
-    utc = F.timestamp_add("MINUTE", -minutes, local)
+    utc = local - minutes * F.expr("INTERVAL 1 MINUTE")
     return F.when(F.year(utc).between(1, 9999), utc)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.text import empty_to_null
 
+EPOCH = datetime(1970, 1, 1)
+
 DATE_PARTS = ("ingest_year", "ingest_month", "ingest_day")
 
 # How senders write the date into a drop file's path.
@@ -14,6 +16,8 @@ PATH_YEAR = r"year=(\d{4})"
 PATH_MONTH = r"month=(\d{1,2})"
 PATH_DAY = r"day=(\d{1,2})"
 
+_DATE_TEXT = r"\A(?!0000)\d{4}-(?:0[1-9]|1[0-2])-(?!00)[0-3]\d\z"
+
 
 def naive_utc(value: datetime) -> datetime:
     """The UTC wall-clock time of ``value``; one without a zone is taken to be UTC already."""
@@ -25,6 +29,16 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{naive_utc(value).isoformat(sep=' ')}'")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The timestamp that a count of microseconds since the epoch stands for."""
+    return moment(EPOCH) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def utc_time(instant: Column) -> Column:
+    """The UTC wall-clock time of a timestamp with a zone, whatever the session's zone is."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def path_date_parts(path: Column | str) -> dict[str, Column]:
     """The three date parts named in a path, as zero-padded text and unvalidated.
 
@@ -37,11 +51,11 @@ def path_date_parts(path: Column | str) -> dict[str, Column]:
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date that three integers form; null if there is no such day in the years 1 to 9999."""
-    zero = F.lit(0)
-    return F.when(year.between(1, 9999), F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
+    first = F.make_date(F.when(year.between(1, 9999), year), F.when(month.between(1, 12), month), F.lit(1))
+    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def calendar_date_of_text(year: Column, month: Column, day: Column) -> Column:
     """Like :func:`calendar_date`, for parts written with exactly four, two and two digits."""
-    well_formed = F.concat_ws("-", year, month, day).rlike(r"\A\d{4}-\d{2}-\d{2}\z")
-    return F.when(well_formed, calendar_date(*(part.try_cast("int") for part in (year, month, day))))
+    text = F.concat(year, F.lit("-"), month, F.lit("-"), day)
+    return F.when(text.rlike(_DATE_TEXT), text).try_cast("date")

@@ -4,9 +4,12 @@ Each record is described by its measures and by relations between them, such as
 per model and power supply, so a full tank is unremarkable on a diesel van and stands out on an electric car.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import tidy_code
 from fleetloom.learning.peers import percentile_if_known, with_peer_statistics
 from fleetloom.operators.latest import keep_latest
@@ -26,48 +29,56 @@ def rank_records(landing: DataFrame) -> DataFrame:
 
     A trait's deviation is 1 at its peers' 5th or 95th percentile. The score is the length of the vector of deviations.
     """
-    traits = _traits()
-    records = conform_records(landing).select(
+    records, traits = conform_records(landing), _traits()
+    # A vehicle is delivered again and again, but has only one say in what is normal.
+    vehicles = _describe(keep_latest(records, ["vehicle_key"], RECENCY), traits.values())
+    norms = {
+        name: percentile_if_known(F.col("traits")[index], [0.05, 0.5, 0.95], MIN_VEHICLES)
+        for index, name in enumerate(traits)
+    }
+    compared = with_peer_statistics(_describe(records, traits.values()), vehicles, PEERS, norms)
+
+    deviations, largest = F.col("deviations"), F.array_max("deviations")
+    oddest = F.element_at(F.lit(list(traits)), F.array_position(deviations, largest).cast("int"))
+    scored = compared.withColumn("deviations", F.zip_with("traits", F.array(*norms), _deviation)).select(
+        "record_id",
         "vehicle_key",
-        *RECENCY,
-        *(tidy_code(name).alias(name) for name in PEERS[0]),
-        *(_log_scale(value).alias(name) for name, value in traits.items()),
+        "model",
+        F.aggregate(deviations, F.lit(0.0), lambda length, side: F.hypot(length, side)).alias("anomaly_score"),
+        F.when(largest > 0, oddest).alias("oddest_trait"),
     )
-    # A vehicle is delivered again and again, but has only one say in what is normal.
-    vehicles = keep_latest(records, ["vehicle_key"], RECENCY)
-    norms = {f"{name}_norm": percentile_if_known(name, [0.05, 0.5, 0.95], MIN_VEHICLES) for name in traits}
-    compared = with_peer_statistics(records, vehicles, PEERS, norms)
-
-    kept = ("record_id", "vehicle_key", "model")
-    deviations = compared.select(*kept, *(_deviation(name).alias(name) for name in traits))
-    scored = deviations.select(
-        *kept,
-        F.sqrt(sum(F.col(name) ** 2 for name in traits)).alias("anomaly_score"),
-        F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in traits)).alias("oddest"),
-    ).selectExpr(*kept, "anomaly_score", "if(oddest.size > 0, oddest.name, NULL) AS oddest_trait")
     return number_rows(scored.distinct(), [F.desc("anomaly_score"), "record_id"], "review_rank")
 
 
 def _traits() -> dict[str, Column]:
     age_years = F.datediff("ingest_timestamp", "vehicle_date") / 365.25
+    km_lost = F.col("initial_odometer").cast("bigint") - F.col("last_odometer")
     measures = ("tank_capacity", "battery_capacity", "co2", "wltp_range", "max_power_ac", "max_power_dc")
     return {
         **{name: F.col(name) for name in measures},
-        "horse_power": F.regexp_extract("horse_power", r"\d{1,9}", 0).try_cast("int"),
+        "horse_power": F.regexp_substr("horse_power", F.lit(r"\d{1,9}")).cast("int"),
         "age_years": age_years,
-        "km_per_kwh": F.try_divide("wltp_range", "battery_capacity"),
+        "km_per_kwh": F.col("wltp_range") / F.nullifzero("battery_capacity"),
         "thousand_km_per_year": F.when(age_years >= 0, F.col("last_odometer") / 1000 / (age_years + 1)),
-        "thousand_km_lost": F.greatest((F.col("initial_odometer").cast("bigint") - F.col("last_odometer")) / 1000, F.lit(0)),
+        "thousand_km_lost": F.greatest(km_lost / 1000, F.lit(0)),
     }
 
 
+def _describe(records: DataFrame, traits: Iterable[Column]) -> DataFrame:
+    """Each record's peer groups, and its ``traits`` as an array on the log scale."""
+    values = evaluated_once(F.array(*(trait.cast("double") for trait in traits)))
+    groups = (tidy_code(name).alias(name) for name in PEERS[0])
+    described = records.withColumn("values", values).withColumn("traits", F.transform("values", _log_scale))
+    return described.select("record_id", "vehicle_key", *groups, "traits")
+
+
 def _log_scale(value: Column) -> Column:
     """A logarithm that also takes zero and negative values. Spark's own asinh() turns very negative ones infinite."""
-    return F.signum(value) * F.asinh(F.abs(value.cast("double")))
+    return F.signum(value) * F.asinh(F.abs(value))
 
 
-def _deviation(trait: str) -> Column:
+def _deviation(trait: Column, norm: Column) -> Column:
     """How far a trait lies from its peers' median, in units of their spread on that side; 0 if either is unknown."""
-    low, median, high = (F.col(f"{trait}_norm")[index] for index in range(3))
-    spread = F.when(F.col(trait) > median, high - median).otherwise(median - low)
-    return F.coalesce(F.abs(F.col(trait) - median) / F.greatest(spread, F.lit(MIN_SPREAD)), F.lit(0.0))
+    low, median, high = norm[0], norm[1], norm[2]
+    spread = F.when(trait > median, high - median).otherwise(median - low)
+    return F.coalesce(F.abs(trait - median) / F.greatest(spread, F.lit(MIN_SPREAD)), F.lit(0.0))

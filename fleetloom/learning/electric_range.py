@@ -35,13 +35,15 @@ def predict_range(staged: DataFrame) -> Evaluated:
     training = rows.where(known.isNotNull() & ~F.col("held_out"))
 
     km_per_kwh = known / F.col("battery_capacity")
-    overall, ranges = training.agg(F.percentile_approx(km_per_kwh, 0.5), F.percentile_approx(known, [0.5, 0.99])).first()
+    fleet_wide = training.agg(F.percentile_approx(km_per_kwh, 0.5), F.percentile_approx(known, [0.5, 0.99]))
+    overall, ranges = fleet_wide.first()
     kept = ("vehicle_key", "known_range", "held_out")
     if overall is None:
         return Evaluated(rows.selectExpr(*kept, "double(NULL) AS predicted_range"), None, None)
 
     median, long_range = ranges
-    rated = with_peer_statistics(rows, training, PEERS, {"km_per_kwh": percentile_if_known(km_per_kwh, 0.5, MIN_EXAMPLES)})
+    typical = {"km_per_kwh": percentile_if_known(km_per_kwh, 0.5, MIN_EXAMPLES)}
+    rated = with_peer_statistics(rows, training, PEERS, typical)
     estimate = F.col("battery_capacity") * F.coalesce("km_per_kwh", F.lit(overall))
     plausible = F.when(estimate <= IMPLAUSIBLE_FACTOR * long_range, estimate).otherwise(float(median))
     scored = rated.select(*kept, plausible.alias("predicted_range"))

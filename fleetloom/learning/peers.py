@@ -1,6 +1,7 @@
 """What is typical among a row's peers, falling back to wider groups where the closest one is too small."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,18 @@ def percentile_if_known(value: Column | str, percentage: float | list[float], mi
 def with_peer_statistics(
     rows: DataFrame, training: DataFrame, groupings: Sequence[Sequence[str]], statistics: Mapping[str, Column]
 ) -> DataFrame:
-    """Add each aggregate in ``statistics``, taken over ``training`` in the first of the row's groups where it isn't null.
+    """Add each aggregate in ``statistics``, taken over ``training`` in the first of the row's groups that has one.
 
-    ``groupings`` goes from narrow to wide, and an empty one stands for all rows. They are all aggregated in one pass.
+    ``groupings`` goes from narrow to wide, and an empty one stands for all rows. They are all aggregated in one pass,
+    and the falling back is settled once per kind of row, so the rows themselves take part in a single join.
     """
-    groups = [F.to_json(F.struct(F.lit(level).alias("level"), *names)) for level, names in enumerate(groupings)]
-    per_group = training.withColumn("_group", F.explode(F.array(*groups))).groupBy("_group")
-    learned = per_group.agg(F.struct(*(value.alias(name) for name, value in statistics.items())).alias("_learned"))
-    learned = materialize(learned, "peer_statistics")
-
-    levels = [f"_level_{level}" for level in range(len(groups))]
-    for level, group in zip(levels, groups):
-        rows = join_null_safe(rows.withColumn("_group", group), learned.toDF("_group", level), ["_group"], "left")
-    closest = {name: F.coalesce(*(f"{level}.{name}" for level in levels)) for name in statistics}
-    return rows.withColumns(closest).drop("_group", *levels)
+    labels = (F.to_json(F.struct(F.lit(level).alias("level"), *names)) for level, names in enumerate(groupings))
+    groups = F.posexplode(F.array(*labels)).alias("_level", "_group")
+    per_group = training.select("*", groups).groupBy("_group")
+    learned = per_group.agg(*(value.alias(name) for name, value in statistics.items()))
+
+    kind = list(dict.fromkeys(chain(*groupings)))
+    offers = join_null_safe(rows.select(*kind).distinct().select("*", groups), learned, ["_group"])
+    closest = (F.min_by(name, F.when(F.col(name).isNotNull(), F.col("_level"))).alias(name) for name in statistics)
+    per_kind = materialize(offers.groupBy(*kind).agg(*closest), "peer_statistics")
+    return join_null_safe(rows, per_kind, kind, "left")

@@ -23,7 +23,8 @@ def predict_power_supply(staged: DataFrame, seed: int = 1) -> Evaluated:
     rows = staged.select("vehicle_key", tidy_code("power_supply").alias("label"), _features().alias("features"))
     rows = rows.withColumn("held_out", F.col("label").isNotNull() & is_held_out("vehicle_key"))
     training = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    labels = [row.label for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in commonest_first.take(MAX_CLASSES)]
 
     kept = ("vehicle_key", "label", "held_out")
     if not labels:

@@ -19,8 +19,8 @@ PROFILES_PER_TASK = 100_000
 
 def fleet_shares(staged: DataFrame) -> DataFrame:
     """Per company, its number of vehicles and the shares of them that plug in, are vans, are trucks and are leased."""
-    kind = tidy_code("vehicle_type")
-    traits = (tidy_code("power_supply").isin(*PLUG_IN_SUPPLIES), kind == "VAN", kind == "TRUCK", ~is_blank("leasing_company"))
+    kind, plugs_in = tidy_code("vehicle_type"), tidy_code("power_supply").isin(*PLUG_IN_SUPPLIES)
+    traits = (plugs_in, kind == "VAN", kind == "TRUCK", ~is_blank("leasing_company"))
     shares = ((F.count_if(trait) / F.count("*")).alias(name) for name, trait in zip(SHARES, traits))
     return staged.dropna(subset="company_id").groupBy("company_id").agg(F.count("*").alias("vehicles"), *shares)
 

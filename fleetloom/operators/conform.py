@@ -3,12 +3,16 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fleetloom.functions import casts
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import composite_key, empty_to_null, quote_name
 from fleetloom.sources.parquet import SchemaConflict
 
@@ -22,6 +26,18 @@ class Kind(StrEnum):
     TIMESTAMP = "timestamp"
     EPOCH_MILLIS = "epoch_millis"
 
+    def read(self, value: Column, found: DataType) -> Column:
+        """``value``, which came as type ``found``, in this kind's target type; null if it can't be read."""
+        if self is Kind.EPOCH_MILLIS:
+            return casts.from_epoch_millis(value, found)
+        if found == _TARGET_TYPES[self]:
+            return value
+        if self is Kind.TIMESTAMP:
+            return casts.to_timestamp(value, found)
+        if self is Kind.STRING:
+            return value.cast("string")
+        return casts.to_integer(value, found, self.value)
+
 
 _TARGET_TYPES = {
     Kind.STRING: StringType(),
@@ -41,18 +57,6 @@ class Field:
     target: str
     kind: Kind
 
-    def read(self, value: Column, found: DataType) -> Column:
-        """``value``, which came as type ``found``, in the target type; null if it can't be read."""
-        if self.kind is Kind.EPOCH_MILLIS:
-            return casts.from_epoch_millis(value, found)
-        if found == _TARGET_TYPES[self.kind]:
-            return value
-        if self.kind is Kind.TIMESTAMP:
-            return casts.to_timestamp(value, found)
-        if self.kind is Kind.STRING:
-            return value.cast("string")
-        return casts.to_integer(value, found, self.kind.value)
-
 
 @dataclass(frozen=True)
 class Key:
@@ -100,19 +104,22 @@ def cast_losses(rows: DataFrame, fields: Sequence[Field], row_id: str) -> DataFr
     ``problem`` is ``unreadable`` for a value that becomes null and ``truncated`` for one that loses a fraction. A value
     of white space only is missing, not lost.
     """
-    checks = []
-    for field in fields:
-        for column in _matching(rows.schema, field):
-            if field.kind is Kind.STRING or not isinstance(column.dataType, StringType):
-                continue
-            text = F.col(quote_name(column.name))
-            problem = F.when(field.read(text, column.dataType).isNull(), "unreadable")
-            if field.kind in (Kind.INT, Kind.BIGINT):
-                problem = problem.when(casts.loses_fraction(text), "truncated")
-            checks += [F.lit(field.source), F.lit(field.kind.value), text, problem]
-    stacked = F.stack(F.lit(max(len(checks) // 4, 1)), *(checks or [F.lit(None).cast("string")] * 4))
-    values = rows.select(row_id, stacked.alias("column_name", "expected_type", "raw_value", "problem"))
-    return values.where(F.col("problem").isNotNull() & F.col("raw_value").rlike(r"\S")).distinct()
+    texts = [
+        (field, column)
+        for field in fields
+        for column in _matching(rows.schema, field)
+        if field.kind is not Kind.STRING and isinstance(column.dataType, StringType)
+    ]
+    cells = [(F.lit(field.source), F.lit(field.kind.value), F.col(quote_name(column.name))) for field, column in texts]
+    cells = cells or [(F.lit(None).cast("string"),) * 3]
+    stacked = F.stack(F.lit(len(cells)), *chain(*cells)).alias("column_name", "expected_type", "raw_value")
+
+    text, kind = F.col("raw_value"), F.col("expected_type")
+    unreadable = [(kind == each.value) & each.read(text, StringType()).isNull() for each in Kind]
+    truncated = kind.isin(Kind.INT.value, Kind.BIGINT.value) & casts.loses_fraction(text)
+    problem = F.when(reduce(or_, unreadable) & text.rlike(r"\S"), "unreadable").when(truncated, "truncated")
+    values = rows.select(row_id, stacked).where(text != "")
+    return values.withColumn("problem", evaluated_once(problem)).dropna(subset="problem").distinct()
 
 
 def require_schema(rows: DataFrame, expected: StructType) -> None:
@@ -130,7 +137,7 @@ def _matching(schema: StructType, field: Field) -> list[StructField]:
 
 def _value(schema: StructType, field: Field) -> Column:
     """The field's value. Where files spell its name differently, each row has it in one of several columns."""
-    values = [field.read(F.col(quote_name(column.name)), column.dataType) for column in _matching(schema, field)]
+    values = [field.kind.read(F.col(quote_name(column.name)), column.dataType) for column in _matching(schema, field)]
     if not values:
         return F.lit(None).cast(_TARGET_TYPES[field.kind].simpleString())
     return values[0] if len(values) == 1 else F.coalesce(*values)

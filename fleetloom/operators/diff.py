@@ -11,14 +11,14 @@ from fleetloom.functions.text import quote_name
 
 def changed_values(rows: DataFrame, old: str, new: str) -> DataFrame:
     """Replace the two struct columns by one row per differing field: ``column_name``, ``old_value``, ``new_value``."""
-    fields = rows.schema[new].dataType.fields
-    cells = []
-    for field in fields:
-        values = (to_text(F.col(f"{side}.{quote_name(field.name)}"), field.dataType) for side in (old, new))
-        cells += [F.lit(field.name), *values]
-    stacked = F.stack(F.lit(len(fields)), *cells).alias("column_name", "old_value", "new_value")
-    pairs = rows.where(F.col(old) != F.col(new)).select("*", stacked).drop(old, new)
-    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    changes = []
+    for field in rows.schema[new].dataType:
+        before, after = F.col(old)[field.name], F.col(new)[field.name]
+        change = F.array(F.lit(field.name), to_text(before, field.dataType), to_text(after, field.dataType))
+        changes.append(F.when(~before.eqNullSafe(after), change))
+    listed = rows.where(F.col(old) != F.col(new)).withColumn("_change", F.explode(F.array(*changes)))
+    parts = {name: F.col("_change")[index] for index, name in enumerate(("column_name", "old_value", "new_value"))}
+    return listed.where(F.col("_change").isNotNull()).withColumns(parts).drop(old, new, "_change")
 
 
 def changed_names(old: str, new: str, names: Iterable[str]) -> Column:

@@ -1,24 +1,18 @@
 """A point-in-time join against intervals that may overlap.
 
-Joining on the key and filtering on time would pair each of a key's events with each of its intervals. Here the
-intervals are first flattened into a timeline, and the events are sorted into it, so the work is n log n for any key.
+Joining on the key and filtering on time would pair each of a key's events with each of its intervals. Here the starts
+and ends of the intervals, their edges, are first turned into a timeline, and the events are sorted into that, so the
+work is n log n for any key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.ordered import hot_keys, last_known, running_sum, scan_in_order
-from fleetloom.storage.workspace import checkpoint
-
-# Block b of level l holds the positions b * 2^l up to (b + 1) * 2^l. A range of positions is the union of at most two
-# blocks per level: those at its ends that the next level's blocks leave over.
-_LEVELS = "sequence(0, length(bin({size})) - 1)"
-_FIRST_BLOCK = "shiftright(_from - 1, _level) + 1"
-_LAST_BLOCK = "shiftright(_to, _level) - 1"
-_LEFT_OVER = "array(if(_first & 1 = 1, _first, NULL), if(_last & 1 = 0, _last, NULL))"
+from fleetloom.storage.workspace import materialize
 
 
 def as_of_join(
@@ -31,48 +25,68 @@ def as_of_join(
     bounds: tuple[str, str] = ("valid_from", "valid_to"),
     hot: Sequence | None = None,
 ) -> DataFrame:
-    """Add to each event the number of ``matches`` among its key's intervals, and the ``columns`` of one of them.
+    """Add to each event the number of ``matches`` among its key's intervals, and the ``columns`` of the best one.
 
-    An interval includes its start but not its end. Of several, the one that is greatest in ``columns`` wins, nulls
-    lowest. A null key, time or bound matches nothing, and every event stays. ``event_id`` is an integer column by
-    which simultaneous events can be spread over tasks; for ``hot``, see :func:`scan_in_order`.
+    An interval includes its start but not its end. The best is the one that started last, then the one that is greatest
+    in ``columns``, nulls lowest. A null key, time or bound matches nothing, and every event stays. ``event_id`` is an
+    integer column by which simultaneous events can be spread over tasks; for ``hot``, see :func:`scan_in_order`.
     """
-    start, end = bounds
-    usable = intervals.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
+    start, end = map(F.col, bounds)
+    usable = intervals.where(F.col(key).isNotNull() & (start < end))
     hot = hot_keys(events.select(key).union(usable.select(key)), key) if hot is None else hot
-    timeline = _flatten(usable.select(key, F.array(start, end).alias("_bounds"), F.struct(*columns).alias("_value")), key, hot)
+    interval = F.struct(start.alias("_start"), *columns, end.alias("_end"))
+    timeline = _timeline(usable.select(key, interval.alias("_interval")), key, hot)
 
     probes = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True), "_position": F.col(event_id)})
     mixed = probes.unionByName(timeline.withColumn("_is_event", F.lit(False)), allowMissingColumns=True)
     scans = {"_found": last_known(F.col("_state"))}
-    swept = scan_in_order(mixed, key, ["_time", "_is_event", "_position"], scans, hot).where("_is_event")
-    return swept.select(*events.columns, F.coalesce("_found.open", F.lit(0)).alias("matches"), "_found.best.*")
+    swept = scan_in_order(mixed, key, ["_time", "_is_event", "_position"], scans, hot=hot).where("_is_event")
+    best = (F.col("_found._best")[name].alias(name) for name in columns)
+    return swept.select(*events.columns, F.coalesce("_found._open", F.lit(0)).alias("matches"), *best)
+
+
+def _timeline(intervals: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """One row per edge, with the ``_state`` after it: how many intervals are open, and the best of them."""
+    edges = intervals.selectExpr("*", "stack(2, _interval._start, 1, _interval._end, -1) AS (_time, _change)")
+    scans = {
+        "_position": running_sum(F.lit(1)),
+        "_open": running_sum(F.col("_change")),
+        "_newest": last_known(F.when(F.col("_change") > 0, F.col("_interval"))),
+    }
+    edges = materialize(scan_in_order(edges, key, ["_time", "_change", "_interval"], scans, hot=hot), "edges")
 
+    # The newest interval is the best for as long as it lasts. Only where an older one outlasts it is a search needed.
+    outlasted = (F.col("_open") > 0) & (F.col("_newest._end") <= F.col("_time"))
+    place = [key, "_time", "_position", "_open"]
+    evident = edges.where(~outlasted).select(*place, F.when(F.col("_open") > 0, F.col("_newest")).alias("_best"))
+    searched = _best_covering(edges.where(outlasted).select(*place), edges, key)
+    return evident.union(searched).select(key, "_time", "_position", F.struct("_open", "_best").alias("_state"))
 
-def _flatten(intervals: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """One row per start or end of an interval, with the ``_state`` after it: how many are open, and the best one."""
-    edges = intervals.select("*", F.posexplode("_bounds").alias("_is_end", "_time"))
-    scans = {"_position": running_sum(F.lit(1)), "open": running_sum(1 - 2 * F.col("_is_end"))}
-    edges = checkpoint(scan_in_order(edges, key, ["_time", "_bounds", "_value"], scans, hot))
 
-    ranges = edges.groupBy(key, "_bounds", "_value").agg(F.min("_position").alias("_from"), F.max("_position").alias("_to"))
+def _best_covering(wanted: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    """Add to the ``wanted`` edges the ``_best`` interval whose own edges enclose them, by way of a segment tree.
+
+    Block b of level l holds the positions from b * 2^l up to (b + 1) * 2^l. A position lies in one block per level, and
+    a range is the union of at most two per level: those at its ends that the blocks of the next level leave over.
+    """
+    ranges = edges.groupBy(key, "_interval").agg(F.min("_position").alias("_from"), F.max("_position").alias("_to"))
+    first, last = F.expr("shiftright(_from - 1, _level) + 1"), F.expr("shiftright(_to, _level) - 1")
+    left_over = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
     best_per_block = (
-        ranges.withColumn("_level", F.explode(F.expr(_LEVELS.format(size="_to - _from"))))
-        .withColumns({"_first": F.expr(_FIRST_BLOCK), "_last": F.expr(_LAST_BLOCK)})
-        .where("_first <= _last")
-        .withColumn("_block", F.explode(F.expr(_LEFT_OVER)))
-        .where("_block IS NOT NULL")
+        ranges.where("_to - _from > 1")
+        .withColumn("_level", _levels_up_to(F.col("_to") - F.col("_from")))
+        .where(first <= last)
+        .withColumn("_block", F.explode(left_over))
+        .dropna(subset="_block")
         .groupBy(key, "_level", "_block")
-        .agg(F.max("_value").alias("best"))
-    )
-    enclosing_blocks = (
-        edges.select(key, "_time", "_position", "open")
-        .withColumn("_level", F.explode(F.expr(_LEVELS.format(size="_position"))))
-        .withColumn("_block", F.expr("shiftright(_position, _level)"))
-    )
-    return (
-        join_null_safe(enclosing_blocks, best_per_block, [key, "_level", "_block"], "left")
-        .groupBy(key, "_time", "_position", "open")
-        .agg(F.max("best").alias("best"))
-        .select(key, "_time", "_position", F.struct("open", "best").alias("_state"))
+        .agg(F.max("_interval").alias("_best"))
     )
+    enclosing_blocks = wanted.withColumn("_level", _levels_up_to(F.col("_position")))
+    enclosing_blocks = enclosing_blocks.withColumn("_block", F.expr("shiftright(_position, _level)"))
+    candidates = join_null_safe(enclosing_blocks, best_per_block, [key, "_level", "_block"])
+    return candidates.groupBy(*wanted.columns).agg(F.max("_best").alias("_best"))
+
+
+def _levels_up_to(size: Column) -> Column:
+    """One row per level whose blocks are no larger than ``size``."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))

@@ -34,7 +34,10 @@ class Scan:
     merge: Callable[[Column, Column], Column]
 
 
-def previous(*columns: str) -> Scan:
+Scans = Mapping[str, Scan]
+
+
+def previous(*columns: Column | str) -> Scan:
     """The columns of the row before, as a struct; null on the first row."""
     value = F.struct(*columns)
     return Scan(
@@ -45,7 +48,7 @@ def previous(*columns: str) -> Scan:
     )
 
 
-def following(*columns: str) -> Scan:
+def following(*columns: Column | str) -> Scan:
     """The columns of the row after, as a struct; null on the last row."""
     value = F.struct(*columns)
     return Scan(
@@ -76,6 +79,16 @@ def running_sum(value: Column) -> Scan:
     )
 
 
+def anywhere(condition: Column) -> Scan:
+    """Whether a condition that is never null holds for any row of the key."""
+    return Scan(
+        within=lambda rows: F.bool_or(condition).over(_up_to(rows, Window.unboundedFollowing)),
+        summary=lambda position: F.bool_or(condition),
+        carry=lambda summary, slices: F.bool_or(summary).over(_up_to(slices, Window.unboundedFollowing)),
+        merge=lambda within, carried: within | carried,
+    )
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys worth slicing: at most one per shuffle partition, since any further one fits an even share of rows."""
     spark = rows.sparkSession
@@ -85,23 +98,30 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def scan_in_order(
-    rows: DataFrame, key: str, order: Sequence[str], scans: Mapping[str, Scan], hot: Sequence | None = None
+    rows: DataFrame, key: str, order: Sequence[str], *steps: Scans, hot: Sequence | None = None
 ) -> DataFrame:
     """Add one column per scan, taken over each key's rows in ascending ``order``. Nulls are equal and come first.
 
-    The keys to slice are counted here unless ``hot`` names them. They only affect speed, never the result.
+    The scans of a step can use the columns that earlier steps added; all steps share one shuffle. The keys to slice
+    are counted here unless ``hot`` names them. They only affect speed, never the result.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return _scan(rows, [key], order, scans)
+        return _scan(rows, [key], order, *steps)
+
     listed = F.col(key).isin([value for value in hot if value is not None])
     is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(listed)
-    cold = _scan(rows.where(~is_hot), [key], order, scans)
-    return cold.unionByName(_scan_in_slices(rows.where(is_hot), key, order, scans))
+    sliced = _pin_slices(rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order))
+    for scans in steps:
+        sliced = _scan_slices(sliced, key, order, scans)
+    return _scan(rows.where(~is_hot), [key], order, *steps).unionByName(sliced.drop("_slice"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows without gaps in the given order, from ``after + 1``, without gathering them in one task."""
+    """Number all rows without gaps in the given order, from ``after + 1``, without gathering them in one task.
+
+    Each range of rows is numbered on its own and then shifted; only one shift per shuffle partition is broadcast.
+    """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = _pin_slices(ranged.withColumn("_id", F.monotonically_increasing_id()))
     slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.min("_id")).collect())
@@ -121,21 +141,23 @@ def _pin_slices(ranged: DataFrame) -> DataFrame:
     return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _scan(rows: DataFrame, group: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+def _scan(rows: DataFrame, group: Sequence[str], order: Sequence[str], *steps: Scans) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumns({name: scan.within(in_order) for name, scan in scans.items()})
+    for scans in steps:
+        rows = rows.withColumns({name: scan.within(in_order) for name, scan in scans.items()})
+    return rows
 
 
-def _scan_in_slices(rows: DataFrame, key: str, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-    sliced = _pin_slices(rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order))
+def _scan_slices(sliced: DataFrame, key: str, order: Sequence[str], scans: Scans) -> DataFrame:
     group = [key, "_slice"]
     position = F.struct(*order)
     summaries = sliced.groupBy(*group).agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
 
     slices = Window.partitionBy(key).orderBy("_slice")
     carried = F.struct(*(scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()))
-    carries = summaries.select(*group, carried.alias("_carried"))
+    # A slice begins at a hot key or at a range bound, so there are at most two per shuffle partition.
+    carries = F.broadcast(summaries.select(*group, carried.alias("_carried")))
 
     scanned = join_null_safe(_scan(sliced, group, order, scans), carries, group)
     merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-    return scanned.withColumns(merged).drop("_slice", "_carried")
+    return scanned.withColumns(merged).drop("_carried")

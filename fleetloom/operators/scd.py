@@ -56,21 +56,24 @@ def is_live(key: str) -> Column:
     return F.col("is_current").eqNullSafe(True) & F.col(key).isNotNull()
 
 
-def merge(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The whole dimension after a load.
+def merge(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, known: DataFrame | None = None) -> DataFrame:
+    """The dimension after a load.
 
     A live row whose key is staged is closed at the staged modification date if that differs from its own, even if the
     date is null or earlier; otherwise it takes the staged attributes. A staged version is inserted unless the dimension
     has ever held it, so going back to an old date closes a row without successor. Keys that aren't staged stay open.
+
+    ``dimension`` may be a part that has all live rows, if ``known`` gives the versions of the whole.
     """
     # Closed history is most of a dimension and can't change, so it bypasses the join and its shuffle.
     settled = dimension.where(~is_live(spec.key))
-    return settled.unionByName(_load(dimension, staged, spec).drop("change_type"))
+    loaded = _load(dimension, staged, spec, known=dimension if known is None else known)
+    return settled.unionByName(loaded.drop("change_type"))
 
 
 def change_feed(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Only the rows that :func:`merge` changes or adds, with ``change_type`` closed, overwritten or inserted."""
-    changes = _load(dimension, staged, spec).where(F.col("change_type").isNotNull())
+    changes = _load(dimension, staged, spec, known=dimension).where(F.col("change_type").isNotNull())
     return changes.select("change_type", *dimension.columns)
 
 
@@ -81,7 +84,12 @@ def apply_change_feed(copy: DataFrame, changes: DataFrame, spec: DimensionSpec)
 
 
 def merge_tracked(
-    dimension: DataFrame, staged: DataFrame, key: str, tracked: Sequence[str], load_time: datetime, kept: Sequence[str] = ()
+    dimension: DataFrame,
+    staged: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    load_time: datetime,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """The whole dimension after a load that keeps history only for the ``tracked`` columns.
 
@@ -139,14 +147,14 @@ def close_missing(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec,
     return dimension.where(~is_live(spec.key)).withColumn("retired", F.lit(False)).unionByName(revised)
 
 
-def _load(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _load(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, known: DataFrame) -> DataFrame:
     """The live and the inserted rows after a load.
 
     Closing and overwriting change neither key nor date, so the inserts can be found in the dimension as it was.
     """
     live = dimension.where(is_live(spec.key))
     revised = _close_or_overwrite(live, staged, spec.key, [spec.modified], [spec.loaded], F.col(spec.modified))
-    return revised.unionByName(_insert_unknown(dimension, staged, spec.version, spec.valid_from()))
+    return revised.unionByName(_insert_unknown(known, staged, spec.version, spec.valid_from()))
 
 
 def _close_or_overwrite(

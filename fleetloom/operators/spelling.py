@@ -25,7 +25,8 @@ def most_frequent_neighbour(words: DataFrame) -> DataFrame:
     shapes = _shapes(words).withColumn("rank", F.struct((-F.col("frequency")).alias("rarity"), "word"))
     winners = shapes.groupBy("shape").agg(F.min("rank").alias("winner"))
     best = join_null_safe(shapes, winners, ["shape"]).groupBy("word", "frequency").agg(F.min("winner").alias("winner"))
-    return best.selectExpr("word", "frequency", "winner.word AS neighbour", "levenshtein(word, winner.word) AS distance")
+    neighbours = best.selectExpr("word", "frequency", "winner.word AS neighbour")
+    return neighbours.withColumn("distance", F.levenshtein("word", "neighbour"))
 
 
 def _forks(words: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def _forks(words: DataFrame) -> DataFrame:
     steps = (
         words.selectExpr("xxhash64(word) AS id", "stack(2, true, word, false, reverse(word)) AS (forward, text)")
         .selectExpr("*", "explode(sequence(0, length(text))) AS size")
-        .selectExpr("id", "forward", "size", "xxhash64(forward, left(text, size)) AS stem", "substr(text, size + 1, 1) AS next")
+        .selectExpr("*", "xxhash64(forward, left(text, size)) AS stem", "substr(text, size + 1, 1) AS next")
+        .drop("text")
     )
     forked = steps.groupBy("stem").agg(F.expr("min(xxhash64(next)) <> max(xxhash64(next)) AS forks")).where("forks")
     return (

@@ -7,15 +7,15 @@ them, so neighbours are found with :mod:`fleetloom.operators.ordered` and never
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import moment
 from fleetloom.operators.diff import changed_values
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
-from fleetloom.operators.ordered import following, hot_keys, last_known, previous, running_sum, scan_in_order
-from fleetloom.operators.scd import OPEN_END, DimensionSpec, is_live
+from fleetloom.operators.ordered import anywhere, following, last_known, previous, running_sum, scan_in_order
+from fleetloom.operators.scd import OPEN_END, VALIDITY, DimensionSpec, is_live
 
 
 def current_rows(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -25,7 +25,8 @@ def current_rows(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def audit(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row per key whose history is unsound, counting each kind of fault. Null keys form one group."""
-    linked = scan_in_order(dimension.select(*spec.version, "valid_from", "valid_to", "is_current"), spec.key, spec.order, {"next": following("valid_from")})
+    intervals = dimension.select(*spec.version, *VALIDITY)
+    linked = scan_in_order(intervals, spec.key, spec.order, {"next": following("valid_from")})
     valid_to, next_start = F.col("valid_to"), F.col("next.valid_from")
     faults = {
         "bad_flags": ~F.col("is_current").eqNullSafe(valid_to.eqNullSafe(moment(OPEN_END))),
@@ -42,28 +43,36 @@ def audit(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     return counted.where((F.col("current_rows") != 1) | (F.greatest(*faults) > 0))
 
 
-def relink(dimension: DataFrame, spec: DimensionSpec, order: Sequence[str] | None = None) -> DataFrame:
+def relink(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """End each version where the next begins and leave only the last one open; ``repaired`` marks the changed rows.
 
-    Rows without a key stay as they are. ``order`` replaces the usual order of versions.
+    Rows without a key stay as they are.
     """
-    keyed = F.col(spec.key).isNotNull()
-    linked = scan_in_order(dimension.where(keyed), spec.key, order or spec.order, {"_next": following("valid_from")})
-    valid_to, is_current = F.coalesce("_next.valid_from", moment(OPEN_END)), F.col("_next").isNull()
-    sound = valid_to.eqNullSafe(F.col("valid_to")) & is_current.eqNullSafe(F.col("is_current"))
-    relinked = linked.withColumns({"valid_to": valid_to, "is_current": is_current, "repaired": ~sound}).drop("_next")
-    return relinked.unionByName(dimension.where(~keyed).withColumn("repaired", F.lit(False)))
+    linked = scan_in_order(dimension, spec.key, spec.order, {"_next": following("valid_from")})
+    links = _links_where(F.col(spec.key).isNotNull())
+    sound = links["valid_to"].eqNullSafe(F.col("valid_to")) & links["is_current"].eqNullSafe(F.col("is_current"))
+    return linked.withColumns({**links, "repaired": ~sound}).drop("_next")
 
 
-def splice(
-    dimension: DataFrame, versions: DataFrame, spec: DimensionSpec, order: Sequence[str] | None = None
-) -> DataFrame:
-    """Fit staged ``versions`` that the dimension lacks into its history. Only the keys that gain one are relinked."""
-    keys = versions.select(spec.key).distinct()
-    added = versions.withColumn("valid_from", spec.valid_from())
-    touched = join_null_safe(dimension, keys, [spec.key], "left_semi").unionByName(added, allowMissingColumns=True)
-    untouched = join_null_safe(dimension, keys, [spec.key], "left_anti")
-    return untouched.unionByName(relink(touched, spec, order).drop("repaired"))
+def splice(dimension: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Fit staged ``versions`` that the dimension lacks into it, marked as ``spliced``. Only their keys are relinked."""
+    added = versions.withColumns({"valid_from": spec.valid_from(), "spliced": F.lit(True)})
+    rows = dimension.withColumn("spliced", F.lit(False)).unionByName(added, allowMissingColumns=True)
+    scans = {"_next": following("valid_from"), "_gained": anywhere(F.col("spliced"))}
+    return scan_in_order(rows, spec.key, spec.order, scans).withColumns(_links_where(F.col("_gained"))).drop(*scans)
+
+
+def link_versions(records: DataFrame, spec: DimensionSpec, recency: str) -> DataFrame:
+    """A sound history from staged ``records`` in any order: per version the one that is greatest in ``recency``.
+
+    Versions follow each other by modification date. All records of a dated version start at the same time, so one look
+    at the next record tells both whether this one is superseded and, if not, where it ends.
+    """
+    started = records.withColumn("valid_from", spec.valid_from())
+    scans = {"_next": following(spec.modified, "valid_from")}
+    superseded = F.col("_next").isNotNull() & F.col("_next")[spec.modified].eqNullSafe(F.col(spec.modified))
+    versions = scan_in_order(started, spec.key, [spec.modified, recency], scans).where(~superseded)
+    return versions.withColumns(_links()).drop("_next")
 
 
 def collapse(dimension: DataFrame, spec: DimensionSpec, ignored: Sequence[str] = ()) -> DataFrame:
@@ -72,22 +81,20 @@ def collapse(dimension: DataFrame, spec: DimensionSpec, ignored: Sequence[str] =
     A run becomes its last version with the first one's ``valid_from``; ``merged_versions`` is its length. Rows without
     a key are never joined.
     """
-    keyed = F.col(spec.key).isNotNull()
     compared = [name for name in spec.attributes(dimension) if name not in ignored]
-    versions = dimension.where(keyed)
-    hot = hot_keys(versions, spec.key)
+    neighbours = {"_before": previous("valid_to", *compared), "_number": running_sum(F.lit(1))}
 
-    scans = {"_before": previous("valid_to", *compared), "_number": running_sum(F.lit(1))}
-    continues = F.col("_before").eqNullSafe(F.struct(F.col("valid_from").alias("valid_to"), *compared))
-    marked = scan_in_order(versions, spec.key, spec.order, scans, hot).withColumn("_starts", ~continues).drop("_before")
-
-    start = F.when(F.col("_starts"), F.struct("valid_from", "_number"))
-    runs = scan_in_order(marked, spec.key, spec.order, {"_start": last_known(start), "_next": following("_starts")}, hot)
-    joined = runs.where(F.coalesce("_next._starts", F.lit(True))).withColumns(
+    adjoining_twin = F.struct(F.col("valid_from").alias("valid_to"), *compared)
+    starts_run = F.col(spec.key).isNull() | ~F.col("_before").eqNullSafe(adjoining_twin)
+    runs = {
+        "_start": last_known(F.when(starts_run, F.struct("valid_from", "_number"))),
+        "_next": following(starts_run.alias("starts_run")),
+    }
+    scanned = scan_in_order(dimension, spec.key, spec.order, neighbours, runs)
+    joined = scanned.where(F.coalesce("_next.starts_run", F.lit(True))).withColumns(
         {"valid_from": F.col("_start.valid_from"), "merged_versions": F.col("_number") - F.col("_start._number") + 1}
     )
-    single = dimension.where(~keyed).withColumn("merged_versions", F.lit(1).cast("bigint"))
-    return joined.select(*single.columns).unionByName(single)
+    return joined.drop(*neighbours, *runs)
 
 
 def roll_back(dimension: DataFrame, spec: DimensionSpec, cutoff: datetime) -> DataFrame:
@@ -119,35 +126,14 @@ def version_changes(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     attributes = spec.attributes(dimension)
     versions = dimension.where(F.col(spec.key).isNotNull())
     pairs = scan_in_order(versions, spec.key, spec.order, {"old": previous(*attributes)})
-    return changed_values(pairs.select(*spec.version, "valid_from", "old", F.struct(*attributes).alias("new")), "old", "new")
+    pairs = pairs.select(*spec.version, "valid_from", "old", F.struct(*attributes).alias("new"))
+    return changed_values(pairs, "old", "new")
 
 
-def replay(loads: DataFrame, spec: DimensionSpec, load_date: str) -> DataFrame:
-    """The dimension that merging all ``loads`` in date order into an empty one would give, computed in one pass.
+def _links() -> dict[str, Column]:
+    """The end and the flag of a version, given the ``_next`` one."""
+    return {"valid_to": F.coalesce("_next.valid_from", moment(OPEN_END)), "is_current": F.col("_next").isNull()}
 
-    ``loads`` has one staged row per key and ``load_date``, so the calendar bounds each key's window. A version is
-    current during its first unbroken run of loads: it keeps the load time and start of the first of them and the
-    attributes of the last, and the load after the run closes it for good.
-    """
-    by_date = Window.partitionBy(spec.key).orderBy(load_date)
-    version, keyed = F.struct(spec.modified), F.col(spec.key).isNotNull()
-    # No load ever matches a row without a key, so each of those is a run of its own that nothing closes.
-    marked = loads.withColumns(
-        {
-            "_continues": keyed & F.lag(version).over(by_date).eqNullSafe(version),
-            "_next": F.when(keyed, F.lead(version).over(by_date)),
-        }
-    )
-    opening = F.when(~F.col("_continues"), F.struct(spec.loaded, spec.valid_from().alias("valid_from")))
-    runs = marked.withColumn("_opening", F.last(opening, ignorenulls=True).over(by_date))
-    run_ends = runs.where(~F.col("_next").eqNullSafe(version)).withColumn("_earliest", -F.unix_date(load_date))
-    closed = F.col("_next").isNotNull()
-    versions = keep_latest(run_ends, spec.version, ["_earliest"]).withColumns(
-        {
-            spec.loaded: F.col("_opening")[spec.loaded],
-            "valid_from": F.col("_opening.valid_from"),
-            "valid_to": F.when(closed, F.col("_next")[spec.modified]).otherwise(moment(OPEN_END)),
-            "is_current": ~closed,
-        }
-    )
-    return versions.drop(load_date, "_continues", "_next", "_opening", "_earliest")
+
+def _links_where(condition: Column) -> dict[str, Column]:
+    return {name: F.when(condition, link).otherwise(F.col(name)) for name, link in _links().items()}

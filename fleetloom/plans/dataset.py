@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.plans.nightly import Layout
 from fleetloom.sources.drop_folder import restore_files
-from fleetloom.stations.dataset import DROP_FILES, LANDING, PUBLISHED
+from fleetloom.stations.dataset import LANDING, PUBLISHED, listable_drop_files
 from fleetloom.stations.schema import landing_folder
 from fleetloom.storage.files import Folder
 from fleetloom.storage.workspace import new_folder, unique_name
@@ -21,7 +21,7 @@ def new_environment(spark: SparkSession, data_dir: str) -> tuple[str, Layout]:
     layout = Layout(new_folder(spark, "environments"), vehicle_landing=deliveries)
     locate = partial(layout.locate, environment)
 
-    restore_files(DROP_FILES.read(spark, data_dir), locate(layout.station_drop))
+    restore_files(listable_drop_files(spark, data_dir), locate(layout.station_drop))
     landing_folder(spark, locate(layout.station_landing)).append(LANDING.read(spark, data_dir))
     PUBLISHED.as_target(spark, data_dir, locate(layout.station_published))
     STAGING.as_target(spark, data_dir, locate(layout.vehicle_staging))

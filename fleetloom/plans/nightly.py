@@ -16,13 +16,13 @@ from fleetloom.dimension.load import merge_staging, read_versions
 from fleetloom.functions.dates import naive_utc
 from fleetloom.results import DONE, SKIPPED
 from fleetloom.sources.catalog import table_name
-from fleetloom.stations.ingest import ingest
+from fleetloom.stations.ingest import ingest, ingest_new_files
 from fleetloom.stations.publish import publish, register_landing
 from fleetloom.stations.schema import PUBLISHED_SCHEMA, landing_folder
 from fleetloom.storage.files import Folder
 from fleetloom.storage.snapshot import SnapshotTable
 from fleetloom.vehicles.schema import LANDING_SCHEMA, STAGING_SCHEMA
-from fleetloom.vehicles.staging import load_staging
+from fleetloom.vehicles.staging import load_new_files, load_staging
 
 log = logging.getLogger(__name__)
 
@@ -41,22 +41,33 @@ class Layout:
     vehicle_staging: str = "warehouse/vehicle_staging"
     vehicle_dimension: str = "warehouse/vehicle_dimension"
     run_log: str = "run_log"
+    station_progress: str = "progress/stations"
+    vehicle_progress: str = "progress/vehicles"
 
     def locate(self, environment: str, location: str) -> str:
         return location if re.match(r"[\w+.-]+:/", location) else posixpath.join(self.root, environment, location)
 
 
 class NightlyLoad:
-    """The load of one environment and run time. Running the same one again repeats no job that has finished."""
+    """The load of one environment and run time. Running the same one again repeats no job that has finished.
 
-    def __init__(self, spark: SparkSession, environment: str, run_time: datetime, layout: Layout) -> None:
+    An ``incremental`` load reads only the drop and landing files that no earlier incremental load has processed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, environment: str, run_time: datetime, layout: Layout, incremental: bool = False
+    ) -> None:
         if not re.fullmatch(r"\w+", environment or "", flags=re.ASCII):
             raise ValueError("the environment must be a name of letters, digits and underscores")
         if not isinstance(run_time, datetime):
             raise ValueError("a run time is required")
         if not layout.root:
             raise ValueError("a root folder is required")
-        self._spark, self._environment, self._run_time, self._layout = spark, environment, naive_utc(run_time), layout
+        self._spark = spark
+        self._environment = environment
+        self._run_time = naive_utc(run_time)
+        self._layout = layout
+        self._incremental = incremental
         self._database = f"landing_{environment}"
         self._log = Folder(spark, posixpath.join(self._at(layout.run_log), f"{self._run_time:%Y%m%dT%H%M%S%f}"))
 
@@ -75,8 +86,12 @@ class NightlyLoad:
     # Each job is logged under its method's name, and returns the rows in its source and, afterwards, in its target.
 
     def station_ingest(self) -> tuple[int, int]:
-        landing = self._at(self._layout.station_landing)
-        result = ingest(self._spark, self._at(self._layout.station_drop), landing, self._run_time)
+        drop, landing = self._at(self._layout.station_drop), self._at(self._layout.station_landing)
+        if self._incremental:
+            progress = self._at(self._layout.station_progress)
+            result = ingest_new_files(self._spark, drop, landing, progress, self._run_time)
+        else:
+            result = ingest(self._spark, drop, landing, self._run_time)
         return result.rows_read, landing_folder(self._spark, landing).read_declared().count()
 
     def station_landing_register(self) -> tuple[int, int]:
@@ -94,9 +109,12 @@ class NightlyLoad:
 
     def vehicle_stage_load(self) -> tuple[int, int]:
         sources, target = list(map(self._at, self._layout.vehicle_landing)), self._table(self._layout.vehicle_staging)
-        load_staging(self._spark, sources, target)
-        landed = self._spark.read.schema(LANDING_SCHEMA).parquet(*sources, recursiveFileLookup=True)
-        return landed.count(), target.read_or_empty(STAGING_SCHEMA).count()
+        if self._incremental:
+            rows_read = load_new_files(self._spark, sources, target, self._at(self._layout.vehicle_progress)).rows_read
+        else:
+            load_staging(self._spark, sources, target)
+            rows_read = self._spark.read.schema(LANDING_SCHEMA).parquet(*sources, recursiveFileLookup=True).count()
+        return rows_read, target.read_or_empty(STAGING_SCHEMA).count()
 
     def vehicle_dimension_merge(self) -> tuple[int, int]:
         dimension = self._table(self._layout.vehicle_dimension)
@@ -114,7 +132,8 @@ class NightlyLoad:
             except Exception:
                 log.exception("%s failed; the jobs that depend on it won't run", name)
                 raise
-            entry = {"job": name, "status": DONE if rows_read else SKIPPED, "rows_read": rows_read, "target_rows": target_rows}
+            status = DONE if rows_read else SKIPPED
+            entry = {"job": name, "status": status, "rows_read": rows_read, "target_rows": target_rows}
             self._log.write_text(f"{name}.json", json.dumps(entry))
 
     def _target_rows(self, job: Callable[[], tuple[int, int]]) -> int:

@@ -11,7 +11,14 @@ from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.plans.dataset import new_environment
 from fleetloom.plans.feeds import run_station_feed, run_vehicle_feed
 from fleetloom.plans.nightly import NightlyLoad
-from fleetloom.stations.dataset import LANDING, PUBLISHED, RUN_TIME, new_drop_folder, new_landing_folder, new_table_prefix
+from fleetloom.stations.dataset import (
+    LANDING,
+    PUBLISHED,
+    RUN_TIME,
+    new_drop_folder,
+    new_landing_folder,
+    new_table_prefix,
+)
 from fleetloom.storage.snapshot import new_table
 from fleetloom.vehicles.dataset import landing_sources
 

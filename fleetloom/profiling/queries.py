@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.text import tidy_code
 from fleetloom.profiling import sketches
 from fleetloom.storage.snapshot import store
-from fleetloom.vehicles.dataset import LANDING, read_all_deliveries
+from fleetloom.vehicles.dataset import LANDING, all_deliveries
 from fleetloom.vehicles.deliveries import dated_records
 from fleetloom.vehicles.schema import MEASURES, SOURCE_COLUMNS, vehicle_key
 
@@ -21,7 +21,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fleet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles per delivery, over 90 days and ever, from one small stored summary per delivery."""
-    records = dated_records(read_all_deliveries(spark, data_dir))
+    records = dated_records(all_deliveries(spark, data_dir))
     summaries = store(sketches.daily_summaries(records, "delivery_date", "vehicle_key"), "delivery_summaries")
     return sketches.reach(summaries, "delivery_date", days=90).withColumnsRenamed(
         {"on_day": "vehicles_in_delivery", "recently": "vehicles_90_days", "ever": "vehicles_ever"}
@@ -30,10 +30,12 @@ def approx_fleet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each numeric column per vehicle type, as a basis for plausibility limits."""
-    typed = LANDING.read(spark, data_dir).withColumn("vehicle_type", F.coalesce(tidy_code("vehicletype"), F.lit("UNKNOWN")))
+    vehicle_type = F.coalesce(tidy_code("vehicletype"), F.lit("UNKNOWN"))
+    typed = LANDING.read(spark, data_dir).withColumn("vehicle_type", vehicle_type)
     return sketches.quantiles(typed, "vehicle_type", [field.source for field in MEASURES])
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Overused identifiers, such as pool codes and placeholders, which skew jobs and merge unrelated vehicles."""
-    return sketches.heavy_values(LANDING.read(spark, data_dir).withColumn("vehicle_key", vehicle_key()), IDENTIFIERS, share)
+    keyed = LANDING.read(spark, data_dir).withColumn("vehicle_key", vehicle_key())
+    return sketches.heavy_values(keyed, IDENTIFIERS, share)

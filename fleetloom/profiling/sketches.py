@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField
 
-from fleetloom.functions.text import empty_to_null
+from fleetloom.functions.text import quote_name
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -15,33 +15,15 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 5000
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values, of any type, into a HyperLogLog sketch."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-
-
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, in one pass: its nulls, empty strings and longest text, and an estimate of its distinct values."""
-    profiles = []
-    for name in columns:
-        is_text = isinstance(rows.schema[name].dataType, StringType)
-        text = F.col(name) if is_text else F.lit(None).cast("string")
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(name)).alias("null_rows"),
-                F.count_if(text == "").alias("empty_rows"),
-                F.max(F.octet_length(text)).alias("max_bytes"),
-                F.hll_sketch_estimate(distinct_sketch(empty_to_null(name) if is_text else F.col(name))).alias("distinct_estimate"),
-            )
-        )
+    profiles = (_profile(rows.schema[name]) for name in columns)
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def daily_summaries(rows: DataFrame, day: str, value: str) -> DataFrame:
-    """Per day, its ``row_count`` and a ``sketch`` of its distinct values."""
-    return rows.groupBy(day).agg(F.count("*").alias("row_count"), distinct_sketch(F.col(value)).alias("sketch"))
+    """Per day, its ``row_count`` and a ``sketch`` of the distinct texts or integers in ``value``."""
+    return rows.groupBy(day).agg(F.count("*").alias("row_count"), F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"))
 
 
 def reach(summaries: DataFrame, day: str, days: int) -> DataFrame:
@@ -84,7 +66,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     """
     total = rows.count()
     summaries = rows.stat.freqItems(list(columns), share).toDF(*columns)
-    candidates = summaries.unpivot([], list(columns), "column_name", "values").select("column_name", F.explode("values").alias("id_value"))
+    per_column = summaries.unpivot([], list(columns), "column_name", "values")
+    candidates = per_column.select("column_name", F.explode("values").alias("id_value"))
     cells = rows.unpivot([], list(columns), "column_name", "id_value").where("id_value <> ''")
     return (
         cells.join(F.broadcast(candidates), ["column_name", "id_value"], "left_semi")
@@ -92,3 +75,19 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
         .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows"))
         .where(F.col("estimated_rows") >= share * total)
     )
+
+
+def _profile(column: StructField) -> Column:
+    """A sketch takes integers and texts as they are, and skips null and empty ones. Other types are hashed for it."""
+    value = quote_name(column.name)
+    text = value if isinstance(column.dataType, StringType) else "string(NULL)"
+    is_plain = isinstance(column.dataType, (IntegerType, LongType, StringType))
+    sketched = value if is_plain else f"if({value} IS NULL, NULL, xxhash64({value}))"
+    figures = (
+        "count(*) AS row_count",
+        f"count(*) - count({value}) AS null_rows",
+        f"count_if({text} = '') AS empty_rows",
+        f"max(octet_length({text})) AS max_bytes",
+        f"hll_sketch_estimate(hll_sketch_agg({sketched}, {SKETCH_BITS})) AS distinct_estimate",
+    )
+    return F.struct(F.lit(column.name).alias("column_name"), *map(F.expr, figures))

@@ -6,9 +6,16 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of joins, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, and conforming some thirty text columns makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and loops run the same plans again and again; their compiled classes should outlast a pass.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every column expression takes longer than planning the wide projections does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -1,21 +1,39 @@
 """A durable record of the files that a job has processed, so that each run takes only the others."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.storage.files import Folder
 from fleetloom.storage.workspace import unique_name
 
+# Up to this many files are named one by one in a scan's filter.
+MAX_NAMED_FILES = 10_000
+
+_LIST_SCHEMA = "claimed_file string, modified bigint"
+
 
 @dataclass(frozen=True)
 class Claim:
-    """The files that one run has taken on. They only count as processed once the claim is confirmed."""
+    """The ``files`` that one run has taken on. They only count as processed once the claim is confirmed."""
 
     name: str
-    files: list[str]
+    files: DataFrame
+
+    def narrow(self, scan: DataFrame) -> DataFrame:
+        """The rows of a file scan that come from the claimed files. Spark drops the others from its plan unopened.
+
+        A claim too large to name its files is joined instead; the plan then drops the files older than all of it.
+        """
+        named = self.files.take(MAX_NAMED_FILES + 1)
+        if len(named) <= MAX_NAMED_FILES:
+            # The locations are percent-encoded, so an apostrophe is all that needs escaping.
+            literals = ", ".join("'" + row.claimed_file.replace("'", "\\'") + "'" for row in named)
+            return scan.where(f"_metadata.file_path IN ({literals})")
+        recent = scan.where(_modified() >= self.files.agg(F.min("modified")).first()[0])
+        is_claimed = scan.metadataColumn("_metadata")["file_path"] == F.col("claimed_file")
+        return recent.join(self.files, is_claimed, "left_semi")
 
 
 class Bookmark:
@@ -29,30 +47,29 @@ class Bookmark:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def claim(self, source: str) -> Claim | None:
-        """Take on the files below ``source`` that no confirmed claim lists; None if there are none. None is opened."""
-        listing = self._spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
-        fresh = listing.select(F.col("_metadata.file_path").alias("value"))
-        if self._folder.exists("confirmed"):
-            fresh = fresh.join(self._spark.read.text(self._folder.locate("confirmed")), "value", "left_anti")
-        # Only names are collected, and no more of them than Spark's own listing of the folder holds already.
-        files = sorted(row.value for row in fresh.collect())
-        if not files:
+    def claim(self, *folders: str) -> Claim | None:
+        """Take on the files below ``folders`` that no confirmed claim lists, if there are any. None is opened."""
+        listing = self._spark.read.load(list(folders), format="binaryFile", recursiveFileLookup=True)
+        fresh = listing.select(F.col("_metadata.file_path").alias("claimed_file"), _modified().alias("modified"))
+        if confirmed := self._folder.names("confirmed"):
+            fresh = fresh.join(self._files_of(*confirmed), "claimed_file", "left_anti")
+        if fresh.isEmpty():
             return None
-        claim = Claim(unique_name("load"), files)
-        self._folder.write_text(f"open/{claim.name}", "\n".join(files))
-        return claim
+        name = unique_name("load")
+        fresh.hint("rebalance").write.parquet(self._folder.locate(f"claims/{name}"))
+        return Claim(name, self._files_of(name))
 
     def open_claims(self) -> list[str]:
         """The names of the claims that were never confirmed."""
-        return self._folder.names("open")
+        return sorted(set(self._folder.names("claims")) - set(self._folder.names("confirmed")))
 
     def confirm(self, name: str) -> None:
-        self._folder.move(f"open/{name}", f"confirmed/{name}")
+        """Record that the files of the named claim have been processed."""
+        self._folder.write_text(f"confirmed/{name}", "")
+
+    def _files_of(self, *names: str) -> DataFrame:
+        return self._spark.read.schema(_LIST_SCHEMA).parquet(*(self._folder.locate(f"claims/{name}") for name in names))
 
 
-def only_files(scan: DataFrame, files: Collection[str]) -> DataFrame:
-    """Narrow a file scan to the files of a claim. Spark leaves the others out while planning and never opens them."""
-    # The locations are percent-encoded, so an apostrophe is all that needs escaping.
-    literals = ", ".join("'" + file.replace("'", "\\'") + "'" for file in files)
-    return scan.where(f"_metadata.file_path IN ({literals or 'NULL'})")
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

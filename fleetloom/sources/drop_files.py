@@ -9,54 +9,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.delimited import Dialect
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import empty_to_null
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-FILLED_LINE = r"(?dm)^ *+[^ \n].*"
 
+_LEADING_BLANKS = rf"\A{BYTE_ORDER_MARK}?(?: |\r?\n)*+"
 
-def clean_text(text: Column) -> Column:
-    """A file's text without byte order mark and with LF line ends."""
-    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))
-
-
-def first_line(cleaned: Column) -> Column:
-    """The first line that isn't blank; null if there is none."""
-    return empty_to_null(F.regexp_extract(cleaned, FILLED_LINE, 0))
 
-
-def header_names(header: Column, dialect: Dialect) -> Column:
+def header_names(header: Column, dialect: Dialect = Dialect()) -> Column:
     """The names in a header line, unquoted and in lower case."""
     return dialect.fields(F.lower(header))
 
 
-def with_headers(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
-    """Add each file's ``header`` line and its ``column_names``; both are null for an empty file."""
-    headed = files.withColumn("header", first_line(clean_text(F.col("file_text"))))
-    return headed.withColumn("column_names", header_names(F.col("header"), dialect))
+def split_lines(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """One row per line that isn't blank, with ``line_number``, ``is_header``, ``raw_line`` and ``fields``.
+
+    The file's own columns, its ``header`` and its ``column_names`` are repeated on each. Lines are numbered from 1 as
+    they stand in the file, skipped ones included.
+    """
+    index = F.col("_index")
+    return (
+        _with_lines(files, dialect)
+        .select("*", F.posexplode("_lines").alias("_index", "raw_line"))
+        .where(_is_filled(F.col("raw_line")))
+        .withColumns({"line_number": index.cast("bigint") + 1, "is_header": index == F.col("_header_index")})
+        .withColumn("fields", evaluated_once(dialect.fields(F.col("raw_line"))))
+        .drop("file_text", "_lines", "_index", "_header_index")
+    )
 
 
 def split_records(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
-    """One row per line after the header, with ``line_number``, ``raw_line`` and ``fields``.
+    """The rows of :func:`split_lines` that follow the header. A header repeated further down is a record."""
+    return split_lines(files, dialect).where(~F.col("is_header")).drop("is_header")
+
+
+def with_records(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Add to each file its ``header``, its ``column_names`` and, as an array, the fields of its ``records``.
 
-    The file's own columns, ``header`` and ``column_names`` are repeated on each. Lines are numbered from 1 as they
-    stand in the file, skipped ones included.
+    Figures per file can be taken from these without a shuffle. A file without a filled line has a null header.
     """
-    text = clean_text(F.col("file_text"))
-    lines_before_header = F.regexp_count(F.regexp_extract(text, r"\A[ \n]*+", 0), F.lit("\n"))
-    lines = (
-        with_headers(files, dialect)
-        .withColumn("_header_index", lines_before_header)
-        .select("*", F.posexplode(F.split(text, "\n")).alias("_index", "raw_line"))
-        .where((F.col("_index") > F.col("_header_index")) & (F.trim("raw_line") != ""))
-    )
-    parsed = lines.withColumns(
-        {"line_number": F.col("_index").cast("bigint") + 1, "fields": dialect.fields(F.col("raw_line"))}
-    )
-    return parsed.drop("file_text", "_index", "_header_index")
+    lines = F.filter("_lines", lambda line, index: (index > F.col("_header_index")) & _is_filled(line))
+    parsed = _with_lines(files, dialect).withColumn("records", F.transform(lines, lambda line: dialect.fields(line)))
+    return parsed.drop("_lines", "_header_index")
 
 
-def field(name: str) -> Column:
+def field(name: str, fields: Column | str = "fields") -> Column:
     """A record's value for the column of this name; null if it is empty, cut off or not in the file's header."""
-    return empty_to_null(F.get("fields", (F.array_position("column_names", name) - 1).cast("int")))
+    return empty_to_null(F.get(fields, (F.array_position("column_names", name) - 1).cast("int")))
+
+
+def _is_filled(line: Column) -> Column:
+    return F.trim(line) != ""
+
+
+def _with_lines(files: DataFrame, dialect: Dialect) -> DataFrame:
+    text = F.col("file_text")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
+    blank_lines = F.regexp_count(F.regexp_extract(text, _LEADING_BLANKS, 0), F.lit("\n"))
+    first = F.get("_lines", "_header_index")
+    return (
+        files.withColumn("_header_index", evaluated_once(blank_lines))
+        .withColumn("_lines", evaluated_once(lines))
+        .withColumn("header", F.when(_is_filled(first), first))
+        .withColumn("column_names", evaluated_once(header_names(F.col("header"), dialect)))
+    )

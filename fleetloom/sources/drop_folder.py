@@ -1,135 +1,115 @@
 """Reading a drop folder of delimited files, recursively and each file by its own header.
 
 As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, so senders can upload under such a name and
-rename the file when it is complete.
+rename the file when it is complete. Files of zero bytes aren't listed either.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.dates import DATE_PARTS, path_date_parts
+from fleetloom.functions.dates import DATE_PARTS, path_date_parts, utc_time
 from fleetloom.functions.delimited import Dialect
-from fleetloom.sources.bookmark import only_files
-from fleetloom.sources.drop_files import FILLED_LINE, clean_text, field, header_names, split_records, with_headers
+from fleetloom.functions.paths import percent_decode
+from fleetloom.sources.bookmark import Claim
+from fleetloom.sources.drop_files import field, header_names, split_records
 from fleetloom.storage.files import Folder
 from fleetloom.storage.workspace import materialize
 
-# A file up to this size is parsed as one row, without any shuffle. Larger ones are split among tasks.
+# A plain file up to this size is parsed as one row, in one pass. Others are read line by line and split among tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# More names than this mean that files came without headers and their first records were taken for them.
-MAX_COLUMNS = 2000
+# The endings of the files that Spark unpacks while it reads them.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
+_LINE_COLUMNS = ("file_path", "arrived_at", *DATE_PARTS, "header", "raw_line", "column_names", "fields")
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
 
-@dataclass(frozen=True)
-class Inventory:
-    """What a drop folder holds: the names in its headers, leftmost first, and its number of records."""
-
-    columns: list[str]
-    records: int
-
-
 class DropFolder:
-    """The files below ``path``, or only those of them that ``files`` lists, as a ``Bookmark`` gives them."""
+    """The files below ``path``, or only those of a ``claim``.
+
+    A file is described by its ``file_path`` relative to the folder, and by its modification time as ``arrived_at``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        files: Collection[str] | None = None,
+        claim: Claim | None = None,
         dialect: Dialect = Dialect(),
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> None:
+        self.dialect = dialect
         self._spark = spark
         self._root = Folder(spark, path).uri
-        self._files = files
-        self._dialect = dialect
-        self._is_small = F.col("_metadata.file_size") <= whole_file_bytes
-
-    def inventory(self) -> Inventory:
-        """Look through all files once."""
-        filled_lines = F.regexp_count(clean_text(F.col("file_text")), F.lit(FILLED_LINE))
-        headers = with_headers(self._small_files, self._dialect).select(
-            "column_names", (filled_lines - 1).alias("records")
-        )
-        if self._large_files is not None:
-            headers = headers.unionByName(self._large_files.select("column_names", "records"))
-        counted_once = F.when(F.col("position") == 0, F.col("records")).otherwise(0)
-        names = (
-            headers.select("records", F.posexplode("column_names").alias("position", "name"))
-            .groupBy("name")
-            .agg(F.min("position").alias("leftmost"), F.sum(counted_once).alias("records"))
-            .orderBy("leftmost", "name")
-            .take(MAX_COLUMNS + 1)
-        )
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"the headers in {self._root} name more than {MAX_COLUMNS} columns")
-        return Inventory([row.name for row in names if row.name], sum(row.records for row in names))
+        self._claim = claim
+        self._whole_file_bytes = whole_file_bytes
 
     def records(self, columns: Sequence[str]) -> DataFrame:
-        """One row per record: ``file_path`` relative to the folder, the given columns, and the date in that path."""
-        kept = ["file_path", *DATE_PARTS, "column_names", "fields"]
-        dates = path_date_parts("file_path")
-        parsed = split_records(self._small_files.withColumns(dates), self._dialect).select(*kept)
-        if self._large_files is not None:
-            parsed = parsed.unionByName(self._large_records(self._large_files.withColumns(dates)).select(*kept))
-        return parsed.select("file_path", *(field(name.lower()).alias(name) for name in columns), *DATE_PARTS)
-
-    @cached_property
-    def _small_files(self) -> DataFrame:
-        path = self._relative(F.col("_metadata.file_path"))
-        texts = self._scan(wholetext=True).where(self._is_small)
-        return texts.select(path.alias("file_path"), F.col("value").alias("file_text"))
-
-    @cached_property
-    def _large_lines(self) -> DataFrame:
-        rows = self._scan(lineSep="\n").where(~self._is_small)
-        return rows.select(
+        """One row per record: its ``file_path``, the given columns, and the date parts in that path."""
+        return self.lines().select("file_path", *(field(name.lower()).alias(name) for name in columns), *DATE_PARTS)
+
+    def lines(self) -> DataFrame:
+        """One row per record, whatever its columns: ``raw_line`` and ``fields``, ``header`` and ``column_names``."""
+        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+        is_large |= F.lower("_metadata.file_name").rlike(COMPRESSED)
+        contents = self._scan("binaryFile")
+        small = contents.where(~is_large).select(*self._origin(), F.col("content").cast("string").alias("file_text"))
+        lines = split_records(small.withColumns(path_date_parts("file_path")), self.dialect).select(*_LINE_COLUMNS)
+        if contents.where(is_large).isEmpty():
+            return lines
+        return lines.union(self._split_among_tasks(self._scan("text", lineSep="\n").where(is_large)))
+
+    def files(self) -> DataFrame:
+        """One row per file, with its whole ``file_text``."""
+        return self._as_files(self._scan("text", wholetext=True))
+
+    def stream_files(self) -> DataFrame:
+        """The :meth:`files` that are or will be in the folder, as a stream."""
+        return self._as_files(self._spark.readStream.text(self._root, wholetext=True, recursiveFileLookup=True))
+
+    def _as_files(self, texts: DataFrame) -> DataFrame:
+        return texts.select(*self._origin(), F.col("value").alias("file_text"))
+
+    def _split_among_tasks(self, scan: DataFrame) -> DataFrame:
+        """The records of a line-by-line scan. A first pass finds each file's header, which is then joined to them."""
+        lines = scan.select(
             F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_modification_time").alias("modified"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
         ).where(F.trim("raw_line") != "")
-
-    @cached_property
-    def _large_files(self) -> DataFrame | None:
-        """The header and record count of each large file, or None if there is no such file."""
-        if self._large_lines.isEmpty():
-            return None
         headers = (
-            self._large_lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
-            .groupBy("uri")
-            .agg(F.min_by("raw_line", "place").alias("header"), (F.count("*") - 1).alias("records"))
-            .withColumn("file_path", self._relative(F.col("uri")))
-            .withColumn("column_names", header_names(F.col("header"), self._dialect))
+            lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
+            .groupBy("uri", "modified")
+            .agg(F.min_by("raw_line", "place").alias("header"))
+            .select("uri", *self._origin("uri", "modified"), "header")
+            .withColumns({**path_date_parts("file_path"), "column_names": header_names(F.col("header"), self.dialect)})
         )
-        return materialize(headers, "headers")
+        headers = materialize(headers, "headers")
 
-    def _large_records(self, files: DataFrame) -> DataFrame:
-        lines = self._large_lines.select("uri", "raw_line").join(files, "uri")
+        headed = lines.select("uri", "raw_line").join(headers, "uri")
         like_header = F.col("raw_line") == F.col("header")
         # A line has no stable number across scans. Of those equal to the header, one is it and the others are records.
-        headers = files.withColumn("raw_line", F.col("header")).select(*lines.columns)
-        records = lines.where(~like_header).unionByName(lines.where(like_header).exceptAll(headers))
-        return records.withColumn("fields", self._dialect.fields(F.col("raw_line")))
-
-    def _scan(self, **options: str | bool) -> DataFrame:
-        rows = self._spark.read.text(self._root, recursiveFileLookup=True, **options)
-        return rows if self._files is None else only_files(rows, self._files)
-
-    def _relative(self, uri: Column) -> Column:
-        # Spark reports paths percent-encoded, but url_decode() would also read a plus sign as a space.
-        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        header_lines = headers.withColumn("raw_line", F.col("header")).select(*headed.columns)
+        records = headed.where(~like_header).union(headed.where(like_header).exceptAll(header_lines))
+        return records.withColumn("fields", self.dialect.fields(F.col("raw_line"))).select(*_LINE_COLUMNS)
+
+    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
+        rows = self._spark.read.load(self._root, file_format, recursiveFileLookup=True, **options)
+        return self._claim.narrow(rows) if self._claim else rows
+
+    def _origin(
+        self, uri: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time"
+    ) -> tuple[Column, Column]:
+        path = percent_decode(F.regexp_replace(uri, _SCHEME_AND_HOST, ""))
         root = re.sub(_SCHEME_AND_HOST, "", self._root).rstrip("/") + "/"
-        return F.substr(path, F.lit(len(root) + 1))
+        return F.substr(path, F.lit(len(root) + 1)).alias("file_path"), utc_time(F.col(modified)).alias("arrived_at")
 
 
 def restore_files(files: DataFrame, path: str) -> None:

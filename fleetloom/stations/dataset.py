@@ -4,7 +4,9 @@ import posixpath
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetloom.functions.paths import listable_path
 from fleetloom.sources.dataset import DatasetTable
 from fleetloom.sources.drop_folder import restore_files
 from fleetloom.stations.schema import FILE_SCHEMA, LANDING_SCHEMA, PUBLISHED_SCHEMA, landing_folder
@@ -19,10 +21,15 @@ PUBLISHED = DatasetTable("station_published", PUBLISHED_SCHEMA)
 RUN_TIME = datetime(2026, 11, 30)
 
 
+def listable_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data set's drop files, with those characters of their paths escaped that would hide them in a folder."""
+    return DROP_FILES.read(spark, data_dir).withColumn("file_path", listable_path(F.col("file_path")))
+
+
 def new_drop_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the data set's drop files as files."""
     path = new_folder(spark, "inbound")
-    restore_files(DROP_FILES.read(spark, data_dir), path)
+    restore_files(listable_drop_files(spark, data_dir), path)
     return path
 
 

@@ -4,80 +4,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, calendar_date_of_text, path_date_parts
-from fleetloom.functions.text import empty_to_null, is_blank
+from fleetloom.functions.evaluation import evaluated_once
+from fleetloom.functions.text import is_blank
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.sources.drop_files import field, split_records, with_headers
+from fleetloom.sources.drop_files import field, split_lines, split_records, with_records
 from fleetloom.stations.schema import ERP_NUMBER, PAIR, VENDOR_ID
 from fleetloom.storage.refresh import Target
+from fleetloom.storage.workspace import materialize
 
 
 def discover_columns(files: DataFrame) -> DataFrame:
-    """One row per name in any header: in how many files, where and since when it stands, and how it is filled."""
-    headers = _per_column(with_headers(files)).groupBy("column_name")
-    placement = headers.agg(
-        F.count("*").alias("file_count"),
+    """One row per name in any header: in how many files, where and since when it stands, and how it is filled.
+
+    A name that a header repeats counts where it first stands.
+    """
+    cells = (
+        split_lines(files)
+        .select("*", F.posexplode("column_names").alias("index", "column_name"))
+        .where("column_name <> '' AND array_position(column_names, column_name) = index + 1")
+    )
+    length = F.when(~F.col("is_header"), F.length(F.get("fields", "index")))
+    return cells.groupBy("column_name").agg(
+        F.count_if("is_header").alias("file_count"),
         (F.min("index") + 1).alias("min_position"),
         (F.max("index") + 1).alias("max_position"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
+        F.count_if(length > 0).alias("filled_values"),
+        F.nullifzero(F.max(length)).alias("max_length"),
     )
-    value = empty_to_null(F.get("fields", "index"))
-    cells = _per_column(split_records(files)).groupBy("column_name")
-    filling = cells.agg(F.count(value).alias("filled_values"), F.max(F.length(value)).alias("max_length"))
-    return placement.join(filling, "column_name", "left").fillna({"filled_values": 0})
 
 
 def manifest(files: DataFrame) -> DataFrame:
     """One row per file with its date, record counts and status, and the earlier file that it is a copy of."""
-    pair = F.struct(*(field(name).alias(name) for name in PAIR))
-    counts = (
-        split_records(files)
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(F.size("fields") != F.size("column_names")).alias("ragged_records"),
-            F.count_distinct(pair).alias("distinct_pairs"),
-        )
-    )
-    # Copies are found by digest, so that no file's text is ever shuffled.
-    described = with_headers(files).select(
-        "file_path",
-        "arrived_at",
-        "column_names",
-        calendar_date_of_text(*path_date_parts("file_path").values()).alias("path_date"),
-        F.sha2("file_text", 256).alias("digest"),
-    )
+    described = materialize(_describe(files), "drop_files")
     originals = described.groupBy("digest").agg(F.min(F.struct("arrived_at", "file_path")).alias("original"))
-    joined = join_null_safe(described, originals, ["digest"]).join(counts, "file_path", "left")
+    copy_of = F.when(F.col("record_count") > 0, F.nullif("original.file_path", "file_path"))
+    counts = ("record_count", "ragged_records", "distinct_pairs")
+    with_originals = join_null_safe(described, originals, ["digest"])
+    return with_originals.select("file_path", "path_date", *counts, copy_of.alias("copy_of"), "status")
+
+
+def quarantine_lines(files: DataFrame, quarantine: Target, accepted: Target) -> None:
+    """Write each bad line with its place and reason to ``quarantine``, and all other records to ``accepted``.
+
+    An accepted record has its id pair, its date parts, and its file's ``column_names`` beside all its ``fields``.
+    """
+    judged = (
+        split_records(files.withColumns(path_date_parts("file_path")))
+        .withColumns({name: field(name) for name in PAIR})
+        .withColumn("reason", evaluated_once(_reason()))
+    )
+    place = ("file_path", "line_number")
+    quarantine.replace(judged.where("reason IS NOT NULL").select(*place, "raw_line", "reason"))
+    accepted.replace(judged.where("reason IS NULL").select(*place, *PAIR, *DATE_PARTS, "column_names", "fields"))
+
 
-    has_records = F.col("record_count").isNotNull()
-    has_ids = F.array_contains("column_names", VENDOR_ID) & F.array_contains("column_names", ERP_NUMBER)
+def _describe(files: DataFrame) -> DataFrame:
+    """Sum each file up where it is read. Copies are then found by digest, so that no text is ever shuffled."""
+    names, path_date = F.col("column_names"), calendar_date_of_text(*path_date_parts("file_path").values())
     status = (
-        F.when(F.col("column_names").isNull(), "empty")
-        .when(~has_ids, "missing_key_column")
-        .when(~has_records, "no_records")
-        .when(F.col("path_date").isNull(), "undated")
+        F.when(names.isNull(), "empty")
+        .when(~F.array_contains(names, VENDOR_ID) | ~F.array_contains(names, ERP_NUMBER), "missing_key_column")
+        .when(F.size("records") == 0, "no_records")
+        .when(path_date.isNull(), "undated")
         .otherwise("ok")
     )
-    return joined.select(
+    return with_records(files).select(
         "file_path",
-        "path_date",
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("record_count", "ragged_records", "distinct_pairs")),
-        F.when(has_records, F.nullif("original.file_path", "file_path")).alias("copy_of"),
+        "arrived_at",
+        path_date.alias("path_date"),
+        F.size("records").cast("bigint").alias("record_count"),
+        F.size(F.filter("records", lambda row: F.size(row) != F.size(names))).cast("bigint").alias("ragged_records"),
+        F.size(F.array_distinct(F.transform("records", _pair_as_text))).cast("bigint").alias("distinct_pairs"),
         status.alias("status"),
+        F.sha2("file_text", 256).alias("digest"),
     )
 
 
-def quarantine_lines(files: DataFrame, quarantine: Target, accepted: Target) -> None:
-    """Write each bad line with its place and reason to ``quarantine``, and all other records to ``accepted``.
-
-    An accepted record has its id pair, its date parts, and its file's ``column_names`` beside all its ``fields``.
-    """
-    lines = split_records(files.withColumns(path_date_parts("file_path")))
-    judged = lines.withColumns({name: field(name) for name in PAIR}).withColumn("reason", _reason())
-    is_bad = F.col("reason").isNotNull()
-    quarantine.replace(judged.where(is_bad).select("file_path", "line_number", "raw_line", "reason"))
-    accepted.replace(judged.where(~is_bad).select("file_path", "line_number", *PAIR, *DATE_PARTS, "column_names", "fields"))
+def _pair_as_text(fields: Column) -> Column:
+    """Both ids, on a line each. ``array_distinct`` hashes texts, whereas it would compare all structs in pairs."""
+    return F.array_join(F.array(*(field(name, fields) for name in PAIR)), "\n", null_replacement="")
 
 
 def _reason() -> Column:
@@ -90,9 +97,3 @@ def _reason() -> Column:
         .when(is_blank(VENDOR_ID) | is_blank(ERP_NUMBER), "missing_id")
         .when(vendor_padded | erp_padded, "padded_id")
     )
-
-
-def _per_column(rows: DataFrame) -> DataFrame:
-    """One row per non-empty header name with its ``index`` from 0. A repeated name counts where it first stands."""
-    named = rows.select("*", F.posexplode("column_names").alias("index", "column_name"))
-    return named.where("column_name <> '' AND array_position(column_names, column_name) = index + 1")

@@ -1,17 +1,24 @@
-"""Landing station drop files."""
+"""Landing station drop files.
+
+Which columns the files have is only known once all are read. So that they needn't be read twice, records compete as
+unparsed lines beside their header, and only the winners are spread out into columns.
+"""
 
 import hashlib
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, moment, naive_utc
+from fleetloom.functions.delimited import Dialect
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.operators.latest import keep_latest
 from fleetloom.results import DONE, SKIPPED, JobResult
 from fleetloom.sources.bookmark import Bookmark
+from fleetloom.sources.drop_files import field, header_names
 from fleetloom.sources.drop_folder import DropFolder
 from fleetloom.stations.schema import DETAILS, PAIR, landing_folder
 from fleetloom.storage.partitioned import PartitionedFolder
@@ -19,11 +26,24 @@ from fleetloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# More names than this mean that files came without headers and their first records were taken for them.
+MAX_COLUMNS = 2000
+
 # Columns that the ingest fills itself. A header that names one of them doesn't override it.
 _RESERVED = ("file_path", "ingest_timestamp", *DATE_PARTS)
 
 
-def ingest(spark: SparkSession, source: str, target: str, run_time: datetime | None = None) -> JobResult:
+@dataclass(frozen=True)
+class _Load:
+    """The ``rows`` to land, and the number of ``records`` that they were chosen from."""
+
+    rows: DataFrame
+    records: int
+
+
+def ingest(
+    spark: SparkSession, source: str, target: str, run_time: datetime | None = None, dialect: Dialect = Dialect()
+) -> JobResult:
     """Append the latest record per id pair in the drop folder ``source`` to the landing folder ``target``.
 
     Rows are stamped with ``run_time``, by default the present. Repeating a run with the same source and time lands
@@ -31,11 +51,16 @@ def ingest(spark: SparkSession, source: str, target: str, run_time: datetime | N
     """
     run_time = naive_utc(run_time or datetime.now(timezone.utc))
     run = f"ingest_{run_time:%Y%m%dT%H%M%S%f}_{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
-    return _land(DropFolder(spark, source), landing_folder(spark, target), run_time, run)
+    return _land(DropFolder(spark, source, dialect=dialect), landing_folder(spark, target), run_time, run)
 
 
 def ingest_new_files(
-    spark: SparkSession, source: str, target: str, progress: str, run_time: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    run_time: datetime | None = None,
+    dialect: Dialect = Dialect(),
 ) -> JobResult:
     """Like :func:`ingest`, for only the files that no earlier run with the same ``progress`` folder has landed."""
     landing, bookmark = landing_folder(spark, target), Bookmark(spark, progress)
@@ -48,53 +73,82 @@ def ingest_new_files(
     if claim is None:
         log.info("there are no new files in %s", source)
         return JobResult(SKIPPED, rows_read=0)
-    result = _land(DropFolder(spark, source, claim.files), landing, run_time or datetime.now(timezone.utc), claim.name)
+    drop = DropFolder(spark, source, claim, dialect)
+    result = _land(drop, landing, run_time or datetime.now(timezone.utc), claim.name)
     bookmark.confirm(claim.name)
     return result
 
 
-def backfill(spark: SparkSession, source: str, arrivals: DataFrame, target: str, run_time: datetime) -> JobResult:
+def backfill(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_time: datetime,
+    arrivals: DataFrame | None = None,
+    dialect: Dialect = Dialect(),
+) -> JobResult:
     """Land late and corrected files into their own days, replacing what was landed for those pairs and days.
 
-    ``arrivals`` gives ``arrived_at`` per relative ``file_path``; the record of the last file to arrive wins. Only the
-    partitions that receive records are read and rewritten.
+    The record of the last file to arrive wins. ``arrivals`` gives ``arrived_at`` per relative ``file_path`` where the
+    files' modification times don't tell. Only the partitions that receive records are read and rewritten.
     """
-    drop, landing = DropFolder(spark, source), landing_folder(spark, target)
+    landing = landing_folder(spark, target)
     landing.recover()
-    inventory = drop.inventory()
-    if not inventory.records:
+    lines = DropFolder(spark, source, dialect=dialect).lines()
+    if arrivals is not None:
+        lines = lines.drop("arrived_at").join(arrivals.select("file_path", "arrived_at"), "file_path", "left")
+    key = [*PAIR, *DATE_PARTS]
+    corrections = _choose(lines, key, ["arrived_at"], run_time, dialect)
+    if not corrections.records:
         return JobResult(SKIPPED, rows_read=0)
 
-    key, details = [*PAIR, *DATE_PARTS], _detail_columns(inventory.columns)
-    arrivals = arrivals.selectExpr("file_path", "arrived_at AS _arrived_at")
-    records = drop.records([*PAIR, *details]).join(arrivals, "file_path", "left")
-    winners = keep_latest(records, key, ["_arrived_at", *details]).drop("file_path", "_arrived_at")
-    corrections = materialize(winners.withColumn("ingest_timestamp", moment(run_time)), "corrections")
-
-    days = corrections.select(*DATE_PARTS).distinct().collect()
-    unaffected = join_null_safe(landing.read(days), corrections.select(*key), key, "left_anti")
-    landing.replace_partitions(unaffected.unionByName(corrections, allowMissingColumns=True))
+    days = landing.partitions_of(corrections.rows)
+    unaffected = join_null_safe(landing.read(days), corrections.rows.select(*key), key, "left_anti")
+    landing.replace_partitions(unaffected.unionByName(corrections.rows, allowMissingColumns=True))
     log.info("backfilled %d days of %s", len(days), target)
-    return JobResult(DONE, inventory.records)
-
-
-def latest_per_pair(records: DataFrame, run_time: datetime) -> DataFrame:
-    """The stamped record with the greatest path date per id pair. Its other values settle ties, so reruns agree."""
-    details = [name for name in records.columns if name not in (*PAIR, *_RESERVED)]
-    latest = keep_latest(records.drop("file_path"), PAIR, [*DATE_PARTS, *details])
-    return latest.withColumn("ingest_timestamp", moment(run_time))
-
-
-def _detail_columns(header_names: Sequence[str]) -> list[str]:
-    return [*DETAILS, *(name for name in header_names if name not in (*PAIR, *DETAILS, *_RESERVED))]
+    return JobResult(DONE, corrections.records)
 
 
 def _land(drop: DropFolder, landing: PartitionedFolder, run_time: datetime, run: str) -> JobResult:
-    inventory = drop.inventory()
-    if not inventory.records:
+    load = _choose(drop.lines(), PAIR, DATE_PARTS, run_time, drop.dialect)
+    if not load.records:
         log.info("the drop files hold no records; %s stays as it is", landing.path)
         return JobResult(SKIPPED, rows_read=0)
-    records = drop.records([*PAIR, *_detail_columns(inventory.columns)])
-    landing.append_once(latest_per_pair(records, run_time), run)
-    log.info("landed the latest of %d records in %s", inventory.records, landing.path)
-    return JobResult(DONE, inventory.records)
+    landing.append_once(load.rows, run)
+    log.info("landed the latest of %d records in %s", load.records, landing.path)
+    return JobResult(DONE, load.records)
+
+
+def _choose(lines: DataFrame, key: Sequence[str], order: Sequence[str], run_time: datetime, dialect: Dialect) -> _Load:
+    """Per key, the stamped record that is greatest in ``order``. Its text settles ties, so reruns agree."""
+    winners = (
+        lines.withColumns({name: field(name) for name in PAIR})
+        .groupBy(*key)
+        .agg(F.max(F.struct(*order, "raw_line", "header")).alias("winner"), F.count("*").alias("records"))
+        .select(*key, "winner.*", "records")
+    )
+    winners = materialize(winners, "latest_lines")
+    names, records = _tally_headers(winners, dialect)
+
+    details = [*DETAILS, *(name for name in names if name not in ("", *PAIR, *DETAILS, *_RESERVED))]
+    parsed = winners.withColumns(
+        {"column_names": header_names(F.col("header"), dialect), "fields": dialect.fields(F.col("raw_line"))}
+    )
+    stamp = moment(run_time).alias("ingest_timestamp")
+    return _Load(parsed.select(*PAIR, *(field(name).alias(name) for name in details), stamp, *DATE_PARTS), records)
+
+
+def _tally_headers(winners: DataFrame, dialect: Dialect) -> tuple[list[str], int]:
+    """The names in the winners' headers, leftmost first, and the sum of their ``records``."""
+    headers = winners.groupBy("header").agg(F.sum("records").alias("records"))
+    counted_once = F.when(F.col("position") == 0, F.col("records")).otherwise(0)
+    names = (
+        headers.select("records", F.posexplode(header_names(F.col("header"), dialect)).alias("position", "name"))
+        .groupBy("name")
+        .agg(F.min("position").alias("leftmost"), F.sum(counted_once).alias("records"))
+        .orderBy("leftmost", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the headers of the drop files name more than {MAX_COLUMNS} columns")
+    return [row.name for row in names], sum(row.records for row in names)

@@ -1,14 +1,16 @@
 """What the append-only station landing table says about the mapping and about the feed itself."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, calendar_date_of_text, moment
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import empty_to_null, is_blank, tidy_code
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.scd import OPEN_END
 from fleetloom.stations.schema import DETAILS, ERP_NUMBER, LANDING_SCHEMA, PAIR, VENDOR_ID
+from fleetloom.storage.workspace import materialize
 
 
 def current_mapping(landing: DataFrame) -> DataFrame:
@@ -18,6 +20,28 @@ def current_mapping(landing: DataFrame) -> DataFrame:
     return pairs.select("*", "latest.*").select(*LANDING_SCHEMA.names, "landed_rows")
 
 
+def number_lookup(landing: DataFrame) -> DataFrame:
+    """One tidied accounting number per tidied vendor id, from the dated rows that have both.
+
+    It is the number listed last; of several, the one listed on most days, then the greatest. ``numbers`` counts all
+    that the id ever had, and ``is_contested`` says whether another was listed on that last day too.
+    """
+    pairs = (
+        _dated(landing)
+        .select(*_tidy_pair(), "feed_date")
+        .groupBy(*PAIR)
+        .agg(F.max("feed_date").alias("last_listed"), F.count_distinct("feed_date").alias("listings"))
+        .dropna()
+    )
+    least_of_last_day = F.min_by(ERP_NUMBER, F.struct(-F.unix_date("last_listed"), ERP_NUMBER))
+    vendors = pairs.groupBy(VENDOR_ID).agg(
+        F.max(F.struct("last_listed", "listings", ERP_NUMBER)).alias("best"),
+        F.count("*").alias("numbers"),
+        (least_of_last_day != F.max_by(ERP_NUMBER, F.struct("last_listed", ERP_NUMBER))).alias("is_contested"),
+    )
+    return vendors.select("*", "best.*").select(*PAIR, "last_listed", "listings", "numbers", "is_contested")
+
+
 def conflicts(landing: DataFrame) -> DataFrame:
     """The ids that had several counterparts on one day, with those of the last such day."""
     both_ways = F.stack(F.lit(2), F.lit(VENDOR_ID), VENDOR_ID, ERP_NUMBER, F.lit(ERP_NUMBER), ERP_NUMBER, VENDOR_ID)
@@ -79,9 +103,10 @@ def feed_calendar(landing: DataFrame) -> DataFrame:
         .groupBy("feed_date")
         .agg(F.count("*").alias("distinct_pairs"), F.count_if(F.col("earlier_dates") == 0).alias("new_pairs"))
     )
-    days = volume.select(F.explode(F.sequence(F.min("feed_date"), F.max("feed_date"))).alias("feed_date"))
+    landed = materialize(volume.join(pairs, "feed_date"), "feed_days")
+    days = landed.select(F.explode(F.sequence(F.min("feed_date"), F.max("feed_date"))).alias("feed_date"))
     counts = ("row_count", "distinct_pairs", "new_pairs", "run_count", "late_rows")
-    return days.join(volume.join(pairs, "feed_date"), "feed_date", "left").select(
+    return days.join(landed, "feed_date", "left").select(
         "feed_date",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
         F.col("row_count").isNull().alias("is_missing"),
@@ -90,13 +115,18 @@ def feed_calendar(landing: DataFrame) -> DataFrame:
 
 def site_groups(landing: DataFrame) -> DataFrame:
     """One ``site_id`` for all tidied vendor ids that shared numbers connect. The all-zero placeholder links nothing."""
-    number = empty_to_null(F.regexp_replace(F.trim(ERP_NUMBER), r"\A0+", ""))
-    sites = connected_components(landing.select(tidy_code(VENDOR_ID).alias("member"), number.alias("link")))
-    return sites.selectExpr(f"member AS {VENDOR_ID}", "component AS site_id", "members AS vendor_ids", "links AS erp_numbers")
+    sites = connected_components(landing.select(*_tidy_pair()).toDF("member", "link"))
+    return sites.toDF(VENDOR_ID, "site_id", "vendor_ids", "erp_numbers")
+
+
+def _tidy_pair() -> tuple[Column, Column]:
+    """The ids without outer spaces, case and leading zeros. Nothing is left of the placeholder, which gives null."""
+    number = empty_to_null(F.ltrim(F.trim(ERP_NUMBER), F.lit("0")))
+    return tidy_code(VENDOR_ID).alias(VENDOR_ID), number.alias(ERP_NUMBER)
 
 
 def _dated(landing: DataFrame) -> DataFrame:
-    feed_date = calendar_date_of_text(*map(F.col, DATE_PARTS))
+    feed_date = evaluated_once(calendar_date_of_text(*map(F.col, DATE_PARTS)))
     return landing.withColumn("feed_date", feed_date).where("feed_date IS NOT NULL")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS
+from fleetloom.functions.paths import percent_decode
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.sources.arrivals import split_by_arrival
 from fleetloom.sources.catalog import crawl
@@ -20,6 +21,7 @@ from fleetloom.stations.dataset import (
     LANDING,
     PUBLISHED,
     RUN_TIME,
+    listable_drop_files,
     new_drop_folder,
     new_landing_folder,
     new_table_prefix,
@@ -31,7 +33,8 @@ from fleetloom.storage.workspace import materialize, new_folder
 
 def station_drop_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drop folder, each file read by its own header, with its path and the date in that path."""
-    return DropFolder(spark, new_drop_folder(spark, data_dir)).records([*PAIR, *DETAILS, "remark"])
+    records = DropFolder(spark, new_drop_folder(spark, data_dir)).records([*PAIR, *DETAILS, "remark"])
+    return records.withColumn("file_path", percent_decode(F.col("file_path")))
 
 
 def station_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -46,7 +49,7 @@ def station_ingest_incremental(
 ) -> DataFrame:
     """Land the drop files in two runs as they arrive, each taking only new files; a third run finds nothing to do."""
     source, progress, landing = new_folder(spark, "inbound"), new_folder(spark, "progress"), new_landing_folder(spark)
-    arrivals = split_by_arrival(DROP_FILES.read(spark, data_dir), "arrived_at", [first_run])
+    arrivals = split_by_arrival(listable_drop_files(spark, data_dir), "arrived_at", [first_run])
     for files, run_time in zip(arrivals, (first_run, second_run)):
         restore_files(files, source)
         ingest.ingest_new_files(spark, source, landing.path, progress, run_time)
@@ -57,7 +60,8 @@ def station_ingest_incremental(
 def station_landing_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Land late and corrected drop files into their own days of the existing landing folder."""
     landing = new_landing_folder(spark, LANDING.read(spark, data_dir))
-    ingest.backfill(spark, new_drop_folder(spark, data_dir), DROP_FILES.read(spark, data_dir), landing.path, run_time)
+    arrivals = listable_drop_files(spark, data_dir)
+    ingest.backfill(spark, new_drop_folder(spark, data_dir), landing.path, run_time, arrivals)
     return landing.read_declared()
 
 
@@ -65,13 +69,16 @@ def station_landing_compact(
     spark: SparkSession, data_dir: str, appends_at: tuple[datetime, ...] = (datetime(2026, 7, 1), datetime(2026, 8, 1))
 ) -> DataFrame:
     """Rewrite a landing folder of several appends into few files, without the rows that retries stored twice."""
-    landing = new_landing_folder(spark, *split_by_arrival(LANDING.read(spark, data_dir), "ingest_timestamp", appends_at))
+    appends = split_by_arrival(LANDING.read(spark, data_dir), "ingest_timestamp", appends_at)
+    landing = new_landing_folder(spark, *appends)
     landing.compact()
     return landing.read_declared()
 
 
-def station_landing_register(spark: SparkSession, data_dir: str, first_crawl: datetime = datetime(2026, 8, 1)) -> DataFrame:
-    """Crawl the landing folder before and after more rows land; list the table's partitions and which crawl found each."""
+def station_landing_register(
+    spark: SparkSession, data_dir: str, first_crawl: datetime = datetime(2026, 8, 1)
+) -> DataFrame:
+    """Crawl the landing folder before and after more rows land; list its partitions and which crawl found each."""
     earlier, later = split_by_arrival(LANDING.read(spark, data_dir), "ingest_timestamp", [first_crawl])
     landing, prefix = new_landing_folder(spark, earlier), new_table_prefix()
     table = publish.register_landing(spark, landing.path, prefix)
@@ -124,6 +131,11 @@ def station_current_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.current_mapping(LANDING.read(spark, data_dir))
 
 
+def station_number_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store exactly one accounting number per vendor id, so that sales can be joined to it without doubling rows."""
+    return store(mapping.number_lookup(LANDING.read(spark, data_dir)), "number_lookup")
+
+
 def station_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids with several counterparts on one day, which would multiply rows in a join through the mapping."""
     return mapping.conflicts(LANDING.read(spark, data_dir))

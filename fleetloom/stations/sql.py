@@ -55,14 +55,16 @@ listings AS (
 _PAIR = "vendor_station_id, erp_station_number"
 _PARTS = "ingest_year, ingest_month, ingest_day"
 _LATEST_DAY = "ingest_year DESC, ingest_month DESC, ingest_day DESC"
-_TIES = "station_name DESC, sales_area DESC"
+_TIES = "raw_line DESC, header DESC"
 _STORED_LANDING = """(
     SELECT * REPLACE (nullif(ingest_year, '') AS ingest_year, nullif(ingest_month, '') AS ingest_month,
                       nullif(ingest_day, '') AS ingest_day)
     FROM station_landing
 )"""
 
-STATION_DROP_READ = f"WITH {DROP_RECORDS} SELECT file_path, {_PAIR}, station_name, sales_area, remark, {_PARTS} FROM records"
+STATION_DROP_READ = f"""
+WITH {DROP_RECORDS} SELECT file_path, {_PAIR}, station_name, sales_area, remark, {_PARTS} FROM records
+"""
 
 STATION_INGEST = f"""
 WITH {DROP_RECORDS}
@@ -175,7 +177,21 @@ FROM records WHERE reason IS NOT NULL
 STATION_CURRENT_MAPPING = f"""
 SELECT *, count(*) OVER (PARTITION BY {_PAIR}) AS landed_rows
 FROM station_landing
-QUALIFY row_number() OVER (PARTITION BY {_PAIR} ORDER BY {_LATEST_DAY}, ingest_timestamp DESC, {_TIES}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY {_PAIR} ORDER BY {_LATEST_DAY}, ingest_timestamp DESC, station_name DESC, sales_area DESC
+) = 1
+"""
+
+STATION_NUMBER_LOOKUP = f"""
+WITH {_LISTINGS},
+pairs AS (
+    SELECT upper(trim(vendor_station_id, ' ')) AS id, ltrim(trim(erp_station_number, ' '), '0') AS num,
+           max(feed_date) AS last_listed, count(DISTINCT feed_date) AS listings
+    FROM dated WHERE id <> '' AND num <> '' GROUP BY 1, 2
+)
+SELECT id AS vendor_station_id, num AS erp_station_number, last_listed, listings,
+       count(*) OVER (PARTITION BY id) AS numbers, count(*) OVER (PARTITION BY id, last_listed) > 1 AS is_contested
+FROM pairs QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_listed DESC, listings DESC, num DESC) = 1
 """
 
 STATION_MAPPING_CONFLICTS = f"""
@@ -222,7 +238,8 @@ FROM days LEFT JOIN marked USING (feed_date) GROUP BY feed_date
 
 STATION_SITE_GROUPS = """
 WITH RECURSIVE ids AS (
-    SELECT DISTINCT upper(trim(vendor_station_id, ' ')) AS id, nullif(ltrim(trim(erp_station_number, ' '), '0'), '') AS num
+    SELECT DISTINCT upper(trim(vendor_station_id, ' ')) AS id,
+           nullif(ltrim(trim(erp_station_number, ' '), '0'), '') AS num
     FROM station_landing WHERE trim(vendor_station_id, ' ') <> ''
 ),
 reach AS (

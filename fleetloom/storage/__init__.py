@@ -1 +1 @@
-"""The places that jobs write to. None of them ever deletes a file."""
+"""The places that jobs write to. Only their own scratch folders are ever deleted."""

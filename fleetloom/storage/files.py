@@ -17,7 +17,7 @@ class Folder:
 
     def encoded_uri(self) -> str:
         """The folder's location with special characters percent-encoded."""
-        return self._path("").toUri().toASCIIString()
+        return self._path().toUri().toASCIIString()
 
     def locate(self, name: str) -> str:
         """The full location of ``name``, as Spark's readers and writers take it."""
@@ -64,5 +64,5 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {self.locate(source)} to {self.locate(target)}")
 
-    def _path(self, name: str):
+    def _path(self, name: str = ""):
         return self._new_path(self.locate(name))

@@ -44,7 +44,8 @@ class PartitionedFolder:
         if not locations:
             return no_rows(self.spark, self.schema)
         declared = {name.lower() for name in self.schema.names}
-        further = [column for column in read_merged(self.spark, *locations).schema if column.name.lower() not in declared]
+        found = read_merged(self.spark, *locations).schema
+        further = [column for column in found if column.name.lower() not in declared]
         return self._scan(locations, StructType([*self.schema, *further]))
 
     def read_declared(self) -> DataFrame:
@@ -52,8 +53,12 @@ class PartitionedFolder:
         locations = self._locations(None)
         return self._scan(locations, self.schema) if locations else no_rows(self.spark, self.schema)
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` fall into: one small tuple per folder, however many rows there are."""
+        return [tuple(row) for row in rows.select(*self.partition_columns).distinct().collect()]
+
     def append(self, rows: DataFrame) -> None:
-        """Add files for ``rows``. Use :meth:`append_once` where a run may be stopped and repeated."""
+        """Add ``rows`` without a shuffle, as a file per task and partition. A repeated run adds them again."""
         self.recover()
         self._write(rows, self._folder.uri)
 
@@ -122,13 +127,12 @@ class PartitionedFolder:
         return int(text) if isinstance(self.schema[column].dataType, IntegralType) else unquote(text)
 
     def _write(self, rows: DataFrame, location: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        writer = rows.hint("rebalance", *self.partition_columns).write
-        writer.parquet(location, mode="append", partitionBy=self.partition_columns, compression="snappy")
+        rows.write.parquet(location, mode="append", partitionBy=self.partition_columns, compression="snappy")
 
     def _stage(self, rows: DataFrame) -> str:
         staged = f"_changes/files/{unique_name('attempt')}"
-        self._write(rows, self._folder.locate(f"{staged}/rows"))
+        # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+        self._write(rows.hint("rebalance", *self.partition_columns), self._folder.locate(f"{staged}/rows"))
         return staged
 
     def _commit(self, change: str, staged: str, replaced: list[str]) -> None:

@@ -7,17 +7,35 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from fleetloom.functions.text import quote_name
 from fleetloom.results import DONE, SKIPPED, JobResult
 
 log = logging.getLogger(__name__)
 
 
 class Target(Protocol):
-    """A table whose whole content can be replaced, such as a ``SnapshotTable`` or a :class:`WarehouseTable`."""
+    """A table whose whole content can be replaced, such as a ``SnapshotTable`` or one of the two below."""
 
     def replace(self, rows: DataFrame) -> None: ...
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table of Spark's catalog. A missing one is created; an existing one keeps its definition.
+
+    Whether readers see the change in one step depends on the table's format. With plain Parquet they don't.
+    """
+
+    name: str
+
+    def replace(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        if spark.catalog.tableExists(self.name):
+            rows.select(*map(quote_name, spark.table(self.name).columns)).write.insertInto(self.name, overwrite=True)
+        else:
+            rows.write.saveAsTable(self.name)
+
+
 @dataclass(frozen=True)
 class WarehouseTable:
     """A table behind JDBC. It is truncated and loaded, so its definition and grants stay.

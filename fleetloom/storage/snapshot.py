@@ -5,12 +5,14 @@ reads. Here each change is written beside the old data, and takes effect when a
 """
 
 import json
-from collections.abc import Callable
+import posixpath
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetloom.operators.joins import join_null_safe
@@ -18,6 +20,8 @@ from fleetloom.sources.parquet import no_rows
 from fleetloom.storage.files import Folder
 from fleetloom.storage.workspace import new_folder, unique_name
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class BatchId(NamedTuple):
     """A batch of a stream. The table remembers the last one per stream, so that a repeated batch is recognised."""
@@ -76,28 +80,42 @@ class SnapshotTable:
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add ``rows`` and leave the stored files as they are."""
         base = self._version()
+        if base.schema and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"the new rows don't have the columns of the table at {self.path}")
         self._write(base, rows, base.locations, batch)
 
-    def update(
-        self, changes: DataFrame, keys: list[str], merge: Callable[[DataFrame], DataFrame], batch: BatchId | None = None
+    def update(self, changes: DataFrame, keys: Sequence[str], merge: Transform, batch: BatchId | None = None) -> None:
+        """:meth:`rewrite` the files that hold one of the keys in ``changes``, nulls being equal."""
+        changed = changes.select(*keys).distinct()
+        self.rewrite(lambda stored: join_null_safe(stored, changed, keys, "left_semi"), merge, changes.schema, batch)
+
+    def rewrite(
+        self, affected: Transform, change: Transform, if_missing: StructType, batch: BatchId | None = None
     ) -> None:
-        """Rewrite only the files that hold one of the keys in ``changes``, nulls being equal.
+        """Rewrite only the files that hold one of the rows that ``affected`` picks from the table.
 
-        ``merge`` gets the rows of those files and returns what replaces them; rows of other keys among them must come
-        through unchanged. Before the first version it gets no rows, in the columns of ``changes``.
+        ``change`` gets all rows of those files and returns what replaces them. It may drop a column from the table but
+        not add one. Before the first version it gets no rows, in the schema ``if_missing``.
         """
         base = self._version()
-        schema = StructType.fromJson(base.schema) if base.schema else changes.schema
+        schema = StructType.fromJson(base.schema) if base.schema else if_missing
         stored = self._scan(base.locations, schema)
-        files = [unquote(uri) for uri in stored.inputFiles()]
-        kept = []
+        files, kept = [unquote(uri) for uri in stored.inputFiles()], []
         if len(files) > 1:
-            stored_keys = stored.select(*keys, "_metadata.file_name")
-            hits = join_null_safe(stored_keys, changes.select(*keys).distinct(), keys, "left_semi")
-            names = {unquote(row.file_name) for row in hits.select("file_name").distinct().collect()}
-            kept = [file for file in files if file.rpartition("/")[2] not in names]
+            hits = affected(stored.withColumn("_file", F.col("_metadata.file_name"))).select("_file").distinct()
+            names = {unquote(name) for (name,) in hits.collect()}
+            kept = [file for file in files if posixpath.basename(file) not in names]
             stored = self._scan(sorted(set(files) - set(kept)), schema)
-        self._write(base, merge(stored), kept, batch)
+        self._write(base, change(stored), kept, batch)
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the latest ``keep`` versions reads. Between writes they are safe to expire."""
+        if keep < 1:
+            raise ValueError("the latest version must be kept")
+        locations = {location for number in self.versions()[-keep:] for location in self._version(number).locations}
+        # Names are compared, not locations, since one folder can be reached under several addresses.
+        used = {name for location in locations for name in location.split("/")[-2:]}
+        return [self._folder.locate(f"data/{name}") for name in self._folder.names("data") if name not in used]
 
     def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*locations) if locations else no_rows(self.spark, schema)
@@ -107,8 +125,6 @@ class SnapshotTable:
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 
     def _write(self, base: _Version, rows: DataFrame, kept: list[str], batch: BatchId | None = None) -> None:
-        if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the new rows don't have the columns of the table at {self.path}")
         location = self._folder.locate(f"data/{unique_name(f'v{base.number + 1}')}")
         rows.write.parquet(location, compression="snappy")
         self._commit(base, rows.schema, [*kept, location], batch)

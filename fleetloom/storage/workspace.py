@@ -3,9 +3,13 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,8 +47,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that Spark knows the true size when it picks a join strategy."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Like :func:`checkpoint`, but as Parquet, which lasts until the application ends.
+
+    Later steps then read only the columns that they need, and Spark knows the true size when it picks a join strategy.
+    """
+    return _Scratch(rows, label).rows
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for applications that don't end."""
+    scratch = _Scratch(rows, label)
+    try:
+        yield scratch.rows
+    finally:
+        scratch.discard()
+
+
+class _Scratch(Folder):
+    """Rows in a folder made for them here. It is the only kind of folder that the library ever removes."""
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        spark = rows.sparkSession
+        super().__init__(spark, new_folder(spark, label))
+        rows.write.parquet(self.uri, mode="errorifexists")
+        self._fs.deleteOnExit(self._path())
+        self.rows = spark.read.schema(rows.schema).parquet(self.uri)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path(), True)
+        self._fs.cancelDeleteOnExit(self._path())

@@ -1,6 +1,6 @@
 """Watching the vehicle feed by the time at which its rows landed.
 
-Rows may come weeks late and must still count, so there is no watermark; the stored figures are the state.
+Rows may come weeks late and must still count, so there is no watermark.
 """
 
 from datetime import timedelta
@@ -10,32 +10,40 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.text import empty_to_null
 from fleetloom.operators.sessions import merge_spans, to_spans
+from fleetloom.storage.refresh import Target
 from fleetloom.storage.snapshot import SnapshotTable
 from fleetloom.streaming.runner import Progress, upsert_batches
 from fleetloom.vehicles.schema import delivery_date
 
 SESSION_GAP = timedelta(minutes=30)
 
-_COUNTS = ("row_count", "keyless_rows", "undated_rows", "late_rows")
 
+def maintain_hourly_metrics(records: DataFrame, metrics: Target, progress: Progress) -> None:
+    """Keep, per hour, the numbers of all, keyless, undated and late rows, and the longest delay in days.
 
-def maintain_hourly_metrics(records: DataFrame, metrics: SnapshotTable, progress: Progress) -> None:
-    """Keep, per hour, the numbers of all, keyless, undated and late rows, and the longest delay in days."""
-    timed = records.dropna(subset="ingest_timestamp").withColumn("delay", F.datediff("ingest_timestamp", delivery_date()))
-    delay = F.greatest("delay", F.lit(0))
+    The stream's state is one row per hour, and each batch replaces the table with all of it, so a repeat does no harm.
+    """
+    delay = F.datediff("ingest_timestamp", delivery_date())
     keyless = empty_to_null("companyid").isNull() | empty_to_null("code").isNull()
-    flags = (F.lit(True), keyless, F.col("delay").isNull(), delay > 0)
-    figures = timed.select(
-        F.window("ingest_timestamp", "1 hour").start.alias("window_start"),
-        *(flag.cast("bigint").alias(name) for name, flag in zip(_COUNTS, flags)),
-        delay.alias("max_delay_days"),
+    hours = (
+        records.withColumn("delay", delay)
+        .groupBy(F.window("ingest_timestamp", "1 hour").start.alias("window_start"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(keyless).alias("keyless_rows"),
+            F.count_if(F.col("delay").isNull()).alias("undated_rows"),
+            F.count_if(F.col("delay") > 0).alias("late_rows"),
+            F.greatest(F.max("delay"), F.lit(0)).alias("max_delay_days"),
+        )
     )
-    upsert_batches(figures, metrics, progress, ["window_start"], _add_up)
+    progress.run(hours.writeStream.outputMode("complete").foreachBatch(lambda rows, number: metrics.replace(rows)))
 
 
-def maintain_sessions(records: DataFrame, sessions: SnapshotTable, progress: Progress, gap: timedelta = SESSION_GAP) -> None:
-    """Keep each company's bursts of rows that follow each other by at most ``gap``. A late row may join two into one."""
-    events = records.where("companyid <> '' AND ingest_timestamp IS NOT NULL").withColumnRenamed("companyid", "company_id")
+def maintain_sessions(
+    records: DataFrame, sessions: SnapshotTable, progress: Progress, gap: timedelta = SESSION_GAP
+) -> None:
+    """Keep each company's bursts of rows that follow each other by at most ``gap``. A late row may join two of them."""
+    events = records.where("companyid <> ''").selectExpr("companyid AS company_id", "ingest_timestamp").dropna()
     upsert_batches(
         events,
         sessions,
@@ -44,9 +52,3 @@ def maintain_sessions(records: DataFrame, sessions: SnapshotTable, progress: Pro
         combine=lambda spans: merge_spans(spans, "company_id", gap),
         prepare=lambda rows: to_spans(rows, "company_id", "ingest_timestamp", gap),
     )
-
-
-def _add_up(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("window_start").agg(
-        *(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_days").alias("max_delay_days")
-    )

@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a table of a data set folder as several batches.
 
-The data set is only read. Each job writes to the shared workspace, and its target is returned once the stream is through.
+The data set is only read. Each job writes to the shared workspace, and its target is returned once the stream is
+through.
 """
 
 from collections.abc import Sequence

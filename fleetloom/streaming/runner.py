@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fleetloom.storage.snapshot import BatchId, SnapshotTable
+from fleetloom.storage.files import Folder
+from fleetloom.storage.snapshot import BatchId, SnapshotTable, Transform
 from fleetloom.storage.workspace import new_folder
 
 REPLAY_BATCHES = 3
@@ -42,14 +43,16 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
 def replay(spark: SparkSession, location: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The ``schema`` columns of a stored table as a stream of several batches.
 
-    A table with enough files is streamed in place. The rows of a smaller one are first dealt out, in no order, to new
-    files in the shared workspace.
+    A table with enough files is streamed in place. Another is first cut, in its own order and without a shuffle, into
+    new files in the shared workspace: enough of them to keep every core busy in each batch.
     """
     table = spark.read.schema(schema).parquet(location)
     files = len(table.inputFiles())
     if files < batches:
-        location, files = new_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
-        table.repartition(files).write.parquet(location)
+        location = new_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+        files = len(Folder(spark, location).names())
     return read_stream(spark, location, schema, math.ceil(files / batches))
 
 
@@ -76,8 +79,8 @@ def upsert_batches(
     table: SnapshotTable,
     progress: Progress,
     keys: list[str],
-    combine: Callable[[DataFrame], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    combine: Transform,
+    prepare: Transform = lambda rows: rows,
 ) -> None:
     """Fold a stream into a table: ``combine`` gets the stored rows of a batch's keys together with the batch.
 

@@ -28,7 +28,9 @@ FROM versions WINDOW w AS (PARTITION BY vehicle_key ORDER BY last_modified_date
 """
 
 STREAM_UNLOADED_VERSIONS = f"""
-WITH known AS (SELECT vehicle_key, list(coalesce(last_modified_date, '-infinity')) AS dates FROM vehicle_dimension GROUP BY 1)
+WITH known AS (
+    SELECT vehicle_key, list(coalesce(last_modified_date, '-infinity')) AS dates FROM vehicle_dimension GROUP BY 1
+)
 SELECT record_id, {VEHICLE_KEY} AS vehicle_key, lastmodifieddate AS last_modified_date,
        CASE WHEN dates IS NULL THEN 'unknown_key' WHEN lastmodifieddate > list_max(dates) THEN 'newer'
             ELSE 'missed' END AS reason

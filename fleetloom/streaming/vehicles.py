@@ -1,5 +1,7 @@
 """Staging, versions and history, kept current from a stream of landed vehicle records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from fleetloom.dimension.schema import VEHICLES
 from fleetloom.functions.dates import DATE_PARTS
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
-from fleetloom.operators.timeline import relink
+from fleetloom.operators.scd import VALIDITY
+from fleetloom.operators.timeline import link_versions
 from fleetloom.storage.snapshot import BatchId, SnapshotTable
-from fleetloom.storage.workspace import materialize
+from fleetloom.storage.workspace import materialize, materialized
 from fleetloom.streaming.runner import Progress, for_each_new_batch, upsert_batches
 from fleetloom.vehicles.schema import RECENCY, vehicle_key
 from fleetloom.vehicles.staging import conform_records
@@ -42,24 +45,15 @@ def emit_new_versions(records: DataFrame, events: SnapshotTable, progress: Progr
 def maintain_history(records: DataFrame, dimension: SnapshotTable, progress: Progress) -> None:
     """Keep one row per version, from its highest ``record_id``, linked in order of modification date.
 
-    A late version is fitted in between its neighbours. Only the vehicles in a batch are sorted and relinked.
+    A late version is fitted in between its neighbours. Only the files with vehicles of the batch are relinked.
     """
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        keys = rows.select(VEHICLES.key).distinct()
-
-        def merge(stored: DataFrame) -> DataFrame:
-            candidates = join_null_safe(stored, keys, [VEHICLES.key], "left_semi").unionByName(rows)
-            versions = keep_latest(candidates, VEHICLES.version, ["record_id"])
-            relinked = relink(versions, VEHICLES, order=[VEHICLES.modified]).drop("repaired")
-            return join_null_safe(stored, keys, [VEHICLES.key], "left_anti").unionByName(relinked)
-
-        dimension.update(rows, [VEHICLES.key], merge, batch)
+        keyed = conform_records(rows).dropna(subset=VEHICLES.key).drop(*DATE_PARTS)
+        with materialized(keep_latest(keyed, VEHICLES.version, ["record_id"]), "batch_versions") as versions:
+            dimension.update(versions, [VEHICLES.key], partial(_fit_in, versions), batch)
 
-    unlinked = {"valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(None).cast("boolean")}
-    keyed = conform_records(records).dropna(subset=VEHICLES.key).drop(*DATE_PARTS)
-    stream = keyed.withColumns({"valid_from": VEHICLES.valid_from(), **unlinked})
-    for_each_new_batch(stream.writeStream, dimension, progress, apply)
+    for_each_new_batch(records.writeStream, dimension, progress, apply)
 
 
 def pass_on_unloaded(records: DataFrame, dimension: DataFrame, folder: str, progress: Progress) -> None:
@@ -72,7 +66,12 @@ def pass_on_unloaded(records: DataFrame, dimension: DataFrame, folder: str, prog
     # As structs, a null date sorts before all others and differs from having no row at all.
     reason = F.when(F.col("newest").isNull(), "unknown_key").when(F.struct(modified) > F.col("newest"), "newer")
     explained = join_null_safe(unloaded, newest, [key], "left").withColumn("reason", reason.otherwise("missed"))
-    progress.run(explained.select("record_id", key, modified, "reason").writeStream.format("parquet").option("path", folder))
+    passed_on = explained.select("record_id", key, modified, "reason")
+    progress.run(passed_on.writeStream.format("parquet").option("path", folder))
+
+
+def _fit_in(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    return link_versions(stored.drop(*VALIDITY).unionByName(versions), VEHICLES, recency="record_id")
 
 
 def _with_version(records: DataFrame) -> DataFrame:

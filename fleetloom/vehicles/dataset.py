@@ -16,6 +16,6 @@ def landing_sources(data_dir: str) -> list[str]:
     return [EARLY_LANDING.location(data_dir), LANDING.location(data_dir)]
 
 
-def read_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of both schemas as one table; columns that the older ones lack are null."""
     return spark.read.schema(LANDING_SCHEMA).parquet(*landing_sources(data_dir))

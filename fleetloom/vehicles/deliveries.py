@@ -54,7 +54,7 @@ def changes(landing: DataFrame) -> DataFrame:
 
 
 def shortfalls(landing: DataFrame, span: int = BASELINE_DELIVERIES) -> DataFrame:
-    """The deliveries in which a company had fewer than half of its mean vehicles over the ``span`` deliveries before."""
+    """The deliveries in which a company had fewer than half of its mean vehicles over the ``span`` ones before."""
     dated = dated_records(landing)
     calendar = _calendar(dated)
     sizes = (
@@ -116,7 +116,7 @@ def modified_regressions(landing: DataFrame) -> DataFrame:
             "kind": F.when(modified.isNull(), "unset").when(seen_before, "reverted").otherwise("backdated"),
         }
     )
-    return judged.where(F.col("highest_before").isNotNull() & (modified.isNull() | (modified < F.col("highest_before"))))
+    return judged.dropna(subset="highest_before").where(modified.isNull() | (modified < F.col("highest_before")))
 
 
 def monthly_distance(landing: DataFrame, max_km_per_day: int = MAX_KM_PER_DAY) -> DataFrame:
@@ -144,7 +144,7 @@ def _per_delivery(landing: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _calendar(dated: DataFrame) -> DataFrame:
-    """Each delivery with its ``turn`` from 0 and the ``next_date``. At most one row per day, so it is safe to broadcast."""
+    """Each delivery with its ``turn`` from 0 and the ``next_date``. One row per day at most is safe to broadcast."""
     dates = dated.select("delivery_date").distinct().agg(F.sort_array(F.collect_list("delivery_date")).alias("dates"))
     turns = dates.select("dates", F.posexplode("dates").alias("turn", "delivery_date"))
     return F.broadcast(turns.select("delivery_date", "turn", F.get("dates", F.col("turn") + 1).alias("next_date")))

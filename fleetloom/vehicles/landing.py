@@ -40,10 +40,11 @@ def purge_superseded(landing: PartitionedFolder, cutoff: date) -> DataFrame:
     spared = materialize(latest.where(expired).select("record_id", F.lit(True).alias("spared")), "spared")
 
     purged = expired & F.col("spared").isNull()
-    counts = records.join(spared, "record_id", "left").groupBy(*DATE_PARTS)
-    before = materialize(counts.agg(F.count("*").alias("rows_before"), F.count_if(purged).alias("rows_purged")), "purge")
+    partitions = records.join(spared, "record_id", "left").groupBy(*DATE_PARTS)
+    counts = partitions.agg(F.count("*").alias("rows_before"), F.count_if(purged).alias("rows_purged"))
+    before = materialize(counts, "purge")
 
-    shrinking = before.where("rows_purged > 0").select(*DATE_PARTS).collect()
+    shrinking = landing.partitions_of(before.where("rows_purged > 0"))
     if shrinking:
         landing.replace_partitions(landing.read(shrinking).join(spared, "record_id", "left_semi"), shrinking)
     log.info("purged records from %d partitions of %s", len(shrinking), landing.path)

@@ -7,20 +7,23 @@ from fleetloom.functions.dates import DATE_PARTS
 from fleetloom.functions.text import serial_number
 from fleetloom.operators.conform import empty_strings_to_null
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.operators.latest import keep_latest
 from fleetloom.operators.spelling import most_frequent_neighbour
 from fleetloom.storage.workspace import materialize
-from fleetloom.vehicles.schema import KEY, SOURCE_COLUMNS, vehicle_key
+from fleetloom.vehicles.schema import KEY, RECENCY, SOURCE_COLUMNS, vehicle_key
 
 
 def key_collisions(landing: DataFrame) -> DataFrame:
     """The keys behind which stand several combinations of company and code, or several chassis numbers."""
-    keys = landing.groupBy(vehicle_key().alias("vehicle_key")).agg(
+    keyed = landing.withColumn("vehicle_key", vehicle_key())
+    # Repeated deliveries go first, so that chassis numbers are tidied once per vehicle instead of once per record.
+    vehicles = keyed.select("vehicle_key", *KEY.parts, "chassisnumber").distinct()
+    keys = vehicles.groupBy("vehicle_key").agg(
         F.count_distinct(F.struct(*KEY.parts)).alias("source_pairs"),
         F.count_distinct(serial_number("chassisnumber")).alias("chassis_numbers"),
-        F.count_distinct("record_id").alias("record_count"),
     )
-    return keys.where("source_pairs > 1 OR chassis_numbers > 1")
+    colliding = materialize(keys.where("source_pairs > 1 OR chassis_numbers > 1"), "colliding_keys")
+    records = join_null_safe(keyed, colliding, ["vehicle_key"])
+    return records.groupBy(*colliding.columns).agg(F.count_distinct("record_id").alias("record_count"))
 
 
 def latest_ties(landing: DataFrame) -> DataFrame:
@@ -28,9 +31,12 @@ def latest_ties(landing: DataFrame) -> DataFrame:
     keyed = landing.withColumn("vehicle_key", vehicle_key())
     day = ["vehicle_key", *DATE_PARTS]
     # A narrow pass finds the few latest days with several records, so that only their rows are compared in full.
-    days = keyed.groupBy(*day).agg((F.min("record_id") < F.max("record_id")).alias("is_tied"))
-    tied_days = materialize(keep_latest(days, ["vehicle_key"], DATE_PARTS).where("is_tied").select(*day), "ties")
-    tied = empty_strings_to_null(join_null_safe(keyed, tied_days, day, "left_semi"))
+    latest_days = keyed.groupBy("vehicle_key").agg(
+        F.max(F.struct(*RECENCY)).alias("last"),
+        F.max_by("record_id", F.struct(*DATE_PARTS, F.bitwise_not("record_id"))).alias("first_id"),
+    )
+    tied_days = latest_days.where("first_id < last.record_id").select("vehicle_key", "last.*").select(*day)
+    tied = empty_strings_to_null(join_null_safe(keyed, materialize(tied_days, "ties"), day, "left_semi"))
     counted = tied.groupBy(*day).agg(
         F.count_distinct("record_id").alias("tied_records"),
         F.count_distinct(F.struct(*SOURCE_COLUMNS)).alias("variants"),

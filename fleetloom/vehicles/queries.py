@@ -12,8 +12,8 @@ from fleetloom.operators.conform import cast_losses
 from fleetloom.sources.arrivals import split_by_arrival
 from fleetloom.storage.snapshot import new_table, store
 from fleetloom.storage.workspace import new_folder
-from fleetloom.vehicles import deliveries, landing, quality, staging
-from fleetloom.vehicles.dataset import EARLY_LANDING, LANDING, STAGING, TEXT_UPLOADS, landing_sources, read_all_deliveries
+from fleetloom.vehicles import deliveries, landing, quality, staging, validation
+from fleetloom.vehicles.dataset import EARLY_LANDING, LANDING, STAGING, TEXT_UPLOADS, all_deliveries, landing_sources
 from fleetloom.vehicles.schema import COLUMN_MAP, STAGING_SCHEMA, landing_folder
 
 
@@ -31,14 +31,16 @@ def vehicle_stage_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read_or_empty(STAGING_SCHEMA)
 
 
-def vehicle_stage_incremental(spark: SparkSession, data_dir: str, first_run: datetime = datetime(2026, 10, 1)) -> DataFrame:
+def vehicle_stage_incremental(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2026, 10, 1)
+) -> DataFrame:
     """Refresh staging twice as records land, each time from the new files only; a third run finds nothing to do."""
     source = landing_folder(spark, new_folder(spark, "vehicle_landing"))
     target, progress = new_table(spark, "vehicle_staging"), new_folder(spark, "progress")
     for rows in split_by_arrival(LANDING.read(spark, data_dir), "ingest_timestamp", [first_run]):
         source.append(rows)
-        staging.load_new_files(spark, source.path, target, progress)
-    staging.load_new_files(spark, source.path, target, progress)
+        staging.load_new_files(spark, [source.path], target, progress)
+    staging.load_new_files(spark, [source.path], target, progress)
     return target.read_or_empty(STAGING_SCHEMA)
 
 
@@ -72,7 +74,7 @@ def vehicle_text_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_staging_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the staged vehicles that would damage the dimension, and list the rules that each breaks."""
     quarantine, accepted = new_table(spark, "quarantined_vehicles"), new_table(spark, "accepted_vehicles")
-    staging.validate(spark.read.parquet(STAGING.location(data_dir)), quarantine, accepted)
+    validation.validate(spark.read.parquet(STAGING.location(data_dir)), quarantine, accepted)
     return quarantine.read().selectExpr("vehicle_key", "explode(broken_rules) AS rule_name")
 
 
@@ -103,7 +105,7 @@ def vehicle_delivery_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame
 
 def vehicle_column_fill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source column's fill rate per delivery, which exposes new, dropped and emptied columns."""
-    return deliveries.fill_drift(read_all_deliveries(spark, data_dir))
+    return deliveries.fill_drift(all_deliveries(spark, data_dir))
 
 
 def vehicle_modified_regressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ _TYPED = {
 _TRIMMED = r"regexp_replace(@, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')"
 _UNTYPED = {
     Kind.STRING: "nullif(@, '')",
-    Kind.INT: rf"CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?\d+(\.\d*)?') THEN try_cast(split_part({_TRIMMED}, '.', 1) AS INT) END",
+    Kind.INT: rf"""CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?\d+(\.\d*)?')
+        THEN try_cast(split_part({_TRIMMED}, '.', 1) AS INT) END""",
     Kind.TIMESTAMP: rf"""CASE
         WHEN {_TRIMMED} LIKE '0000%' THEN NULL
         WHEN regexp_full_match({_TRIMMED}, '\d{{4}}') THEN try_cast({_TRIMMED} || '-01-01' AS TIMESTAMP)
@@ -32,7 +33,8 @@ _UNTYPED = {
         WHEN regexp_full_match({_TRIMMED}, '\d{{4}}-\d\d?-\d\d?([T ][\d:.]+)?') THEN try_cast({_TRIMMED} AS TIMESTAMP)
         WHEN regexp_full_match({_TRIMMED}, '\d{{4}}-\d\d?-\d\d?[T ][\d:.]+(Z|[+-][\d:]+)')
             THEN make_timestamp(epoch_us(try_cast({_TRIMMED} AS TIMESTAMPTZ))) END""",
-    Kind.EPOCH_MILLIS: rf"""CASE WHEN regexp_full_match({_TRIMMED}, '[\d.eE+-]+') AND try_cast({_TRIMMED} AS DOUBLE) {_IN_RANGE}
+    Kind.EPOCH_MILLIS: rf"""CASE
+        WHEN regexp_full_match({_TRIMMED}, '[\d.eE+-]+') AND try_cast({_TRIMMED} AS DOUBLE) {_IN_RANGE}
         THEN make_timestamp(({_TRIMMED}::DECIMAL(21, 3) * 1000)::BIGINT) END""",
 }
 
@@ -68,7 +70,9 @@ SELECT {CONFORMED} FROM runs WHERE run = (SELECT max(run) FROM runs)
 QUALIFY row_number() OVER (PARTITION BY vehicle_key ORDER BY {LATEST_FIRST}) = 1
 """
 
-VEHICLE_TEXT_CONFORM = f"SELECT record_id, {_CONFORMED_TEXT} FROM (SELECT *, NULL::VARCHAR AS co2 FROM vehicle_landing_text)"
+VEHICLE_TEXT_CONFORM = f"""
+SELECT record_id, {_CONFORMED_TEXT} FROM (SELECT *, NULL::VARCHAR AS co2 FROM vehicle_landing_text)
+"""
 
 VEHICLE_STAGE_WITH_UPLOADS = f"""
 SELECT * EXCLUDE (record_id, ingest_year, ingest_month, ingest_day, source_rank)

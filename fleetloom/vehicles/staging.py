@@ -1,26 +1,26 @@
-"""Loading and validating the vehicle staging table."""
+"""Loading the vehicle staging table."""
 
 import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from fleetloom.functions.text import is_blank
-from fleetloom.operators.conform import conform, require_schema
-from fleetloom.operators.latest import keep_latest, require_unique
+from fleetloom.operators.conform import conform
+from fleetloom.operators.latest import keep_latest
 from fleetloom.results import SKIPPED, JobResult
-from fleetloom.sources.bookmark import Bookmark, only_files
+from fleetloom.sources.bookmark import Bookmark
 from fleetloom.sources.parquet import read_merged
 from fleetloom.storage.refresh import Target, refresh
-from fleetloom.vehicles.schema import COLUMN_MAP, KEY, LANDING_SCHEMA, MEASURES, RECENCY, STAGING_SCHEMA
+from fleetloom.vehicles.schema import COLUMN_MAP, KEY, LANDING_SCHEMA, RECENCY, delivery_date
 
 log = logging.getLogger(__name__)
 
-# The width of the warehouse's text columns, in bytes of UTF-8.
-MAX_TEXT_BYTES = 256
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """Landed records from a catalog table or, if ``source`` has a slash, from Parquet files of any mix of schemas."""
+    return read_merged(spark, source, if_empty=LANDING_SCHEMA) if "/" in source else spark.table(source)
 
 
 def conform_records(landed: DataFrame) -> DataFrame:
@@ -28,59 +28,43 @@ def conform_records(landed: DataFrame) -> DataFrame:
     return conform(landed, COLUMN_MAP, KEY)
 
 
+def delivered_records(landed: DataFrame) -> DataFrame:
+    """The conformed records that have a real calendar date, which is added as ``delivery_date``."""
+    return conform_records(landed).withColumn("delivery_date", delivery_date()).dropna(subset="delivery_date")
+
+
+def stage_each_delivery(delivered: DataFrame) -> DataFrame:
+    """From :func:`delivered_records`, what each delivery would stage if it were loaded alone."""
+    return keep_latest(delivered, [KEY.name, "delivery_date"], ["record_id"]).drop(*RECENCY)
+
+
 def load_staging(spark: SparkSession, sources: Sequence[str], target: Target) -> JobResult:
     """Replace staging with the latest record per vehicle, unless the sources hold no rows.
 
-    A source is the name of a catalog table or, if it has a slash, a Parquet location. Each is conformed on its own, so
-    they may disagree in types. Of two equally recent records, the one of the later source wins.
+    Each source, as :func:`read_source` takes it, is conformed on its own, so they may disagree in types. Of two equally
+    recent records, the one of the later source wins.
     """
-    landed = [
-        read_merged(spark, source, if_empty=LANDING_SCHEMA) if "/" in source else spark.table(source)
-        for source in sources
-    ]
-    return _refresh(landed, target)
+    return _refresh([read_source(spark, source) for source in sources], target)
+
 
+def load_new_files(spark: SparkSession, folders: Sequence[str], target: Target, progress: str) -> JobResult:
+    """Like :func:`load_staging`, from only the files that came since the last successful run with this ``progress``.
 
-def load_new_files(spark: SparkSession, source: str, target: Target, progress: str) -> JobResult:
-    """Like :func:`load_staging`, from only the files that came since the last successful run with this ``progress``."""
+    Looking for a joint schema would open the old files too, so the new ones must have the declared names and types.
+    """
     bookmark = Bookmark(spark, progress)
-    claim = bookmark.claim(source)
+    claim = bookmark.claim(*folders)
     if claim is None:
-        log.info("there are no new files in %s; %s stays as it is", source, target)
+        log.info("there are no new files in %s; %s stays as it is", ", ".join(folders), target)
         return JobResult(SKIPPED, rows_read=0)
-    result = _refresh([only_files(spark.read.schema(LANDING_SCHEMA).parquet(source), claim.files)], target)
+    landed = [claim.narrow(spark.read.schema(LANDING_SCHEMA).parquet(folder)) for folder in folders]
+    result = JobResult(_refresh(landed, target).status, rows_read=sum(rows.count() for rows in landed))
     bookmark.confirm(claim.name)
     return result
 
 
-def validate(staged: DataFrame, quarantine: Target, accepted: Target, max_text_bytes: int = MAX_TEXT_BYTES) -> None:
-    """Write the staged rows that break a rule, with their ``broken_rules``, to ``quarantine``; the others to ``accepted``.
-
-    Wrong columns or a repeated key fail the job before anything is written.
-    """
-    require_schema(staged, STAGING_SCHEMA)
-    require_unique(staged, [KEY.name])
-    names = F.array(*(F.when(broken, name) for name, broken in _rules(max_text_bytes).items()))
-    judged = staged.withColumn("broken_rules", F.array_compact(names))
-    quarantine.replace(judged.where(F.size("broken_rules") > 0))
-    accepted.replace(judged.where(F.size("broken_rules") == 0).drop("broken_rules"))
-
-
 def _refresh(landed: Sequence[DataFrame], target: Target) -> JobResult:
     ranked = (conform_records(rows).withColumn("source_rank", F.lit(rank)) for rank, rows in enumerate(landed))
     records = reduce(DataFrame.union, ranked)
     latest = keep_latest(records, [KEY.name], [*RECENCY, "source_rank"])
     return refresh(target, latest.drop(*RECENCY, "source_rank"), source=records)
-
-
-def _rules(max_text_bytes: int) -> dict[str, Column]:
-    """Each rule with the condition that breaks it. A condition that is null doesn't."""
-    texts = [column.name for column in STAGING_SCHEMA if isinstance(column.dataType, StringType)]
-    return {
-        "missing_key_part": is_blank("company_id") | is_blank("code"),
-        "no_dates": F.coalesce("creation_date", "last_modified_date").isNull(),
-        "modified_before_created": F.col("last_modified_date") < F.col("creation_date"),
-        "negative_measure": F.least(*(field.target for field in MEASURES)) < 0,
-        "odometer_below_initial": F.col("last_odometer") < F.col("initial_odometer"),
-        "text_too_long": F.greatest(*map(F.octet_length, texts)) > max_text_bytes,
-    }

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from fleetloom.operators.ordered import HOT_KEY_SETTING
 from fleetloom.session import build_session
 from tests.odd_tables import write_empty_dataset, write_odd_dataset
-from tests.support import settings
+from tests.support import UNUSUAL_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On tables this small, the JVM's thorough compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -45,6 +46,11 @@ def odd_data(tmp_path_factory) -> str:
     return write_odd_dataset(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def other_odd_data(tmp_path_factory) -> str:
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"), seed=11)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_empty_dataset(tmp_path_factory.mktemp("empty"))
@@ -52,7 +58,5 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def unusual_session(spark):
-    """Settings that no result may depend on, and a limit so low that ordinary keys are sliced as hot ones."""
-    unusual = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false", HOT_KEY_SETTING: "3"}
-    with settings(spark, unusual):
+    with settings(spark, UNUSUAL_SETTINGS):
         yield spark

@@ -71,7 +71,10 @@ DELIVERY_DATES = [
     *((2026, 2, 30), (None, 0, 0), (None, None, None), (2026, None, 1), (0, 1, 1), (2026, 13, -1)),
 ]
 UPLOADED = {
-    Kind.INT: [None, "", " \t", "5", "\t5\n", "+7", "-0.5", "12.7", "12.0", "0012", "12,5", "1.2E+05", "2147483648", "٣"],
+    Kind.INT: [
+        *(None, "", " \t", "5", "\t5\n", "+7", "-0.5", "12.7", "12.0", "0012"),
+        *("12,5", "1.2E+05", "2147483648", "٣"),
+    ],
     Kind.EPOCH_MILLIS: [None, " ", "0", " -1 ", "1.7723232E12", "1772323200123.0", "1e400", "NaN", "12d", "01/01/1970"],
     Kind.TIMESTAMP: [
         *(None, "", "2026", "2026-3", "2026-03-08 02:30:00", " 2026-03-01T10:20:30.5Z\t", "2026-03-01T00:20:30+02:00"),
@@ -86,10 +89,11 @@ HEADERS = [
     ["vendor_station_id", "erp_station_number", "station_name", "sales_area"],
     ["STATION_NAME", "ERP_Station_Number", "vendor_station_id", "remark"],
     ["vendor_station_id", "station_name"],
-    ["erp_station_number", "", "vendor_station_id", "vendor_station_id", " sales_area", "price.eur", "ingest_day", "fields"],
+    "erp_station_number;;vendor_station_id;vendor_station_id; sales_area;price.eur;ingest_day;fields".split(";"),
 ]
 FOLDERS = [
-    *("year=2026/month=7/day=1", "year=2026/month=07/day=01/late copy", "year=2026/month=9/day=31", "year=2026/month=10"),
+    *("year=2026/month=7/day=1", "year=2026/month=07/day=01/late copy", "year=2026/month=9/day=31"),
+    *("year=2026/month=10", "_sent/.old/10:30 %2F", "/../year=2026//month=8"),
     *("year=26/month=9/day=2", "manual", "year=20261/month=123/day=4/year=1999", "a+b 100%/[x]{y}*#é'"),
 ]
 
@@ -143,15 +147,21 @@ def _station(pick: random.Random) -> dict:
 def _drop_files(pick: random.Random) -> list[dict]:
     texts = ["", "\N{BYTE ORDER MARK}", " \r\n\n", ";".join(HEADERS[0]), *(_file_text(pick) for _ in range(20))]
     return [
-        {"file_path": f"{pick.choice(FOLDERS)}/list ({number}).csv", "arrived_at": pick.choice(TIMES[-3:]), "file_text": text}
+        {
+            "file_path": f"{pick.choice(FOLDERS)}/list ({number}).csv",
+            "arrived_at": pick.choice(TIMES[-3:]),
+            "file_text": text,
+        }
         for number, text in enumerate(texts + texts[2:7])
     ]
 
 
 def _file_text(pick: random.Random) -> str:
+    def cell(text: str) -> str:
+        return '"{}"'.format(text.replace('"', '""')) if set(text) & set(';"') or pick.random() < 0.2 else text
+
     def line(fields: list[str | None]) -> str:
-        texts = (field or "" for field in fields)
-        return ";".join('"{}"'.format(t.replace('"', '""')) if set(t) & set(';"') or pick.random() < 0.2 else t for t in texts)
+        return ";".join(cell(field or "") for field in fields)
 
     names = pick.choice(HEADERS)
     pools = {"vendor_station_id": VENDOR_IDS, "erp_station_number": ERP_NUMBERS}
@@ -159,7 +169,8 @@ def _file_text(pick: random.Random) -> str:
     lines = [*pick.choice([[], ["", "  "]]), header]
     for _ in range(pick.randint(1, 14)):
         fields = [pick.choice(pools.get(name.lower(), STATION_NAMES)) for name in names]
-        lines.append(pick.choice([line(fields)] * 8 + [line(fields[:-1]), line([*fields, "surplus"]), "", " ", "\t", header]))
+        variants = [line(fields)] * 8 + [line(fields[:-1]), line([*fields, "surplus"]), "", " ", "\t", header]
+        lines.append(pick.choice(variants))
     end = pick.choice(["\n", "\r\n"])
     return pick.choice(["", "\N{BYTE ORDER MARK}"]) + end.join(lines) + pick.choice(["", end])
 
@@ -179,17 +190,19 @@ def _uploaded(pick: random.Random, record_id: int) -> dict:
 
 
 def _keys() -> list[str | None]:
-    joined = {"-".join(part for part in parts if part is not None) for parts in product(POOLS["companyid"], POOLS["code"])}
+    pairs = product(POOLS["companyid"], POOLS["code"])
+    joined = {"-".join(part for part in pair if part is not None) for pair in pairs}
     return [key or None for key in sorted(joined)]
 
 
 def _staged(pick: random.Random, key: str | None) -> dict:
     """Most rows of a key share all attributes but the odometer, so that some versions are alike and some aren't."""
     attributes = random.Random(f"{key} {pick.random() < 0.3}")
-    pools = {**VALUES, Kind.EPOCH_MILLIS: VALUES[Kind.TIMESTAMP]}
+    by_kind = {**VALUES, Kind.EPOCH_MILLIS: VALUES[Kind.TIMESTAMP]}
+    pools = {field.target: POOLS.get(field.source, by_kind[field.kind]) for field in vehicles.SOURCE_FIELDS}
     return {
         "vehicle_key": key,
-        **{field.target: attributes.choice(POOLS.get(field.source, pools[field.kind])) for field in vehicles.SOURCE_FIELDS},
+        **{name: attributes.choice(pool) for name, pool in pools.items()},
         "last_odometer": pick.choice([None, 1000, 1000]),
         "last_modified_date": pick.choice([None, *TIMES]),
         "ingest_timestamp": pick.choice([None, *TIMES]),

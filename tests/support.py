@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetloom.operators.ordered import HOT_KEY_SETTING
+
+# Settings that no result may depend on, and limits so low that ordinary keys count as hot and no table as small.
+UNUSUAL_SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_SETTING: "3",
+}
+
 
 class Stop(Exception):
     """Stands for the process being killed at this point."""

@@ -3,14 +3,15 @@
 import logging
 import random
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetloom.dimension import load
+from fleetloom.dimension import load, upkeep
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.dimension.schema import VEHICLES
-from fleetloom.operators import scd, timeline
+from fleetloom.operators import replay, scd, timeline
 from fleetloom.operators.latest import DuplicateKey
 from fleetloom.operators.scd import OPEN_END, DimensionSpec
 from fleetloom.storage.files import Folder
@@ -80,12 +81,51 @@ def test_successive_merges_and_one_replay_both_agree_with_updates_in_place(spark
         merge_in_place(versions, staged)
         dimension = store(scd.merge(dimension, table(spark, STAGED, staged), SPEC), "dimension")
         assert bag(dimension) == bag((*version, *row.values()) for version, row in versions.items())
-    assert bag(timeline.replay(table(spark, f"{STAGED}, day date", loads), SPEC, "day")) == bag(dimension)
+    assert bag(replay.replay(table(spark, f"{STAGED}, day date", loads), SPEC, "day")) == bag(dimension)
+
+
+def test_catching_up_agrees_with_updates_in_place_even_on_an_unsound_dimension(spark):
+    pick, dates, keys = random.Random(10), [None, EARLY, T0, T1], [None, *map(str, range(150))]
+    before = [
+        old(key, modified, pick.choice([OPEN_END, T2, None]), pick.choice([True, True, False, None]))
+        for key in keys
+        for modified in pick.sample(dates, pick.randint(0, 3))
+    ]
+    names = ("created", "loaded", "plate", *scd.VALIDITY)
+    versions, loads = {row[:2]: dict(zip(names, row[2:])) for row in before}, []
+    for day in range(2, 6):
+        staged = [(key, pick.choice(dates), pick.choice(dates), day, str(day)) for key in keys if pick.random() < 0.6]
+        loads += [(*row, date(2026, 7, day)) for row in staged]
+        merge_in_place(versions, staged)
+    caught_up = replay.catch_up(table(spark, VERSIONS, before), table(spark, f"{STAGED}, day date", loads), SPEC, "day")
+    assert bag(caught_up) == bag((*version, *row.values()) for version, row in versions.items())
+
+
+def test_a_second_catch_up_finds_nothing_to_do(spark, sample_data):
+    landing, dimension = LANDING.read(spark, sample_data), DIMENSION.as_target(spark, sample_data)
+    assert [load.catch_up(landing, dimension).status for _ in range(2)] == ["done", "skipped"]
+
+
+def test_a_rebuild_without_deliveries_keeps_the_dimension(spark, odd_data, empty_data):
+    dimension = DIMENSION.as_target(spark, odd_data)
+    assert load.rebuild(LANDING.read(spark, empty_data), dimension).status == "skipped"
+    assert dimension.versions() == [1]
+
+
+def test_later_merges_leave_the_files_of_closed_history_alone(spark, sample_data):
+    staging, dimension = STAGING.as_target(spark, sample_data), DIMENSION.as_target(spark, sample_data)
+    closed_before = dimension.read().where(~scd.is_live(VEHICLES.key))
+    load.merge_staging(staging, dimension)
+    once = dimension.read()
+    load.merge_staging(staging, dimension)
+    untouched = set(once.inputFiles()) & set(dimension.read().inputFiles())
+    assert bag(spark.read.parquet(*untouched)) == bag(closed_before)
+    assert bag(dimension.read()) == bag(once)
 
 
 REWRITES = {
     "merge": lambda rows, staged: scd.merge(rows, staged, VEHICLES),
-    "tracked merge": lambda rows, staged: scd.merge_tracked(rows, staged, "vehicle_key", ["model"], T2, ["ingest_timestamp"]),
+    "tracked": partial(scd.merge_tracked, key=VEHICLES.key, tracked=["model"], load_time=T2, kept=[VEHICLES.loaded]),
     "close missing": lambda rows, staged: scd.close_missing(rows, staged, VEHICLES, T2),
     "repair": lambda rows, staged: timeline.relink(rows, VEHICLES),
     "rollback": lambda rows, staged: timeline.roll_back(rows, VEHICLES, T2),
@@ -130,15 +170,15 @@ def test_a_key_staged_twice_fails_the_merge_before_it_writes(spark, odd_data):
 def test_staging_without_an_ingest_time_retires_nothing(spark, odd_data):
     dimension = DIMENSION.as_target(spark, odd_data)
     untimed = STAGING.read(spark, odd_data).where(F.col("ingest_timestamp").isNull())
-    assert load.retire_missing(untimed, dimension).status == "skipped"
+    assert upkeep.retire_missing(untimed, dimension).status == "skipped"
     assert dimension.versions() == [1]
 
 
 def test_missed_versions_are_spliced_only_once_and_the_next_merge_drops_the_mark(spark, odd_data):
     landing, dimension = LANDING.read(spark, odd_data), DIMENSION.as_target(spark, odd_data)
-    load.splice_missed_versions(landing, dimension)
+    upkeep.splice_missed_versions(landing, dimension)
     once = dimension.read()
-    load.splice_missed_versions(landing, dimension)
+    upkeep.splice_missed_versions(landing, dimension)
     assert bag(dimension.read()) == bag(once.withColumn("spliced", F.lit(False))) != bag(once)
     load.merge_staging(STAGING.as_target(spark, odd_data), dimension)
     assert dimension.read().schema == DIMENSION.schema

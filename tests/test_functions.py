@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType, TimestampType
 
-from fleetloom.functions import casts, dates, text
+from fleetloom.functions import casts, dates, paths, text
 from fleetloom.functions.delimited import Dialect
 from tests.support import table
 
@@ -54,10 +54,23 @@ def test_path_date_parts(check):
 
 
 def test_calendar_dates_must_exist(check):
-    cases = {(2024, 2, 29): date(2024, 2, 29), (2026, 2, 29): None, (None, 1, 1): None, (0, 1, 1): None, (1, 13, 1): None}
+    unreal = [(2026, 2, 29), (None, 1, 1), (0, 1, 1), (1, 13, 1), (1, 1, 0), (1, 1, -(2**31)), (2**31 - 1, 1, 1)]
+    cases = {(2024, 2, 29): date(2024, 2, 29), (9999, 12, 31): date.max} | dict.fromkeys(unreal)
     check(lambda parts: dates.calendar_date(parts[0], parts[1], parts[2]), "array<int>", cases)
 
 
+def test_calendar_dates_from_text_must_be_padded(check):
+    unreal = [("2026", "7", "01"), ("2026", "09", "31"), ("0000", "01", "01"), (None, "2026-07", "01")]
+    cases = {("2024", "02", "29"): date(2024, 2, 29)} | dict.fromkeys(unreal)
+    check(lambda parts: dates.calendar_date_of_text(parts[0], parts[1], parts[2]), "array<string>", cases)
+
+
+def test_only_what_would_hide_a_file_is_escaped_and_comes_back(check):
+    cases = {"day=1/a_b (2)+.csv": "day=1/a_b (2)+.csv", "_a/.b:100%": "%5Fa/%2Eb%3A100%25", "/a//b/": "%2Fa/%2Fb%2F"}
+    check(paths.listable_path, "string", cases)
+    check(paths.percent_decode, "string", {escaped: path for path, escaped in cases.items()})
+
+
 def test_a_time_with_a_zone_is_converted_to_utc(check):
     noon_in_the_east = datetime(2026, 3, 8, 12, tzinfo=timezone(timedelta(hours=9, minutes=30)))
     check(lambda _: dates.moment(noon_in_the_east), "int", {0: datetime(2026, 3, 8, 2, 30)})

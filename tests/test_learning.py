@@ -67,8 +67,9 @@ def test_range_beats_the_median_on_held_out_vehicles(spark, large_data):
     result = predict_range(STAGING.read(spark, large_data))
     rows = result.rows.collect()
     guess = median(row.known_range for row in rows if row.known_range and not row.held_out)
-    assert result.score == pytest.approx(mean(abs(row.known_range - row.predicted_range) for row in rows if row.held_out))
-    assert result.baseline == pytest.approx(mean(abs(row.known_range - guess) for row in rows if row.held_out), rel=0.01)
+    held_out = [row for row in rows if row.held_out]
+    assert result.score == pytest.approx(mean(abs(row.known_range - row.predicted_range) for row in held_out))
+    assert result.baseline == pytest.approx(mean(abs(row.known_range - guess) for row in held_out), rel=0.01)
     assert result.score < 0.3 * result.baseline
 
 
@@ -115,7 +116,8 @@ def test_values_that_are_only_odd_together_rank_first(spark):
     }
     rows = [*(record(number, pick.choice(["van", "car"])) for number in range(200)), *planted.values()]
     first = rank_records(table(spark, LANDING_SCHEMA, rows * 2)).where("review_rank <= 3")
-    assert {row.oddest_trait: row.record_id for row in first.collect()} == {t: r["record_id"] for t, r in planted.items()}
+    expected = {trait: record["record_id"] for trait, record in planted.items()}
+    assert {row.oddest_trait: row.record_id for row in first.collect()} == expected
 
 
 def test_every_odd_record_is_ranked_once_with_a_finite_score(spark, odd_data):
@@ -132,7 +134,8 @@ def test_resold_vehicles_are_found_again_when_their_identifiers_are_hidden(spark
     chassis, keys_per_chassis = {key: number for key, number, _ in known}, Counter(number for _, number, _ in known)
     hidden = {key for key, _, is_hidden in known if is_hidden}
 
-    masked = dimension.withColumns({name: F.when(~hide, F.col(name)) for name in ("chassis_number", "registration_number")})
+    identifiers = ("chassis_number", "registration_number")
+    masked = dimension.withColumns({name: F.when(~hide, F.col(name)) for name in identifiers})
     pairs = [set(row[:2]) for row in find_duplicates(masked).collect()]
     checkable = [pair for pair in pairs if pair & hidden and pair <= chassis.keys()]
     right = [pair for pair in checkable if len({chassis[key] for key in pair}) == 1]
@@ -149,5 +152,6 @@ def test_different_chassis_numbers_count_against_a_match_and_linked_keys_are_lef
     resold = [version(f"{owner}-{n}", n, f"C{n}", f"P{n}") for n in range(100) for owner in "ab"]
     others = [version("c-1", 1, "UNKNOWN", None), version("c-2", 2, "C999", "P999"), version(None, 3, None, None)]
     missing, differing = sorted(find_duplicates(table(spark, DIMENSION_SCHEMA, resold + others)).collect())
-    assert (missing[:2], missing.chassis, differing[:2], differing.chassis) == (("c-1", "a-1"), "missing", ("c-2", "a-2"), "differ")
+    assert (missing[:2], missing.chassis) == (("c-1", "a-1"), "missing")
+    assert (differing[:2], differing.chassis) == (("c-2", "a-2"), "differ")
     assert differing.probability < 0.5 < 0.9 < missing.probability

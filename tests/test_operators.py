@@ -14,7 +14,16 @@ from fleetloom.operators.conform import Field, Key, Kind, cast_losses, conform,
 from fleetloom.operators.intervals import as_of_join
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import DuplicateKey, keep_latest, require_unique
-from fleetloom.operators.ordered import following, hot_keys, last_known, number_rows, previous, running_sum, scan_in_order
+from fleetloom.operators.ordered import (
+    anywhere,
+    following,
+    hot_keys,
+    last_known,
+    number_rows,
+    previous,
+    running_sum,
+    scan_in_order,
+)
 from fleetloom.operators.sessions import merge_spans, to_spans
 from fleetloom.operators.spelling import most_frequent_neighbour
 from fleetloom.sources.parquet import SchemaConflict
@@ -24,7 +33,8 @@ FIELDS = [Field("companyId", "company_id", Kind.STRING), Field("co2", "co2", Kin
 
 
 def test_conform_matches_names_loosely_fills_absent_columns_and_drops_others(spark):
-    rows = table(spark, "COMPANYID string, code int, size string, note string", [("", 1, "12.7", "x"), ("A", None, "?", "")])
+    schema = "COMPANYID string, code int, size string, note string"
+    rows = table(spark, schema, [("", 1, "12.7", "x"), ("A", None, "?", "")])
     conformed = conform(rows, FIELDS, Key("key", ("companyId", "code")))
     assert conformed.dtypes == [("key", "string"), ("company_id", "string"), ("co2", "int"), ("size", "int")]
     assert bag(conformed) == bag([("-1", None, None, 12), ("A", "A", None, None)])
@@ -52,7 +62,8 @@ def test_required_schema_names_what_is_wrong(spark):
 
 
 def test_latest_row_wins_with_nulls_lowest_and_null_keys_together(spark):
-    rows = [("a", 2026, 3, "old"), ("a", 2026, 11, "new"), ("a", None, 12, "undated"), (None, 1, 1, "x"), (None, 2, 1, "y")]
+    rows = [("a", 2026, 3, "old"), ("a", 2026, 11, "new"), ("a", None, 12, "undated")]
+    rows += [(None, 1, 1, "x"), (None, 2, 1, "y")]
     latest = keep_latest(table(spark, "key string, year int, month int, note string", rows), ["key"], ["year", "month"])
     assert bag(latest) == bag([rows[1], rows[4]])
 
@@ -83,15 +94,18 @@ def test_scans_are_the_same_whichever_keys_are_sliced(spark, hot):
         known = [earlier for earlier in values[: index + 1] if earlier is not None]
         before = (values[index - 1],) if index else None
         after = (values[index + 1],) if index + 1 < len(values) else None
-        return key, place, value, before, after, known[-1] if known else None, sum(known)
+        total_before = (sum(known) - (value or 0),) if index else None
+        return key, place, value, before, after, known[-1] if known else None, sum(known), any(values), total_before
 
     scans = {
         "before": previous("value"),
         "after": following("value"),
         "known": last_known(F.col("value")),
         "total": running_sum(F.coalesce("value", F.lit(0))),
+        "has_value": anywhere(F.col("value").isNotNull()),
     }
-    scanned = scan_in_order(table(spark, "key string, place int, value int", rows), "key", ["place"], scans, hot)
+    steps = scans, {"total_before": previous("total")}
+    scanned = scan_in_order(table(spark, "key string, place int, value int", rows), "key", ["place"], *steps, hot=hot)
     assert bag(scanned) == bag(expected(*row) for row in rows)
 
 

@@ -1,27 +1,22 @@
-"""Whole feeds, the nightly load and the command line."""
-
-from datetime import datetime
+"""Whole feeds and the nightly load."""
 
 import pytest
 
-from fleetloom import cli
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.plans import feeds, nightly, sql
 from fleetloom.plans.dataset import new_environment
 from fleetloom.plans.nightly import Layout, NightlyLoad
 from fleetloom.stations import dataset as stations
 from fleetloom.stations.dataset import RUN_TIME
-from fleetloom.stations.sql import STATION_CURRENT_MAPPING
 from fleetloom.storage.snapshot import SnapshotTable, new_table
-from fleetloom.storage.workspace import unique_name
-from fleetloom.vehicles.dataset import LANDING, STAGING, landing_sources
-from fleetloom.vehicles.schema import landing_folder
-from tests.support import Stop, assert_matches_sql, stop, write_files
+from fleetloom.vehicles.dataset import STAGING, landing_sources
+from tests.support import Stop, assert_matches_sql, stop
 
 
 def test_a_restarted_station_feed_does_not_land_the_files_again(spark, odd_data, monkeypatch):
-    landing, published = stations.new_landing_folder(spark, stations.LANDING.read(spark, odd_data)), new_table(spark, "pairs")
-    arguments = (spark, stations.new_drop_folder(spark, odd_data), landing.path, published, RUN_TIME, stations.new_table_prefix())
+    landing = stations.new_landing_folder(spark, stations.LANDING.read(spark, odd_data))
+    drop, published = stations.new_drop_folder(spark, odd_data), new_table(spark, "pairs")
+    arguments = (spark, drop, landing.path, published, RUN_TIME, stations.new_table_prefix())
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(feeds, "publish", stop)
         feeds.run_station_feed(*arguments)
@@ -73,7 +68,9 @@ def test_a_run_resumes_even_if_the_catalog_has_forgotten_the_landing_table(spark
     assert_matches_sql(NightlyLoad(spark, environment, RUN_TIME, layout).run(), sql.NIGHTLY_LOAD, odd_data)
 
 
-@pytest.mark.parametrize("environment, run_time", [("", RUN_TIME), (None, RUN_TIME), ("../prod", RUN_TIME), ("dev", None)])
+@pytest.mark.parametrize(
+    "environment, run_time", [("", RUN_TIME), (None, RUN_TIME), ("../prod", RUN_TIME), ("dev", None)]
+)
 def test_bad_arguments_are_refused_before_any_write(spark, tmp_path, environment, run_time):
     with pytest.raises(ValueError):
         NightlyLoad(spark, environment, run_time, Layout(str(tmp_path))).run()
@@ -84,37 +81,3 @@ def test_locations_follow_from_the_environment_unless_they_are_absolute():
     layout = Layout("hdfs://lake/data")
     assert layout.locate("dev", layout.station_drop) == "hdfs://lake/data/dev/inbound/station_mapping"
     assert layout.locate("dev", "hdfs://other/inbound") == "hdfs://other/inbound"
-
-
-@pytest.mark.parametrize("line", ["", "nightly --root r --environment dev", "stage --source a b --target t --progress p"])
-def test_the_command_line_refuses_bad_arguments_before_it_starts_spark(monkeypatch, line):
-    monkeypatch.setattr(cli, "build_session", stop)
-    with pytest.raises(SystemExit):
-        cli.main(line.split())
-
-
-def test_the_first_nightly_load_and_each_job_run_from_the_command_line(spark, odd_data, tmp_path, capsys):
-    environment = unique_name("dev")
-    home = tmp_path / environment
-    write_files(home / "inbound/station_mapping", {"year=2026/month=3/day=1/a.csv": "vendor_station_id\nV1"})
-    landing_folder(spark, f"{home}/landing/vehicles").append(LANDING.read(spark, odd_data))
-
-    def run(line):
-        cli.main(line.split())
-        return capsys.readouterr().out.strip()
-
-    assert run(f"nightly --root {tmp_path} --environment {environment} --run-time 2026-11-30T01:00+01:00").count("done") == 5
-    assert SnapshotTable(spark, f"{home}/warehouse/station_mapping").read().collect() == [("V1", None, datetime(2026, 11, 30))]
-
-    ingest = f"ingest --source {home}/inbound --target {home}/second --progress {home}/progress"
-    assert [run(ingest), run(ingest), run(f"compact --folder {home}/second")] == ["done", "skipped", "done"]
-    source = run(f"crawl --folder {home}/second --database {environment}")
-    assert run(f"publish --source {source} --target {home}/pairs") == "done"
-    assert run(f"stage --source {home}/landing/vehicles --target {home}/staging") == "done"
-    assert run(f"merge --staging {home}/staging --dimension {home}/dimension") == "done"
-    assert "rows_purged" in run(f"purge --folder {home}/landing/vehicles --before 2026-08-01")
-
-
-def test_a_query_runs_by_name_from_the_command_line(spark, odd_data, tmp_path):
-    cli.main(["query", "station_current_mapping", "--data", odd_data, "--output", str(tmp_path / "result")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), STATION_CURRENT_MAPPING, odd_data)

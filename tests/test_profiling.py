@@ -34,19 +34,21 @@ def test_column_profile(spark, data, columns):
     for name, profile in profiles.items():
         values = columns[name]
         longest = max((len(value.encode()) for value in values if isinstance(value, str)), default=None)
-        assert profile == (len(values), values.count(None), values.count(""), longest, about(len(set(values) - {None, ""})))
+        distinct = about(len(set(values) - {None, ""}))
+        assert profile == (len(values), values.count(None), values.count(""), longest, distinct)
 
 
 def test_fleet_reach(spark, data):
+    sql = f"SELECT {DELIVERY_DATE} AS day, list({VEHICLE_KEY}) FROM {ALL_DELIVERIES} WHERE day IS NOT NULL GROUP BY 1"
     with duck(data) as connection:
-        sql = f"SELECT {DELIVERY_DATE} AS day, list({VEHICLE_KEY}) FROM {ALL_DELIVERIES} WHERE day IS NOT NULL GROUP BY 1"
         deliveries = dict(connection.sql(sql).fetchall())
 
     def vehicles(day, days):
         recent = (keys for other, keys in deliveries.items() if timedelta(0) <= day - other < timedelta(days))
         return about(len(set().union(*recent) - {None}))
 
-    expected = {day: (len(keys), vehicles(day, 1), vehicles(day, 90), vehicles(day, 10**7)) for day, keys in deliveries.items()}
+    spans = (1, 90, 10**7)
+    expected = {day: (len(keys), *(vehicles(day, days) for days in spans)) for day, keys in deliveries.items()}
     assert {row.delivery_date: row[1:] for row in queries.approx_fleet_reach(spark, data).collect()} == expected
 
 

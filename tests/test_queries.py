@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result, on realistic, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetloom.dimension import sql as dimension
@@ -8,7 +10,7 @@ from fleetloom.registry import all_queries
 from fleetloom.stations import sql as stations
 from fleetloom.streaming import sql as streaming
 from fleetloom.vehicles import sql as vehicles
-from tests.support import assert_matches_sql
+from tests.support import UNUSUAL_SETTINGS, assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -19,19 +21,33 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_realistic_tables(spark, sample_data, name):
-    assert_matches_sql(QUERIES[name](spark, sample_data), STATEMENTS[name], sample_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_data, odd_data, other_odd_data, empty_data):
+    """Starts all selected cases side by side; on tables this small, one alone would leave most cores idle."""
+    unusual = spark.newSession()
+    for name, value in UNUSUAL_SETTINGS.items():
+        unusual.conf.set(name, value)
+    setups = {
+        "realistic": (spark, sample_data),
+        "odd": (spark, odd_data),
+        "odd with unusual settings": (unusual, other_odd_data),
+        "empty": (spark, empty_data),
+    }
 
+    def compare(name, tables):
+        session, data_dir = setups[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_tables(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), STATEMENTS[name], odd_data)
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), STATEMENTS[name], empty_data)
+@pytest.mark.parametrize("tables", ["realistic", "odd", "odd with unusual settings", "empty"])
+def test_query_agrees_with_its_sql(request, comparisons, tables, name):
+    comparisons[request.node.name].result()
 
 
 def test_only_queries_with_an_open_result_lack_sql():

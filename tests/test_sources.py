@@ -1,15 +1,17 @@
 """Drop folders, bookmarks, drifting Parquet and the catalog."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from fleetloom.sources import drop_folder
+from fleetloom.functions.paths import percent_decode
+from fleetloom.sources import bookmark
 from fleetloom.sources.bookmark import Bookmark
 from fleetloom.sources.catalog import crawl
-from fleetloom.sources.drop_folder import DropFolder, Inventory, restore_files
+from fleetloom.sources.drop_folder import DropFolder, restore_files
 from fleetloom.sources.parquet import SchemaConflict, read_merged
 from fleetloom.stations.dataset import new_drop_folder
 from fleetloom.stations.schema import DETAILS, PAIR
@@ -19,9 +21,12 @@ from tests.support import assert_matches_sql, bag, settings, table, write_files
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    files = {"year=2026/month=3/day=1/a.csv": "id;stn\n1;A\n", "deep/er/b.csv": "STN;id;extra\r\nB;2;x", "c.csv": "id;only"}
+    files = {
+        "year=2026/month=3/day=1/a.csv": "id;stn\n1;A\n",
+        "deep/er/b.csv": "STN;id;extra\r\nB;2;x",
+        "c.csv": "id;only",
+    }
     folder = DropFolder(spark, write_files(tmp_path / "year=1999" / "in box", files))
-    assert folder.inventory() == Inventory(["id", "stn", "only", "extra"], records=2)
     assert bag(folder.records(["id", "stn", "extra"])) == bag(
         [
             ("year=2026/month=3/day=1/a.csv", "1", "A", None, "2026", "03", "01"),
@@ -39,17 +44,13 @@ def test_compressed_files_are_read_and_hidden_ones_are_not(spark, tmp_path):
 @pytest.mark.parametrize("whole_file_bytes", [0, 300])
 def test_files_that_are_split_among_tasks_give_the_same_records(spark, odd_data, whole_file_bytes):
     path = new_drop_folder(spark, odd_data)
-    whole = DropFolder(spark, path).inventory()
+    whole = DropFolder(spark, path).lines().toJSON().collect()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
         folder = DropFolder(spark, path, whole_file_bytes=whole_file_bytes)
-        assert_matches_sql(folder.records([*PAIR, *DETAILS, "remark"]), STATION_DROP_READ, odd_data)
-        assert folder.inventory() == whole
-
-
-def test_absurdly_many_column_names_are_refused(spark, tmp_path):
-    header = ";".join(f"c{number}" for number in range(drop_folder.MAX_COLUMNS + 1))
-    with pytest.raises(ValueError, match="columns"):
-        DropFolder(spark, write_files(tmp_path, {"a.csv": header})).inventory()
+        records = folder.records([*PAIR, *DETAILS, "remark"])
+        records = records.withColumn("file_path", percent_decode(records["file_path"]))
+        assert_matches_sql(records, STATION_DROP_READ, odd_data)
+        assert sorted(folder.lines().toJSON().collect()) == sorted(whole)
 
 
 @pytest.mark.parametrize("name", ["../outside.csv", "/outside.csv", "in/_hidden.csv"])
@@ -64,14 +65,31 @@ def test_a_bookmark_offers_files_until_their_claim_is_confirmed(spark, tmp_path)
     abandoned = Bookmark(spark, progress).claim(source)
     write_files(tmp_path / "in", {"b.csv": "id\n2"})
     claim = Bookmark(spark, progress).claim(source)
-    assert (len(abandoned.files), len(claim.files)) == (1, 2)
-    assert bag(DropFolder(spark, source, abandoned.files).records(["id"]).select("id")) == bag([("1",)])
+    assert (abandoned.files.count(), claim.files.count()) == (1, 2)
+    assert bag(DropFolder(spark, source, abandoned).records(["id"]).select("id")) == bag([("1",)])
 
     Bookmark(spark, progress).confirm(claim.name)
     assert Bookmark(spark, progress).claim(source) is None
     assert Bookmark(spark, progress).open_claims() == [abandoned.name]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 100])
+def test_a_claim_too_large_to_name_its_files_gives_only_their_rows(spark, tmp_path, monkeypatch, whole_file_bytes):
+    def arrive(name, text, time):
+        os.utime(f"{write_files(tmp_path / 'in', {name: text})}/{name}", (time, time))
+
+    source, record = str(tmp_path / "in"), Bookmark(spark, str(tmp_path / "progress"))
+    # The oldest file is deliberately corrupted for the test: a scan that opened it would fail.
+    arrive("oldest.csv.gz", "not compressed", 1000)
+    arrive("between.csv", "id\n1", 3000)
+    record.confirm(record.claim(source).name)
+    arrive("backdated.csv", "id\n2", 2000)
+    arrive("newest.csv", "id\n3", 4000)
+    monkeypatch.setattr(bookmark, "MAX_NAMED_FILES", 1)
+    folder = DropFolder(spark, source, record.claim(source), whole_file_bytes=whole_file_bytes)
+    assert bag(folder.records(["id"]).select("id")) == bag([("2",), ("3",)])
+
+
 def test_drifting_files_are_matched_by_name_ignoring_case(spark, tmp_path):
     table(spark, "id int, Name string", [(1, "a")]).write.parquet(str(tmp_path), mode="append")
     table(spark, "added bigint, name string, id int", [(9, "b", 2)]).write.parquet(str(tmp_path), mode="append")

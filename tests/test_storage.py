@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from fleetloom.storage.files import Folder
 from fleetloom.storage.partitioned import PartitionedFolder
-from fleetloom.storage.refresh import WarehouseTable, refresh
+from fleetloom.storage.refresh import CatalogTable, WarehouseTable, refresh
 from fleetloom.storage.snapshot import BatchId, SnapshotTable
-from fleetloom.storage.workspace import shared_folder
+from fleetloom.storage.workspace import materialized, shared_folder, unique_name
 from tests.support import Stop, bag, data_files, table
 
 ROWS = "key string, n int"
@@ -103,6 +103,21 @@ def test_an_empty_source_keeps_the_target(spark, snapshot):
     assert bag(snapshot.read()) == bag([("z", 0)])
 
 
+def test_a_folder_is_unused_only_if_no_kept_version_reads_any_of_its_files(spark, snapshot):
+    snapshot.append(table(spark, ROWS, [("b", 3)]).coalesce(1))
+    changes = table(spark, ROWS, [("b", 4)])
+    snapshot.update(changes, ["key"], lambda stored: changes)
+    assert snapshot.unused_folders(keep=2) == []
+    assert [Path(folder).name[:3] for folder in snapshot.unused_folders(keep=1)] == ["v2_"]
+
+
+def test_a_catalog_table_is_created_and_then_refilled_by_column_name(spark):
+    target = CatalogTable(unique_name("pairs"))
+    target.replace(table(spark, ROWS, [("a", 1)]))
+    target.replace(table(spark, "n int, key string", [(2, "b")]))
+    assert bag(spark.table(target.name)) == bag([("b", 2)])
+
+
 def test_a_warehouse_table_is_truncated_not_dropped_and_keeps_secrets_out_of_logs():
     # The address and the password are made up for the test.
     target, rows = WarehouseTable("jdbc:example://host/db", "staging.vehicles", {"password": "made-up"}), Mock()
@@ -167,6 +182,13 @@ def test_an_append_stopped_at_any_move_lands_once_when_repeated(spark, tmp_path,
     assert bag(folder.read()) == bag([(1, "01"), (2, "01"), (3, "02")])
 
 
+def test_scratch_rows_are_removed_when_their_block_ends(spark):
+    with materialized(table(spark, ROWS, [("a", 1)]), "scratch") as rows:
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.is_dir() and bag(rows) == bag([("a", 1)])
+    assert not folder.exists() and folder.parent.is_dir()
+
+
 def session_with(master, configured):
     context = Mock(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})

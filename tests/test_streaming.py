@@ -33,7 +33,7 @@ def arrive(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stored", [False, True])
-def test_a_batch_counts_once_whether_the_stop_came_before_or_after_it_was_stored(spark, odd_data, progress, monkeypatch, stored):
+def test_a_stopped_batch_counts_once_whether_or_not_it_was_stored(spark, odd_data, progress, monkeypatch, stored):
     files, mapping = replay(spark, DROP_FILES.location(odd_data), DROP_FILES.schema), new_table(spark, "mapping")
     commit = SnapshotTable._commit
 
@@ -52,7 +52,8 @@ def test_a_batch_counts_once_whether_the_stop_came_before_or_after_it_was_stored
 
 
 def test_each_version_gives_one_event_taken_from_one_of_its_rows(spark, odd_data):
-    rows = LANDING.read(spark, odd_data).select(vehicle_key(), "lastmodifieddate", "record_id", "ingest_timestamp").collect()
+    landing = LANDING.read(spark, odd_data)
+    rows = landing.select(vehicle_key(), "lastmodifieddate", "record_id", "ingest_timestamp").collect()
     events = stream_vehicle_dedupe(spark, odd_data).collect()
     assert bag(event[:2] for event in events) == bag({row[:2] for row in rows})
     assert set(events) <= set(rows)
@@ -69,10 +70,10 @@ def test_versions_are_remembered_across_restarts_and_events_never_rewritten(spar
 
 def test_neither_an_empty_batch_nor_a_late_old_record_changes_staging(spark, arrive, progress):
     staging = new_table(spark, "staging")
-    vehicles.maintain_staging(arrive({"record_id": 1, "code": "a", "model": "new", "ingest_year": 2026}), staging, progress)
+    vehicles.maintain_staging(arrive(dict(record_id=1, code="a", model="new", ingest_year=2026)), staging, progress)
     vehicles.maintain_staging(arrive(), staging, progress)
     assert staging.versions() == [1]
-    vehicles.maintain_staging(arrive({"record_id": 2, "code": "a", "model": "old", "ingest_year": 2025}), staging, progress)
+    vehicles.maintain_staging(arrive(dict(record_id=2, code="a", model="old", ingest_year=2025)), staging, progress)
     assert bag(staging.read().select("vehicle_key", "model")) == bag([("a", "new")])
 
 
