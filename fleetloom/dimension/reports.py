@@ -11,7 +11,8 @@ from fleetloom.functions.text import serial_number, tidy_code
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.intervals import as_of_join
 from fleetloom.operators.latest import keep_latest
-from fleetloom.operators.ordered import hot_keys, previous, running_sum, scan_in_order
+from fleetloom.operators.ordered import previous, running_sum, scan_in_order
+from fleetloom.operators.skew import hot_keys
 from fleetloom.operators.timeline import current_rows
 from fleetloom.vehicles.schema import PLUG_IN_SUPPLIES, RECENCY, vehicle_key
 

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import evaluated_once
-from fleetloom.functions.text import tidy_code
+from fleetloom.functions.text import is_blank
 from fleetloom.learning.peers import percentile_if_known, with_peer_statistics
 from fleetloom.operators.latest import keep_latest
 from fleetloom.operators.ordered import number_rows
 from fleetloom.vehicles.schema import RECENCY
 from fleetloom.vehicles.staging import conform_records
 
-PEERS = (("vehicle_type", "model", "power_supply"), ("vehicle_type", "power_supply"), ())
+PEERS = (("vehicle_type", "model", "drive"), ("vehicle_type", "drive"), ("drive",), ())
 MIN_VEHICLES = 12
 
 # On the log scale of the traits: values this close to the median are normal even if all peers agree exactly.
@@ -67,9 +67,14 @@ def _traits() -> dict[str, Column]:
 def _describe(records: DataFrame, traits: Iterable[Column]) -> DataFrame:
     """Each record's peer groups, and its ``traits`` as an array on the log scale."""
     values = evaluated_once(F.array(*(trait.cast("double") for trait in traits)))
-    groups = (tidy_code(name).alias(name) for name in PEERS[0])
     described = records.withColumn("values", values).withColumn("traits", F.transform("values", _log_scale))
-    return described.select("record_id", "vehicle_key", *groups, "traits")
+    return described.withColumn("drive", _drive()).select("record_id", "vehicle_key", *PEERS[0], "traits")
+
+
+def _drive() -> Column:
+    """The power supply or, where none is stated, whether there is a tank and a battery, so that like meets like."""
+    stores = (F.when(F.col(f"{store}_capacity") > 0, store) for store in ("tank", "battery"))
+    return F.when(is_blank("power_supply"), F.concat_ws(" and ", *stores)).otherwise(F.col("power_supply"))
 
 
 def _log_scale(value: Column) -> Column:

@@ -3,10 +3,12 @@
 A rule is a set of traits that survive a resale. Keys with chassis numbers show how often two keys that agree in a
 rule's traits are the same vehicle, and the rules that are mostly right are then applied to all keys. Pairs are only
 ever counted, from the sizes of groups, and never listed.
+
+The more vehicles a model has, the more of them agree by chance. A rule that names the model is therefore measured per
+order of popularity, and stays in use for rare models when common ones have outgrown it.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -17,15 +19,21 @@ from fleetloom.functions.text import empty_to_null, serial_number, tidy_code
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 Rule = tuple[str, ...]
 
-TRAITS = ("model", "vehicle_date", "tank_capacity", "battery_capacity", "co2", "horse_power")
-CANDIDATE_RULES = tuple(rule for size in (3, 4) for rule in combinations(TRAITS, size))
+# Every rule has the day of first registration and at least two of these.
+TRAITS = ("model", "tank_capacity", "battery_capacity", "co2", "horse_power")
+CANDIDATE_RULES = tuple(
+    ("vehicle_date", *traits) for size in range(2, len(TRAITS) + 1) for traits in combinations(TRAITS, size)
+)
 SAME_PLATE = ("plate",)
 MIN_PRECISION = 0.9
 
+# A model with fewer keys than this is rare. Each further order of popularity has four times as many.
+RARE_MODEL_KEYS = 1000
+
+_GROUP = ("rule", "popularity", "signature")
+
 
 def find_duplicates(dimension: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
     """Pairs of a key and the least key that a good rule matches it with, where no chassis number or plate is shared.
@@ -34,17 +42,20 @@ def find_duplicates(dimension: DataFrame, min_precision: float = MIN_PRECISION)
     two ``differ``. ``probability`` is the rule's precision, lowered by the evidence of two different numbers.
     """
     profiles = materialize(vehicle_profiles(dimension), "vehicle_profiles")
-    precisions = measure_rules(profiles, [SAME_PLATE, *CANDIDATE_RULES])
+    profiles = join_null_safe(profiles, _popularity(profiles), ["model"])
+    signed = _signatures(profiles, CANDIDATE_RULES)
+    good_rules = materialize(measure_rules(signed).where(F.col("precision") >= min_precision), "matching_rules")
+
     # Keys that share a plate show how often one vehicle is on record under two chassis numbers.
-    mismatch_rate = 1 - precisions.pop(SAME_PLATE)
-    rules = {rule: precision for rule, precision in precisions.items() if precision >= min_precision}
-    log.info("%d of %d matching rules reach a precision of %s", len(rules), len(CANDIDATE_RULES), min_precision)
-    return apply_rules(profiles, rules, mismatch_rate)
+    same_plate = measure_rules(_signatures(profiles, [SAME_PLATE])).first()
+    mismatch_rate = 1 - same_plate.precision if same_plate else 0.5
+    # There is one good rule at most per candidate and order of popularity, so they are safe to broadcast.
+    return _best_matches(signed.join(F.broadcast(good_rules), ["rule", "popularity"]), mismatch_rate)
 
 
 def vehicle_profiles(dimension: DataFrame) -> DataFrame:
     """Per key, the last known value of each trait and identifier."""
-    values = {name: F.col(name) for name in TRAITS} | {
+    values = {name: F.col(name) for name in ("vehicle_date", *TRAITS)} | {
         "model": tidy_code("model"),
         "horse_power": empty_to_null(F.regexp_extract("horse_power", r"\d+", 0)),
         "chassis": serial_number("chassis_number"),
@@ -55,28 +66,40 @@ def vehicle_profiles(dimension: DataFrame) -> DataFrame:
     return dimension.dropna(subset=VEHICLES.key).withColumns(values).groupBy(VEHICLES.key).agg(*last_known)
 
 
-def measure_rules(profiles: DataFrame, rules: Sequence[Rule]) -> dict[Rule, float]:
-    """Per rule, the share of its pairs that have the same chassis number. Little evidence pulls it toward a half."""
-    signed = _signatures(profiles.dropna(subset="chassis"), rules)
-    vehicles = signed.groupBy("rule", "signature", "chassis").agg(F.count("*").cast("double").alias("keys"))
-    groups = vehicles.groupBy("rule", "signature").agg(
+def measure_rules(signed: DataFrame) -> DataFrame:
+    """Per rule and popularity, the share of pairs with one chassis number. Little evidence pulls it toward a half."""
+    vehicles = signed.dropna(subset="chassis").groupBy(*_GROUP, "chassis").agg(F.expr("double(count(*)) AS keys"))
+    groups = vehicles.groupBy(*_GROUP).agg(
         F.expr("sum(keys) * (sum(keys) - 1) / 2 AS pairs"), F.expr("sum(keys * (keys - 1) / 2) AS right_pairs")
     )
-    measured = dict(groups.groupBy("rule").agg(F.expr("(sum(right_pairs) + 1) / (sum(pairs) + 2)")).collect())
-    return {rule: measured.get(index, 0.5) for index, rule in enumerate(rules)}
+    return groups.groupBy("rule", "popularity").agg(F.expr("(sum(right_pairs) + 1) / (sum(pairs) + 2) AS precision"))
+
 
+def _popularity(profiles: DataFrame) -> DataFrame:
+    order = F.floor(F.log(4.0, F.count("*") / RARE_MODEL_KEYS)) + 1
+    return profiles.groupBy("model").agg(F.greatest(order, F.lit(0)).alias("popularity"))
 
-def apply_rules(profiles: DataFrame, rules: Mapping[Rule, float], mismatch_rate: float) -> DataFrame:
-    """The result of :func:`find_duplicates` for rules whose precision is known."""
-    signed = _signatures(profiles, list(rules))
-    firsts = signed.groupBy("rule", "signature").agg(F.min(F.struct(VEHICLES.key, "chassis", "plate")).alias("first"))
-    unlinked = join_null_safe(signed, firsts, ["rule", "signature"]).where(
+
+def _signatures(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per key and ``rule`` index whose traits it has, with their values hashed into a ``signature``."""
+    hashes = []
+    for rule in rules:
+        incomplete = " OR ".join(f"{name} IS NULL" for name in rule)
+        hashes.append(F.expr(f"if({incomplete}, NULL, xxhash64({', '.join(rule)}))"))
+    signed = profiles.select("*", F.posexplode(F.array(*hashes)).alias("rule", "signature")).dropna(subset="signature")
+    names_model = F.lit(["model" in rule for rule in rules])[F.col("rule")]
+    signed = signed.withColumn("popularity", F.when(names_model, F.col("popularity")).otherwise(0))
+    return signed.select(VEHICLES.key, "chassis", "plate", *_GROUP)
+
+
+def _best_matches(signed: DataFrame, mismatch_rate: float) -> DataFrame:
+    firsts = signed.groupBy(*_GROUP).agg(F.min(F.struct(VEHICLES.key, "chassis", "plate")).alias("first"))
+    unlinked = join_null_safe(signed, firsts, _GROUP).where(
         "vehicle_key <> first.vehicle_key AND (chassis = first.chassis OR plate = first.plate) IS NOT TRUE"
     )
-    precision = F.lit(list(rules.values())).cast("array<double>")[F.col("rule")]
-    traits = F.lit([",".join(rule) for rule in rules]).cast("array<string>")[F.col("rule")]
-    differ = F.col("chassis") != F.col("first.chassis")
+    precision, differ = F.col("precision"), F.col("chassis") != F.col("first.chassis")
     support = F.when(differ, precision * mismatch_rate).otherwise(precision)
+    traits = F.lit([",".join(rule) for rule in CANDIDATE_RULES])[F.col("rule")]
     match = F.struct((support / (support + 1 - precision)).alias("probability"), traits.alias("matched_on"))
     pairs = unlinked.groupBy(
         VEHICLES.key,
@@ -84,13 +107,3 @@ def apply_rules(profiles: DataFrame, rules: Mapping[Rule, float], mismatch_rate:
         F.when(differ, "differ").otherwise("missing").alias("chassis"),
     )
     return pairs.agg(F.max(match).alias("best")).select(VEHICLES.key, "duplicate_of", "best.*", "chassis")
-
-
-def _signatures(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per key and ``rule`` index whose traits it has, with their values hashed into a ``signature``."""
-    hashes = []
-    for rule in rules:
-        incomplete = " OR ".join(f"{name} IS NULL" for name in rule)
-        hashes.append(F.expr(f"if({incomplete}, NULL, xxhash64({', '.join(rule)}))"))
-    signed = F.posexplode(F.array(*hashes).cast("array<bigint>")).alias("rule", "signature")
-    return profiles.select(VEHICLES.key, "chassis", "plate", signed).dropna(subset="signature")

@@ -9,7 +9,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.text import tidy_code
 from fleetloom.learning.holdout import Evaluated, is_held_out
 from fleetloom.learning.peers import percentile_if_known, with_peer_statistics
 
@@ -24,12 +23,8 @@ IMPLAUSIBLE_FACTOR = 1.5
 
 def predict_range(staged: DataFrame) -> Evaluated:
     """Estimate the range of every vehicle with a battery, and measure the mean absolute error on held-out vehicles."""
-    rows = staged.where("battery_capacity > 0").select(
-        "vehicle_key",
-        "battery_capacity",
-        *(tidy_code(name).alias(name) for name in ("vehicle_type", "company_brand", "model")),
-        F.when(F.col("wltp_range") > 0, F.col("wltp_range")).alias("known_range"),
-    )
+    stated = F.col("wltp_range")
+    rows = staged.where("battery_capacity > 0").withColumn("known_range", F.when(stated > 0, stated))
     known = F.col("known_range")
     rows = rows.withColumn("held_out", known.isNotNull() & is_held_out("vehicle_key"))
     training = rows.where(known.isNotNull() & ~F.col("held_out"))

@@ -6,7 +6,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.functions.text import tidy_code
 from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.skew import join_salted
 from fleetloom.storage.workspace import materialize
 
 PERCENTILE_ACCURACY = 1000
@@ -22,10 +24,11 @@ def with_peer_statistics(
 ) -> DataFrame:
     """Add each aggregate in ``statistics``, taken over ``training`` in the first of the row's groups that has one.
 
-    ``groupings`` goes from narrow to wide, and an empty one stands for all rows. They are all aggregated in one pass,
-    and the falling back is settled once per kind of row, so the rows themselves take part in a single join.
+    ``groupings`` names text columns, which are compared as tidied codes. It goes from narrow to wide, and an empty one
+    stands for all rows. They are all aggregated in one pass, and the falling back is settled once per kind of row, so
+    the rows themselves take part in a single join.
     """
-    labels = (F.to_json(F.struct(F.lit(level).alias("level"), *names)) for level, names in enumerate(groupings))
+    labels = (F.to_json(F.array(F.lit(str(level)), *map(tidy_code, names))) for level, names in enumerate(groupings))
     groups = F.posexplode(F.array(*labels)).alias("_level", "_group")
     per_group = training.select("*", groups).groupBy("_group")
     learned = per_group.agg(*(value.alias(name) for name, value in statistics.items()))
@@ -34,4 +37,4 @@ def with_peer_statistics(
     offers = join_null_safe(rows.select(*kind).distinct().select("*", groups), learned, ["_group"])
     closest = (F.min_by(name, F.when(F.col(name).isNotNull(), F.col("_level"))).alias(name) for name in statistics)
     per_kind = materialize(offers.groupBy(*kind).agg(*closest), "peer_statistics")
-    return join_null_safe(rows, per_kind, kind, "left")
+    return join_salted(rows, per_kind, kind, "left")

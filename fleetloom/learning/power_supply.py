@@ -1,4 +1,8 @@
-"""Filling in a vehicle's power supply from the columns that the register had before it got that field."""
+"""Filling in a vehicle's power supply from the columns that the register had before it got that field.
+
+Emissions and tank both grow with a vehicle's size, so on their own they say little about its fuel. What tells diesel,
+petrol and gas apart is their ratio, and how they compare with those of the same model's other vehicles.
+"""
 
 import logging
 
@@ -9,10 +13,15 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.text import tidy_code
 from fleetloom.learning.holdout import Evaluated, is_held_out
+from fleetloom.learning.peers import percentile_if_known, with_peer_statistics
+from fleetloom.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 VEHICLE_TYPES = ("CAR", "VAN", "TRUCK", "MOTORBIKE")
+PEERS = (("vehicle_type", "model"), ("company_brand", "model"))
+COMPARED = ("tank_capacity", "co2")
+MIN_EXAMPLES = 3
 
 # The field is typed by hand. Labels beyond the commonest so many are typing errors, not classes worth predicting.
 MAX_CLASSES = 32
@@ -20,20 +29,22 @@ MAX_CLASSES = 32
 
 def predict_power_supply(staged: DataFrame, seed: int = 1) -> Evaluated:
     """Predict every vehicle's power supply with a random forest, and measure its accuracy on held-out vehicles."""
-    rows = staged.select("vehicle_key", tidy_code("power_supply").alias("label"), _features().alias("features"))
-    rows = rows.withColumn("held_out", F.col("label").isNotNull() & is_held_out("vehicle_key"))
-    training = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    label = tidy_code("power_supply")
+    rows = staged.withColumns({"label": label, "held_out": label.isNotNull() & is_held_out("vehicle_key")})
+    is_example = F.col("label").isNotNull() & ~F.col("held_out")
+    commonest_first = rows.where(is_example).groupBy("label").count().orderBy(F.desc("count"), "label")
     labels = [row.label for row in commonest_first.take(MAX_CLASSES)]
 
     kept = ("vehicle_key", "label", "held_out")
     if not labels:
         return Evaluated(rows.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence"), None, None)
 
+    described = checkpoint(_with_usual_values(rows, rows.where(is_example)).select(*kept, _features()))
     classes = F.lit(labels)
-    examples = training.withColumn("class", F.array_position(classes, F.col("label")) - 1).where("class >= 0")
+    examples = described.where(is_example).withColumn("class", F.array_position(classes, F.col("label")) - 1)
     forest = RandomForestClassifier(labelCol="class", numTrees=10, maxDepth=7, featureSubsetStrategy="0.6", seed=seed)
-    scored = forest.fit(examples).transform(rows).select(
+    model = forest.fit(examples.where("class >= 0"))
+    scored = model.transform(described).select(
         *kept,
         classes[F.col("prediction").cast("int")].alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
@@ -44,9 +55,23 @@ def predict_power_supply(staged: DataFrame, seed: int = 1) -> Evaluated:
     return Evaluated(scored, accuracy, baseline)
 
 
+def _with_usual_values(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the median of each compared column among the model's vehicles without a battery."""
+    medians = {
+        f"usual_{name}": percentile_if_known(F.when(F.col(name) > 0, F.col(name)), 0.5, MIN_EXAMPLES)
+        for name in COMPARED
+    }
+    return with_peer_statistics(rows, examples.where("coalesce(battery_capacity, 0) = 0"), PEERS, medians)
+
+
 def _features() -> Column:
     """Trees only compare, so absurd values do no harm; a missing one sorts below all real ones and can be split off."""
-    numbers = (F.col("tank_capacity"), F.col("battery_capacity"), F.col("co2"), F.year("vehicle_date"))
+    numbers = (
+        *map(F.col, ("battery_capacity", *COMPARED)),
+        *(F.col(name) / F.col(f"usual_{name}") for name in COMPARED),
+        F.col("co2") / F.nullifzero("tank_capacity"),
+        F.year("vehicle_date"),
+    )
     kinds = (tidy_code("vehicle_type").eqNullSafe(kind) for kind in VEHICLE_TYPES)
     values = (*(F.greatest(number, F.lit(-1)) for number in numbers), *kinds)
-    return array_to_vector(F.array(*(value.cast("double") for value in values)))
+    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.operators.ordered import hot_keys, last_known, running_sum, scan_in_order
+from fleetloom.operators.ordered import last_known, running_sum, scan_in_order
+from fleetloom.operators.skew import hot_keys
 from fleetloom.storage.workspace import materialize
 
 

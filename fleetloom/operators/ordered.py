@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.skew import hot_keys
 from fleetloom.session import shuffle_partitions
 from fleetloom.storage.workspace import checkpoint
 
-# A key with more rows than this is sliced. The session setting overrides the default.
-HOT_KEY_SETTING = "spark.fleetloom.hotKeyRows"
-HOT_KEY_ROWS = 50_000
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -89,14 +86,6 @@ def anywhere(condition: Column) -> Scan:
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys worth slicing: at most one per shuffle partition, since any further one fits an even share of rows."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    return [row[key] for row in sizes.orderBy(F.desc("_rows")).take(shuffle_partitions(spark))]
-
-
 def scan_in_order(
     rows: DataFrame, key: str, order: Sequence[str], *steps: Scans, hot: Sequence | None = None
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetloom.sources.catalog import table_name
 from fleetloom.stations.ingest import ingest, ingest_new_files
 from fleetloom.stations.publish import publish, register_landing
 from fleetloom.stations.schema import PUBLISHED_SCHEMA, landing_folder
-from fleetloom.storage.files import Folder
+from fleetloom.storage.files import Folder, has_scheme
 from fleetloom.storage.snapshot import SnapshotTable
 from fleetloom.vehicles.schema import LANDING_SCHEMA, STAGING_SCHEMA
 from fleetloom.vehicles.staging import load_new_files, load_staging
@@ -45,7 +45,7 @@ class Layout:
     vehicle_progress: str = "progress/vehicles"
 
     def locate(self, environment: str, location: str) -> str:
-        return location if re.match(r"[\w+.-]+:/", location) else posixpath.join(self.root, environment, location)
+        return location if has_scheme(location) else posixpath.join(self.root, environment, location)
 
 
 class NightlyLoad:

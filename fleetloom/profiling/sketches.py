@@ -1,24 +1,44 @@
-"""Profiles whose shuffles carry sketches instead of values, so their cost doesn't depend on how many values differ."""
+"""Profiles whose shuffles carry sketches instead of values, so their cost doesn't depend on how many values differ.
 
+Where there are only a few groups, the tasks' sketches are merged in two steps, so that no one task merges them all.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField
 
 from fleetloom.functions.text import quote_name
+from fleetloom.session import shuffle_partitions
 
-# 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8 percent.
+# A HyperLogLog sketch of 2^14 registers takes at most 16 kB and has a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
-# A quantile is off by at most one position in this many.
-QUANTILE_ACCURACY = 5000
+# A KLL sketch of this size places a quantile within 0.04 percent of its rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
+QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+
+# How many times more rows a heavy value has than an average counting bucket.
+BUCKET_MARGIN = 10
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, in one pass: its nulls, empty strings and longest text, and an estimate of its distinct values."""
-    profiles = (_profile(rows.schema[name]) for name in columns)
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    profiles = F.array(*(_partial_profile(rows.schema[name]) for name in columns))
+    partial = _group_in_parts(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    # A table without rows has no parts, but its columns are listed all the same.
+    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    return (
+        partial.unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "null_rows", "empty_rows")),
+            F.max("max_bytes").alias("max_bytes"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
 
 
 def daily_summaries(rows: DataFrame, day: str, value: str) -> DataFrame:
@@ -42,42 +62,58 @@ def reach(summaries: DataFrame, day: str, days: int) -> DataFrame:
 
 
 def quantiles(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Per group and column with a value: the exact count and extremes, and the 1st, 50th and 99th percentile."""
+    """Per group and ``int`` column with a value: the exact count and extremes, and estimates of the ``QUANTILES``."""
     spreads = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
-            F.percentile_approx(name, [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("percentiles"),
+            F.kll_sketch_agg_bigint(name, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for name in columns
     )
-    listed = rows.groupBy(group).agg(F.array(*spreads).alias("spreads")).select(group, F.inline("spreads"))
-    named = {name: F.col("percentiles")[index] for index, name in enumerate(("p01", "p50", "p99"))}
-    return listed.where("value_count > 0").withColumns(named).drop("percentiles")
+    partial = _group_in_parts(rows, group).agg(F.array(*spreads).alias("spreads")).select(group, F.inline("spreads"))
+    merged = (
+        partial.where("value_count > 0")
+        .groupBy(group, "column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return merged.withColumns({name: value.cast("int") for name, value in estimates.items()}).drop("sketch")
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-empty values that at least ``share`` of all rows hold in one of the string columns, with exact counts.
 
-    A first pass keeps a Misra-Gries summary per column, which misses no such value and names at most ``1 / share``
-    candidates; that bound is what makes them safe to broadcast. A second pass counts only those.
+    A first pass counts rows per hash bucket. A heavy value makes its bucket heavy, and a column has at most
+    ``1 / share`` such buckets, which makes them safe to broadcast. A second pass counts only the values in those.
     """
     total = rows.count()
-    summaries = rows.stat.freqItems(list(columns), share).toDF(*columns)
-    per_column = summaries.unpivot([], list(columns), "column_name", "values")
-    candidates = per_column.select("column_name", F.explode("values").alias("id_value"))
+    bucket = F.pmod(F.xxhash64("id_value"), F.lit(math.ceil(BUCKET_MARGIN / share)))
     cells = rows.unpivot([], list(columns), "column_name", "id_value").where("id_value <> ''")
+    cells = cells.withColumn("bucket", bucket)
+    heavy_buckets = cells.groupBy("column_name", "bucket").count().where(F.col("count") >= share * total)
     return (
-        cells.join(F.broadcast(candidates), ["column_name", "id_value"], "left_semi")
+        cells.join(F.broadcast(heavy_buckets), ["column_name", "bucket"], "left_semi")
         .groupBy("column_name", "id_value")
         .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows"))
         .where(F.col("estimated_rows") >= share * total)
     )
 
 
-def _profile(column: StructField) -> Column:
+def _group_in_parts(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` and by a share of the reading tasks, one share per shuffle partition."""
+    part = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_part", part).groupBy(*keys, "_part")
+
+
+def _partial_profile(column: StructField) -> Column:
     """A sketch takes integers and texts as they are, and skips null and empty ones. Other types are hashed for it."""
     value = quote_name(column.name)
     text = value if isinstance(column.dataType, StringType) else "string(NULL)"
@@ -88,6 +124,6 @@ def _profile(column: StructField) -> Column:
         f"count(*) - count({value}) AS null_rows",
         f"count_if({text} = '') AS empty_rows",
         f"max(octet_length({text})) AS max_bytes",
-        f"hll_sketch_estimate(hll_sketch_agg({sketched}, {SKETCH_BITS})) AS distinct_estimate",
+        f"hll_sketch_agg({sketched}, {SKETCH_BITS}) AS sketch",
     )
     return F.struct(F.lit(column.name).alias("column_name"), *map(F.expr, figures))

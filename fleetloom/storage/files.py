@@ -1,11 +1,17 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, local)."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def has_scheme(location: str) -> bool:
+    """Whether a location names its file system, as ``hdfs://host/folder`` and ``file:/folder`` do."""
+    return bool(re.match(r"[\w+.-]+:/", location))
+
+
 class Folder:
     """A folder, addressed by paths relative to it. Meant for listings and small marker files, not for rows."""
 
@@ -20,9 +26,15 @@ class Folder:
         return self._path().toUri().toASCIIString()
 
     def locate(self, name: str) -> str:
-        """The full location of ``name``, as Spark's readers and writers take it."""
+        """The full location of ``name``, as Spark's readers and writers take it. One with a scheme is that already."""
+        if has_scheme(name):
+            return name
         return posixpath.join(self.uri, name) if name else self.uri
 
+    def relative(self, location: str) -> str:
+        """The reverse of :meth:`locate`. A location outside the folder stays a full one."""
+        return location.replace(":///", ":/", 1).removeprefix(f"{self.uri}/")
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 

@@ -32,6 +32,8 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """``locations`` are files or folders, relative to the table unless adopted, so that a table can be moved."""
+
     number: int = 0
     schema: dict | None = None
     locations: list[str] = field(default_factory=list)
@@ -45,6 +47,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def __str__(self) -> str:
         return self.path
@@ -53,6 +56,13 @@ class SnapshotTable:
         """The numbers of the table's versions, oldest first."""
         return [int(name.removesuffix(".json")) for name in self._folder.names("versions")]
 
+    def latest_version(self) -> int:
+        """The number of the latest version, or 0. A stream asks in every batch, so all are listed only once."""
+        self._last_seen = self._last_seen or max(self.versions(), default=0)
+        while self._folder.exists(_version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
     def holds(self, batch: BatchId) -> bool:
         """Whether a change made for this batch has taken effect."""
         return self._version().batches.get(batch.stream, -1) >= batch.number
@@ -66,7 +76,7 @@ class SnapshotTable:
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The latest rows or, before the first version, no rows in the given schema."""
-        return self.read() if self.versions() else no_rows(self.spark, schema)
+        return self.read() if self.latest_version() else no_rows(self.spark, schema)
 
     def adopt(self, location: str, schema: StructType | None = None) -> None:
         """Take existing, unpartitioned Parquet data as the table's content, without copying or ever changing it."""
@@ -86,13 +96,17 @@ class SnapshotTable:
 
     def update(self, changes: DataFrame, keys: Sequence[str], merge: Transform, batch: BatchId | None = None) -> None:
         """:meth:`rewrite` the files that hold one of the keys in ``changes``, nulls being equal."""
-        changed = changes.select(*keys).distinct()
-        self.rewrite(lambda stored: join_null_safe(stored, changed, keys, "left_semi"), merge, changes.schema, batch)
+
+        def affected(stored: DataFrame) -> DataFrame:
+            places = stored.select(*keys, "_file").distinct()
+            return join_null_safe(places, changes.select(*keys).distinct(), keys, "left_semi")
+
+        self.rewrite(affected, merge, changes.schema, batch)
 
     def rewrite(
         self, affected: Transform, change: Transform, if_missing: StructType, batch: BatchId | None = None
     ) -> None:
-        """Rewrite only the files that hold one of the rows that ``affected`` picks from the table.
+        """Rewrite only the files that hold one of the rows that ``affected`` picks; it must keep their ``_file``.
 
         ``change`` gets all rows of those files and returns what replaces them. It may drop a column from the table but
         not add one. Before the first version it gets no rows, in the schema ``if_missing``.
@@ -100,7 +114,7 @@ class SnapshotTable:
         base = self._version()
         schema = StructType.fromJson(base.schema) if base.schema else if_missing
         stored = self._scan(base.locations, schema)
-        files, kept = [unquote(uri) for uri in stored.inputFiles()], []
+        files, kept = [self._folder.relative(unquote(uri)) for uri in stored.inputFiles()], []
         if len(files) > 1:
             hits = affected(stored.withColumn("_file", F.col("_metadata.file_name"))).select("_file").distinct()
             names = {unquote(name) for (name,) in hits.collect()}
@@ -113,20 +127,21 @@ class SnapshotTable:
         if keep < 1:
             raise ValueError("the latest version must be kept")
         locations = {location for number in self.versions()[-keep:] for location in self._version(number).locations}
-        # Names are compared, not locations, since one folder can be reached under several addresses.
-        used = {name for location in locations for name in location.split("/")[-2:]}
+        used = {name for location in locations for name in location.split("/")}
         return [self._folder.locate(f"data/{name}") for name in self._folder.names("data") if name not in used]
 
     def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*locations) if locations else no_rows(self.spark, schema)
+        if not locations:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder.locate, locations))
 
     def _version(self, number: int | None = None) -> _Version:
-        number = max(self.versions(), default=0) if number is None else number
+        number = self.latest_version() if number is None else number
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 
     def _write(self, base: _Version, rows: DataFrame, kept: list[str], batch: BatchId | None = None) -> None:
-        location = self._folder.locate(f"data/{unique_name(f'v{base.number + 1}')}")
-        rows.write.parquet(location, compression="snappy")
+        location = "data/" + unique_name(f"v{base.number + 1}")
+        rows.write.parquet(self._folder.locate(location), compression="snappy")
         self._commit(base, rows.schema, [*kept, location], batch)
 
     def _commit(self, base: _Version, schema: StructType, locations: list[str], batch: BatchId | None = None) -> None:

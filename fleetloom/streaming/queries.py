@@ -53,9 +53,9 @@ def stream_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unloaded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the arriving records whose version the stored dimension doesn't hold."""
     records = _stream(spark, data_dir, LANDING, [*KEY.parts, "lastmodifieddate", "record_id"])
-    folder = new_folder(spark, "unloaded_versions")
-    vehicles.pass_on_unloaded(records, DIMENSION.read(spark, data_dir), folder, _progress(spark))
-    return spark.read.schema(vehicles.UNLOADED_SCHEMA).parquet(folder)
+    unloaded = new_table(spark, "unloaded_versions")
+    vehicles.pass_on_unloaded(records, DIMENSION.read(spark, data_dir), unloaded, _progress(spark))
+    return unloaded.read()
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def for_each_new_batch(
 
     def handle(rows: DataFrame, number: int) -> None:
         batch = BatchId(table.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        if table.holds(batch) or (table.versions() and rows.isEmpty()):
+        if table.holds(batch) or (table.latest_version() and rows.isEmpty()):
             return
         apply(rows, batch)
 

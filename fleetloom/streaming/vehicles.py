@@ -10,6 +10,7 @@ from fleetloom.functions.dates import DATE_PARTS
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
 from fleetloom.operators.scd import VALIDITY
+from fleetloom.operators.skew import join_salted
 from fleetloom.operators.timeline import link_versions
 from fleetloom.storage.snapshot import BatchId, SnapshotTable
 from fleetloom.storage.workspace import materialize, materialized
@@ -17,8 +18,6 @@ from fleetloom.streaming.runner import Progress, for_each_new_batch, upsert_batc
 from fleetloom.vehicles.schema import RECENCY, vehicle_key
 from fleetloom.vehicles.staging import conform_records
 
-UNLOADED_SCHEMA = "record_id bigint, vehicle_key string, last_modified_date timestamp_ntz, reason string"
-
 
 def maintain_staging(records: DataFrame, staging: SnapshotTable, progress: Progress) -> None:
     """Keep the latest conformed record per vehicle. Its date parts and id are stored too, to judge later ones by."""
@@ -56,18 +55,25 @@ def maintain_history(records: DataFrame, dimension: SnapshotTable, progress: Pro
     for_each_new_batch(records.writeStream, dimension, progress, apply)
 
 
-def pass_on_unloaded(records: DataFrame, dimension: DataFrame, folder: str, progress: Progress) -> None:
-    """Append to ``folder`` each record whose version the dimension lacks, as an unknown key, newer or missed."""
-    key, modified = VEHICLES.version
-    versions = dimension.select(key, modified)
-    newest = materialize(versions.groupBy(key).agg(F.struct(F.max(modified).alias(modified)).alias("newest")), "newest")
+def pass_on_unloaded(records: DataFrame, dimension: DataFrame, unloaded: SnapshotTable, progress: Progress) -> None:
+    """Append each record whose version the dimension lacks, with the ``reason``: an unknown key, newer or missed.
 
-    unloaded = join_null_safe(_with_version(records), versions, VEHICLES.version, "left_anti")
+    Each version of a batch is judged once, however many records carry it.
+    """
+    key, modified = VEHICLES.version
     # As structs, a null date sorts before all others and differs from having no row at all.
+    newest = dimension.groupBy(key).agg(F.struct(F.max(modified).alias(modified)).alias("newest"))
+    newest = materialize(newest, "newest_versions")
     reason = F.when(F.col("newest").isNull(), "unknown_key").when(F.struct(modified) > F.col("newest"), "newer")
-    explained = join_null_safe(unloaded, newest, [key], "left").withColumn("reason", reason.otherwise("missed"))
-    passed_on = explained.select("record_id", key, modified, "reason")
-    progress.run(passed_on.writeStream.format("parquet").option("path", folder))
+
+    def apply(rows: DataFrame, batch: BatchId) -> None:
+        versions = rows.select(key, modified).distinct()
+        lacking = join_null_safe(versions, dimension.select(key, modified), VEHICLES.version, "left_anti")
+        judged = join_null_safe(lacking, newest, [key], "left").withColumn("reason", reason.otherwise("missed"))
+        unloaded.append(join_salted(rows, judged.drop("newest"), VEHICLES.version), batch)
+
+    sightings = _with_version(records).select("record_id", key, modified)
+    for_each_new_batch(sightings.writeStream, unloaded, progress, apply)
 
 
 def _fit_in(versions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.dates import DATE_PARTS
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
+from fleetloom.operators.skew import join_salted
 from fleetloom.sources.parquet import read_merged
 from fleetloom.storage.partitioned import PartitionedFolder
 from fleetloom.storage.workspace import materialize
@@ -34,20 +35,26 @@ def purge_superseded(landing: PartitionedFolder, cutoff: date) -> DataFrame:
     Only partitions that lose rows are rewritten. Returns the rows before, purged and after for every partition.
     """
     landing.recover()
-    records = landing.read_declared().select(vehicle_key().alias("vehicle_key"), *RECENCY)
-    expired = F.coalesce(delivery_date() < F.lit(cutoff.isoformat()).cast("date"), F.lit(False))
-    latest = keep_latest(records, ["vehicle_key"], RECENCY)
-    spared = materialize(latest.where(expired).select("record_id", F.lit(True).alias("spared")), "spared")
-
-    purged = expired & F.col("spared").isNull()
-    partitions = records.join(spared, "record_id", "left").groupBy(*DATE_PARTS)
-    counts = partitions.agg(F.count("*").alias("rows_before"), F.count_if(purged).alias("rows_purged"))
-    before = materialize(counts, "purge")
-
-    shrinking = landing.partitions_of(before.where("rows_purged > 0"))
-    if shrinking:
-        landing.replace_partitions(landing.read(shrinking).join(spared, "record_id", "left_semi"), shrinking)
-    log.info("purged records from %d partitions of %s", len(shrinking), landing.path)
-
-    after = landing.read_declared().groupBy(*DATE_PARTS).agg(F.count("*").alias("rows_after"))
-    return join_null_safe(before, after, DATE_PARTS, "left").fillna({"rows_after": 0})
+    records = landing.read_declared()
+    before = materialize(_partition_sizes(records, "rows_before"), "partition_sizes")
+    expired = delivery_date() < F.lit(cutoff.isoformat()).cast("date")
+
+    latest = keep_latest(records.select(vehicle_key().alias("vehicle_key"), *RECENCY), ["vehicle_key"], RECENCY)
+    latest_ids = materialize(latest.where(expired).select("record_id"), "latest_ids")
+    old_rows = landing.read(landing.partitions_of(before.where(expired)))
+    spared = materialize(join_salted(old_rows, latest_ids, ["record_id"], "left_semi"), "spared")
+
+    compared = before.where(expired).join(_partition_sizes(spared, "rows_spared"), list(DATE_PARTS), "left")
+    shrinking = compared.where("coalesce(rows_spared, 0) < rows_before")
+    if partitions := landing.partitions_of(shrinking):
+        # One row per calendar day at most is safe to broadcast.
+        landing.replace_partitions(spared.join(F.broadcast(shrinking), list(DATE_PARTS), "left_semi"), partitions)
+    log.info("purged records from %d partitions of %s", len(partitions), landing.path)
+
+    after = _partition_sizes(landing.read_declared(), "rows_after")
+    sizes = join_null_safe(before, after, DATE_PARTS, "left").fillna({"rows_after": 0})
+    return sizes.selectExpr(*DATE_PARTS, "rows_before", "rows_before - rows_after AS rows_purged", "rows_after")
+
+
+def _partition_sizes(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*DATE_PARTS).agg(F.count("*").alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.dates import DATE_PARTS
 from fleetloom.functions.text import serial_number
 from fleetloom.operators.conform import empty_strings_to_null
-from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.skew import join_salted
 from fleetloom.operators.spelling import most_frequent_neighbour
 from fleetloom.storage.workspace import materialize
 from fleetloom.vehicles.schema import KEY, RECENCY, SOURCE_COLUMNS, vehicle_key
@@ -22,7 +22,7 @@ def key_collisions(landing: DataFrame) -> DataFrame:
         F.count_distinct(serial_number("chassisnumber")).alias("chassis_numbers"),
     )
     colliding = materialize(keys.where("source_pairs > 1 OR chassis_numbers > 1"), "colliding_keys")
-    records = join_null_safe(keyed, colliding, ["vehicle_key"])
+    records = join_salted(keyed, colliding, ["vehicle_key"])
     return records.groupBy(*colliding.columns).agg(F.count_distinct("record_id").alias("record_count"))
 
 
@@ -36,7 +36,7 @@ def latest_ties(landing: DataFrame) -> DataFrame:
         F.max_by("record_id", F.struct(*DATE_PARTS, F.bitwise_not("record_id"))).alias("first_id"),
     )
     tied_days = latest_days.where("first_id < last.record_id").select("vehicle_key", "last.*").select(*day)
-    tied = empty_strings_to_null(join_null_safe(keyed, materialize(tied_days, "ties"), day, "left_semi"))
+    tied = empty_strings_to_null(join_salted(keyed, materialize(tied_days, "ties"), day, "left_semi"))
     counted = tied.groupBy(*day).agg(
         F.count_distinct("record_id").alias("tied_records"),
         F.count_distinct(F.struct(*SOURCE_COLUMNS)).alias("variants"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetloom.operators.ordered import HOT_KEY_SETTING
+from fleetloom.operators.skew import HOT_KEY_SETTING
 
 # Settings that no result may depend on, and limits so low that ordinary keys count as hot and no table as small.
 UNUSUAL_SETTINGS = {

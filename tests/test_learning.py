@@ -43,6 +43,10 @@ def test_power_supply_beats_the_commonest_label_on_held_out_vehicles(spark, samp
     assert result.score > result.baseline + 0.15
 
 
+def test_power_supply_tells_the_fuels_apart_given_enough_examples(spark, large_data):
+    assert predict_power_supply(STAGING.read(spark, large_data)).score > 0.9
+
+
 def test_held_out_answers_do_not_reach_the_models(spark, sample_data):
     staged, hidden = STAGING.read(spark, sample_data), is_held_out("vehicle_key")
     falsified = staged.withColumns(
@@ -120,6 +124,13 @@ def test_values_that_are_only_odd_together_rank_first(spark):
     assert {row.oddest_trait: row.record_id for row in first.collect()} == expected
 
 
+def test_an_electric_car_is_not_odd_just_because_its_power_supply_is_missing(spark):
+    fuelled, electric = {"tankcapacity": 50, "co2": 120}, {"tankcapacity": 0, "co2": 0, "batterycapacity": 60}
+    cars = [fuelled] * 400 + [electric] * 15
+    rows = [{"record_id": number, "code": str(number), "model": "M", **car} for number, car in enumerate(cars)]
+    assert rank_records(table(spark, LANDING_SCHEMA, rows)).where("anomaly_score > 0").isEmpty()
+
+
 def test_every_odd_record_is_ranked_once_with_a_finite_score(spark, odd_data):
     ranked = sorted(queries.learned_record_anomalies(spark, odd_data).collect(), key=lambda row: row.review_rank)
     scores = [row.anomaly_score for row in ranked]
@@ -155,3 +166,15 @@ def test_different_chassis_numbers_count_against_a_match_and_linked_keys_are_lef
     assert (missing[:2], missing.chassis) == (("c-1", "a-1"), "missing")
     assert (differing[:2], differing.chassis) == (("c-2", "a-2"), "differ")
     assert differing.probability < 0.5 < 0.9 < missing.probability
+
+
+def test_chance_matches_of_a_common_model_do_not_spoil_the_rule_for_a_rare_one(spark):
+    def version(key, model, day, chassis):
+        registered = datetime(2020, 1, 1) + timedelta(day)
+        return {"vehicle_key": key, "model": model, "vehicle_date": registered, "co2": 100, "chassis_number": chassis}
+
+    lookalikes = [version(f"common-{n}", "Common", n % 100, f"C{n}") for n in range(1500)]
+    resold = [version(f"{owner}-{n}", "Rare", n, f"R{n}") for n in range(30) for owner in "ab"]
+    unknown = [version("x-common", "Common", 1, None), version("x-rare", "Rare", 1, None)]
+    pairs = find_duplicates(table(spark, DIMENSION_SCHEMA, lookalikes + resold + unknown))
+    assert bag(pairs.select("vehicle_key", "duplicate_of")) == bag([("x-rare", "a-1")])

@@ -17,7 +17,6 @@ from fleetloom.operators.latest import DuplicateKey, keep_latest, require_unique
 from fleetloom.operators.ordered import (
     anywhere,
     following,
-    hot_keys,
     last_known,
     number_rows,
     previous,
@@ -25,6 +24,7 @@ from fleetloom.operators.ordered import (
     scan_in_order,
 )
 from fleetloom.operators.sessions import merge_spans, to_spans
+from fleetloom.operators.skew import hot_keys, join_salted
 from fleetloom.operators.spelling import most_frequent_neighbour
 from fleetloom.sources.parquet import SchemaConflict
 from tests.support import bag, settings, table
@@ -115,6 +115,15 @@ def test_hot_keys_are_the_largest_and_no_more_than_there_are_partitions(unusual_
     assert hot_keys(rows.where("key < 4"), "key") == []
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(unusual_session, how):
+    hot = [("pool", None), (None, None), ("unlisted", 1)]
+    rows = table(unusual_session, "key string, part int", [*hot * 20, ("pool", 1), ("", None)]).repartition(11)
+    lookup = table(unusual_session, "key string, part int, n int", [("pool", None, 1), (None, None, 2), ("pool", 1, 3)])
+    keys = ["key", "part"]
+    assert bag(join_salted(rows, lookup, keys, how)) == bag(join_null_safe(rows, lookup, keys, how))
+
+
 def test_rows_are_numbered_across_many_partitions(spark):
     values = random.Random(3).sample(range(10_000), 500)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

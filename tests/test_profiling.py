@@ -86,3 +86,16 @@ def test_heavy_keys(spark, data, columns):
 def test_a_heavy_value_survives_a_flood_of_rare_ones_after_it(spark):
     rows = table(spark, "id string", [("early",)] * 100 + [(f"rare {number}",) for number in range(1900)])
     assert bag(sketches.heavy_values(rows, ["id"], share=0.05)) == bag([("id", "early", 100, 2000)])
+
+
+def test_a_column_of_only_empty_and_null_text_has_no_distinct_values(spark):
+    rows = table(spark, "note string", [("",), (None,), ("",)])
+    assert bag(sketches.column_profile(rows, ["note"])) == bag([("note", 3, 1, 2, 0, 0)])
+
+
+def test_quantiles_stay_accurate_when_many_large_sketches_are_merged(spark):
+    size = 4_000_000
+    rows = spark.range(size, numPartitions=40).selectExpr("'all' AS kind", f"int(id * 1234567 % {size}) AS value")
+    (spread,) = sketches.quantiles(rows, "kind", ["value"]).collect()
+    for name, rank in sketches.QUANTILES.items():
+        assert spread[name] == pytest.approx(rank * size, abs=0.001 * size)

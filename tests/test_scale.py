@@ -12,6 +12,7 @@ from fleetloom.operators.intervals import as_of_join
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
 from fleetloom.operators.ordered import previous, scan_in_order
+from fleetloom.operators.skew import join_salted
 from fleetloom.sources.drop_files import field, split_records
 from fleetloom.stations.dataset import DROP_FILES
 from fleetloom.vehicles import deliveries
@@ -31,7 +32,7 @@ def nothing_counts_as_small(spark):
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(240_000).selectExpr("id", "if(id % 3 = 0, 0, id div 5) AS key")
+    return spark.range(240_000, numPartitions=32).selectExpr("id", "if(id % 3 = 0, 0, id div 5) AS key")
 
 
 def largest_share(rows):
@@ -83,6 +84,12 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, skewed):
         assert "skew=true" in executed_plan(joined.agg(F.max(F.col("id") + F.col("count"))))
 
 
+def test_copies_of_one_row_are_joined_by_many_tasks(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        copies = skewed.select("key")
+        assert largest_share(join_salted(copies, copies.distinct(), ["key"])) < 0.1
+
+
 def test_the_rows_of_a_hot_key_are_scanned_by_many_tasks(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         scanned = scan_in_order(skewed, "key", ["id"], {"before": previous("id")})

@@ -1,6 +1,7 @@
 """Tables and folders: what readers see after a change, and after a stop in the middle of one."""
 
 import itertools
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -79,6 +80,15 @@ def test_an_update_rewrites_only_the_files_of_its_keys(spark, snapshot):
     assert (first_file | second_file) & set(snapshot.read().inputFiles()) == second_file
 
 
+def test_a_copied_table_reads_its_own_files(spark, snapshot, tmp_path):
+    changes = table(spark, ROWS, [("b", 3)]).coalesce(1)
+    snapshot.append(changes)
+    snapshot.update(changes, ["key"], lambda stored: changes)
+    copy = SnapshotTable(spark, str(shutil.copytree(snapshot.path, tmp_path / "copy"))).read()
+    assert bag(copy) == bag(snapshot.read())
+    assert all(f"{tmp_path}/copy/" in file for file in copy.inputFiles())
+
+
 def test_the_second_of_two_overlapping_writers_fails(spark, snapshot):
     def merge_while_another_writes(stored):
         SnapshotTable(spark, snapshot.path).replace(table(spark, ROWS, [("other", 9)]))

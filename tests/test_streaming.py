@@ -96,8 +96,8 @@ def test_a_late_row_joins_two_sessions(spark, arrive, progress):
     assert bag(sessions.read()) == bag([("7", times[0], times[2], 3)])
 
 
-def test_a_resumed_stream_passes_on_only_what_is_new(spark, odd_data, arrive, progress, tmp_path):
-    folder, dimension = str(tmp_path / "unloaded"), DIMENSION.read(spark, odd_data)
+def test_a_resumed_stream_passes_on_only_what_is_new(spark, odd_data, arrive, progress):
+    unloaded, dimension = new_table(spark, "unloaded"), DIMENSION.read(spark, odd_data)
     for record_id in (1, 2):
-        vehicles.pass_on_unloaded(arrive({"record_id": record_id, "code": "unseen"}), dimension, folder, progress)
-    assert bag(spark.read.parquet(folder)) == bag((record_id, "unseen", None, "unknown_key") for record_id in (1, 2))
+        vehicles.pass_on_unloaded(arrive({"record_id": record_id, "code": "unseen"}), dimension, unloaded, progress)
+    assert bag(unloaded.read()) == bag((record_id, "unseen", None, "unknown_key") for record_id in (1, 2))
