@@ -12,11 +12,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.dates import DATE_PARTS, path_date_parts, utc_time
+from fleetloom.functions.dates import DATE_PARTS, from_epoch_micros, path_date_parts
 from fleetloom.functions.delimited import Dialect
 from fleetloom.functions.paths import percent_decode
 from fleetloom.sources.bookmark import Claim
 from fleetloom.sources.drop_files import field, header_names, split_records
+from fleetloom.sources.large_files import below_headers, filled_lines, find_headers
 from fleetloom.storage.files import Folder
 from fleetloom.storage.workspace import materialize
 
@@ -59,57 +60,41 @@ class DropFolder:
         is_large = F.col("_metadata.file_size") > self._whole_file_bytes
         is_large |= F.lower("_metadata.file_name").rlike(COMPRESSED)
         contents = self._scan("binaryFile")
-        small = contents.where(~is_large).select(*self._origin(), F.col("content").cast("string").alias("file_text"))
+        small = self._as_files(contents.where(~is_large), "content")
         lines = split_records(small.withColumns(path_date_parts("file_path")), self.dialect).select(*_LINE_COLUMNS)
         if contents.where(is_large).isEmpty():
             return lines
         return lines.union(self._split_among_tasks(self._scan("text", lineSep="\n").where(is_large)))
 
     def files(self) -> DataFrame:
-        """One row per file, with its whole ``file_text``."""
-        return self._as_files(self._scan("text", wholetext=True))
+        """One row per file, with its whole ``file_text``. Unlike :meth:`lines`, it needs each file to fit in a task."""
+        return self._as_files(self._scan("text", wholetext=True), "value")
 
     def stream_files(self) -> DataFrame:
         """The :meth:`files` that are or will be in the folder, as a stream."""
-        return self._as_files(self._spark.readStream.text(self._root, wholetext=True, recursiveFileLookup=True))
-
-    def _as_files(self, texts: DataFrame) -> DataFrame:
-        return texts.select(*self._origin(), F.col("value").alias("file_text"))
+        texts = self._spark.readStream.text(self._root, wholetext=True, recursiveFileLookup=True)
+        return self._as_files(texts, "value")
 
     def _split_among_tasks(self, scan: DataFrame) -> DataFrame:
         """The records of a line-by-line scan. A first pass finds each file's header, which is then joined to them."""
-        lines = scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-        ).where(F.trim("raw_line") != "")
-        headers = (
-            lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
-            .groupBy("uri", "modified")
-            .agg(F.min_by("raw_line", "place").alias("header"))
-            .select("uri", *self._origin("uri", "modified"), "header")
-            .withColumns({**path_date_parts("file_path"), "column_names": header_names(F.col("header"), self.dialect)})
-        )
-        headers = materialize(headers, "headers")
-
-        headed = lines.select("uri", "raw_line").join(headers, "uri")
-        like_header = F.col("raw_line") == F.col("header")
-        # A line has no stable number across scans. Of those equal to the header, one is it and the others are records.
-        header_lines = headers.withColumn("raw_line", F.col("header")).select(*headed.columns)
-        records = headed.where(~like_header).union(headed.where(like_header).exceptAll(header_lines))
+        lines = filled_lines(scan)
+        headers = find_headers(lines).select("*", *self._describe(F.col("uri"), F.col("modified")))
+        per_file = {**path_date_parts("file_path"), "column_names": header_names(F.col("header"), self.dialect)}
+        records = below_headers(lines, materialize(headers.withColumns(per_file), "headers"))
         return records.withColumn("fields", self.dialect.fields(F.col("raw_line"))).select(*_LINE_COLUMNS)
 
     def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
         rows = self._spark.read.load(self._root, file_format, recursiveFileLookup=True, **options)
         return self._claim.narrow(rows) if self._claim else rows
 
-    def _origin(
-        self, uri: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time"
-    ) -> tuple[Column, Column]:
-        path = percent_decode(F.regexp_replace(uri, _SCHEME_AND_HOST, ""))
+    def _as_files(self, scan: DataFrame, text: str) -> DataFrame:
+        described = self._describe(F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time"))
+        return scan.select(*described, F.col(text).cast("string").alias("file_text"))
+
+    def _describe(self, uri: Column, modified: Column) -> tuple[Column, Column]:
         root = re.sub(_SCHEME_AND_HOST, "", self._root).rstrip("/") + "/"
-        return F.substr(path, F.lit(len(root) + 1)).alias("file_path"), utc_time(F.col(modified)).alias("arrived_at")
+        path = F.substr(percent_decode(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(len(root) + 1))
+        return path.alias("file_path"), from_epoch_micros(modified).alias("arrived_at")
 
 
 def restore_files(files: DataFrame, path: str) -> None:

@@ -1,13 +1,15 @@
 """A plain, hive-partitioned Parquet folder that any reader or catalog can use.
 
-Changes that must survive a stop are first written whole below ``_changes``, which readers ignore, and then moved into
-place. Whoever changes the folder next completes the moves that a stop cut short. The files of a replaced partition are
-kept beside the change, under ``replaced``, so that it can be undone.
+A change that must survive a stop is first written whole below ``_changes``, which readers ignore, and noted there as
+decided. Then its files are moved into place, and whoever changes the folder next completes the moves that a stop cut
+short. A partition gets its new files before it gives up its old ones, so no row is ever missing; the old ones are kept
+beside the change. Only single files are moved, so all this also holds on object stores, which rename by copying.
 """
 
 import json
 import posixpath
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,12 @@ from fleetloom.storage.files import Folder
 from fleetloom.storage.workspace import unique_name
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARALLEL_MOVES = 8
 
 Partition = tuple[str | int | None, ...]
 
+_FILES, _DECIDED, _DONE = "_changes/files", "_changes/decided", "_changes/done"
+
 
 class PartitionedFolder:
     """The folder at ``path``, for one writer at a time.
@@ -44,7 +49,7 @@ class PartitionedFolder:
         if not locations:
             return no_rows(self.spark, self.schema)
         declared = {name.lower() for name in self.schema.names}
-        found = read_merged(self.spark, *locations).schema
+        found = read_merged(self.spark, *locations, if_empty=self.schema).schema
         further = [column for column in found if column.name.lower() not in declared]
         return self._scan(locations, StructType([*self.schema, *further]))
 
@@ -70,7 +75,7 @@ class PartitionedFolder:
 
     def has_change(self, change: str) -> bool:
         """Whether the named change is in place, or certain to be after :meth:`recover`."""
-        return any(self._folder.exists(f"_changes/{state}/{change}") for state in ("pending", "done"))
+        return self._folder.exists(f"{_DECIDED}/{change}")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Make ``rows`` the content of the partitions they fall into, and of the given ones, which may end up empty.
@@ -78,10 +83,10 @@ class PartitionedFolder:
         ``rows`` may be derived from this folder. Other partitions aren't touched.
         """
         self._require_settled()
-        staged = self._stage(rows)
-        targets = {*self._directories(f"{staged}/rows").values(), *map(tuple, partitions)}
+        attempt = self._stage(rows)
+        targets = {*self._directories(f"{_FILES}/{attempt}/new").values(), *map(tuple, partitions)}
         replaced = [directory for directory, partition in self._directories().items() if partition in targets]
-        self._commit(unique_name("rewrite"), staged, replaced)
+        self._commit(unique_name("rewrite"), attempt, replaced)
 
     def compact(self, partitions: Collection[Partition] | None = None) -> None:
         """Rewrite all or the given partitions into few files, keeping rows that are equal in every column once."""
@@ -90,21 +95,23 @@ class PartitionedFolder:
 
     def recover(self) -> None:
         """Complete any change that was stopped while its files were being moved."""
-        for change in self._folder.names("_changes/pending"):
-            self._install(**json.loads(self._folder.read_text(f"_changes/pending/{change}")))
-            self._folder.move(f"_changes/pending/{change}", f"_changes/done/{change}")
+        for change in self._unfinished():
+            self._install(**json.loads(self._folder.read_text(f"{_DECIDED}/{change}")))
+            self._folder.write_text(f"{_DONE}/{change}", "")
+
+    def _unfinished(self) -> set[str]:
+        return set(self._folder.names(_DECIDED)) - set(self._folder.names(_DONE))
 
     def _require_settled(self) -> None:
-        if self._folder.names("_changes/pending"):
+        if self._unfinished():
             raise RuntimeError(f"a change to {self.path} is unfinished; rerun its job or call recover()")
 
     def _locations(self, partitions: Collection[Partition] | None) -> list[str]:
         self._require_settled()
-        directories = self._directories()
         if partitions is None:
-            return [self._folder.uri] if directories else []
+            return [self._folder.uri] if self._folder.names() else []
         wanted = set(map(tuple, partitions))
-        return [self._folder.locate(directory) for directory, partition in directories.items() if partition in wanted]
+        return [self._folder.locate(path) for path, partition in self._directories().items() if partition in wanted]
 
     def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*locations)
@@ -130,25 +137,28 @@ class PartitionedFolder:
         rows.write.parquet(location, mode="append", partitionBy=self.partition_columns, compression="snappy")
 
     def _stage(self, rows: DataFrame) -> str:
-        staged = f"_changes/files/{unique_name('attempt')}"
+        attempt = unique_name("attempt")
         # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        self._write(rows.hint("rebalance", *self.partition_columns), self._folder.locate(f"{staged}/rows"))
-        return staged
+        self._write(rows.hint("rebalance", *self.partition_columns), self._folder.locate(f"{_FILES}/{attempt}/new"))
+        return attempt
 
-    def _commit(self, change: str, staged: str, replaced: list[str]) -> None:
-        self._folder.write_text(f"_changes/pending/{change}", json.dumps({"staged": staged, "replaced": replaced}))
+    def _commit(self, change: str, attempt: str, replaced: list[str]) -> None:
+        self._folder.write_text(f"{_DECIDED}/{change}", json.dumps({"attempt": attempt, "replaced": replaced}))
         self.recover()
 
-    def _install(self, staged: str, replaced: list[str]) -> None:
-        """Move a change into place, partition by partition. Every step is skipped if it has been taken before."""
-        folder = self._folder
-        incoming, outgoing = set(self._directories(f"{staged}/rows")), set(replaced)
-        for directory in sorted(incoming | outgoing):
-            new, old = f"{staged}/rows/{directory}", f"{staged}/replaced/{directory}"
-            if directory in outgoing and not folder.exists(old):
-                folder.move(directory, old)
-            if directory in incoming and folder.exists(directory):
-                for name in folder.names(new):
-                    folder.move(f"{new}/{name}", f"{directory}/{name}")
-            elif directory in incoming:
-                folder.move(new, directory)
+    def _install(self, attempt: str, replaced: list[str]) -> None:
+        """Move a change into place. Its files get the attempt's name, which tells them from those that they replace."""
+        folder, staged, outgoing = self._folder, f"{_FILES}/{attempt}/new", set(replaced)
+        archive = f"{_FILES}/{attempt}/{unique_name('old')}"
+
+        def install_partition(directory: str) -> None:
+            present = set(folder.names(directory))
+            for name in folder.names(f"{staged}/{directory}"):
+                if f"{attempt}-{name}" not in present:
+                    folder.move(f"{staged}/{directory}/{name}", f"{directory}/{attempt}-{name}")
+            for name in present:
+                if directory in outgoing and not name.startswith(attempt):
+                    folder.move(f"{directory}/{name}", f"{archive}/{directory}/{name}")
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(install_partition, outgoing.union(self._directories(staged))))

@@ -53,6 +53,13 @@ def test_files_that_are_split_among_tasks_give_the_same_records(spark, odd_data,
         assert sorted(folder.lines().toJSON().collect()) == sorted(whole)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 300])
+def test_a_file_in_another_encoding_does_not_fail_the_read(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "a.csv").write_bytes("id;gebäude\n1;Süd\nid;gebäude\n".encode("latin-1"))
+    records = DropFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).records(["id"])
+    assert bag(records.select("id")) == bag([("1",), ("id",)])
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "/outside.csv", "in/_hidden.csv"])
 def test_restoring_refuses_paths_that_a_reader_would_not_find(spark, tmp_path, name):
     with pytest.raises(Exception, match="hidden or lies outside"):

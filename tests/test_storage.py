@@ -34,14 +34,19 @@ def day_folder(spark, path, rows):
     return folder
 
 
-def stop_at_move(patch, number):
-    """Let so many moves through and stop at the next."""
+def stop_at_move(patch, number, halfway=False):
+    """Let so many moves through and no more. ``halfway`` leaves the next copied, as an object store's rename may."""
     moves, move = itertools.count(), Folder.move
 
-    def move_or_stop(*args):
-        if next(moves) == number:
-            raise Stop
-        move(*args)
+    def move_or_stop(folder, source, target):
+        turn = next(moves)
+        if turn < number:
+            return move(folder, source, target)
+        if turn == number and halfway:
+            source, target = (Path(folder.locate(name).removeprefix("file:")) for name in (source, target))
+            target.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(source, target)
+        raise Stop
 
     patch.setattr(Folder, "move", move_or_stop)
 
@@ -168,25 +173,28 @@ def test_compaction_leaves_one_file_per_small_partition_and_keeps_undeclared_col
     assert len(data_files(tmp_path)) == 2
 
 
+@pytest.mark.parametrize("halfway", [False, True])
 @pytest.mark.parametrize("moves", range(6))
-def test_a_rewrite_stopped_at_any_move_is_either_absent_or_completed(spark, tmp_path, monkeypatch, moves):
+def test_a_rewrite_stopped_at_any_move_is_either_absent_or_completed(spark, tmp_path, monkeypatch, moves, halfway):
     before = [(1, "01"), (2, "02"), (3, "03")]
     folder = day_folder(spark, tmp_path, before)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_move(patch, moves)
+        stop_at_move(patch, moves, halfway)
         folder.replace_partitions(table(spark, DAYS, [(10, "01"), (40, "04")]), [("02",)])
-    if moves:
+    assert data_files(tmp_path / "day=01")
+    if moves and not halfway:
         with pytest.raises(RuntimeError, match="unfinished"):
             folder.read()
     folder.recover()
-    assert bag(folder.read()) == bag([(10, "01"), (3, "03"), (40, "04")] if moves else before)
+    assert bag(folder.read()) == bag([(10, "01"), (3, "03"), (40, "04")] if moves or halfway else before)
 
 
+@pytest.mark.parametrize("halfway", [False, True])
 @pytest.mark.parametrize("moves", range(4))
-def test_an_append_stopped_at_any_move_lands_once_when_repeated(spark, tmp_path, monkeypatch, moves):
+def test_an_append_stopped_at_any_move_lands_once_when_repeated(spark, tmp_path, monkeypatch, moves, halfway):
     folder, rows = day_folder(spark, tmp_path, [(1, "01")]), table(spark, DAYS, [(2, "01"), (3, "02")])
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_move(patch, moves)
+        stop_at_move(patch, moves, halfway)
         folder.append_once(rows, "run")
     folder.append_once(rows, "run")
     assert bag(folder.read()) == bag([(1, "01"), (2, "01"), (3, "02")])
