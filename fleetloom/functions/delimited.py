@@ -1,5 +1,6 @@
 """Splitting lines of delimited text whose number of fields isn't known in advance."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -25,5 +26,5 @@ class Dialect:
         inner = F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 2)
         # A line holds no line feed, so one can stand between the fields while doubled quotes are halved.
         unescaped = F.replace(F.array_join(inner, "\n"), F.lit(self.quote * 2), F.lit(self.quote))
-        plain = F.replace(line, F.lit(self.separator), F.lit("\n"))
-        return F.split(F.when(line.contains(self.quote), unescaped).otherwise(plain), "\n")
+        plain = F.split(line, re.escape(self.separator))
+        return F.when(line.contains(self.quote), F.split(unescaped, "\n")).otherwise(plain)

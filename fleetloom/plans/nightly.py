@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetloom.dimension.load import merge_staging, read_versions
 from fleetloom.functions.dates import naive_utc
@@ -81,7 +82,8 @@ class NightlyLoad:
             runs = [pool.submit(inheritable_thread_target(self._spark)(self._run_in_order), jobs) for jobs in feeds]
         for run in runs:
             run.result()
-        return self._spark.read.json(self._log.uri, schema=LOG_SCHEMA)
+        names = F.lit([job.__name__ for jobs in feeds for job in jobs])
+        return self._spark.read.json(self._log.uri, schema=LOG_SCHEMA).orderBy(F.array_position(names, F.col("job")))
 
     # Each job is logged under its method's name, and returns the rows in its source and, afterwards, in its target.
 

@@ -1,53 +1,55 @@
-"""Giving each line its file's header where a file is too large for one task, and only one of its splits has it."""
+"""Giving each line its file's header where a file is split among tasks, of which only the first sees that header."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.latest import keep_latest
-
-_SPLIT = ["uri", "modified", "split_start"]
-_OPENING_SCHEMA = "uri string, modified bigint, split_start bigint, header binary, copies bigint"
-
 
 def filled_lines(scan: DataFrame) -> DataFrame:
-    """The ``raw_line`` values of a text scan that aren't blank, each with its file and the start of its split."""
+    """Each ``raw_line`` of a text scan that isn't blank, with its file and whether it is ``in_first_split``."""
     line = F.col("value")
     return scan.select(
         F.col("_metadata.file_path").alias("uri"),
         F.unix_micros("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line"),
     ).where(F.trim("raw_line") != "")
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its ``header``, the ``header_split`` that it opens, and the number of its ``copies`` in that split."""
+    """Per file, its ``header`` and how many ``copies`` of that line its first split holds.
+
+    This needs the lines in the order in which they are read, which no built-in function offers without a shuffle.
+    """
 
-    def note_openings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        openings = {}
+    def note_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = {}
         for batch in batches:
-            for split, texts in batch.groupby(_SPLIT, sort=False)["raw_line"]:
-                first, copies = openings.get(split, (texts.iloc[0], 0))
-                openings[split] = first, copies + texts.tolist().count(first)
-        if openings:
-            yield pd.DataFrame([(*split, *opening) for split, opening in openings.items()])
+            for start, end in pairwise([0, *pc.run_end_encode(batch["uri"]).run_ends.to_pylist()]):
+                (first,) = batch[start : start + 1].to_pylist()
+                file = files.setdefault(first["uri"], {**first, "copies": 0})
+                file["copies"] += pc.equal(batch["line"][start:end], file["line"]).true_count
+        if files:
+            yield pa.RecordBatch.from_pylist(list(files.values()))
 
     # As bytes, lines that aren't valid UTF-8 pass through unharmed.
-    splits = lines.withColumn("raw_line", F.col("raw_line").cast("binary")).mapInPandas(note_openings, _OPENING_SCHEMA)
-    firsts = keep_latest(splits.withColumn("earliest", -F.col("split_start")), ["uri"], ["earliest"])
-    return firsts.selectExpr("uri", "modified", "string(header) AS header", "split_start AS header_split", "copies")
+    openings = lines.where("in_first_split").selectExpr("uri", "modified", "binary(raw_line) AS line")
+    headers = openings.mapInArrow(note_headers, "uri string, modified bigint, line binary, copies bigint")
+    return headers.selectExpr("uri", "modified", "string(line) AS header", "copies")
 
 
 def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line but the header itself, with all columns of its file's row in ``headers``.
 
-    A line has no number that is stable across scans. So all lines that equal the header are taken out of its split, and
-    all but one are put back.
+    A line has no number that is stable across scans. So all lines that equal the header are taken out of the first
+    split, and all but one are put back.
     """
-    is_copy = (F.col("split_start") == F.col("header_split")) & (F.col("raw_line") == F.col("header"))
-    others = lines.drop("modified").join(headers, "uri").where(~is_copy).drop("split_start")
+    no_header = F.raise_error(F.concat(F.lit("there is no header in the first split of "), "uri"))
+    is_copy = (F.col("raw_line") == F.coalesce("header", no_header)) & F.col("in_first_split")
+    others = lines.drop("modified").join(headers, "uri", "left").where(~is_copy).drop("in_first_split")
     repeats = headers.withColumn("raw_line", F.explode(F.array_repeat("header", (F.col("copies") - 1).cast("int"))))
     return others.unionByName(repeats)

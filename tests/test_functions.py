@@ -134,7 +134,7 @@ def test_timestamps_as_text_have_six_fraction_digits(check):
     check(lambda value: casts.to_text(value, TimestampNTZType()), "timestamp_ntz", cases)
 
 
-@pytest.mark.parametrize("dialect", [Dialect(), Dialect("|", "'")])
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect("|", "'"), Dialect("\t")])
 def test_fields_survive_a_trip_through_the_standard_csv_writer(check, dialect):
     pick, alphabet = random.Random(1), ["a", "é", " ", ";", "|", '"', "'", "\\"]
     cases = {}

@@ -60,6 +60,12 @@ def test_a_file_in_another_encoding_does_not_fail_the_read(spark, tmp_path, whol
     assert bag(records.select("id")) == bag([("1",), ("id",)])
 
 
+def test_a_split_file_whose_header_comes_too_late_fails_instead_of_losing_its_records(spark, tmp_path):
+    folder = DropFolder(spark, write_files(tmp_path, {"a.csv": "\n" * 500 + "id\n1"}), whole_file_bytes=0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}), pytest.raises(Exception, match="no header"):
+        folder.records(["id"]).collect()
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "/outside.csv", "in/_hidden.csv"])
 def test_restoring_refuses_paths_that_a_reader_would_not_find(spark, tmp_path, name):
     with pytest.raises(Exception, match="hidden or lies outside"):
