@@ -89,6 +89,7 @@ def _general_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("--progress", required=True, help="folder of the stream's checkpoint")
     command.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and end")
 
+    add("adopt", _adopt, source="unpartitioned Parquet data", table="folder of the stored table")
     _add_target(add("export", _export, table="folder of a stored table"))
 
     command = add("unused", _unused, table="folder of a stored table")
@@ -175,6 +176,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         VEHICLE_STREAMS[args.table](read_stream(spark, args.source, vehicles.LANDING_SCHEMA), target, progress)
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Make existing Parquet data, such as an unloaded dimension, a stored table's content."""
+    SnapshotTable(spark, args.table).adopt(args.source)
+
+
 def _export(spark: SparkSession, args: Arguments) -> JobResult:
     """Copy a stored table's latest version to the catalog or the warehouse."""
     return refresh(_target(spark, args), SnapshotTable(spark, args.table).read())

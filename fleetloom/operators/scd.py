@@ -99,7 +99,8 @@ def merge_tracked(
     staged = staged.where(F.col(key).isNotNull())
     live = dimension.where(is_live(key))
     revised = _close_or_overwrite(live, staged, key, tracked, kept, moment(load_time))
-    inserted = _insert_unknown(live, staged, [key, *tracked], moment(load_time))
+    known = live.select(key, *tracked).distinct()
+    inserted = _insert_unknown(known, staged, known.columns, moment(load_time))
     return dimension.where(~is_live(key)).unionByName(revised.unionByName(inserted).drop("change_type"))
 
 

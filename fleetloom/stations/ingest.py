@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, moment, naive_utc
 from fleetloom.functions.delimited import Dialect
-from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.skew import join_salted
 from fleetloom.results import DONE, SKIPPED, JobResult
 from fleetloom.sources.bookmark import Bookmark
 from fleetloom.sources.drop_files import field, header_names
@@ -94,7 +94,7 @@ def backfill(
     """
     landing = landing_folder(spark, target)
     landing.recover()
-    lines = DropFolder(spark, source, dialect=dialect).lines()
+    lines = _lines_with_ids(DropFolder(spark, source, dialect=dialect))
     if arrivals is not None:
         lines = lines.drop("arrived_at").join(arrivals.select("file_path", "arrived_at"), "file_path", "left")
     key = [*PAIR, *DATE_PARTS]
@@ -103,14 +103,14 @@ def backfill(
         return JobResult(SKIPPED, rows_read=0)
 
     days = landing.partitions_of(corrections.rows)
-    unaffected = join_null_safe(landing.read(days), corrections.rows.select(*key), key, "left_anti")
+    unaffected = join_salted(landing.read(days), corrections.rows.select(*key), key, "left_anti")
     landing.replace_partitions(unaffected.unionByName(corrections.rows, allowMissingColumns=True))
     log.info("backfilled %d days of %s", len(days), target)
     return JobResult(DONE, corrections.records)
 
 
 def _land(drop: DropFolder, landing: PartitionedFolder, run_time: datetime, run: str) -> JobResult:
-    load = _choose(drop.lines(), PAIR, DATE_PARTS, run_time, drop.dialect)
+    load = _choose(_lines_with_ids(drop), PAIR, DATE_PARTS, run_time, drop.dialect)
     if not load.records:
         log.info("the drop files hold no records; %s stays as it is", landing.path)
         return JobResult(SKIPPED, rows_read=0)
@@ -119,11 +119,14 @@ def _land(drop: DropFolder, landing: PartitionedFolder, run_time: datetime, run:
     return JobResult(DONE, load.records)
 
 
+def _lines_with_ids(drop: DropFolder) -> DataFrame:
+    return drop.lines().withColumns({name: field(name) for name in PAIR})
+
+
 def _choose(lines: DataFrame, key: Sequence[str], order: Sequence[str], run_time: datetime, dialect: Dialect) -> _Load:
     """Per key, the stamped record that is greatest in ``order``. Its text settles ties, so reruns agree."""
     winners = (
-        lines.withColumns({name: field(name) for name in PAIR})
-        .groupBy(*key)
+        lines.groupBy(*key)
         .agg(F.max(F.struct(*order, "raw_line", "header")).alias("winner"), F.count("*").alias("records"))
         .select(*key, "winner.*", "records")
     )

@@ -140,6 +140,8 @@ class SnapshotTable:
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 
     def _write(self, base: _Version, rows: DataFrame, kept: list[str], batch: BatchId | None = None) -> None:
+        if not base.number and set(self._folder.names()) - {"data", "versions"}:
+            raise FileExistsError(f"{self.path} holds files but no table; to start from them, adopt them elsewhere")
         location = "data/" + unique_name(f"v{base.number + 1}")
         rows.write.parquet(self._folder.locate(location), compression="snappy")
         self._commit(base, rows.schema, [*kept, location], batch)

@@ -96,6 +96,18 @@ def test_dimension_commands(spark, odd_data, tmp_path, run, line):
     assert_matches_sql(dimension.read(), DIMENSION_COMMANDS[line], odd_data)
 
 
+def test_existing_tables_are_adopted_and_merged_and_old_versions_listed_for_expiry(spark, odd_data, tmp_path, run):
+    for name, existing in (("staging", STAGING), ("dimension", DIMENSION)):
+        run(f"adopt --source {existing.location(odd_data)} --table {tmp_path}/{name}")
+    run(f"merge --staging {tmp_path}/staging --dimension {tmp_path}/dimension")
+    merged = SnapshotTable(spark, f"{tmp_path}/dimension").read()
+    assert_matches_sql(merged, dimension_sql.VEHICLE_DIMENSION_MERGE, odd_data)
+
+    run(f"repair --dimension {tmp_path}/dimension")
+    (unused,) = run(f"unused --table {tmp_path}/dimension --keep 1").splitlines()
+    assert f"{tmp_path}/dimension/data/v2_" in unused
+
+
 def test_drop_files_are_checked_and_streamed_where_they_lie(spark, tmp_path, run):
     text = "vendor_station_id;erp_station_number\nV1;1\nV2\n"
     drop = write_files(tmp_path / "in", {f"{MARCH}/sent.csv": text, "resent.csv": text})

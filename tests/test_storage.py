@@ -69,6 +69,13 @@ def test_a_table_that_was_never_written_is_not_taken_for_an_empty_one(spark, tmp
         SnapshotTable(spark, str(tmp_path)).read()
 
 
+def test_a_folder_of_plain_parquet_is_not_taken_for_a_table_that_is_yet_to_be_written(spark, tmp_path):
+    rows = table(spark, ROWS, [("a", 1)])
+    rows.write.parquet(str(tmp_path), mode="append")
+    with pytest.raises(FileExistsError, match="adopt"):
+        SnapshotTable(spark, str(tmp_path)).replace(rows)
+
+
 def test_appended_rows_must_have_the_tables_columns(spark, snapshot):
     with pytest.raises(ValueError, match="columns"):
         snapshot.append(table(spark, "key string, n string", [("b", "3")]))

@@ -13,7 +13,7 @@ from fleetloom.streaming.queries import stream_vehicle_dedupe
 from fleetloom.streaming.runner import Progress, read_stream, replay
 from fleetloom.vehicles.dataset import LANDING
 from fleetloom.vehicles.schema import LANDING_SCHEMA, vehicle_key
-from tests.support import Stop, assert_matches_sql, bag, table
+from tests.support import Stop, assert_matches_sql, bag, stop, table
 
 
 @pytest.fixture
@@ -86,6 +86,19 @@ def test_a_late_version_is_fitted_between_its_neighbours(spark, arrive, progress
     assert bag(timeline) == bag([("a", 4, 5, False), ("a", 5, 6, False), ("a", 6, 12, True), ("b", 4, 12, True)])
 
 
+def test_hourly_counts_survive_a_failed_batch_and_take_in_late_rows(spark, arrive, progress, monkeypatch):
+    march, may = datetime(2026, 3, 1, 2), datetime(2026, 5, 1, 2)
+    metrics = new_table(spark, "metrics")
+    first = arrive({"ingest_timestamp": march}, {"ingest_timestamp": may})
+    monitoring.maintain_hourly_metrics(first, metrics, progress)
+    late = arrive({"ingest_timestamp": march})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SnapshotTable, "_commit", stop)
+        monitoring.maintain_hourly_metrics(late, metrics, progress)
+    monitoring.maintain_hourly_metrics(late, metrics, progress)
+    assert bag(metrics.read().select("window_start", "row_count")) == bag([(march, 2), (may, 1)])
+
+
 def test_a_late_row_joins_two_sessions(spark, arrive, progress):
     times = [datetime(2026, 3, 1, 2), datetime(2026, 3, 1, 2, 30), datetime(2026, 3, 1, 3)]
     first, middle, last = ({"record_id": n, "companyid": "7", "ingest_timestamp": time} for n, time in enumerate(times))
