@@ -88,6 +88,7 @@ def _general_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("table", choices=["mapping", *VEHICLE_STREAMS], help="what to keep; mapping reads drop files")
     command.add_argument("--progress", required=True, help="folder of the stream's checkpoint")
     command.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and end")
+    command.add_argument("--files-per-batch", type=int, help="default: all; limits the work that a stop loses")
 
     add("adopt", _adopt, source="unpartitioned Parquet data", table="folder of the stored table")
     _add_target(add("export", _export, table="folder of a stored table"))
@@ -171,9 +172,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as files arrive."""
     target, progress = SnapshotTable(spark, args.target), Progress(args.progress, args.interval)
     if args.table == "mapping":
-        maintain_mapping(DropFolder(spark, args.source).stream_files(), target, progress)
+        maintain_mapping(DropFolder(spark, args.source).stream_files(args.files_per_batch), target, progress)
     else:
-        VEHICLE_STREAMS[args.table](read_stream(spark, args.source, vehicles.LANDING_SCHEMA), target, progress)
+        records = read_stream(spark, args.source, vehicles.LANDING_SCHEMA, args.files_per_batch)
+        VEHICLE_STREAMS[args.table](records, target, progress)
 
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:

@@ -70,10 +70,12 @@ class DropFolder:
         """One row per file, with its whole ``file_text``. Unlike :meth:`lines`, it needs each file to fit in a task."""
         return self._as_files(self._scan("text", wholetext=True), "value")
 
-    def stream_files(self) -> DataFrame:
+    def stream_files(self, files_per_batch: int | None = None) -> DataFrame:
         """The :meth:`files` that are or will be in the folder, as a stream."""
-        texts = self._spark.readStream.text(self._root, wholetext=True, recursiveFileLookup=True)
-        return self._as_files(texts, "value")
+        reader = self._spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._as_files(reader.text(self._root, wholetext=True, recursiveFileLookup=True), "value")
 
     def _split_among_tasks(self, scan: DataFrame) -> DataFrame:
         """The records of a line-by-line scan. A first pass finds each file's header, which is then joined to them."""

@@ -25,6 +25,7 @@ PARALLEL_MOVES = 8
 Partition = tuple[str | int | None, ...]
 
 _FILES, _DECIDED, _DONE = "_changes/files", "_changes/decided", "_changes/done"
+_COMPACTED = "compacted"
 
 
 class PartitionedFolder:
@@ -83,15 +84,21 @@ class PartitionedFolder:
         ``rows`` may be derived from this folder. Other partitions aren't touched.
         """
         self._require_settled()
-        attempt = self._stage(rows)
-        targets = {*self._directories(f"{_FILES}/{attempt}/new").values(), *map(tuple, partitions)}
-        replaced = [directory for directory, partition in self._directories().items() if partition in targets]
-        self._commit(unique_name("rewrite"), attempt, replaced)
+        self._replace_with(self._stage(rows), partitions)
 
-    def compact(self, partitions: Collection[Partition] | None = None) -> None:
-        """Rewrite all or the given partitions into few files, keeping rows that are equal in every column once."""
+    def compact(self) -> None:
+        """Rewrite partitions into few files, keeping rows that are equal in every column once.
+
+        A partition that has got no file since it was last compacted is neither read nor written.
+        """
         self.recover()
-        self.replace_partitions(self.read(partitions).distinct())
+        grown = {
+            partition
+            for directory, partition in self._directories().items()
+            if not all(name.startswith(_COMPACTED) for name in self._folder.names(directory))
+        }
+        if grown:
+            self._replace_with(self._stage(self.read(grown).distinct(), _COMPACTED), grown)
 
     def recover(self) -> None:
         """Complete any change that was stopped while its files were being moved."""
@@ -136,12 +143,17 @@ class PartitionedFolder:
     def _write(self, rows: DataFrame, location: str) -> None:
         rows.write.parquet(location, mode="append", partitionBy=self.partition_columns, compression="snappy")
 
-    def _stage(self, rows: DataFrame) -> str:
-        attempt = unique_name("attempt")
+    def _stage(self, rows: DataFrame, label: str = "attempt") -> str:
+        attempt = unique_name(label)
         # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
         self._write(rows.hint("rebalance", *self.partition_columns), self._folder.locate(f"{_FILES}/{attempt}/new"))
         return attempt
 
+    def _replace_with(self, attempt: str, partitions: Collection[Partition]) -> None:
+        targets = {*self._directories(f"{_FILES}/{attempt}/new").values(), *map(tuple, partitions)}
+        replaced = [directory for directory, partition in self._directories().items() if partition in targets]
+        self._commit(unique_name("rewrite"), attempt, replaced)
+
     def _commit(self, change: str, attempt: str, replaced: list[str]) -> None:
         self._folder.write_text(f"{_DECIDED}/{change}", json.dumps({"attempt": attempt, "replaced": replaced}))
         self.recover()

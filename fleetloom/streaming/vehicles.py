@@ -22,7 +22,8 @@ from fleetloom.vehicles.staging import conform_records
 def maintain_staging(records: DataFrame, staging: SnapshotTable, progress: Progress) -> None:
     """Keep the latest conformed record per vehicle. Its date parts and id are stored too, to judge later ones by."""
     key = [VEHICLES.key]
-    upsert_batches(conform_records(records), staging, progress, key, lambda rows: keep_latest(rows, key, RECENCY))
+    latest = partial(keep_latest, keys=key, order=RECENCY)
+    upsert_batches(records, staging, progress, key, combine=latest, prepare=conform_records)
 
 
 def emit_new_versions(records: DataFrame, events: SnapshotTable, progress: Progress) -> None:

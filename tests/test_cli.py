@@ -119,8 +119,10 @@ def test_drop_files_are_checked_and_streamed_where_they_lie(spark, tmp_path, run
     assert bag(manifest.read().select("copy_of", "status")) == bag([(None, "ok"), (f"{MARCH}/sent.csv", "undated")])
     assert bag(quarantine.read().drop("file_path")) == bag([(3, "V2", "too_few_fields")] * 2)
 
-    run(f"stream mapping --source {drop} --target {tmp_path}/mapping --progress {tmp_path}/progress")
-    mapping = SnapshotTable(spark, f"{tmp_path}/mapping").read().where("vendor_station_id = 'V1'")
+    stored = SnapshotTable(spark, f"{tmp_path}/mapping")
+    run(f"stream mapping --source {drop} --target {stored} --progress {tmp_path}/progress --files-per-batch 1")
+    assert stored.versions() == [1, 2]
+    mapping = stored.read().where("vendor_station_id = 'V1'")
     arrivals = datetime(2027, 1, 15, 8), datetime(2027, 1, 15, 8, 0, 1)
     assert mapping.collect() == [("V1", "1", "2026", "03", "01", *arrivals, 2)]
 

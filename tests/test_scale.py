@@ -11,7 +11,7 @@ from fleetloom.operators import scd
 from fleetloom.operators.intervals import as_of_join
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
-from fleetloom.operators.ordered import previous, scan_in_order
+from fleetloom.operators.ordered import number_rows, previous, running_sum, scan_in_order
 from fleetloom.operators.skew import join_salted
 from fleetloom.sources.drop_files import field, split_records
 from fleetloom.stations.dataset import DROP_FILES
@@ -96,6 +96,17 @@ def test_the_rows_of_a_hot_key_are_scanned_by_many_tasks(spark, skewed):
         assert largest_share(scanned.where("before IS NOT NULL")) < 0.1
 
 
+def test_numbers_stay_right_when_all_shuffle_output_is_lost_as_with_an_executor(spark, skewed):
+    numbered = number_rows(skewed, ["id"], "number")
+    scanned = scan_in_order(numbered, "key", ["id"], {"place": running_sum(F.lit(1))})
+    checks = (F.expr("number = id + 1"), F.expr("key = 0 AND id > 4 AND place = id / 3 + 4"))
+    right = scanned.agg(*map(F.count_if, checks))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        assert right.collect() == [(240_000, 79_998)]
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def test_many_events_and_many_overlapping_intervals_of_one_key_are_not_paired(spark):
     size = 100_000
     events = spark.range(2 * size).selectExpr("id", "'pool' AS key", "id AS time")

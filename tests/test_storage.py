@@ -180,6 +180,16 @@ def test_compaction_leaves_one_file_per_small_partition_and_keeps_undeclared_col
     assert len(data_files(tmp_path)) == 2
 
 
+def test_compaction_rewrites_only_the_partitions_that_have_grown_since_the_last(spark, tmp_path):
+    folder = day_folder(spark, tmp_path, [(1, "01"), (2, "02")])
+    folder.compact()
+    compacted = data_files(tmp_path)
+    folder.append(table(spark, DAYS, [(2, "02")]))
+    folder.compact()
+    assert bag(folder.read()) == bag([(1, "01"), (2, "02")])
+    assert [Path(file).parent.name for file in compacted & data_files(tmp_path)] == ["day=01"]
+
+
 @pytest.mark.parametrize("halfway", [False, True])
 @pytest.mark.parametrize("moves", range(6))
 def test_a_rewrite_stopped_at_any_move_is_either_absent_or_completed(spark, tmp_path, monkeypatch, moves, halfway):
