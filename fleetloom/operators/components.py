@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.storage.workspace import materialize
+from fleetloom.storage.workspace import iterate, materialize
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -21,11 +21,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     linked = memberships.where("link IS NOT NULL")
     hubs = linked.groupBy("link").agg(F.min("member").alias("low"))
     edges = join_null_safe(linked, hubs, ["link"]).selectExpr("member AS high", "low").where("high <> low")
-
-    settled = False
-    while not settled:
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
-        settled = _is_star_forest(edges)
+    edges = iterate(_contract(edges), _contract, is_star_forest, "edges")
 
     # Each link is counted once, for the least member that has it.
     tallies = memberships.selectExpr("member", "0 AS links").union(hubs.selectExpr("low", "1"))
@@ -36,13 +32,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return join_null_safe(labelled.select("member", "component"), sizes, ["component"])
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(large_star(edges)).distinct()
+
+
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add the ``least`` of the smaller neighbours of the node at this end; null if it has none."""
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min(edges["low"]).alias("least"))
     return join_null_safe(edges, least, [end], "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours on to its least one."""
     return _with_least_neighbour(edges, "low").selectExpr("high", "coalesce(least, low) AS low")
 
@@ -52,7 +52,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _with_least_neighbour(edges, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points to another has no further edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
     nodes = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("degree"))

@@ -3,14 +3,19 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.session import overridden
 from fleetloom.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a stored step again, so they needn't wait for a garbage collection.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,13 +69,32 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         scratch.discard()
 
 
+@contextmanager
+def intermediates() -> Iterator[Store]:
+    """A function like :func:`materialize`, whose results are all removed when the block ends."""
+    with ExitStack() as steps:
+        yield lambda rows, label: steps.enter_context(materialized(rows, label))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Callable[[DataFrame], bool], label: str
+) -> DataFrame:
+    """Store ``rows``, and apply ``step`` to them until they are ``settled``. Each pass frees the one before."""
+    current = _Scratch(rows, label)
+    while not settled(current.rows):
+        previous, current = current, _Scratch(step(current.rows), label)
+        previous.discard()
+    return current.rows
+
+
 class _Scratch(Folder):
     """Rows in a folder made for them here. It is the only kind of folder that the library ever removes."""
 
     def __init__(self, rows: DataFrame, label: str) -> None:
         spark = rows.sparkSession
         super().__init__(spark, new_folder(spark, label))
-        rows.write.parquet(self.uri, mode="errorifexists")
+        with overridden(spark, DROP_SHUFFLES):
+            rows.write.parquet(self.uri, mode="errorifexists")
         self._fs.deleteOnExit(self._path())
         self.rows = spark.read.schema(rows.schema).parquet(self.uri)
 

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from fleetloom.session import build_session
+from fleetloom.session import build_session, overridden
 from tests.odd_tables import write_empty_dataset, write_odd_dataset
-from tests.support import UNUSUAL_SETTINGS, settings
+from tests.support import UNUSUAL_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -58,5 +58,5 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def unusual_session(spark):
-    with settings(spark, UNUSUAL_SETTINGS):
+    with overridden(spark, UNUSUAL_SETTINGS):
         yield spark

@@ -26,8 +26,9 @@ from fleetloom.operators.ordered import (
 from fleetloom.operators.sessions import merge_spans, to_spans
 from fleetloom.operators.skew import hot_keys, join_salted
 from fleetloom.operators.spelling import most_frequent_neighbour
+from fleetloom.session import overridden
 from fleetloom.sources.parquet import SchemaConflict
-from tests.support import bag, settings, table
+from tests.support import bag, table
 
 FIELDS = [Field("companyId", "company_id", Kind.STRING), Field("co2", "co2", Kind.INT), Field("size", "size", Kind.INT)]
 
@@ -126,7 +127,7 @@ def test_salting_does_not_change_a_join(unusual_session, how):
 
 def test_rows_are_numbered_across_many_partitions(spark):
     values = random.Random(3).sample(range(10_000), 500)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(table(spark, "value int", [(None,), *zip(values)]), ["value"], "number", after=10)
         assert bag(numbered) == bag((value, number) for number, value in enumerate([None, *sorted(values)], 11))
 

@@ -13,19 +13,20 @@ from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
 from fleetloom.operators.ordered import number_rows, previous, running_sum, scan_in_order
 from fleetloom.operators.skew import join_salted
+from fleetloom.session import overridden
 from fleetloom.sources.drop_files import field, split_records
 from fleetloom.stations.dataset import DROP_FILES
 from fleetloom.vehicles import deliveries
 from fleetloom.vehicles.dataset import LANDING, STAGING
 from fleetloom.vehicles.schema import RECENCY, landing_folder
 from fleetloom.vehicles.staging import conform_records, delivered_records
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 
 @pytest.fixture(autouse=True)
 def nothing_counts_as_small(spark):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with overridden(spark, large):
         yield
 
 
@@ -54,7 +55,7 @@ def test_the_merge_takes_two_equi_joins_and_shuffles_only_keys_and_dates_of_clos
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, odd_data):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(deliveries.monthly_distance(LANDING.read(spark, odd_data)))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", read)) == {"companyid", "code", "lastodometer", *RECENCY}
@@ -79,19 +80,19 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, skewed):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         "spark.sql.shuffle.partitions": "32",
     }
-    with settings(spark, sizes_of_a_small_test):
+    with overridden(spark, sizes_of_a_small_test):
         joined = join_null_safe(skewed, skewed.groupBy("key").count(), ["key"], "left")
         assert "skew=true" in executed_plan(joined.agg(F.max(F.col("id") + F.col("count"))))
 
 
 def test_copies_of_one_row_are_joined_by_many_tasks(spark, skewed):
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "32"}):
         copies = skewed.select("key")
         assert largest_share(join_salted(copies, copies.distinct(), ["key"])) < 0.1
 
 
 def test_the_rows_of_a_hot_key_are_scanned_by_many_tasks(spark, skewed):
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "32"}):
         scanned = scan_in_order(skewed, "key", ["id"], {"before": previous("id")})
         assert largest_share(scanned.where("before IS NOT NULL")) < 0.1
 

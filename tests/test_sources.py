@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from fleetloom.functions.paths import percent_decode
+from fleetloom.session import overridden
 from fleetloom.sources import bookmark
 from fleetloom.sources.bookmark import Bookmark
 from fleetloom.sources.catalog import crawl
@@ -17,7 +18,7 @@ from fleetloom.stations.dataset import new_drop_folder
 from fleetloom.stations.schema import DETAILS, PAIR
 from fleetloom.stations.sql import STATION_DROP_READ
 from fleetloom.storage.workspace import unique_name
-from tests.support import assert_matches_sql, bag, settings, table, write_files
+from tests.support import assert_matches_sql, bag, table, write_files
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -45,7 +46,7 @@ def test_compressed_files_are_read_and_hidden_ones_are_not(spark, tmp_path):
 def test_files_that_are_split_among_tasks_give_the_same_records(spark, odd_data, whole_file_bytes):
     path = new_drop_folder(spark, odd_data)
     whole = DropFolder(spark, path).lines().toJSON().collect()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
         folder = DropFolder(spark, path, whole_file_bytes=whole_file_bytes)
         records = folder.records([*PAIR, *DETAILS, "remark"])
         records = records.withColumn("file_path", percent_decode(records["file_path"]))
@@ -62,7 +63,7 @@ def test_a_file_in_another_encoding_does_not_fail_the_read(spark, tmp_path, whol
 
 def test_a_split_file_whose_header_comes_too_late_fails_instead_of_losing_its_records(spark, tmp_path):
     folder = DropFolder(spark, write_files(tmp_path, {"a.csv": "\n" * 500 + "id\n1"}), whole_file_bytes=0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}), pytest.raises(Exception, match="no header"):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}), pytest.raises(Exception, match="no header"):
         folder.records(["id"]).collect()
 
 
