@@ -18,6 +18,9 @@ from fleetloom.operators.ordered import number_rows
 from fleetloom.session import shuffle_partitions
 from fleetloom.storage.workspace import materialize
 
+# The knapsack's table has a few bytes for each token of its reserve.
+MAX_RESERVE = 1 << 21
+
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``: the values of ``cycle`` in turn, by code point order, the null source last."""
@@ -82,7 +85,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     """How many of the ``counts`` documents of each positive length to take, for a total nearest to ``budget``.
 
     The knapsack starts with a reserve of twice the greatest length. Where that gives no exact fit it is tried with
-    larger ones, the last so large that it can trade any two lengths for each other.
+    larger ones, up to the whole budget or ``MAX_RESERVE``. The total is never off by more than half a document.
     """
     step = np.gcd.reduce(lengths)
     lengths, budget = lengths // step, budget / step
@@ -93,7 +96,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
         share = max(budget - reserve, 0) / (lengths @ counts)
         bulk = np.diff(np.floor(np.cumsum(counts) * share + offset), prepend=0).astype(np.int64).clip(0, counts)
         quotas = bulk + _knapsack(lengths, counts - bulk, budget - lengths @ bulk, random)
-        if lengths @ quotas == round(budget) or reserve >= min(budget, longest**2):
+        if lengths @ quotas == round(budget) or reserve >= min(budget, MAX_RESERVE):
             return quotas
         reserve *= 4
 
