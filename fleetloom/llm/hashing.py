@@ -33,9 +33,10 @@ def first_places(counts: np.ndarray) -> np.ndarray:
 
 def run_heads(values: np.ndarray) -> np.ndarray:
     """Marks the values, or the rows of a matrix, that differ from the one before."""
-    heads = np.ones(len(values), bool)
-    changed = values[1:] != values[:-1]
-    heads[1:] = changed if values.ndim == 1 else changed.any(axis=1)
+    heads = np.zeros(len(values), bool)
+    heads[:1] = True
+    for column in np.atleast_2d(values.T):
+        heads[1:] |= column[1:] != column[:-1]
     return heads
 
 
@@ -49,12 +50,6 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(digests, "<u8").reshape(-1, 2).T.take(coded.indices, axis=1), counts
 
 
-def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points, and their number per text."""
-    points = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-    return points.astype(np.uint64), pc.utf8_length(texts).to_numpy().astype(np.int64)
-
-
 def windows(tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each run of ``width`` tokens within a text, and the runs per text.
 
@@ -69,9 +64,25 @@ def windows(tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndar
     return tokens.take(ranges(first_places(counts), per_text), axis=-1), per_text
 
 
-def shingles(tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`windows`, but a text with fewer tokens, though not none, is one shingle."""
+def padded(tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill up the texts with fewer than ``width`` tokens, though not none, so that each makes one window."""
     missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     if missing.any():
-        tokens = np.insert(tokens, np.repeat(np.cumsum(counts), missing), GOLDEN)
-    return windows(tokens, counts + missing, width)
+        tokens = np.insert(tokens, np.repeat(np.cumsum(counts), missing), np.iinfo(tokens.dtype).max)
+    return tokens, counts + missing
+
+
+def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of the :func:`padded` character windows of non-empty texts, and where each text's hashes begin.
+
+    The places of windows that would cross into the next text repeat the first hash, which leaves the set as it is.
+    """
+    points = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+    points, counts = padded(points, pc.utf8_length(texts).to_numpy(), width)
+    hashes, starts = np.zeros_like(points), first_places(counts)
+    for shift in range(width):
+        hashes[: len(points) - shift] += points[shift:]
+        hashes *= GOLDEN.astype(np.uint32)
+    hashes ^= hashes >> np.uint32(15)
+    hashes[(starts + counts)[:, None] - np.arange(1, width)] = hashes[starts, None]
+    return hashes, starts

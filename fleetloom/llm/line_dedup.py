@@ -7,6 +7,8 @@ another, for exact verification, and a distributed union-find closes the confirm
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.llm import hashing
-from fleetloom.llm.corpus import WORD, let, one_per_id, whole_text, with_joined_results
+from fleetloom.llm.corpus import let, one_per_id, with_joined_results
 from fleetloom.llm.linking import BLOCK_BYTES, Similarity, link_groups
 from fleetloom.llm.packets import sharing_a_key
 from fleetloom.llm.tasks import slices
@@ -25,6 +27,7 @@ from fleetloom.storage.workspace import Store, intermediates, materialize
 
 # Signatures are computed over so much text at a time that its hashes stay in the processor's cache.
 CACHED_BYTES = 96 << 10
+MARGIN = " \t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,17 @@ class Banding:
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """For each of these non-empty lines, one hash per band of its signature."""
-        hashes, counts = hashing.shingles(*hashing.characters(lines), self.shingle_characters)
-        hashes, starts = (hashes * hashing.GOLDEN >> np.uint64(32)).astype(np.uint32), hashing.first_places(counts)
-        # Multiplying by an odd number permutes the 32-bit values.
-        seeds = hashing.scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64) * hashing.GOLDEN)
-        signature, permuted = np.empty((len(seeds), len(lines)), np.uint32), np.empty_like(hashes)
-        for multiplier, least in zip(seeds.astype(np.uint32) | np.uint32(1), signature):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=least)
+        hashes, starts = hashing.character_shingles(lines, self.shingle_characters)
+        size = self.bands * self.rows
+        seeds = hashing.scramble(np.arange(1, size + 1, dtype=np.uint64) * hashing.GOLDEN)
+        # Multiplying by an odd number permutes the hashes. A permutation's greatest value is the least of its reverse,
+        # so each gives two values of the signature (Ji et al. 2013).
+        extremes = np.empty(((size + 1) // 2, 2, len(lines)), np.uint32)
+        for multiplier, (least, greatest) in zip(seeds.astype(np.uint32) | np.uint32(1), extremes):
+            hashes *= multiplier
+            np.minimum.reduceat(hashes, starts, out=least)
+            np.maximum.reduceat(hashes, starts, out=greatest)
+        signature = extremes.reshape(-1, len(lines))[:size]
         keys = seeds[: self.bands, None]
         for values in signature.reshape(self.rows, self.bands, -1):
             keys = hashing.scramble(keys * hashing.GOLDEN + values)
@@ -101,11 +108,13 @@ def dedupe_lines(docs: DataFrame, method: Banding = Banding(), block_bytes: int
 
 
 def _split() -> Column:
-    return F.split(whole_text(), "\n")
+    return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    # Trimming given characters walks the whole line, so it is kept for the few lines that need it.
+    untidy = reduce(or_, map(line.endswith, MARGIN), F.ascii(line) <= ord(" "))
+    return F.when(untidy, F.btrim(line, F.lit(MARGIN))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -145,4 +154,5 @@ def _rebuilt(lines: Column) -> Column:
             (filled - F.size(kept)).alias("n_removed"),
         )
 
-    return let(F.array_compact(F.transform(lines, lambda line, position: F.when(~line.rlike(WORD), position))), assembled)
+    blanks = F.transform(lines, lambda line, position: F.when(_trimmed(line) == "", position))
+    return let(F.array_compact(blanks), assembled)

@@ -9,7 +9,7 @@ the rest of the group, so no link is lost however large the group is.
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import combinations, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,10 @@ MEMBER_BYTES = 2048
 # Random tiles need only overlap, so they are smaller than the blocks whose size decides how often a text is shipped.
 RANDOM_TILES_PER_BLOCK = 4
 MATRIX_CELLS = 1 << 21
+# Up to this size, intersecting sets is quicker than setting up matrices. The result is the same.
+FEW_MEMBERS = 16
+
+Link = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -41,13 +45,25 @@ class Similarity:
     threshold: float
     plausible: Callable[[Sequence[bytes]], np.ndarray] | None = None
 
-    def links(self, tile: Iterable[tuple[int, str, bytes | None]]) -> Iterator[tuple[int, int]]:
+    def links(self, tile: Iterable[tuple[int, str, bytes | None]]) -> Iterator[Link]:
         """Links that join the components of a tile's members, each given as its root so far, text and sketch."""
         roots, texts, sketches = zip(*tile)
+        wanted = self.plausible(sketches) if self.plausible else np.ones((len(roots), len(roots)), bool)
+        verify = self._pair_by_pair if len(roots) <= FEW_MEMBERS else self._all_at_once
+        return verify(roots, texts, wanted)
+
+    def _pair_by_pair(self, roots: Sequence[int], texts: Sequence[str], wanted: np.ndarray) -> Iterator[Link]:
+        sets = [set(self.shingles(text)) for text in texts]
+        for one, other in combinations(range(len(sets)), 2):
+            if roots[one] != roots[other] and wanted[one, other]:
+                shared = len(sets[one] & sets[other])
+                if shared / (len(sets[one]) + len(sets[other]) - shared) >= self.threshold:
+                    yield roots[other], roots[one]
+                    roots = [roots[one] if root == roots[other] else root for root in roots]
+
+    def _all_at_once(self, roots: Sequence[int], texts: Sequence[str], wanted: np.ndarray) -> Iterator[Link]:
         roots = np.array(roots)
-        wanted = roots[:, None] != roots
-        if self.plausible:
-            wanted &= self.plausible(sketches)
+        wanted &= roots[:, None] != roots
         if not len(active := np.flatnonzero(wanted.any(axis=1))):
             return
         number = defaultdict(count().__next__).__getitem__

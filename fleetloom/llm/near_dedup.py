@@ -64,7 +64,7 @@ class BottomK:
         """
         for batch in batches:
             words, counts = hashing.words(pc.ascii_lower(batch["text"]))
-            hashes, counts = hashing.shingles(words[0], counts, self.shingle_words)
+            hashes, counts = hashing.windows(*hashing.padded(words[0], counts, self.shingle_words), self.shingle_words)
             ordered = map(np.sort, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
             sets = [values[hashing.run_heads(values)] for values in ordered]
             sizes = np.array([len(values) for values in sets])

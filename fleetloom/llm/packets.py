@@ -86,12 +86,12 @@ def sharing_a_key(
         records, heads, shared = _by_key(records_of(batch), len(keys))
         home = shard_of(records[:, 0], shards)
         salt = int(np.bitwise_xor.reduce(records, axis=None)) % shards
-        yield pack(home[heads], records[heads])
-        yield pack((home[shared] + salt) % shards, records[shared])
+        yield pack(home[heads], records.compress(heads, axis=0))
+        yield pack((home[shared] + salt) % shards, records.compress(shared, axis=0))
 
     def receive(packets: pa.Table) -> pa.Table:
         records, _, shared = _by_key(unpack(packets, np.int64).reshape(-1, len(names)), len(keys))
-        return pa.table(dict(zip(names, np.ascontiguousarray(records[shared].T))))
+        return pa.table(dict(zip(names, np.ascontiguousarray(records.compress(shared, axis=0).T))))
 
     return exchange(rows, send, receive, ", ".join(f"{name} long" for name in names))
 
@@ -103,7 +103,7 @@ def _by_key(records: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np
     if any((run_heads(records[:, column]) & ~heads).any() for column in range(1, width)):
         records = records.take(np.lexsort(records[:, :width].T[::-1]), axis=0)
         heads = run_heads(records[:, :width])
-    run = np.cumsum(heads) - 1
-    differing = np.zeros(len(records), bool)
+    run = np.cumsum(heads, dtype=np.int32)
+    differing = np.zeros(len(records) + 1, bool)
     differing[run[run_heads(records) & ~heads]] = True
-    return records, heads, differing[run]
+    return records, heads, differing.take(run)

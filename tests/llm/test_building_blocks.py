@@ -32,7 +32,7 @@ def test_a_step_cannot_touch_columns_other_than_the_text(spark):
 def test_shingle_hashes_are_equal_exactly_where_the_words_are():
     texts = ["a b c a b c", " \ta\r\nb\x0bc\x0c", "", "a b", "a\xa0b c", "b a", "a b"]
     tokens, counts = hashing.words(pa.array(texts))
-    hashes, counts = hashing.shingles(tokens[0], counts, 3)
+    hashes, counts = hashing.windows(*hashing.padded(tokens[0], counts, 3), 3)
     expected = ["abc", "bca", "cab", "abc", "abc", "ab", "a_b c", "ba", "ab"]
     assert counts.tolist() == [4, 1, 0, 1, 1, 1, 1]
     assert [hashes.tolist().index(value) for value in hashes] == [expected.index(value) for value in expected]
