@@ -1,6 +1,8 @@
 """Jobs that load the stored vehicle dimension. Each takes effect as one change, or not at all."""
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import require_unique
 from fleetloom.operators.ordered import number_rows
 from fleetloom.results import DONE, SKIPPED, JobResult
-from fleetloom.storage.refresh import Target, refresh
-from fleetloom.storage.snapshot import SnapshotTable
+from fleetloom.storage.refresh import Target
+from fleetloom.storage.snapshot import Notes, SnapshotTable, Transform
 from fleetloom.vehicles.schema import STAGING_SCHEMA
 from fleetloom.vehicles.staging import delivered_records, stage_each_delivery
 from fleetloom.vehicles.validation import split_by_rules
@@ -20,13 +22,12 @@ from fleetloom.vehicles.validation import split_by_rules
 log = logging.getLogger(__name__)
 
 
-def merge_staging(staging: SnapshotTable, dimension: SnapshotTable) -> JobResult:
+def merge_staging(staging: SnapshotTable, dimension: SnapshotTable, notes: Notes | None = None) -> JobResult:
     """Close changed versions, overwrite unchanged ones and insert new ones. A missing dimension is created.
 
-    Only the files that hold current rows are rewritten. The closed rows among them move to files of their own, which
-    later merges leave alone, so a merge writes as much as the fleet is large, however long its history has grown.
+    ``notes`` are stored with the dimension in the same change.
     """
-    return _merge(staging.read_or_empty(STAGING_SCHEMA), dimension)
+    return _merge(staging.read_or_empty(STAGING_SCHEMA), dimension, notes)
 
 
 def merge_valid_rows(staging: SnapshotTable, dimension: SnapshotTable, quarantine: Target) -> JobResult:
@@ -36,26 +37,19 @@ def merge_valid_rows(staging: SnapshotTable, dimension: SnapshotTable, quarantin
     return _merge(sound, dimension)
 
 
-def catch_up(landing: DataFrame, dimension: SnapshotTable) -> JobResult:
-    """Merge, in date order, each delivery dated after the day of the dimension's last load.
-
-    After a pause, staging would hold only each vehicle's latest record, and the versions in between would be missed.
-    """
-    stored, pending = read_versions(dimension), delivered_records(landing)
-    last_day = stored.agg(F.max(VEHICLES.loaded).cast("date").cast("string")).first()[0]
-    if last_day is not None:
-        pending = pending.where(F.col("delivery_date") > F.lit(last_day).cast("date"))
-    if pending.isEmpty():
-        log.info("no delivery is dated after %s; %s stays as it is", last_day, dimension)
-        return JobResult(SKIPPED, rows_read=0)
-    dimension.replace(replay.catch_up(stored, stage_each_delivery(pending), VEHICLES, "delivery_date"))
-    return JobResult(DONE)
+def merge_tracked(staged: DataFrame, dimension: SnapshotTable, tracked: Sequence[str], load_time: datetime) -> None:
+    """Merge with history kept only for the ``tracked`` columns; versions change over at ``load_time``."""
+    kept = [VEHICLES.loaded]
+    rewrite_live(dimension, lambda rows: scd.merge_tracked(rows, staged, VEHICLES.key, tracked, load_time, kept))
 
 
 def rebuild(landing: DataFrame, dimension: SnapshotTable) -> JobResult:
     """Replace the dimension with what merging every delivery in date order would give, unless there is none."""
     delivered = delivered_records(landing)
-    return refresh(dimension, replay.replay(stage_each_delivery(delivered), VEHICLES, "delivery_date"), delivered)
+    if delivered.isEmpty():
+        return JobResult(SKIPPED, rows_read=0)
+    rewrite_all(dimension, replay.replay(stage_each_delivery(delivered), VEHICLES, "delivery_date"))
+    return JobResult(DONE)
 
 
 def extend_key_map(versions: DataFrame, key_map: SnapshotTable) -> int:
@@ -77,15 +71,32 @@ def read_versions(dimension: SnapshotTable) -> DataFrame:
     return dimension.read_or_empty(DIMENSION_SCHEMA).to(DIMENSION_SCHEMA)
 
 
-def _merge(staged: DataFrame, dimension: SnapshotTable) -> JobResult:
+def rewrite_all(dimension: SnapshotTable, rows: DataFrame) -> None:
+    """Replace the dimension. Live and closed rows never share a file, which keeps :func:`rewrite_live` cheap."""
+    dimension.replace(rows, apart=scd.is_live(VEHICLES.key))
+
+
+def rewrite_live(
+    dimension: SnapshotTable, change: Transform, whole_keys: DataFrame | None = None, notes: Notes | None = None
+) -> None:
+    """Apply ``change`` to the files with live rows, and to those with any version of a vehicle in ``whole_keys``.
+
+    Without such vehicles, a change writes as much as the fleet is large, however long its history has grown.
+    """
+    is_live = scd.is_live(VEHICLES.key)
+
+    def affected(stored: DataFrame) -> DataFrame:
+        live = stored.where(is_live)
+        return live if whole_keys is None else live.unionByName(stored.join(whole_keys, VEHICLES.key, "left_semi"))
+
+    dimension.rewrite(affected, lambda stored: change(stored.to(DIMENSION_SCHEMA)), DIMENSION_SCHEMA, is_live, notes)
+
+
+def _merge(staged: DataFrame, dimension: SnapshotTable, notes: Notes | None = None) -> JobResult:
     log.info("merge into %s started", dimension)
     rows = require_unique(staged, [VEHICLES.key])
     if rows:
         all_versions = read_versions(dimension)
-        dimension.rewrite(
-            affected=lambda stored: stored.where(scd.is_live(VEHICLES.key)),
-            change=lambda stored: scd.merge(stored.to(DIMENSION_SCHEMA), staged, VEHICLES, known=all_versions),
-            if_missing=DIMENSION_SCHEMA,
-        )
+        rewrite_live(dimension, lambda stored: scd.merge(stored, staged, VEHICLES, known=all_versions), notes=notes)
     log.info("merge of %d staged rows into %s finished", rows, dimension)
     return JobResult(DONE if rows else SKIPPED, rows)

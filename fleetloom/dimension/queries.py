@@ -6,15 +6,17 @@ starts as the data set's dimension and is returned as read back.
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.dimension import load, reports, upkeep
+from fleetloom.dimension.catch_up import catch_up
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.dimension.schema import KEY_MAP_SCHEMA, VEHICLES
 from fleetloom.operators import scd, timeline
-from fleetloom.results import SKIPPED
+from fleetloom.operators.joins import join_null_safe
 from fleetloom.storage.snapshot import new_table, store
 from fleetloom.vehicles.dataset import LANDING, STAGING
 
@@ -48,7 +50,8 @@ def dimension_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a downstream copy of the dimension up to date from the change feed alone, without a full reload."""
     replica, changes = DIMENSION.as_target(spark, data_dir), dimension_change_feed(spark, data_dir)
-    replica.update(changes, VEHICLES.version, lambda stored: scd.apply_change_feed(stored, changes, VEHICLES))
+    apply = partial(scd.apply_change_feed, changes=changes, spec=VEHICLES)
+    replica.update(changes, VEHICLES.version, apply, apart=scd.is_live(VEHICLES.key))
     return replica.read()
 
 
@@ -65,17 +68,18 @@ def dimension_merge_tracked_attributes(
     load_time: datetime = datetime(2026, 11, 8),
 ) -> DataFrame:
     """Merge staging with history kept only for the ``tracked`` business columns."""
-    dimension, staged = DIMENSION.as_target(spark, data_dir), STAGING.read(spark, data_dir)
-    dimension.replace(scd.merge_tracked(dimension.read(), staged, VEHICLES.key, tracked, load_time, [VEHICLES.loaded]))
+    dimension = DIMENSION.as_target(spark, data_dir)
+    load.merge_tracked(STAGING.read(spark, data_dir), dimension, tracked, load_time)
     return dimension.read()
 
 
 def dimension_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire the vehicles that staging no longer holds, which the regular merge leaves open forever."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    if upkeep.retire_missing(STAGING.read(spark, data_dir), dimension).status == SKIPPED:
-        return dimension.read().withColumn("retired", F.lit(False))
-    return dimension.read()
+    was_live = dimension.read().where(scd.is_live(VEHICLES.key)).select(*VEHICLES.version, F.lit(True).alias("retired"))
+    upkeep.retire_missing(STAGING.read(spark, data_dir), dimension)
+    compared = join_null_safe(dimension.read(), was_live, VEHICLES.version, "left")
+    return compared.withColumn("retired", F.col("retired").isNotNull() & ~F.col("is_current"))
 
 
 def dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +90,9 @@ def dimension_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every delivery since the dimension's last load in date order, so that a pause loses no version."""
+    """Merge each delivery since the last merged one and fit in late rows of others, so a pause loses no version."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    load.catch_up(LANDING.read(spark, data_dir), dimension)
+    catch_up(LANDING.read(spark, data_dir), dimension)
     return dimension.read()
 
 

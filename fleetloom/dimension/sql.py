@@ -131,16 +131,35 @@ QUALIFY row_number() OVER (PARTITION BY d.vehicle_key, d.last_modified_date ORDE
 """
 
 DIMENSION_CATCH_UP = f"""
-WITH loads AS (
-    SELECT {CONFORMED}, {DELIVERY_DATE} AS day FROM vehicle_landing
-    WHERE day > (SELECT coalesce(max(ingest_timestamp)::DATE, '-infinity') FROM vehicle_dimension)
+WITH dated AS (
+    SELECT {CONFORMED}, record_id, {DELIVERY_DATE} AS day,
+           (SELECT max(d.ingest_timestamp) FROM vehicle_dimension d) AS last_load
+    FROM vehicle_landing WHERE day IS NOT NULL
+),
+merged_to AS (
+    SELECT coalesce(max(day), '-infinity') FROM dated WHERE ingest_timestamp <= last_load AND day <= last_load
+),
+loads AS (
+    SELECT * EXCLUDE (record_id, last_load) FROM dated WHERE day > (FROM merged_to)
     QUALIFY row_number() OVER (PARTITION BY vehicle_key, day ORDER BY record_id DESC) = 1
 ),
+late AS (
+    SELECT * EXCLUDE (record_id, last_load, day), {VALID_FROM} AS valid_from FROM dated s
+    WHERE day <= (FROM merged_to) AND (ingest_timestamp <= last_load) IS NOT TRUE AND vehicle_key IS NOT NULL
+      AND NOT EXISTS (FROM vehicle_dimension d WHERE {_SAME_KEY} AND {_SAME_DATE})
+    QUALIFY row_number() OVER (PARTITION BY vehicle_key, last_modified_date ORDER BY record_id DESC) = 1
+),
+spliced AS (
+    FROM vehicle_dimension ANTI JOIN late USING (vehicle_key)
+    UNION ALL BY NAME
+    SELECT * REPLACE (lead(valid_from, 1, {OPEN_END}) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current)
+    FROM (FROM vehicle_dimension SEMI JOIN late USING (vehicle_key) UNION ALL BY NAME FROM late) WINDOW w AS {_IN_ORDER}
+),
 versions AS (
-    SELECT *, DATE '-infinity' AS day FROM vehicle_dimension
+    SELECT *, DATE '-infinity' AS day FROM spliced
     UNION ALL BY NAME
     SELECT *, {VALID_FROM} AS valid_from, {OPEN_END} AS valid_to, true AS is_current
-    FROM loads s WHERE NOT EXISTS (FROM vehicle_dimension d WHERE {_SAME_KEY} AND {_SAME_DATE})
+    FROM loads s WHERE NOT EXISTS (FROM spliced d WHERE {_SAME_KEY} AND {_SAME_DATE})
     QUALIFY row_number() OVER (PARTITION BY vehicle_key, last_modified_date ORDER BY day) = 1
 ),
 lives AS (

@@ -1,6 +1,7 @@
 """Jobs that correct the stored dimension's history. Each takes effect as one change, or not at all.
 
-Each leaves a column on the table version that it writes, which marks what it did. The next job drops that column.
+Those that rewrite all of it leave one of the ``MARKS`` on the table version that they write, which says what they did.
+The next job drops that column, and so does an export.
 """
 
 import logging
@@ -10,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.dimension.load import read_versions
+from fleetloom.dimension.load import read_versions, rewrite_all, rewrite_live
 from fleetloom.dimension.schema import VEHICLES
 from fleetloom.operators import scd, timeline
 from fleetloom.operators.latest import keep_latest
@@ -22,6 +23,8 @@ from fleetloom.vehicles.staging import conform_records
 
 log = logging.getLogger(__name__)
 
+MARKS = ("spliced", "repaired", "merged_versions", "reopened")
+
 
 def retire_missing(staged: DataFrame, dimension: SnapshotTable) -> JobResult:
     """Close the vehicles that a complete delivery lacks, at its latest ingest time. Without such a time, do nothing."""
@@ -29,7 +32,7 @@ def retire_missing(staged: DataFrame, dimension: SnapshotTable) -> JobResult:
     if closing_time is None:
         log.info("staging has no ingest time; %s stays as it is", dimension)
         return JobResult(SKIPPED)
-    dimension.replace(scd.close_missing(read_versions(dimension), staged, VEHICLES, closing_time))
+    rewrite_live(dimension, lambda rows: scd.close_missing(rows, staged, VEHICLES, closing_time).drop("retired"))
     return JobResult(DONE)
 
 
@@ -39,19 +42,19 @@ def splice_missed_versions(landing: DataFrame, dimension: SnapshotTable) -> None
     records = conform_records(landing).dropna(subset=VEHICLES.version)
     landed = keep_latest(records, VEHICLES.version, ["record_id"]).drop(*RECENCY)
     missed = materialize(landed.join(stored, VEHICLES.version, "left_anti"), "missed_versions")
-    dimension.replace(timeline.splice(stored, missed, VEHICLES))
+    rewrite_all(dimension, timeline.splice(stored, missed, VEHICLES))
 
 
 def repair_timelines(dimension: SnapshotTable) -> None:
     """Give each vehicle an unbroken timeline without overlaps and with exactly one current row."""
-    dimension.replace(timeline.relink(read_versions(dimension), VEHICLES))
+    rewrite_all(dimension, timeline.relink(read_versions(dimension), VEHICLES))
 
 
 def collapse_versions(dimension: SnapshotTable, ignored: Sequence[str] = ("last_odometer",)) -> None:
     """Join successive versions in which nothing but the modification date and the ``ignored`` attributes changed."""
-    dimension.replace(timeline.collapse(read_versions(dimension), VEHICLES, ignored))
+    rewrite_all(dimension, timeline.collapse(read_versions(dimension), VEHICLES, ignored))
 
 
 def roll_back(dimension: SnapshotTable, cutoff: datetime) -> None:
     """Undo the versions loaded from ``cutoff`` on, and reopen the rows that they closed."""
-    dimension.replace(timeline.roll_back(read_versions(dimension), VEHICLES, cutoff))
+    rewrite_all(dimension, timeline.roll_back(read_versions(dimension), VEHICLES, cutoff))

@@ -3,19 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a path can't hold if Spark is to list the file, and what stands for it: the escape character itself, colons,
-# the first character of a hidden name, and slashes that would leave a name empty.
+# The endings of the files that Spark unpacks while it reads them.
+_PACKED = r"(?i:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+# What a path can't hold if Spark is to read the file as it is, and what stands for it: the escape character itself,
+# colons, the first character of a hidden name, slashes that would leave a name empty, and the dot of a packed ending.
 _UNLISTABLE = {
     "%": "%25",
     ":": "%3A",
     r"(?<![^/])\.": "%2E",
     "(?<![^/])_": "%5F",
     r"(?<![^/])/|/\z": "%2F",
+    rf"\.(?={_PACKED})": "%2E",
 }
 
 
+def is_compressed(path: Column) -> Column:
+    """Whether Spark unpacks the file of this name."""
+    return path.rlike(rf"\.{_PACKED}")
+
+
 def listable_path(path: Column) -> Column:
-    """A relative path that names a visible file inside its folder; :func:`percent_decode` gives the original back."""
+    """A relative path that names a visible, plain file inside its folder; :func:`percent_decode` undoes it."""
     for pattern, escape in _UNLISTABLE.items():
         path = F.regexp_replace(path, pattern, escape)
     return path

@@ -82,14 +82,23 @@ def conform(rows: DataFrame, fields: Sequence[Field], key: Key | None = None) ->
     Source names match ignoring case and underscores. An absent column is a typed null, a column that the map doesn't
     name is dropped, and empty strings become null.
     """
-    columns = []
+    return rows.select(*(column.alias(name) for name, column in conformed_columns(rows.schema, fields, key).items()))
+
+
+def conformed_columns(schema: StructType, fields: Sequence[Field], key: Key | None = None) -> dict[str, Column]:
+    """The columns that :func:`conform` selects from rows of this schema, by name."""
+    columns = {}
     if key:
-        parts = (_value(rows.schema, Field(part, part, Kind.STRING)) for part in key.parts)
-        columns.append(composite_key(*parts).alias(key.name))
+        columns[key.name] = composite_key(*(_value(schema, Field(part, part, Kind.STRING)) for part in key.parts))
     for field in fields:
-        value = _value(rows.schema, field)
-        columns.append((empty_to_null(value) if field.kind is Kind.STRING else value).alias(field.target))
-    return rows.select(*columns)
+        value = _value(schema, field)
+        columns[field.target] = empty_to_null(value) if field.kind is Kind.STRING else value
+    return columns
+
+
+def absent_fields(schema: StructType, fields: Sequence[Field]) -> list[Field]:
+    """The fields for which rows of this schema have no column."""
+    return [field for field in fields if not _matching(schema, field)]
 
 
 def empty_strings_to_null(rows: DataFrame) -> DataFrame:

@@ -20,12 +20,16 @@ def replay(loads: DataFrame, spec: DimensionSpec, load_date: str) -> DataFrame:
     return _first_runs(loads, spec, load_date).drop("_leads")
 
 
-def catch_up(dimension: DataFrame, loads: DataFrame, spec: DimensionSpec, load_date: str) -> DataFrame:
+def catch_up(
+    dimension: DataFrame, loads: DataFrame, spec: DimensionSpec, load_date: str, known: DataFrame | None = None
+) -> DataFrame:
     """The dimension that merging all ``loads`` in date order into ``dimension`` would give.
 
     Only a key's leading run meets the rows that were live before: it continues the one with its own modification date
-    and closes the others.
+    and closes the others. ``dimension`` may be a part that has all live rows, if ``known`` gives the versions of the
+    whole.
     """
+    known = dimension if known is None else known
     runs = materialize(_first_runs(loads, spec, load_date), "replayed_versions")
     leading = runs.where("_leads").select(spec.key, F.struct("*").alias("_run"))
 
@@ -37,7 +41,7 @@ def catch_up(dimension: DataFrame, loads: DataFrame, spec: DimensionSpec, load_d
     live = dimension.where(is_live(spec.key)).join(leading, spec.key, "left")
     revised = live.withColumns({**attributes, "valid_to": valid_to, "is_current": stays_open}).drop("_run")
 
-    inserted = join_null_safe(runs.drop("_leads"), dimension.select(*spec.version), spec.version, "left_anti")
+    inserted = join_null_safe(runs.drop("_leads"), known.select(*spec.version), spec.version, "left_anti")
     return dimension.where(~is_live(spec.key)).unionByName(revised).unionByName(inserted)
 
 

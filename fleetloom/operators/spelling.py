@@ -8,12 +8,15 @@ A word could be cut in quadratically many ways, but the head only needs to end w
 from it, and the tail only needs to start where some other word's ending does. That leaves few cuts even of long words.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.storage.workspace import materialize
 
+# Beginnings of words are hashed piece by piece, so that the work grows with a word's length and not its square.
+PIECE = 64
+
 
 def most_frequent_neighbour(words: DataFrame) -> DataFrame:
     """Add to distinct, non-null ``word`` values with their ``frequency`` the best ``neighbour`` and its ``distance``.
@@ -23,10 +26,14 @@ def most_frequent_neighbour(words: DataFrame) -> DataFrame:
     """
     words = materialize(words.select("word", "frequency"), "words")
     shapes = _shapes(words).withColumn("rank", F.struct((-F.col("frequency")).alias("rarity"), "word"))
-    winners = shapes.groupBy("shape").agg(F.min("rank").alias("winner"))
-    best = join_null_safe(shapes, winners, ["shape"]).groupBy("word", "frequency").agg(F.min("winner").alias("winner"))
-    neighbours = best.selectExpr("word", "frequency", "winner.word AS neighbour")
-    return neighbours.withColumn("distance", F.levenshtein("word", "neighbour"))
+    one_edit = F.col("one_edit")
+    winners = shapes.groupBy("shape").agg(
+        F.min("rank").alias("winner"), F.min(F.when(one_edit, F.col("rank"))).alias("close_winner")
+    )
+    offers = join_null_safe(shapes, winners, ["shape"]).groupBy("word", "frequency")
+    best = offers.agg(F.min("winner").alias("winner"), F.min(F.when(one_edit, F.col("close_winner"))).alias("close"))
+    distance = "CASE winner.word WHEN word THEN 0 WHEN close.word THEN 1 ELSE 2 END AS distance"
+    return best.selectExpr("word", "frequency", "winner.word AS neighbour", distance)
 
 
 def _forks(words: DataFrame) -> DataFrame:
@@ -34,11 +41,22 @@ def _forks(words: DataFrame) -> DataFrame:
 
     Words and their beginnings travel as hashes. A collision can only add a cut, which does no harm.
     """
+    earlier = Window.partitionBy("id", "forward").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{0,{PIECE}}}"), 0)).alias("number", "piece")
     steps = (
-        words.selectExpr("xxhash64(word) AS id", "stack(2, true, word, false, reverse(word)) AS (forward, text)")
-        .selectExpr("*", "explode(sequence(0, length(text))) AS size")
-        .selectExpr("*", "xxhash64(forward, left(text, size)) AS stem", "substr(text, size + 1, 1) AS next")
-        .drop("text")
+        words.selectExpr("word", "xxhash64(word) AS id", "length(word) AS length")
+        .selectExpr("id", "length", "stack(2, true, word, false, reverse(word)) AS (forward, text)")
+        .select("id", "length", "forward", pieces)
+        .where(f"number * {PIECE} <= length")
+        .withColumn("before", F.bit_xor(F.xxhash64("number", "piece")).over(earlier))
+        .selectExpr("*", f"explode(sequence(0, least(length(piece), {PIECE - 1}))) AS inside")
+        .selectExpr(
+            "id",
+            "forward",
+            f"number * {PIECE} + inside AS size",
+            "xxhash64(forward, before, left(piece, inside)) AS stem",
+            "substr(piece, inside + 1, 1) AS next",
+        )
     )
     forked = steps.groupBy("stem").agg(F.expr("min(xxhash64(next)) <> max(xxhash64(next)) AS forks")).where("forks")
     return (
@@ -52,7 +70,10 @@ def _forks(words: DataFrame) -> DataFrame:
 
 
 def _shapes(words: DataFrame) -> DataFrame:
-    """The ways to cut each word. Besides the tails at forks, the one that leaves the middle empty is always tried."""
+    """The ways to cut each word. Besides the tails at forks, the one that leaves the middle empty is always tried.
+
+    Words that share a cut marked as ``one_edit`` are at most that far apart.
+    """
     return (
         words.selectExpr("*", "xxhash64(word) AS id")
         .join(_forks(words), "id", "left")
@@ -64,6 +85,7 @@ def _shapes(words: DataFrame) -> DataFrame:
         .selectExpr(
             "word",
             "frequency",
+            "y = 0 AND tail = rest AS one_edit",
             "array(left(word, head), substr(word, head + x + 1, rest - tail), right(word, tail)) AS shape",
         )
     )

@@ -7,12 +7,15 @@ from pyspark.sql import SparkSession
 
 from fleetloom.dimension.load import merge_staging
 from fleetloom.results import SKIPPED, JobResult
-from fleetloom.sources.catalog import TABLE_PREFIX
+from fleetloom.sources.bookmark import Bookmark
+from fleetloom.sources.catalog import TABLE_PREFIX, folder_of
 from fleetloom.stations.ingest import ingest
 from fleetloom.stations.publish import publish, register_landing
 from fleetloom.storage.refresh import Target
 from fleetloom.storage.snapshot import SnapshotTable
-from fleetloom.vehicles.staging import load_staging
+from fleetloom.vehicles.staging import load_claim, load_staging
+
+MERGED_CLAIM = "merged_claim"
 
 
 def run_station_feed(
@@ -35,3 +38,22 @@ def run_vehicle_feed(
     """Refresh staging from landing and merge it into the dimension. Without landed rows, both stay as they are."""
     staged = load_staging(spark, sources, staging)
     return staged if staged.status == SKIPPED else merge_staging(staging, dimension)
+
+
+def run_new_deliveries(
+    spark: SparkSession, landing_table: str, staging: SnapshotTable, dimension: SnapshotTable, progress: str
+) -> JobResult:
+    """Like :func:`run_vehicle_feed`, from only the files that a catalog table has gained since the last merged run."""
+    bookmark = Bookmark(spark, progress)
+    # The dimension decides whether a stopped run counts: if its merge got in, its files are done.
+    if (merged := dimension.note(MERGED_CLAIM)) in bookmark.open_claims():
+        bookmark.confirm(merged)
+
+    claim = bookmark.claim(folder_of(spark, landing_table))
+    if claim is None:
+        return JobResult(SKIPPED, rows_read=0)
+    result = load_claim(claim, staging)
+    if result.status != SKIPPED:
+        merge_staging(staging, dimension, {MERGED_CLAIM: claim.name})
+    bookmark.confirm(claim.name)
+    return result

@@ -8,9 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.dimension.dataset import DIMENSION
+from fleetloom.dimension.load import read_versions
 from fleetloom.plans.dataset import new_environment
-from fleetloom.plans.feeds import run_station_feed, run_vehicle_feed
+from fleetloom.plans.feeds import run_new_deliveries, run_station_feed, run_vehicle_feed
 from fleetloom.plans.nightly import NightlyLoad
+from fleetloom.sources.arrivals import split_by_arrival
+from fleetloom.sources.catalog import crawl
 from fleetloom.stations.dataset import (
     LANDING,
     PUBLISHED,
@@ -20,7 +23,9 @@ from fleetloom.stations.dataset import (
     new_table_prefix,
 )
 from fleetloom.storage.snapshot import new_table
-from fleetloom.vehicles.dataset import landing_sources
+from fleetloom.storage.workspace import new_folder
+from fleetloom.vehicles import dataset as vehicles
+from fleetloom.vehicles.schema import landing_folder
 
 
 def station_drop_to_published(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -33,10 +38,28 @@ def station_drop_to_published(spark: SparkSession, data_dir: str, run_time: date
 def vehicle_landing_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vehicle feed: conform landing, refresh staging, and merge it into the existing dimension."""
     dimension = DIMENSION.as_target(spark, data_dir)
-    run_vehicle_feed(spark, landing_sources(data_dir), new_table(spark, "vehicle_staging"), dimension)
+    run_vehicle_feed(spark, vehicles.landing_sources(data_dir), new_table(spark, "vehicle_staging"), dimension)
     return dimension.read()
 
 
+def vehicle_feed_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = datetime(2026, 2, 1),
+    second_run: datetime = datetime(2026, 6, 1),
+) -> DataFrame:
+    """Build the dimension load after load from a catalog table whose schema grows; the last run finds nothing new."""
+    older = split_by_arrival(vehicles.EARLY_LANDING.read(spark, data_dir), "ingest_timestamp", [first_run])
+    newer = split_by_arrival(vehicles.LANDING.read(spark, data_dir), "ingest_timestamp", [second_run])
+    landing, progress = landing_folder(spark, new_folder(spark, "vehicle_landing")), new_folder(spark, "progress")
+    staging, dimension = new_table(spark, "vehicle_staging"), new_table(spark, "vehicle_dimension")
+    for arrivals in ([older[0]], [older[1], newer[0]], [newer[1]], []):
+        for rows in arrivals:
+            landing.append(rows)
+        run_new_deliveries(spark, crawl(spark, landing.path, expected=older[0].schema), staging, dimension, progress)
+    return read_versions(dimension)
+
+
 def nightly_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """All five jobs of both feeds in dependency order; returns the run log."""
     environment, layout = new_environment(spark, data_dir)

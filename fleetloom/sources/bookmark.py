@@ -1,17 +1,21 @@
 """A durable record of the files that a job has processed, so that each run takes only the others."""
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.sources.parquet import read_by_schema
 from fleetloom.storage.files import Folder
+from fleetloom.storage.partitioned import file_history
 from fleetloom.storage.workspace import unique_name
 
 # Up to this many files are named one by one in a scan's filter.
 MAX_NAMED_FILES = 10_000
 
-_LIST_SCHEMA = "claimed_file string, modified bigint"
+_LIST_SCHEMA = "claimed_file string, modified bigint, source int, root string, location string"
 
 
 @dataclass(frozen=True)
@@ -33,11 +37,20 @@ class Claim:
             return scan.where(f"_metadata.file_path IN ({literals})")
         recent = scan.where(_modified() >= self.files.agg(F.min("modified")).first()[0])
         is_claimed = scan.metadataColumn("_metadata")["file_path"] == F.col("claimed_file")
-        return recent.join(self.files, is_claimed, "left_semi")
+        return recent.join(self.files.select("claimed_file"), is_claimed, "left_semi")
+
+    def read_parquet(self) -> list[tuple[int, DataFrame]]:
+        """The claimed files' rows in their own schemas, each table with the index of the folder that it came from."""
+        files = sorted(self.files.dropna(subset="root").select("source", "root", "modified", "location").collect())
+        return [
+            (source, rows)
+            for (source, root), own in groupby(files, lambda file: file[:2])
+            for rows in read_by_schema(self.files.sparkSession, root, [file.location for file in own])
+        ]
 
 
 class Bookmark:
-    """The record below ``path``. A file is known by its location, whatever date that carries or when it came.
+    """The record below ``path``. A file is known by its location and modification time, so one sent again is new.
 
     Unlike a stream's checkpoint, it hands the run after a failed one the old and the new files as a single load, which
     matters to jobs that deduplicate within a load or replace their target with it.
@@ -48,11 +61,18 @@ class Bookmark:
         self._folder = Folder(spark, path)
 
     def claim(self, *folders: str) -> Claim | None:
-        """Take on the files below ``folders`` that no confirmed claim lists, if there are any. None is opened."""
-        listing = self._spark.read.load(list(folders), format="binaryFile", recursiveFileLookup=True)
-        fresh = listing.select(F.col("_metadata.file_path").alias("claimed_file"), _modified().alias("modified"))
+        """Take on the files below ``folders`` that no confirmed claim lists, if there are any. None is opened.
+
+        Rows stay processed or unprocessed when upkeep rewrites their partition. The first claim takes the folders as
+        they are. Later ones pass over files that only carry old rows on, and take an unprocessed file that was replaced
+        from where it is kept.
+        """
+        histories = (file_history(self._spark, path).withColumn("source", F.lit(n)) for n, path in enumerate(folders))
+        fresh = reduce(DataFrame.union, histories).withColumnRenamed("uri", "claimed_file")
         if confirmed := self._folder.names("confirmed"):
-            fresh = fresh.join(self._files_of(*confirmed), "claimed_file", "left_anti")
+            fresh = fresh.where("NOT carries_on").join(self._files_of(*confirmed), ["claimed_file", "modified"], "anti")
+        else:
+            fresh = fresh.withColumn("root", F.when(~F.col("replaced"), F.col("root")))
         if fresh.isEmpty():
             return None
         name = unique_name("load")

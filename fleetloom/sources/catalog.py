@@ -1,5 +1,6 @@
 """Registering a Parquet folder as a catalog table, and keeping the table in step with the folder."""
 
+import json
 import logging
 import posixpath
 import re
@@ -22,6 +23,16 @@ def table_name(folder: str, prefix: str = TABLE_PREFIX, database: str | None = N
     return f"{quote_name(database)}.{name}" if database else name
 
 
+def folder_of(spark: SparkSession, source: str) -> str:
+    """The folder behind a catalog table. A ``source`` with a slash is a folder already."""
+    if "/" in source:
+        return source
+    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {source} AS JSON").first()[0])
+    if "location" not in described:
+        raise ValueError(f"{source} has no folder whose files could be told apart")
+    return described["location"]
+
+
 def crawl(
     spark: SparkSession,
     folder: str,

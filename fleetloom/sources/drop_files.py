@@ -54,7 +54,7 @@ def with_records(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     return parsed.drop("_lines", "_header_index")
 
 
-def field(name: str, fields: Column | str = "fields") -> Column:
+def field(name: Column | str, fields: Column | str = "fields") -> Column:
     """A record's value for the column of this name; null if it is empty, cut off or not in the file's header."""
     return empty_to_null(F.get(fields, (F.array_position("column_names", name) - 1).cast("int")))
 

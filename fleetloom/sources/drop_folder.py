@@ -5,7 +5,7 @@ rename the file when it is complete. Files of zero bytes aren't listed either.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, from_epoch_micros, path_date_parts
 from fleetloom.functions.delimited import Dialect
-from fleetloom.functions.paths import percent_decode
+from fleetloom.functions.paths import is_compressed, percent_decode
 from fleetloom.sources.bookmark import Claim
 from fleetloom.sources.drop_files import field, header_names, split_records
-from fleetloom.sources.large_files import below_headers, filled_lines, find_headers
+from fleetloom.sources.large_files import below_headers, describe_splits, numbered_lines
 from fleetloom.storage.files import Folder
+from fleetloom.storage.moves import arrow_uri
 from fleetloom.storage.workspace import materialize
 
 # A plain file up to this size is parsed as one row, in one pass. Others are read line by line and split among tasks.
+# The records are the same either way.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# The endings of the files that Spark unpacks while it reads them.
-COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-
 _LINE_COLUMNS = ("file_path", "arrived_at", *DATE_PARTS, "header", "raw_line", "column_names", "fields")
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
@@ -55,16 +54,24 @@ class DropFolder:
         """One row per record: its ``file_path``, the given columns, and the date parts in that path."""
         return self.lines().select("file_path", *(field(name.lower()).alias(name) for name in columns), *DATE_PARTS)
 
-    def lines(self) -> DataFrame:
-        """One row per record, whatever its columns: ``raw_line`` and ``fields``, ``header`` and ``column_names``."""
-        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
-        is_large |= F.lower("_metadata.file_name").rlike(COMPRESSED)
+    def lines(self, arrivals: DataFrame | None = None) -> DataFrame:
+        """One row per record, whatever its columns: ``raw_line`` and ``fields``, ``header`` and ``column_names``.
+
+        ``arrivals`` gives ``arrived_at`` per ``file_path`` where the files' modification times don't tell.
+        """
+
+        def dated(files: DataFrame) -> DataFrame:
+            if arrivals is not None:
+                files = files.drop("arrived_at").join(arrivals.select("file_path", "arrived_at"), "file_path", "left")
+            return files.withColumns(path_date_parts("file_path"))
+
+        is_large = (F.col("_metadata.file_size") > self._whole_file_bytes) | is_compressed(F.col("_metadata.file_name"))
         contents = self._scan("binaryFile")
         small = self._as_files(contents.where(~is_large), "content")
-        lines = split_records(small.withColumns(path_date_parts("file_path")), self.dialect).select(*_LINE_COLUMNS)
+        lines = split_records(dated(small), self.dialect).select(*_LINE_COLUMNS)
         if contents.where(is_large).isEmpty():
             return lines
-        return lines.union(self._split_among_tasks(self._scan("text", lineSep="\n").where(is_large)))
+        return lines.union(self._split_among_tasks(self._scan("text", lineSep="\n").where(is_large), dated))
 
     def files(self) -> DataFrame:
         """One row per file, with its whole ``file_text``. Unlike :meth:`lines`, it needs each file to fit in a task."""
@@ -77,17 +84,22 @@ class DropFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._as_files(reader.text(self._root, wholetext=True, recursiveFileLookup=True), "value")
 
-    def _split_among_tasks(self, scan: DataFrame) -> DataFrame:
-        """The records of a line-by-line scan. A first pass finds each file's header, which is then joined to them."""
-        lines = filled_lines(scan)
-        headers = find_headers(lines).select("*", *self._describe(F.col("uri"), F.col("modified")))
-        per_file = {**path_date_parts("file_path"), "column_names": header_names(F.col("header"), self.dialect)}
-        records = below_headers(lines, materialize(headers.withColumns(per_file), "headers"))
+    def _split_among_tasks(self, scan: DataFrame, dated: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The records of a line-by-line scan. What is known of a file is joined to them split by split."""
+
+        def cut_at_returns(files: DataFrame) -> DataFrame:
+            return self._scan("text", Claim("in doubt", files.withColumnRenamed("uri", "claimed_file")), lineSep="\r")
+
+        lines = numbered_lines(scan)
+        splits = describe_splits(lines, cut_at_returns).select("*", *self._describe(F.col("uri"), F.col("modified")))
+        splits = dated(splits).withColumn("column_names", header_names(F.col("header"), self.dialect))
+        records = below_headers(lines, materialize(splits, "headers"))
         return records.withColumn("fields", self.dialect.fields(F.col("raw_line"))).select(*_LINE_COLUMNS)
 
-    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
+    def _scan(self, file_format: str, claim: Claim | None = None, **options: str | bool) -> DataFrame:
         rows = self._spark.read.load(self._root, file_format, recursiveFileLookup=True, **options)
-        return self._claim.narrow(rows) if self._claim else rows
+        claim = claim or self._claim
+        return claim.narrow(rows) if claim else rows
 
     def _as_files(self, scan: DataFrame, text: str) -> DataFrame:
         described = self._describe(F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time"))
@@ -106,7 +118,7 @@ def restore_files(files: DataFrame, path: str) -> None:
     """
     folder = Folder(files.sparkSession, path)
     folder.create()
-    root = re.sub(r"^s3[an]:", "s3:", folder.encoded_uri())
+    root = arrow_uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)

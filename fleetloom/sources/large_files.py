@@ -1,55 +1,102 @@
-"""Giving each line its file's header where a file is split among tasks, of which only the first sees that header."""
+"""Reading delimited files line by line, so that one file can be split among tasks.
 
-from collections.abc import Iterator
+The rules are those of :mod:`fleetloom.sources.drop_files`. Two of them need more than a line alone: which line is the
+header, and whether a carriage return at the very end of a file was followed by a line feed or is text.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetloom.functions.paths import is_compressed
+from fleetloom.storage.workspace import materialize
 
-def filled_lines(scan: DataFrame) -> DataFrame:
-    """Each ``raw_line`` of a text scan that isn't blank, with its file and whether it is ``in_first_split``."""
-    line = F.col("value")
-    return scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.unix_micros("_metadata.file_modification_time").alias("modified"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_line"),
-    ).where(F.trim("raw_line") != "")
+_SPLIT = ["uri", "split"]
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its ``header`` and how many ``copies`` of that line its first split holds.
+def numbered_lines(scan: DataFrame) -> DataFrame:
+    """Store each line of a scan that cuts at line feeds, with its file, its ``split`` and its ``number`` in that.
 
-    This needs the lines in the order in which they are read, which no built-in function offers without a shuffle.
+    Numbering needs the lines in the order in which they are read, which no built-in function offers without a shuffle.
     """
 
-    def note_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = {}
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
         for batch in batches:
-            for start, end in pairwise([0, *pc.run_end_encode(batch["uri"]).run_ends.to_pylist()]):
-                (first,) = batch[start : start + 1].to_pylist()
-                file = files.setdefault(first["uri"], {**first, "copies": 0})
-                file["copies"] += pc.equal(batch["line"][start:end], file["line"]).true_count
-        if files:
-            yield pa.RecordBatch.from_pylist(list(files.values()))
+            numbers = np.arange(len(batch))
+            ends = {end for name in ("uri", "split") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for start, end in pairwise([0, *sorted(ends)]):
+                split = batch["uri"][start].as_py(), batch["split"][start].as_py()
+                numbers[start:end] += seen[split] - start
+                seen[split] += end - start
+            yield batch.append_column("number", pa.array(numbers))
 
     # As bytes, lines that aren't valid UTF-8 pass through unharmed.
-    openings = lines.where("in_first_split").selectExpr("uri", "modified", "binary(raw_line) AS line")
-    headers = openings.mapInArrow(note_headers, "uri string, modified bigint, line binary, copies bigint")
-    return headers.selectExpr("uri", "modified", "string(line) AS header", "copies")
+    lines = scan.selectExpr(
+        "_metadata.file_path AS uri",
+        "unix_micros(_metadata.file_modification_time) AS modified",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS split",
+        "binary(value) AS line",
+    )
+    return materialize(lines.mapInArrow(number, f"{lines.schema.toDDL()}, number bigint"), "lines")
 
 
-def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line but the header itself, with all columns of its file's row in ``headers``.
+def describe_splits(lines: DataFrame, cut_at_returns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per split, its file's ``header``, that line's ``header_place``, and the ``unended_place`` of a last line that no
+    line feed follows and that ends in a carriage return.
 
-    A line has no number that is stable across scans. So all lines that equal the header are taken out of the first
-    split, and all but one are put back.
+    A plain file's size tells whether its last line was ended. For the compressed files in doubt, given as ``uri`` and
+    ``modified``, ``cut_at_returns`` must return a scan that cuts at carriage returns instead.
     """
-    no_header = F.raise_error(F.concat(F.lit("there is no header in the first split of "), "uri"))
-    is_copy = (F.col("raw_line") == F.coalesce("header", no_header)) & F.col("in_first_split")
-    others = lines.drop("modified").join(headers, "uri", "left").where(~is_copy).drop("in_first_split")
-    repeats = headers.withColumn("raw_line", F.explode(F.array_repeat("header", (F.col("copies") - 1).cast("int"))))
-    return others.unionByName(repeats)
+    place, text = _place().alias("place"), _without_return()
+    splits = lines.groupBy(*_SPLIT, "modified", "size").agg(
+        F.min(F.when(F.trim(text) != "", F.struct(place, text.alias("text")))).alias("first"),
+        F.max(F.struct(place, _text().endswith("\r").alias("has_return"))).alias("last"),
+        F.sum(F.octet_length("line") + 1).alias("ended_size"),
+    )
+    totals = {"first": F.min, "last": F.max, "ended_size": F.sum}
+    of_file = {name: total(name).over(Window.partitionBy("uri")) for name, total in totals.items()}
+    splits = materialize(splits.withColumns(of_file), "splits")
+
+    # The reader drops a byte order mark, which has three bytes.
+    unended = (F.col("ended_size") - 1 - F.col("size")).isin(0, -3)
+    in_doubt = splits.where(F.col("last.has_return") & is_compressed(F.col("uri"))).select("uri", "modified")
+    if not in_doubt.isEmpty():
+        # Counting an end after every piece gives the true size only if the file ends in what it was cut at.
+        pieces = cut_at_returns(in_doubt).groupBy(F.col("_metadata.file_path").alias("uri"))
+        unpacked = pieces.agg(F.sum(F.octet_length("value") + 1).alias("unpacked"))
+        splits = splits.join(unpacked, "uri", "left").withColumn("size", F.coalesce("unpacked", "size"))
+    return splits.select(
+        *_SPLIT,
+        "modified",
+        F.col("first.text").alias("header"),
+        F.col("first.place").alias("header_place"),
+        F.when(F.col("last.has_return") & unended, F.col("last.place")).alias("unended_place"),
+    )
+
+
+def below_headers(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each ``raw_line`` after the header that isn't blank, with all columns of its row in :func:`describe_splits`."""
+    raw_line = F.when(_place() == F.col("unended_place"), _text()).otherwise(_without_return())
+    below = lines.drop("modified").join(splits, _SPLIT).where(_place() > F.col("header_place"))
+    return below.withColumn("raw_line", raw_line).where(F.trim("raw_line") != "")
+
+
+def _place() -> Column:
+    return F.struct("split", "number")
+
+
+def _text() -> Column:
+    return F.col("line").cast("string")
+
+
+def _without_return() -> Column:
+    shortened = F.substring("line", 1, F.length("line") - 1).cast("string")
+    return F.when(_text().endswith("\r"), shortened).otherwise(_text())

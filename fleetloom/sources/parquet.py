@@ -1,24 +1,27 @@
 """Reading Parquet whose schema has drifted from file to file."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetloom.storage.files import literal_path
+
 
 class SchemaConflict(ValueError):
     """Columns differ in name or type between places that must agree."""
 
 
-def read_merged(spark: SparkSession, *locations: str, if_empty: StructType | None = None) -> DataFrame:
+def read_merged(spark: SparkSession, *locations: str, if_empty: StructType | None = None, **options: str) -> DataFrame:
     """Read files as one table with the columns of all of them, matched by name and ignoring case.
 
     A folder without files has no schema; ``if_empty`` gives it one. A folder that doesn't exist is always an error.
     """
     try:
-        return spark.read.parquet(*locations, mergeSchema=True)
+        return spark.read.options(**options).parquet(*locations, mergeSchema=True)
     except (Py4JJavaError, PySparkException) as error:
         if if_empty is not None and "[UNABLE_TO_INFER_SCHEMA]" in str(error):
             return no_rows(spark, if_empty)
@@ -27,6 +30,25 @@ def read_merged(spark: SparkSession, *locations: str, if_empty: StructType | Non
         raise
 
 
+def read_by_schema(
+    spark: SparkSession, folder: str, files: Sequence[str] | None = None, if_empty: StructType | None = None
+) -> list[DataFrame]:
+    """Like :func:`read_merged` for all or the given files of a folder, but as several tables if their types conflict.
+
+    Files in conflict are halved until each part agrees. Types drift over time, so give ``files`` oldest first.
+    """
+    try:
+        if files is None or list(files) == [folder]:
+            return [read_merged(spark, folder, if_empty=if_empty)]
+        return [read_merged(spark, *map(literal_path, files), basePath=folder)]
+    except SchemaConflict:
+        if files is None:
+            listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+            files = [path for _, path in sorted(listing.select("modificationTime", "path").collect())]
+        middle = len(files) // 2
+        return [*read_by_schema(spark, folder, files[:middle]), *read_by_schema(spark, folder, files[middle:])]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, moment, naive_utc
@@ -20,17 +20,18 @@ from fleetloom.results import DONE, SKIPPED, JobResult
 from fleetloom.sources.bookmark import Bookmark
 from fleetloom.sources.drop_files import field, header_names
 from fleetloom.sources.drop_folder import DropFolder
-from fleetloom.stations.schema import DETAILS, PAIR, landing_folder
+from fleetloom.stations.schema import DETAILS, ERP_NUMBER, PAIR, VENDOR_ID, landing_folder
 from fleetloom.storage.partitioned import PartitionedFolder
 from fleetloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# More names than this mean that files came without headers and their first records were taken for them.
-MAX_COLUMNS = 2000
+# A header that names neither id column is most likely a record of a file sent without one. Its names don't become
+# columns; the fields below it are landed in this one, as a JSON object.
+UNRECOGNISED = "unrecognised_fields"
 
 # Columns that the ingest fills itself. A header that names one of them doesn't override it.
-_RESERVED = ("file_path", "ingest_timestamp", *DATE_PARTS)
+_RESERVED = ("file_path", "ingest_timestamp", UNRECOGNISED, *DATE_PARTS)
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,10 @@ def ingest_new_files(
     run_time: datetime | None = None,
     dialect: Dialect = Dialect(),
 ) -> JobResult:
-    """Like :func:`ingest`, for only the files that no earlier run with the same ``progress`` folder has landed."""
+    """Like :func:`ingest`, for only the files that no earlier run with the same ``progress`` folder has landed.
+
+    A file that was written again under its old path is read again, whole. The rows landed from it before stay.
+    """
     landing, bookmark = landing_folder(spark, target), Bookmark(spark, progress)
     # The landing folder decides whether a stopped run counts: if its rows got in, its files are done.
     landing.recover()
@@ -94,9 +98,7 @@ def backfill(
     """
     landing = landing_folder(spark, target)
     landing.recover()
-    lines = _lines_with_ids(DropFolder(spark, source, dialect=dialect))
-    if arrivals is not None:
-        lines = lines.drop("arrived_at").join(arrivals.select("file_path", "arrived_at"), "file_path", "left")
+    lines = _lines_with_ids(DropFolder(spark, source, dialect=dialect), arrivals)
     key = [*PAIR, *DATE_PARTS]
     corrections = _choose(lines, key, ["arrived_at"], run_time, dialect)
     if not corrections.records:
@@ -104,7 +106,7 @@ def backfill(
 
     days = landing.partitions_of(corrections.rows)
     unaffected = join_salted(landing.read(days), corrections.rows.select(*key), key, "left_anti")
-    landing.replace_partitions(unaffected.unionByName(corrections.rows, allowMissingColumns=True))
+    landing.replace_partitions(corrections.rows, kept=unaffected)
     log.info("backfilled %d days of %s", len(days), target)
     return JobResult(DONE, corrections.records)
 
@@ -119,39 +121,38 @@ def _land(drop: DropFolder, landing: PartitionedFolder, run_time: datetime, run:
     return JobResult(DONE, load.records)
 
 
-def _lines_with_ids(drop: DropFolder) -> DataFrame:
-    return drop.lines().withColumns({name: field(name) for name in PAIR})
+def _lines_with_ids(drop: DropFolder, arrivals: DataFrame | None = None) -> DataFrame:
+    return drop.lines(arrivals).withColumns({name: field(name) for name in PAIR})
 
 
 def _choose(lines: DataFrame, key: Sequence[str], order: Sequence[str], run_time: datetime, dialect: Dialect) -> _Load:
     """Per key, the stamped record that is greatest in ``order``. Its text settles ties, so reruns agree."""
-    winners = (
-        lines.groupBy(*key)
-        .agg(F.max(F.struct(*order, "raw_line", "header")).alias("winner"), F.count("*").alias("records"))
-        .select(*key, "winner.*", "records")
+    winners = lines.groupBy(*key).agg(
+        F.max(F.struct(*order, "raw_line", "header", _names_an_id().alias("recognised"))).alias("winner"),
+        F.count("*").alias("records"),
+        F.collect_set(F.when(_names_an_id(), F.col("header"))).alias("headers"),
     )
-    winners = materialize(winners, "latest_lines")
-    names, records = _tally_headers(winners, dialect)
-
-    details = [*DETAILS, *(name for name in names if name not in ("", *PAIR, *DETAILS, *_RESERVED))]
+    winners = materialize(winners.select(*key, "winner.*", "records", "headers"), "latest_lines")
+    records, all_recognised = winners.agg(F.sum("records"), F.bool_and("recognised")).first()
+
+    further = (name for name in _names_in(winners, dialect) if name not in ("", *PAIR, *DETAILS, *_RESERVED))
+    details = [field(name).alias(name) for name in (*DETAILS, *further)]
+    if not all_recognised:
+        names = F.array_distinct("column_names")
+        by_name = F.to_json(F.map_from_arrays(names, F.transform(names, lambda name: field(name))))
+        details.append(F.when(~F.col("recognised"), by_name).alias(UNRECOGNISED))
     parsed = winners.withColumns(
         {"column_names": header_names(F.col("header"), dialect), "fields": dialect.fields(F.col("raw_line"))}
     )
-    stamp = moment(run_time).alias("ingest_timestamp")
-    return _Load(parsed.select(*PAIR, *(field(name).alias(name) for name in details), stamp, *DATE_PARTS), records)
-
-
-def _tally_headers(winners: DataFrame, dialect: Dialect) -> tuple[list[str], int]:
-    """The names in the winners' headers, leftmost first, and the sum of their ``records``."""
-    headers = winners.groupBy("header").agg(F.sum("records").alias("records"))
-    counted_once = F.when(F.col("position") == 0, F.col("records")).otherwise(0)
-    names = (
-        headers.select("records", F.posexplode(header_names(F.col("header"), dialect)).alias("position", "name"))
-        .groupBy("name")
-        .agg(F.min("position").alias("leftmost"), F.sum(counted_once).alias("records"))
-        .orderBy("leftmost", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the headers of the drop files name more than {MAX_COLUMNS} columns")
-    return [row.name for row in names], sum(row.records for row in names)
+    return _Load(parsed.select(*PAIR, *details, moment(run_time).alias("ingest_timestamp"), *DATE_PARTS), records or 0)
+
+
+def _names_an_id() -> Column:
+    return F.array_contains("column_names", VENDOR_ID) | F.array_contains("column_names", ERP_NUMBER)
+
+
+def _names_in(winners: DataFrame, dialect: Dialect) -> list[str]:
+    """The names in the ``headers`` of all files with records, whether those won or lost, leftmost first."""
+    headers = winners.select(F.explode("headers").alias("header")).distinct()
+    names = headers.select(F.posexplode(header_names(F.col("header"), dialect)).alias("position", "name"))
+    return [name for name, _ in sorted(names.groupBy("name").min("position").collect(), key=lambda row: row[::-1])]

@@ -42,6 +42,21 @@ def number_lookup(landing: DataFrame) -> DataFrame:
     return vendors.select("*", "best.*").select(*PAIR, "last_listed", "listings", "numbers", "is_contested")
 
 
+def number_timelines(landing: DataFrame) -> DataFrame:
+    """Per tidied vendor id, the ``numbers`` that :func:`number_lookup` has given it over time, each with its first day.
+
+    An id has at most one entry per calendar day, however many rows and numbers it has.
+    """
+    listings = _dated(landing).select(*_tidy_pair(), "feed_date").distinct().dropna()
+    counted = listings.withColumn("listings", F.row_number().over(Window.partitionBy(*PAIR).orderBy("feed_date")))
+    best = F.max(F.struct("listings", ERP_NUMBER))[ERP_NUMBER]
+    days = counted.groupBy(VENDOR_ID, "feed_date").agg(best.alias("number"))
+    before = F.lag("number").over(Window.partitionBy(VENDOR_ID).orderBy("feed_date"))
+    changes = days.withColumn("before", before).where("before IS DISTINCT FROM number")
+    entry = F.struct(F.col("feed_date").alias("since"), "number")
+    return changes.groupBy(VENDOR_ID).agg(F.sort_array(F.collect_list(entry)).alias("numbers"))
+
+
 def conflicts(landing: DataFrame) -> DataFrame:
     """The ids that had several counterparts on one day, with those of the last such day."""
     both_ways = F.stack(F.lit(2), F.lit(VENDOR_ID), VENDOR_ID, ERP_NUMBER, F.lit(ERP_NUMBER), ERP_NUMBER, VENDOR_ID)

@@ -1,10 +1,13 @@
 """Publishing the landed id pairs as the station mapping."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.results import JobResult
-from fleetloom.sources.catalog import TABLE_PREFIX, crawl
+from fleetloom.results import SKIPPED, JobResult
+from fleetloom.sources.bookmark import Bookmark
+from fleetloom.sources.catalog import TABLE_PREFIX, crawl, folder_of
 from fleetloom.stations.schema import LANDING_SCHEMA, PAIR, PUBLISHED_SCHEMA, landing_folder
 from fleetloom.storage.files import Folder
 from fleetloom.storage.refresh import Target, refresh
@@ -23,6 +26,18 @@ def publish(spark: SparkSession, source_table: str, target: Target) -> JobResult
     return refresh(target, spark.table(source_table).select(*PUBLISHED_SCHEMA.names))
 
 
+def publish_new_rows(spark: SparkSession, source_table: str, target: Target, progress: str) -> JobResult:
+    """Like :func:`publish`, with only the rows that landed since the last successful run with this ``progress``."""
+    bookmark = Bookmark(spark, progress)
+    claim = bookmark.claim(folder_of(spark, source_table))
+    if claim is None:
+        return JobResult(SKIPPED, rows_read=0)
+    landed = [rows.select(*PUBLISHED_SCHEMA.names) for _, rows in claim.read_parquet()]
+    result = refresh(target, reduce(DataFrame.union, landed)) if landed else JobResult(SKIPPED, rows_read=0)
+    bookmark.confirm(claim.name)
+    return result
+
+
 def refresh_diff(landing: DataFrame, published: DataFrame) -> DataFrame:
     """The pairs that :func:`publish` would add or remove, with their rows and ingest times where they are now."""
     pairs = _both(landing, published).groupBy(*PAIR)

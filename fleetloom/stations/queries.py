@@ -5,6 +5,7 @@ the data set's tables, and its target is returned as read back.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,21 @@ def station_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def station_publish_incremental(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2026, 8, 1)
+) -> DataFrame:
+    """Publish twice as rows land, only the new ones each time, then find nothing new; the mapping after each run."""
+    landing, prefix = new_landing_folder(spark), new_table_prefix()
+    target, progress, states = PUBLISHED.as_target(spark, data_dir), new_folder(spark, "progress"), []
+    for rows in [*split_by_arrival(LANDING.read(spark, data_dir), "ingest_timestamp", [first_run]), None]:
+        if rows is not None:
+            landing.append(rows)
+            table = publish.register_landing(spark, landing.path, prefix)
+        publish.publish_new_rows(spark, table, target, progress)
+        states.append(target.read().select(F.lit(len(states) + 1).alias("run_number"), "*"))
+    return reduce(DataFrame.union, states)
+
+
 def station_publish_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id pairs that a full refresh would add to or remove from the published mapping."""
     return publish.refresh_diff(LANDING.read(spark, data_dir), PUBLISHED.read(spark, data_dir))

@@ -40,13 +40,13 @@ records AS (
     WHERE line_number > header_number
 )"""
 
-_REAL_DATE = r"""
+REAL_DATE = r"""
 CASE WHEN regexp_full_match(concat_ws('-', ingest_year, ingest_month, ingest_day), '\d{4}-\d{2}-\d{2}')
       AND ingest_year <> '0000'
      THEN try_cast(concat_ws('-', ingest_year, ingest_month, ingest_day) AS DATE) END"""
 
 _LISTINGS = f"""
-dated AS (SELECT *, {_REAL_DATE} AS feed_date FROM station_landing WHERE feed_date IS NOT NULL),
+dated AS (SELECT *, {REAL_DATE} AS feed_date FROM station_landing WHERE feed_date IS NOT NULL),
 listings AS (
     SELECT DISTINCT vendor_station_id, erp_station_number, feed_date
     FROM dated WHERE trim(vendor_station_id, ' ') <> '' AND trim(erp_station_number, ' ') <> ''
@@ -104,6 +104,15 @@ UNION ALL
 SELECT {_PAIR}, ingest_timestamp FROM station_published WHERE NOT EXISTS (FROM station_landing)
 """
 
+STATION_PUBLISH_INCREMENTAL = f"""
+WITH loads AS (
+    SELECT {_PAIR}, ingest_timestamp, if(ingest_timestamp < TIMESTAMP '2026-08-01', 1, 2) AS run FROM station_landing
+    UNION ALL SELECT {_PAIR}, ingest_timestamp, 0 FROM station_published
+)
+SELECT run_number, {_PAIR}, ingest_timestamp FROM loads, (VALUES (1), (2), (3)) runs(run_number)
+WHERE run = (SELECT max(run) FROM loads WHERE run <= run_number)
+"""
+
 STATION_PUBLISH_DIFF = f"""
 WITH sides AS (
     SELECT {_PAIR}, change_type,
@@ -152,7 +161,7 @@ files AS (
     SELECT file_path, first_value(file_path) OVER (PARTITION BY file_text ORDER BY arrived_at, file_path) AS original
     FROM station_drop_files
 )
-SELECT file_path, {_REAL_DATE} AS path_date,
+SELECT file_path, {REAL_DATE} AS path_date,
        coalesce(n, 0) AS record_count, coalesce(ragged, 0) AS ragged_records, coalesce(pairs, 0) AS distinct_pairs,
        CASE WHEN n > 0 AND original <> file_path THEN original END AS copy_of,
        CASE WHEN names IS NULL THEN 'empty'

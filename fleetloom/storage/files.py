@@ -12,6 +12,11 @@ def has_scheme(location: str) -> bool:
     return bool(re.match(r"[\w+.-]+:/", location))
 
 
+def literal_path(location: str) -> str:
+    """A location as Spark's readers must be given it if none of its characters is to act as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class Folder:
     """A folder, addressed by paths relative to it. Meant for listings and small marker files, not for rows."""
 

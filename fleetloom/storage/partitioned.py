@@ -1,31 +1,64 @@
 """A plain, hive-partitioned Parquet folder that any reader or catalog can use.
 
 A change that must survive a stop is first written whole below ``_changes``, which readers ignore, and noted there as
-decided. Then its files are moved into place, and whoever changes the folder next completes the moves that a stop cut
+decided. Then tasks move its files into place, and whoever changes the folder next completes the moves that a stop cut
 short. A partition gets its new files before it gives up its old ones, so no row is ever missing; the old ones are kept
 beside the change. Only single files are moved, so all this also holds on object stores, which rename by copying.
 """
 
 import json
-import posixpath
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from fleetloom.functions.text import empty_to_null
+from fleetloom.session import shuffle_partitions
 from fleetloom.sources.parquet import no_rows, read_merged
 from fleetloom.storage.files import Folder
+from fleetloom.storage.moves import list_files, move_files
 from fleetloom.storage.workspace import unique_name
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-PARALLEL_MOVES = 8
 
 Partition = tuple[str | int | None, ...]
+RowsByRole = Mapping[str, DataFrame | None]
 
-_FILES, _DECIDED, _DONE = "_changes/files", "_changes/decided", "_changes/done"
-_COMPACTED = "compacted"
+_FILES, _REPLACED, _DECIDED, _DONE = (f"_changes/{name}" for name in ("files", "replaced", "decided", "done"))
+# A file's name starts with its role. Files of the last two only carry on rows that the folder had before.
+_NEW, _KEPT, _COMPACTED = "new", "kept", "compacted"
+
+
+def file_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every file that a folder has or that a change has ``replaced``, by its ``uri`` and ``modified`` time in place.
+
+    Its content lies at ``location``, below ``root``. ``carries_on`` marks the files without rows of their own.
+    """
+    folder = Folder(spark, path)
+    _require_settled(folder)
+    files = list_files(spark, folder).withColumn("root", F.lit(folder.uri))
+    if rewrites := set(folder.names(_REPLACED)) & set(folder.names(_DONE)):
+        files = files.union(_replaced_files(spark, folder, *rewrites))
+    return files.select(
+        "uri",
+        "modified",
+        "root",
+        _path(F.col("root")).alias("location"),
+        (F.col("root") != folder.uri).alias("replaced"),
+        F.col("name").rlike(rf"^({_KEPT}|{_COMPACTED})_\w*[0-9a-f]{{16}}-").alias("carries_on"),
+    )
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in which a partitioned folder keeps replaced files and what stopped attempts wrote.
+
+    Between writes they are safe to expire, once every incremental reader of the folder has had a run.
+    """
+    folder = Folder(spark, path)
+    _require_settled(folder)
+    return [folder.locate(f"{_FILES}/{name}") for name in folder.names(_FILES)]
 
 
 class PartitionedFolder:
@@ -72,19 +105,20 @@ class PartitionedFolder:
         """Add files for ``rows`` unless a change of this name has been made; afterwards they are there exactly once."""
         self.recover()
         if not self.has_change(change):
-            self._commit(change, self._stage(rows), replaced=[])
+            self._commit(change, self._stage({_NEW: rows}))
 
     def has_change(self, change: str) -> bool:
         """Whether the named change is in place, or certain to be after :meth:`recover`."""
         return self._folder.exists(f"{_DECIDED}/{change}")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Make ``rows`` the content of the partitions they fall into, and of the given ones, which may end up empty.
-
-        ``rows`` may be derived from this folder. Other partitions aren't touched.
+    def replace_partitions(
+        self, rows: DataFrame | None, partitions: Collection[Partition] = (), kept: DataFrame | None = None
+    ) -> None:
+        """Make the new ``rows`` and the old ones that are ``kept`` the content of the partitions they fall into, and of
+        the given ones, which may end up empty. Other partitions aren't touched.
         """
-        self._require_settled()
-        self._replace_with(self._stage(rows), partitions)
+        _require_settled(self._folder)
+        self._rewrite({_NEW: rows, _KEPT: kept}, partitions, self._files())
 
     def compact(self) -> None:
         """Rewrite partitions into few files, keeping rows that are equal in every column once.
@@ -92,48 +126,40 @@ class PartitionedFolder:
         A partition that has got no file since it was last compacted is neither read nor written.
         """
         self.recover()
-        grown = {
-            partition
-            for directory, partition in self._directories().items()
-            if not all(name.startswith(_COMPACTED) for name in self._folder.names(directory))
-        }
-        if grown:
-            self._replace_with(self._stage(self.read(grown).distinct(), _COMPACTED), grown)
+        files = self._files()
+        if grown := set(self._directories(files.where(~F.col("name").startswith(_COMPACTED))).values()):
+            self._rewrite({_COMPACTED: self.read(grown).distinct()}, grown, files)
 
     def recover(self) -> None:
         """Complete any change that was stopped while its files were being moved."""
-        for change in self._unfinished():
-            self._install(**json.loads(self._folder.read_text(f"{_DECIDED}/{change}")))
+        for change in _unfinished(self._folder):
+            self._install(change, json.loads(self._folder.read_text(f"{_DECIDED}/{change}"))["attempt"])
             self._folder.write_text(f"{_DONE}/{change}", "")
 
-    def _unfinished(self) -> set[str]:
-        return set(self._folder.names(_DECIDED)) - set(self._folder.names(_DONE))
-
-    def _require_settled(self) -> None:
-        if self._unfinished():
-            raise RuntimeError(f"a change to {self.path} is unfinished; rerun its job or call recover()")
-
     def _locations(self, partitions: Collection[Partition] | None) -> list[str]:
-        self._require_settled()
+        _require_settled(self._folder)
+        if not self._folder.names():
+            return []
         if partitions is None:
-            return [self._folder.uri] if self._folder.names() else []
-        wanted = set(map(tuple, partitions))
-        return [self._folder.locate(path) for path, partition in self._directories().items() if partition in wanted]
+            return [self._folder.uri]
+        wanted, directories = set(map(tuple, partitions)), self._directories(self._files())
+        return [self._folder.locate(path) for path, partition in directories.items() if partition in wanted]
 
     def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*locations)
 
-    def _directories(self, root: str = "") -> dict[str, Partition]:
-        """The partition directories below ``root`` with their values. ``day=3`` and ``day=03`` can be one partition."""
-        level: dict[str, Partition] = {"": ()}
-        for column in self.partition_columns:
-            level = {
-                posixpath.join(parent, name): (*values, self._parse(column, name.partition("=")[2]))
-                for parent, values in level.items()
-                for name in self._folder.names(posixpath.join(root, parent))
-                if name.startswith(f"{column}=")
-            }
-        return level
+    def _files(self) -> DataFrame:
+        self._folder.create()
+        return list_files(self.spark, self._folder)
+
+    def _directories(self, files: DataFrame) -> dict[str, Partition]:
+        """The partition directories of these files with their values. ``day=3`` and ``day=03`` can be one partition."""
+        found = {}
+        for (directory,) in files.select("directory").distinct().collect():
+            columns, _, values = zip(*(level.partition("=") for level in directory.split("/")))
+            if list(columns) == self.partition_columns:
+                found[directory] = tuple(map(self._parse, columns, values))
+        return found
 
     def _parse(self, column: str, text: str) -> str | int | None:
         if text == NULL_PARTITION:
@@ -143,34 +169,60 @@ class PartitionedFolder:
     def _write(self, rows: DataFrame, location: str) -> None:
         rows.write.parquet(location, mode="append", partitionBy=self.partition_columns, compression="snappy")
 
-    def _stage(self, rows: DataFrame, label: str = "attempt") -> str:
-        attempt = unique_name(label)
-        # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        self._write(rows.hint("rebalance", *self.partition_columns), self._folder.locate(f"{_FILES}/{attempt}/new"))
+    def _stage(self, by_role: RowsByRole) -> str:
+        attempt = unique_name("attempt")
+        for role, rows in by_role.items():
+            if rows is not None:
+                # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+                balanced = rows.hint("rebalance", *self.partition_columns)
+                self._write(balanced, self._folder.locate(f"{_FILES}/{attempt}/{role}"))
         return attempt
 
-    def _replace_with(self, attempt: str, partitions: Collection[Partition]) -> None:
-        targets = {*self._directories(f"{_FILES}/{attempt}/new").values(), *map(tuple, partitions)}
-        replaced = [directory for directory, partition in self._directories().items() if partition in targets]
-        self._commit(unique_name("rewrite"), attempt, replaced)
-
-    def _commit(self, change: str, attempt: str, replaced: list[str]) -> None:
-        self._folder.write_text(f"{_DECIDED}/{change}", json.dumps({"attempt": attempt, "replaced": replaced}))
+    def _staged_files(self, attempt: str) -> DataFrame:
+        """An attempt's files that aren't in place yet, with the ``directory`` that they go to and the move there."""
+        role, directory = F.substring_index("directory", "/", 1), F.regexp_replace("directory", "^[^/]*/", "")
+        return list_files(self.spark, self._folder, f"{_FILES}/{attempt}").select(
+            directory.alias("directory"),
+            _path(F.lit(f"{_FILES}/{attempt}")).alias("source"),
+            F.concat(directory, F.lit("/"), role, F.lit(f"_{attempt}-"), "name").alias("target"),
+        )
+
+    def _rewrite(self, by_role: RowsByRole, emptied: Collection[Partition], files: DataFrame) -> None:
+        change, attempt = unique_name("rewrite"), self._stage(by_role)
+        targets = {*self._directories(self._staged_files(attempt)).values(), *map(tuple, emptied)}
+        replaced = [directory for directory, partition in self._directories(files).items() if partition in targets]
+        outgoing = files.where(F.col("directory").isin(replaced))
+        outgoing.hint("rebalance").write.parquet(self._folder.locate(f"{_REPLACED}/{change}"))
+        self._commit(change, attempt)
+
+    def _commit(self, change: str, attempt: str) -> None:
+        self._folder.write_text(f"{_DECIDED}/{change}", json.dumps({"attempt": attempt}))
         self.recover()
 
-    def _install(self, attempt: str, replaced: list[str]) -> None:
-        """Move a change into place. Its files get the attempt's name, which tells them from those that they replace."""
-        folder, staged, outgoing = self._folder, f"{_FILES}/{attempt}/new", set(replaced)
-        archive = f"{_FILES}/{attempt}/{unique_name('old')}"
-
-        def install_partition(directory: str) -> None:
-            present = set(folder.names(directory))
-            for name in folder.names(f"{staged}/{directory}"):
-                if f"{attempt}-{name}" not in present:
-                    folder.move(f"{staged}/{directory}/{name}", f"{directory}/{attempt}-{name}")
-            for name in present:
-                if directory in outgoing and not name.startswith(attempt):
-                    folder.move(f"{directory}/{name}", f"{archive}/{directory}/{name}")
-
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(install_partition, outgoing.union(self._directories(staged))))
+    def _install(self, change: str, attempt: str) -> None:
+        move_files(self._folder, self._staged_files(attempt), overwrite=False)
+        if self._folder.exists(f"{_REPLACED}/{change}"):
+            outgoing = _replaced_files(self.spark, self._folder, change)
+            moves = outgoing.withColumns({"source": _path(), "target": _path(F.lit(f"{_FILES}/{change}"))})
+            move_files(self._folder, moves.repartition(shuffle_partitions(self.spark), "source"), overwrite=True)
+
+
+def _path(*root: Column) -> Column:
+    return F.concat_ws("/", *root, empty_to_null("directory"), empty_to_null("name"))
+
+
+def _replaced_files(spark: SparkSession, folder: Folder, *changes: str) -> DataFrame:
+    """The files that these changes replace, as they were listed, with the ``root`` below which each is kept."""
+    lists = spark.read.schema("uri string, modified bigint, directory string, name string")
+    change = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    root = F.concat(F.lit(f"{folder.locate(_FILES)}/"), change)
+    return lists.parquet(*(folder.locate(f"{_REPLACED}/{name}") for name in changes)).withColumn("root", root)
+
+
+def _unfinished(folder: Folder) -> set[str]:
+    return set(folder.names(_DECIDED)) - set(folder.names(_DONE))
+
+
+def _require_settled(folder: Folder) -> None:
+    if _unfinished(folder):
+        raise RuntimeError(f"a change to {folder.uri} is unfinished; rerun its job or call recover()")

@@ -5,22 +5,25 @@ reads. Here each change is written beside the old data, and takes effect when a
 """
 
 import json
-import posixpath
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.sources.parquet import no_rows
 from fleetloom.storage.files import Folder
-from fleetloom.storage.workspace import new_folder, unique_name
+from fleetloom.storage.workspace import new_folder, stored_bytes, unique_name
 
 Transform = Callable[[DataFrame], DataFrame]
+Notes = Mapping[str, Any]
+
+# Patches are folded into the table when they reach this share of its size, and into one when there are so many.
+PATCH_SHARE, MAX_PATCHES = 0.25, 32
 
 
 class BatchId(NamedTuple):
@@ -32,12 +35,21 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """``locations`` are files or folders, relative to the table unless adopted, so that a table can be moved."""
+    """``locations`` are files or folders, relative to the table unless adopted, so that a table can be moved.
+
+    Each of the ``patches`` holds all rows of some values of ``keys``, and overrides what came before for those.
+    """
 
     number: int = 0
     schema: dict | None = None
     locations: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    def noting(self, batch: BatchId | None, notes: Notes | None = None) -> "_Version":
+        return replace(self, batches=self.batches | dict([batch] if batch else []), notes=self.notes | (notes or {}))
 
 
 class SnapshotTable:
@@ -67,12 +79,16 @@ class SnapshotTable:
         """Whether a change made for this batch has taken effect."""
         return self._version().batches.get(batch.stream, -1) >= batch.number
 
+    def note(self, name: str) -> Any:
+        """What a job last stored under this name together with one of its changes, or None."""
+        return self._version().notes.get(name)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest or the given version. Later changes don't affect the result."""
         found = self._version(version)
         if found.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(found.locations, StructType.fromJson(found.schema))
+        return self._resolve(found)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The latest rows or, before the first version, no rows in the given schema."""
@@ -81,75 +97,123 @@ class SnapshotTable:
     def adopt(self, location: str, schema: StructType | None = None) -> None:
         """Take existing, unpartitioned Parquet data as the table's content, without copying or ever changing it."""
         schema = schema or self.spark.read.parquet(location).schema
-        self._commit(self._version(), schema, [Folder(self.spark, location).uri])
+        self._commit(replace(self._version(), patches=[]), schema, [Folder(self.spark, location).uri])
+
+    def replace(self, rows: DataFrame, apart: Column | None = None) -> None:
+        """Make ``rows``, which may be derived from this table, its whole content.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from this table, its whole content."""
-        self._write(self._version(), rows, kept=[])
+        Rows that differ in the condition ``apart`` never share a file.
+        """
+        self._write(self._version(), rows, [], apart)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add ``rows`` and leave the stored files as they are."""
-        base = self._version()
+        base = self._unpatched()
         if base.schema and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the new rows don't have the columns of the table at {self.path}")
-        self._write(base, rows, base.locations, batch)
+        self._write(base.noting(batch), rows, base.locations)
 
-    def update(self, changes: DataFrame, keys: Sequence[str], merge: Transform, batch: BatchId | None = None) -> None:
+    def update(self, changes: DataFrame, keys: Sequence[str], merge: Transform, apart: Column | None = None) -> None:
         """:meth:`rewrite` the files that hold one of the keys in ``changes``, nulls being equal."""
 
         def affected(stored: DataFrame) -> DataFrame:
-            places = stored.select(*keys, "_file").distinct()
-            return join_null_safe(places, changes.select(*keys).distinct(), keys, "left_semi")
+            return join_null_safe(stored.select(*keys, "_file"), changes.select(*keys).distinct(), keys, "left_semi")
+
+        self.rewrite(affected, merge, changes.schema, apart)
 
-        self.rewrite(affected, merge, changes.schema, batch)
+    def upsert(self, changes: DataFrame, keys: Sequence[str], merge: Transform, batch: BatchId | None = None) -> None:
+        """Like :meth:`update` for frequent small ``changes``, which should be stored so that their size is known.
+
+        ``merge`` gets the rows of at least the changed keys, and must return a row or more for every key. Usually it
+        gets no others, and its result is written as a patch that readers lay over the table. Only when the patches have
+        grown to a share of the table is all of it rewritten, so a change writes in proportion to its own size.
+        """
+        base = self._version().noting(batch)
+        if not base.schema:
+            return self._write(base, merge(no_rows(self.spark, changes.schema)), [])
+        schema = StructType.fromJson(base.schema)
+        table_bytes, patch_bytes = (stored_bytes(self._scan(part, schema)) for part in (base.locations, base.patches))
+        if patch_bytes + stored_bytes(changes) > PATCH_SHARE * table_bytes or base.keys not in ([], list(keys)):
+            return self._write(base, merge(self._resolve(base)), [])
+
+        wanted, earlier = changes.select(*keys), base.patches
+        if len(earlier) >= MAX_PATCHES:
+            wanted, earlier = wanted.union(self._scan(earlier, schema).select(*keys)), []
+        rows = merge(self._resolve(base, lambda stored: join_null_safe(stored, wanted.distinct(), keys, "left_semi")))
+        patch = self._write_files(base, rows.select(*schema.names, F.lit(base.number).alias("_patch")))
+        self._commit(replace(base, patches=[*earlier, patch], keys=list(keys)), schema, base.locations)
 
     def rewrite(
-        self, affected: Transform, change: Transform, if_missing: StructType, batch: BatchId | None = None
+        self,
+        affected: Transform,
+        change: Transform,
+        if_missing: StructType,
+        apart: Column | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Rewrite only the files that hold one of the rows that ``affected`` picks; it must keep their ``_file``.
 
         ``change`` gets all rows of those files and returns what replaces them. It may drop a column from the table but
         not add one. Before the first version it gets no rows, in the schema ``if_missing``.
         """
-        base = self._version()
+        base = self._unpatched()
         schema = StructType.fromJson(base.schema) if base.schema else if_missing
         stored = self._scan(base.locations, schema)
-        files, kept = [self._folder.relative(unquote(uri)) for uri in stored.inputFiles()], []
+        files, kept = {self._folder.relative(unquote(uri)) for uri in stored.inputFiles()}, set()
         if len(files) > 1:
-            hits = affected(stored.withColumn("_file", F.col("_metadata.file_name"))).select("_file").distinct()
-            names = {unquote(name) for (name,) in hits.collect()}
-            kept = [file for file in files if posixpath.basename(file) not in names]
-            stored = self._scan(sorted(set(files) - set(kept)), schema)
-        self._write(base, change(stored), kept, batch)
+            hits = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+            touched = {self._folder.relative(unquote(uri)) for (uri,) in hits.collect()}
+            stored, kept = self._scan(sorted(touched), schema), files - touched
+        self._write(base.noting(None, notes), change(stored), sorted(kept), apart)
 
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that none of the latest ``keep`` versions reads. Between writes they are safe to expire."""
         if keep < 1:
             raise ValueError("the latest version must be kept")
-        locations = {location for number in self.versions()[-keep:] for location in self._version(number).locations}
+        versions = map(self._version, self.versions()[-keep:])
+        locations = {location for version in versions for location in (*version.locations, *version.patches)}
         used = {name for location in locations for name in location.split("/")}
         return [self._folder.locate(f"data/{name}") for name in self._folder.names("data") if name not in used]
 
     def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
         if not locations:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder.locate, locations))
+        return self.spark.read.schema(schema).parquet(*map(self._folder.locate, locations), recursiveFileLookup=True)
+
+    def _resolve(self, version: _Version, narrow: Transform = lambda rows: rows) -> DataFrame:
+        """A version's rows with its patches laid over them. ``narrow`` may drop keys before anything is shuffled."""
+        schema = StructType.fromJson(version.schema)
+        rows = narrow(self._scan(version.locations, schema))
+        if not version.patches:
+            return rows
+        patches = narrow(self._scan(version.patches, StructType([*schema]).add("_patch", "integer")))
+        latest = patches.groupBy(*version.keys).agg(F.max("_patch").alias("_patch"))
+        patched = join_null_safe(patches, latest, latest.columns, "left_semi").drop("_patch")
+        return join_null_safe(rows, latest, version.keys, "left_anti").union(patched)
+
+    def _unpatched(self) -> _Version:
+        if self._version().patches:
+            self.replace(self.read())
+        return self._version()
 
     def _version(self, number: int | None = None) -> _Version:
         number = self.latest_version() if number is None else number
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 
-    def _write(self, base: _Version, rows: DataFrame, kept: list[str], batch: BatchId | None = None) -> None:
+    def _write(self, base: _Version, rows: DataFrame, kept: list[str], apart: Column | None = None) -> None:
+        self._commit(replace(base, patches=[], keys=[]), rows.schema, [*kept, self._write_files(base, rows, apart)])
+
+    def _write_files(self, base: _Version, rows: DataFrame, apart: Column | None = None) -> str:
         if not base.number and set(self._folder.names()) - {"data", "versions"}:
             raise FileExistsError(f"{self.path} holds files but no table; to start from them, adopt them elsewhere")
         location = "data/" + unique_name(f"v{base.number + 1}")
-        rows.write.parquet(self._folder.locate(location), compression="snappy")
-        self._commit(base, rows.schema, [*kept, location], batch)
+        writer = rows.write if apart is None else rows.withColumn("kept_apart", apart).write.partitionBy("kept_apart")
+        writer.parquet(self._folder.locate(location), compression="snappy")
+        return location
 
-    def _commit(self, base: _Version, schema: StructType, locations: list[str], batch: BatchId | None = None) -> None:
+    def _commit(self, base: _Version, schema: StructType, locations: list[str]) -> None:
         """Add the version after ``base``. If another writer has added it meanwhile, this fails."""
-        batches = {**base.batches, batch.stream: batch.number} if batch else base.batches
-        version = _Version(base.number + 1, schema.jsonValue(), locations, batches)
+        version = replace(base, number=base.number + 1, schema=schema.jsonValue(), locations=locations)
         self._folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
 
 

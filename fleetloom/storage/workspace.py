@@ -87,6 +87,11 @@ def iterate(
     return current.rows
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark knows without running it."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class _Scratch(Folder):
     """Rows in a folder made for them here. It is the only kind of folder that the library ever removes."""
 

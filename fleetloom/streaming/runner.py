@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fleetloom.storage.files import Folder
 from fleetloom.storage.snapshot import BatchId, SnapshotTable, Transform
-from fleetloom.storage.workspace import new_folder
+from fleetloom.storage.workspace import materialized, new_folder
 
 REPLAY_BATCHES = 3
 
@@ -89,7 +89,9 @@ def upsert_batches(
     """
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        changes = prepare(rows)
-        table.update(changes, keys, lambda stored: combine(stored.unionByName(changes)), batch)
+        if not table.latest_version():
+            return table.append(combine(prepare(rows)), batch)
+        with materialized(combine(prepare(rows)), "batch") as changes:
+            table.upsert(changes, keys, lambda stored: combine(stored.unionByName(changes)), batch)
 
     for_each_new_batch(stream.writeStream, table, progress, apply)

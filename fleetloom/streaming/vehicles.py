@@ -13,7 +13,7 @@ from fleetloom.operators.scd import VALIDITY
 from fleetloom.operators.skew import join_salted
 from fleetloom.operators.timeline import link_versions
 from fleetloom.storage.snapshot import BatchId, SnapshotTable
-from fleetloom.storage.workspace import materialize, materialized
+from fleetloom.storage.workspace import materialized
 from fleetloom.streaming.runner import Progress, for_each_new_batch, upsert_batches
 from fleetloom.vehicles.schema import RECENCY, vehicle_key
 from fleetloom.vehicles.staging import conform_records
@@ -34,9 +34,9 @@ def emit_new_versions(records: DataFrame, events: SnapshotTable, progress: Progr
     """
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        versions = keep_latest(rows, VEHICLES.version, ["record_id"])
-        emitted = events.read_or_empty(rows.schema).select(*VEHICLES.version)
-        events.append(join_null_safe(versions, emitted, VEHICLES.version, "left_anti"), batch)
+        with materialized(keep_latest(rows, VEHICLES.version, ["record_id"]), "batch_versions") as versions:
+            emitted = _sharing(events.read_or_empty(rows.schema), versions, VEHICLES.version)
+            events.append(join_null_safe(versions, emitted, VEHICLES.version, "left_anti"), batch)
 
     sightings = _with_version(records).select(*VEHICLES.version, "record_id", "ingest_timestamp")
     for_each_new_batch(sightings.writeStream, events, progress, apply)
@@ -45,13 +45,13 @@ def emit_new_versions(records: DataFrame, events: SnapshotTable, progress: Progr
 def maintain_history(records: DataFrame, dimension: SnapshotTable, progress: Progress) -> None:
     """Keep one row per version, from its highest ``record_id``, linked in order of modification date.
 
-    A late version is fitted in between its neighbours. Only the files with vehicles of the batch are relinked.
+    A late version is fitted in between its neighbours. Only the vehicles of the batch are relinked.
     """
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
         keyed = conform_records(rows).dropna(subset=VEHICLES.key).drop(*DATE_PARTS)
         with materialized(keep_latest(keyed, VEHICLES.version, ["record_id"]), "batch_versions") as versions:
-            dimension.update(versions, [VEHICLES.key], partial(_fit_in, versions), batch)
+            dimension.upsert(versions, [VEHICLES.key], partial(_fit_in, versions), batch)
 
     for_each_new_batch(records.writeStream, dimension, progress, apply)
 
@@ -63,20 +63,29 @@ def pass_on_unloaded(records: DataFrame, dimension: DataFrame, unloaded: Snapsho
     """
     key, modified = VEHICLES.version
     # As structs, a null date sorts before all others and differs from having no row at all.
-    newest = dimension.groupBy(key).agg(F.struct(F.max(modified).alias(modified)).alias("newest"))
-    newest = materialize(newest, "newest_versions")
+    newest = F.struct(F.max(modified).alias(modified)).alias("newest")
     reason = F.when(F.col("newest").isNull(), "unknown_key").when(F.struct(modified) > F.col("newest"), "newer")
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        versions = rows.select(key, modified).distinct()
-        lacking = join_null_safe(versions, dimension.select(key, modified), VEHICLES.version, "left_anti")
-        judged = join_null_safe(lacking, newest, [key], "left").withColumn("reason", reason.otherwise("missed"))
-        unloaded.append(join_salted(rows, judged.drop("newest"), VEHICLES.version), batch)
+        with materialized(rows.select(key, modified).distinct(), "batch_versions") as versions:
+            history = _sharing(dimension, versions, [key])
+            lacking = join_null_safe(versions, history, VEHICLES.version, "left_anti")
+            judged = join_null_safe(lacking, history.groupBy(key).agg(newest), [key], "left")
+            reasons = judged.withColumn("reason", reason.otherwise("missed")).drop("newest")
+            unloaded.append(join_salted(rows, reasons, VEHICLES.version), batch)
 
     sightings = _with_version(records).select("record_id", key, modified)
     for_each_new_batch(sightings.writeStream, unloaded, progress, apply)
 
 
+def _sharing(history: DataFrame, stored_batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The versions in ``history`` that share their keys with a batch.
+
+    With the batch on the right and its size known, Spark broadcasts a small one and never shuffles the history.
+    """
+    return join_null_safe(history.select(*VEHICLES.version), stored_batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def _fit_in(versions: DataFrame, stored: DataFrame) -> DataFrame:
     return link_versions(stored.drop(*VALIDITY).unionByName(versions), VEHICLES, recency="record_id")
 

@@ -121,19 +121,31 @@ def modified_regressions(landing: DataFrame) -> DataFrame:
 
 def monthly_distance(landing: DataFrame, max_km_per_day: int = MAX_KM_PER_DAY) -> DataFrame:
     """Distance per vehicle and month, from the steps between odometer readings that are neither back nor too far."""
+    months = odometer_steps(landing, max_km_per_day).groupBy("vehicle_key", "month_start")
+    return months.agg(
+        F.sum("distance_km").alias("distance_km"),
+        F.count_if("accepted").alias("accepted_steps"),
+        F.count_if(~F.col("accepted")).alias("rejected_steps"),
+    )
+
+
+def odometer_steps(landing: DataFrame, max_km_per_day: int = MAX_KM_PER_DAY) -> DataFrame:
+    """Each step from a vehicle's reading on ``since`` to its next on ``until``, in the month of the latter.
+
+    A step that isn't ``accepted`` has a ``distance_km`` of 0.
+    """
     readings = _per_delivery(landing.where("lastodometer IS NOT NULL"), "lastodometer", "reading")
     by_date = Window.partitionBy("vehicle_key").orderBy("delivery_date")
-    steps = readings.withColumns(
-        {
-            "rise": F.col("reading").cast("bigint") - F.lag("reading").over(by_date),
-            "days": F.datediff("delivery_date", F.lag("delivery_date").over(by_date)).cast("bigint"),
-        }
-    ).where("days IS NOT NULL")
-    accepted = F.col("rise").between(0, F.col("days") * max_km_per_day)
-    return steps.groupBy("vehicle_key", F.trunc("delivery_date", "month").alias("month_start")).agg(
-        F.sum(F.when(accepted, F.col("rise")).otherwise(0)).alias("distance_km"),
-        F.count_if(accepted).alias("accepted_steps"),
-        F.count_if(~accepted).alias("rejected_steps"),
+    rise = F.col("reading").cast("bigint") - F.lag("reading").over(by_date)
+    steps = readings.withColumns({"rise": rise, "since": F.lag("delivery_date").over(by_date)}).dropna(subset="since")
+    accepted = F.col("rise").between(0, F.datediff("delivery_date", "since").cast("bigint") * max_km_per_day)
+    return steps.select(
+        "vehicle_key",
+        "since",
+        F.col("delivery_date").alias("until"),
+        F.trunc("delivery_date", "month").alias("month_start"),
+        accepted.alias("accepted"),
+        F.when(accepted, F.col("rise")).otherwise(0).alias("distance_km"),
     )
 
 

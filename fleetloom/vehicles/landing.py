@@ -48,7 +48,8 @@ def purge_superseded(landing: PartitionedFolder, cutoff: date) -> DataFrame:
     shrinking = compared.where("coalesce(rows_spared, 0) < rows_before")
     if partitions := landing.partitions_of(shrinking):
         # One row per calendar day at most is safe to broadcast.
-        landing.replace_partitions(spared.join(F.broadcast(shrinking), list(DATE_PARTS), "left_semi"), partitions)
+        kept = spared.join(F.broadcast(shrinking), list(DATE_PARTS), "left_semi")
+        landing.replace_partitions(None, partitions, kept)
     log.info("purged records from %d partitions of %s", len(partitions), landing.path)
 
     after = _partition_sizes(landing.read_declared(), "rows_after")

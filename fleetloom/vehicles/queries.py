@@ -25,9 +25,9 @@ def vehicle_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_stage_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh staging from the untyped uploads as well as the deliveries, whose column types conflict with theirs."""
+    """Refresh staging from the untyped uploads as well as the deliveries, which fill the columns that uploads lack."""
     target = new_table(spark, "vehicle_staging")
-    staging.load_staging(spark, [TEXT_UPLOADS.location(data_dir), *landing_sources(data_dir)], target)
+    staging.load_staging(spark, landing_sources(data_dir), target, uploads=TEXT_UPLOADS.location(data_dir))
     return target.read_or_empty(STAGING_SCHEMA)
 
 

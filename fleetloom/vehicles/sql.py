@@ -75,7 +75,9 @@ SELECT record_id, {_CONFORMED_TEXT} FROM (SELECT *, NULL::VARCHAR AS co2 FROM ve
 """
 
 VEHICLE_STAGE_WITH_UPLOADS = f"""
-SELECT * EXCLUDE (record_id, ingest_year, ingest_month, ingest_day, source_rank)
+SELECT * EXCLUDE (record_id, ingest_year, ingest_month, ingest_day, source_rank) REPLACE (
+    first(co2) OVER (PARTITION BY vehicle_key ORDER BY source_rank = 0, {LATEST_FIRST}, source_rank DESC) AS co2
+)
 FROM (
     SELECT {CONFORMED}, record_id, ingest_year, ingest_month, ingest_day, source_rank FROM {ALL_DELIVERIES}
     UNION ALL BY NAME SELECT *, 0 AS source_rank FROM ({VEHICLE_TEXT_CONFORM})
@@ -224,17 +226,19 @@ FROM counted a JOIN counted b ON a.vehicle_key = b.vehicle_key AND b.delivery_da
 GROUP BY 1, 2, 3 HAVING highest_before IS NOT NULL AND (a.modified IS NULL OR a.modified < highest_before)
 """
 
-VEHICLE_MONTHLY_DISTANCE = f"""
-WITH {_DATED},
+ODOMETER_STEPS = f"""{_DATED},
 readings AS (
     SELECT vehicle_key, delivery_date, lastodometer::BIGINT AS km
     FROM dated WHERE vehicle_key IS NOT NULL AND lastodometer IS NOT NULL {_LAST_OF_DELIVERY}
 ),
 steps AS (
-    SELECT *, km - lag(km) OVER w AS rise,
+    SELECT *, km - lag(km) OVER w AS rise, lag(delivery_date) OVER w AS since,
            rise BETWEEN 0 AND 1000 * (delivery_date - lag(delivery_date) OVER w) AS accepted
     FROM readings WINDOW w AS (PARTITION BY vehicle_key ORDER BY delivery_date)
-)
+)"""
+
+VEHICLE_MONTHLY_DISTANCE = f"""
+WITH {ODOMETER_STEPS}
 SELECT vehicle_key, date_trunc('month', delivery_date)::DATE AS month_start,
        coalesce(sum(rise) FILTER (accepted), 0)::BIGINT AS distance_km,
        count(*) FILTER (accepted) AS accepted_steps, count(*) FILTER (NOT accepted) AS rejected_steps

@@ -4,22 +4,25 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetloom.operators.conform import conform
+from fleetloom.operators.conform import absent_fields, conform, conformed_columns
 from fleetloom.operators.latest import keep_latest
-from fleetloom.results import SKIPPED, JobResult
-from fleetloom.sources.bookmark import Bookmark
-from fleetloom.sources.parquet import read_merged
+from fleetloom.results import DONE, SKIPPED, JobResult
+from fleetloom.sources.bookmark import Bookmark, Claim
+from fleetloom.sources.catalog import folder_of
+from fleetloom.sources.parquet import read_by_schema, read_merged
 from fleetloom.storage.refresh import Target, refresh
-from fleetloom.vehicles.schema import COLUMN_MAP, KEY, LANDING_SCHEMA, RECENCY, delivery_date
+from fleetloom.vehicles.schema import COLUMN_MAP, KEY, LANDING_SCHEMA, RECENCY, STAGING_SCHEMA, delivery_date
 
 log = logging.getLogger(__name__)
 
+_ORDER = [*RECENCY, "source_rank"]
+
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """Landed records from a catalog table or, if ``source`` has a slash, from Parquet files of any mix of schemas."""
+    """Landed records from a catalog table or, if ``source`` has a slash, from Parquet files of any mix of columns."""
     return read_merged(spark, source, if_empty=LANDING_SCHEMA) if "/" in source else spark.table(source)
 
 
@@ -38,33 +41,71 @@ def stage_each_delivery(delivered: DataFrame) -> DataFrame:
     return keep_latest(delivered, [KEY.name, "delivery_date"], ["record_id"]).drop(*RECENCY)
 
 
-def load_staging(spark: SparkSession, sources: Sequence[str], target: Target) -> JobResult:
+def load_staging(spark: SparkSession, sources: Sequence[str], target: Target, uploads: str | None = None) -> JobResult:
     """Replace staging with the latest record per vehicle, unless the sources hold no rows.
 
-    Each source, as :func:`read_source` takes it, is conformed on its own, so they may disagree in types. Of two equally
-    recent records, the one of the later source wins.
+    A source is a catalog table or, with a slash, a folder. Sources, and the files of a folder, may disagree in names
+    and types. Of two equally recent records, the one of the later source wins. ``uploads`` is a source that ranks below
+    all others and has only some columns: where its record wins, the others keep their latest delivered values.
     """
-    return _refresh([read_source(spark, source) for source in sources], target)
 
+    def tables(source: str) -> list[DataFrame]:
+        return read_by_schema(spark, source, if_empty=LANDING_SCHEMA) if "/" in source else [spark.table(source)]
 
-def load_new_files(spark: SparkSession, folders: Sequence[str], target: Target, progress: str) -> JobResult:
-    """Like :func:`load_staging`, from only the files that came since the last successful run with this ``progress``.
+    ranked = [(rank, rows) for rank, source in enumerate(sources) for rows in tables(source)]
+    latest, landed = _latest(ranked), [rows for _, rows in ranked]
+    if uploads:
+        landed.append(read_source(spark, uploads))
+        latest = _overlay(latest, landed[-1])
+    any_record = reduce(DataFrame.union, (rows.select() for rows in landed))
+    return refresh(target, latest.select(*STAGING_SCHEMA.names), source=any_record)
 
-    Looking for a joint schema would open the old files too, so the new ones must have the declared names and types.
-    """
+
+def load_new_files(spark: SparkSession, sources: Sequence[str], target: Target, progress: str) -> JobResult:
+    """Like :func:`load_staging`, from only the files that came since the last successful run with this ``progress``."""
     bookmark = Bookmark(spark, progress)
-    claim = bookmark.claim(*folders)
+    claim = bookmark.claim(*(folder_of(spark, source) for source in sources))
     if claim is None:
-        log.info("there are no new files in %s; %s stays as it is", ", ".join(folders), target)
+        log.info("there are no new files in %s; %s stays as it is", ", ".join(sources), target)
         return JobResult(SKIPPED, rows_read=0)
-    landed = [claim.narrow(spark.read.schema(LANDING_SCHEMA).parquet(folder)) for folder in folders]
-    result = JobResult(_refresh(landed, target).status, rows_read=sum(rows.count() for rows in landed))
+    result = load_claim(claim, target)
     bookmark.confirm(claim.name)
     return result
 
 
-def _refresh(landed: Sequence[DataFrame], target: Target) -> JobResult:
-    ranked = (conform_records(rows).withColumn("source_rank", F.lit(rank)) for rank, rows in enumerate(landed))
-    records = reduce(DataFrame.union, ranked)
-    latest = keep_latest(records, [KEY.name], [*RECENCY, "source_rank"])
-    return refresh(target, latest.drop(*RECENCY, "source_rank"), source=records)
+def load_claim(claim: Claim, target: Target) -> JobResult:
+    """Like :func:`load_staging`, from the claimed files, each read in its own schema. No other file is opened."""
+    ranked = claim.read_parquet()
+    # Counting Parquet rows reads no column, and takes the place of a test for emptiness.
+    rows_read = sum(rows.count() for _, rows in ranked)
+    if not rows_read:
+        return JobResult(SKIPPED, rows_read=0)
+    target.replace(_latest(ranked).select(*STAGING_SCHEMA.names))
+    return JobResult(DONE, rows_read)
+
+
+def _latest(ranked: Sequence[tuple[int, DataFrame]]) -> DataFrame:
+    """The latest conformed record per vehicle. Sources whose types agree compete as they are; only winners are cast."""
+    alike: list[DataFrame] = []
+    for rank, rows in ranked:
+        rows, types = rows.withColumn("source_rank", F.lit(rank)), {name.lower(): kind for name, kind in rows.dtypes}
+        if alike and all(types.get(name.lower(), kind) == kind for name, kind in alike[-1].dtypes):
+            rows = alike.pop().unionByName(rows, allowMissingColumns=True)
+        alike.append(rows)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        columns = conformed_columns(rows.schema, COLUMN_MAP, KEY) | {"source_rank": F.col("source_rank")}
+        deciding = {f"_by_{name}": columns[name] for name in (KEY.name, *_ORDER)}
+        key, *order = deciding
+        latest = keep_latest(rows.withColumns(deciding), [key], order)
+        return latest.select(*(column.alias(name) for name, column in columns.items()))
+
+    latest = reduce(DataFrame.union, map(winners, alike))
+    return latest if len(alike) == 1 else keep_latest(latest, [KEY.name], _ORDER)
+
+
+def _overlay(delivered: DataFrame, uploads: DataFrame) -> DataFrame:
+    both = delivered.union(_latest([(-1, uploads)]))
+    absent = [field.target for field in absent_fields(uploads.schema, COLUMN_MAP) if field.target not in RECENCY]
+    filled = both.withColumns({name: F.max(name).over(Window.partitionBy(KEY.name)) for name in absent})
+    return keep_latest(filled, [KEY.name], _ORDER)

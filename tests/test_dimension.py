@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.dimension import load, upkeep
+from fleetloom.dimension.catch_up import catch_up
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.dimension.schema import VEHICLES
 from fleetloom.operators import replay, scd, timeline
@@ -17,6 +18,7 @@ from fleetloom.operators.scd import OPEN_END, DimensionSpec
 from fleetloom.storage.files import Folder
 from fleetloom.storage.snapshot import new_table, store
 from fleetloom.vehicles.dataset import LANDING, STAGING
+from fleetloom.vehicles.schema import LANDING_SCHEMA
 from tests.support import Stop, bag, stop, table
 
 FLOOR = datetime(2026, 3, 1)
@@ -103,7 +105,29 @@ def test_catching_up_agrees_with_updates_in_place_even_on_an_unsound_dimension(s
 
 def test_a_second_catch_up_finds_nothing_to_do(spark, sample_data):
     landing, dimension = LANDING.read(spark, sample_data), DIMENSION.as_target(spark, sample_data)
-    assert [load.catch_up(landing, dimension).status for _ in range(2)] == ["done", "skipped"]
+    assert [catch_up(landing, dimension).status for _ in range(2)] == ["done", "skipped"]
+
+
+def october(record_id, code, delivered, landed, modified):
+    dates = {"ingest_timestamp": datetime(2026, 10, *landed), "lastmodifieddate": datetime(2026, 10, modified)}
+    return dict(record_id=record_id, code=code, ingest_year=2026, ingest_month=10, ingest_day=delivered, **dates)
+
+
+@pytest.mark.parametrize("first_load", [catch_up, load.rebuild])
+def test_late_rows_neither_hide_the_next_delivery_nor_get_lost(spark, first_load):
+    dimension, landed = new_table(spark, "dimension"), []
+
+    def run(*records, job=catch_up):
+        landed.extend(records)
+        status = job(table(spark, LANDING_SCHEMA, landed), dimension).status
+        return status, sorted(dimension.read().selectExpr("vehicle_key", "day(valid_from)", "day(valid_to)").collect())
+
+    # A row of the 10th comes two weeks late, an hour before the delivery of the 24th.
+    run(october(1, "a", 10, (10, 2), 5), october(2, "b", 10, (24, 1), 6), job=first_load)
+    assert run(october(3, "a", 24, (24, 2), 20)) == ("done", [("a", 5, 20), ("a", 20, 31), ("b", 6, 31)])
+    history = [("a", 5, 9), ("a", 9, 20), ("a", 20, 31), ("b", 6, 31), ("c", 7, 31)]
+    assert run(october(4, "a", 10, (30, 2), 9), october(5, "c", 10, (10, 3), 7)) == ("done", history)
+    assert run() == ("skipped", history)
 
 
 def test_a_rebuild_without_deliveries_keeps_the_dimension(spark, odd_data, empty_data):
@@ -112,17 +136,39 @@ def test_a_rebuild_without_deliveries_keeps_the_dimension(spark, odd_data, empty
     assert dimension.versions() == [1]
 
 
+def closed_rows(dimension):
+    return dimension.read().where(~scd.is_live(VEHICLES.key)).select(*DIMENSION.schema.names)
+
+
+def rows_in_files_of(earlier, dimension):
+    untouched = set(earlier.inputFiles()) & set(dimension.read().inputFiles())
+    return dimension.spark.read.schema(DIMENSION.schema).parquet(*untouched)
+
+
 def test_later_merges_leave_the_files_of_closed_history_alone(spark, sample_data):
     staging, dimension = STAGING.as_target(spark, sample_data), DIMENSION.as_target(spark, sample_data)
-    closed_before = dimension.read().where(~scd.is_live(VEHICLES.key))
     load.merge_staging(staging, dimension)
-    once = dimension.read()
+    once, closed = dimension.read(), closed_rows(dimension)
     load.merge_staging(staging, dimension)
-    untouched = set(once.inputFiles()) & set(dimension.read().inputFiles())
-    assert bag(spark.read.parquet(*untouched)) == bag(closed_before)
+    assert bag(rows_in_files_of(once, dimension)) == bag(closed)
     assert bag(dimension.read()) == bag(once)
 
 
+def test_after_a_repair_each_load_leaves_all_closed_rows_in_their_files(spark, odd_data):
+    staging, dimension = STAGING.as_target(spark, odd_data), DIMENSION.as_target(spark, odd_data)
+    upkeep.repair_timelines(dimension)
+    for job in (
+        partial(load.merge_staging, staging),
+        partial(upkeep.retire_missing, staging.read()),
+        partial(load.merge_tracked, staging.read(), tracked=["model"], load_time=T2),
+        partial(catch_up, table(spark, LANDING_SCHEMA, [october(1, "7", 24, (24, 2), 20)])),
+    ):
+        closed, version = closed_rows(dimension), dimension.latest_version()
+        job(dimension)
+        assert dimension.latest_version() == version + 1
+        assert bag(rows_in_files_of(closed, dimension)) == bag(closed)
+
+
 REWRITES = {
     "merge": lambda rows, staged: scd.merge(rows, staged, VEHICLES),
     "tracked": partial(scd.merge_tracked, key=VEHICLES.key, tracked=["model"], load_time=T2, kept=[VEHICLES.loaded]),

@@ -211,6 +211,13 @@ def test_spelling_neighbours_agree_with_comparing_all_pairs(spark, alphabet, len
     assert bag(most_frequent_neighbour(words)) == bag(map(expected, frequencies))
 
 
+def test_spellings_of_very_long_words_are_matched_whole(spark):
+    word = "".join(random.Random(0).choices("abcdé", k=200_000))
+    twin, other = f"{word[:64]}x{word[65:150_000]}{word[150_001:]}", f"{word}xyz"
+    words = table(spark, "word string, frequency bigint", [(word, 3), (twin, 2), (other, 1)])
+    assert bag(most_frequent_neighbour(words)) == bag([(word, 3, word, 0), (twin, 2, word, 2), (other, 1, other, 0)])
+
+
 def test_sessions_built_in_pieces_equal_sessions_built_at_once(spark):
     pick, gap = random.Random(7), timedelta(minutes=30)
     offsets = (timedelta(minutes=15 * pick.randrange(90), microseconds=pick.randint(0, 1)) for _ in range(90))

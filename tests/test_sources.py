@@ -61,10 +61,24 @@ def test_a_file_in_another_encoding_does_not_fail_the_read(spark, tmp_path, whol
     assert bag(records.select("id")) == bag([("1",), ("id",)])
 
 
-def test_a_split_file_whose_header_comes_too_late_fails_instead_of_losing_its_records(spark, tmp_path):
-    folder = DropFolder(spark, write_files(tmp_path, {"a.csv": "\n" * 500 + "id\n1"}), whole_file_bytes=0)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}), pytest.raises(Exception, match="no header"):
-        folder.records(["id"]).collect()
+EDGE_TEXTS = {
+    "late header": ("\n" * 500 + " \r\n" * 100 + "id\n1", ["1"]),
+    "last return alone": ("id\r\n" + "1\r\n" * 99 + "1\r", ["1"] * 99 + ["1\r"]),
+    "marked": ("\N{BYTE ORDER MARK}id\r\n1\r", ["1\r"]),
+    "marked and ended": ("\N{BYTE ORDER MARK}id\r\n1\r\n", ["1"]),
+    "inner returns": ("id\n1\r2\r\r\n\r", ["1\r2\r", "\r"]),
+    "blank": (" \n" * 300, []),
+}
+
+
+@pytest.mark.parametrize("whole_file_bytes, ending", [(10_000, ".csv"), (0, ".csv"), (10_000, ".csv.gz")])
+def test_a_text_gives_the_same_records_whatever_its_size_and_packing(spark, tmp_path, whole_file_bytes, ending):
+    for name, (text, _) in EDGE_TEXTS.items():
+        (tmp_path / f"{name}{ending}").write_bytes(gzip.compress(text.encode()) if "gz" in ending else text.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
+        records = DropFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).records(["id"])
+        found = bag(records.select("file_path", "id"))
+    assert found == bag((f"{name}{ending}", value) for name, (_, values) in EDGE_TEXTS.items() for value in values)
 
 
 @pytest.mark.parametrize("name", ["../outside.csv", "/outside.csv", "in/_hidden.csv"])

@@ -2,6 +2,7 @@
 
 import itertools
 import shutil
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -10,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetloom.storage import partitioned
+from fleetloom.storage import snapshot as snapshots
 from fleetloom.storage.files import Folder
 from fleetloom.storage.partitioned import PartitionedFolder
 from fleetloom.storage.refresh import CatalogTable, WarehouseTable, refresh
@@ -36,19 +39,28 @@ def day_folder(spark, path, rows):
 
 def stop_at_move(patch, number, halfway=False):
     """Let so many moves through and no more. ``halfway`` leaves the next copied, as an object store's rename may."""
-    moves, move = itertools.count(), Folder.move
+    turns, move, move_files = itertools.count(), Folder.move, partitioned.move_files
 
-    def move_or_stop(folder, source, target):
-        turn = next(moves)
-        if turn < number:
-            return move(folder, source, target)
-        if turn == number and halfway:
+    def stop_if_due(folder, source, target):
+        if next(turns) < number:
+            return
+        if halfway:
             source, target = (Path(folder.locate(name).removeprefix("file:")) for name in (source, target))
             target.parent.mkdir(parents=True, exist_ok=True)
             shutil.copy(source, target)
         raise Stop
 
-    patch.setattr(Folder, "move", move_or_stop)
+    def move_marker(folder, source, target):
+        stop_if_due(folder, source, target)
+        move(folder, source, target)
+
+    def move_in_tasks(folder, moves, overwrite):
+        for names in moves.select("source", "target").collect():
+            stop_if_due(folder, *names)
+            move_files(folder, table(moves.sparkSession, "source string, target string", [names]), overwrite)
+
+    patch.setattr(Folder, "move", move_marker)
+    patch.setattr(partitioned, "move_files", move_in_tasks)
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(snapshot):
@@ -92,6 +104,26 @@ def test_an_update_rewrites_only_the_files_of_its_keys(spark, snapshot):
     assert (first_file | second_file) & set(snapshot.read().inputFiles()) == second_file
 
 
+def test_upserts_read_right_as_patches_pile_up_are_merged_and_are_folded_in(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_PATCHES", 2)
+    snapshot.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS n"))
+    first_files, expected, total = set(snapshot.read().inputFiles()), Counter(), F.expr("int(sum(n)) AS n")
+
+    def add(*keys):
+        expected.update(keys)
+        with materialized(table(spark, ROWS, [(key, 1) for key in keys]).coalesce(1), "changes") as changes:
+            snapshot.upsert(changes, ["key"], lambda rows: rows.union(changes).groupBy("key").agg(total))
+        assert bag(snapshot.read().where("n > 0")) == bag(expected.items())
+        return set(snapshot.read().inputFiles())
+
+    for keys in (["1", None], ["1", "2"], [None, "new"], ["2"]):
+        files = add(*keys)
+        assert first_files < files and len({Path(file).parent for file in files - first_files}) <= 2
+    assert not {Path(file).parent.name for file in files} & {Path(each).name for each in snapshot.unused_folders(1)}
+    assert not first_files & add(*map(str, range(15_000)))
+    assert snapshot.read().count() == 20_002
+
+
 def test_a_copied_table_reads_its_own_files(spark, snapshot, tmp_path):
     changes = table(spark, ROWS, [("b", 3)]).coalesce(1)
     snapshot.append(changes)
@@ -165,6 +197,16 @@ def test_only_the_named_and_the_filled_partitions_are_replaced_and_no_file_is_de
     assert {Path(file).name for file in before} <= {file.name for file in tmp_path.rglob("*.parquet")}
 
 
+def test_tasks_move_the_data_files_and_the_replaced_ones_are_listed_as_unused(spark, tmp_path, monkeypatch):
+    folder, moved_here, move = day_folder(spark, tmp_path, [(1, "01"), (2, "02")]), [], Folder.move
+    before = {Path(file).name for file in data_files(tmp_path)}
+    monkeypatch.setattr(Folder, "move", lambda self, *names: (moved_here.extend(names), move(self, *names)))
+    folder.compact()
+    assert moved_here and not any(name.endswith(".parquet") for name in moved_here)
+    unused = (Path(path.removeprefix("file:")) for path in partitioned.unused_folders(spark, folder.path))
+    assert {file.name for path in unused for file in path.rglob("*.parquet")} == before
+
+
 def test_a_zero_padded_folder_is_the_same_integer_partition(spark, tmp_path):
     day_folder(spark, tmp_path, [(1, "03"), (1, "3")])
     folder = PartitionedFolder(spark, str(tmp_path), StructType.fromDDL("n int, day int"), ["day"])

@@ -1,13 +1,15 @@
 """Streams that are stopped and resumed, and the one whose result SQL can't state."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetloom.dimension.dataset import DIMENSION
+from fleetloom.session import overridden
 from fleetloom.stations.dataset import DROP_FILES
-from fleetloom.storage.snapshot import SnapshotTable, new_table
+from fleetloom.storage.snapshot import SnapshotTable, new_table, store
 from fleetloom.streaming import monitoring, sql, stations, vehicles
 from fleetloom.streaming.queries import stream_vehicle_dedupe
 from fleetloom.streaming.runner import Progress, read_stream, replay
@@ -86,6 +88,39 @@ def test_a_late_version_is_fitted_between_its_neighbours(spark, arrive, progress
     assert bag(timeline) == bag([("a", 4, 5, False), ("a", 5, 6, False), ("a", 6, 12, True), ("b", 4, 12, True)])
 
 
+def shuffled_bytes(spark, work):
+    """The bytes that ``work`` writes to shuffles, as the scheduler counts them."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+@pytest.mark.parametrize("job", ["maintain_staging", "maintain_history", "emit_new_versions", "pass_on_unloaded"])
+def test_a_small_batch_writes_and_shuffles_a_small_fraction_of_a_large_table(spark, tmp_path, arrive, progress, job):
+    fleet = spark.range(100_000).selectExpr("id AS record_id", "md5(string(id)) AS code")
+    fleet.write.parquet(str(tmp_path / "landing"))
+    edits = [dict(code=row.code, lastmodifieddate=datetime(2026, 4, 1)) for row in fleet.where("id < 100").collect()]
+    known = fleet.selectExpr("code AS vehicle_key", "TIMESTAMP_NTZ '2026-03-01' AS last_modified_date")
+    target, dimension = new_table(spark, "large"), [store(known, "known")] if job == "pass_on_unloaded" else []
+
+    def shuffled_for(*records):
+        return shuffled_bytes(spark, partial(getattr(vehicles, job), arrive(*records), *dimension, target, progress))
+
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "100k"}
+    with overridden(spark, large):
+        whole = shuffled_for()
+        files = set(target.read().inputFiles())
+        assert shuffled_for(*edits) < whole / 20
+    assert len(files) >= 8 and files < set(target.read().inputFiles())
+    assert 100 <= spark.read.parquet(*set(target.read().inputFiles()) - files).count() <= 200
+
+
 def test_hourly_counts_survive_a_failed_batch_and_take_in_late_rows(spark, arrive, progress, monkeypatch):
     march, may = datetime(2026, 3, 1, 2), datetime(2026, 5, 1, 2)
     metrics = new_table(spark, "metrics")
