@@ -1,17 +1,17 @@
 """Finding keys that probably describe one vehicle although neither chassis number nor plate says so.
 
 A rule is a set of traits that survive a resale. Keys with chassis numbers show how often two keys that agree in a
-rule's traits are the same vehicle, and the rules that are mostly right are then applied to all keys. Pairs are only
-ever counted, from the sizes of groups, and never listed.
-
-The more vehicles a model has, the more of them agree by chance. A rule that names the model is therefore measured per
-order of popularity, and stays in use for rare models when common ones have outgrown it.
+rule's traits are the same vehicle. That gives a match its odds, which are then weighed with the rest of the evidence:
+traits that disagree, and how many edits lie between the two chassis numbers and the two plates. Pairs within a group
+are only counted; each key is compared with just the least of its group.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping
 from itertools import combinations
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.dimension.schema import VEHICLES
@@ -19,38 +19,40 @@ from fleetloom.functions.text import empty_to_null, serial_number, tidy_code
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.storage.workspace import materialize
 
-Rule = tuple[str, ...]
-
 # Every rule has the day of first registration and at least two of these.
 TRAITS = ("model", "tank_capacity", "battery_capacity", "co2", "horse_power")
-CANDIDATE_RULES = tuple(
-    ("vehicle_date", *traits) for size in range(2, len(TRAITS) + 1) for traits in combinations(TRAITS, size)
-)
-SAME_PLATE = ("plate",)
-MIN_PRECISION = 0.9
+RULES = tuple(("vehicle_date", *traits) for size in range(2, len(TRAITS) + 1) for traits in combinations(TRAITS, size))
+IDENTIFIERS = ("chassis", "plate")
 
-# A model with fewer keys than this is rare. Each further order of popularity has four times as many.
-RARE_MODEL_KEYS = 1000
+# Identifiers up to so many edits apart may be a typing error. Each distance gets its own weight.
+MAX_EDITS = 2
+# A model's own pairs outweigh what its popularity predicts once there are more than these.
+PRIOR_PAIRS = 10
 
-_GROUP = ("rule", "popularity", "signature")
+_FAR = -1
+_GROUP = ["rule", "signature"]
 
 
-def find_duplicates(dimension: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
-    """Pairs of a key and the least key that a good rule matches it with, where no chassis number or plate is shared.
+def find_duplicates(dimension: DataFrame, min_probability: float = 0.5) -> DataFrame:
+    """Pairs of a key and the least key that a rule matches it with, where no chassis number or plate is shared.
 
     ``matched_on`` names the traits of the best such rule, and ``chassis`` says whether a number is ``missing`` or the
-    two ``differ``. ``probability`` is the rule's precision, lowered by the evidence of two different numbers.
+    two ``differ``. Only ``min_probability`` decides which pairs are returned.
     """
     profiles = materialize(vehicle_profiles(dimension), "vehicle_profiles")
-    profiles = join_null_safe(profiles, _popularity(profiles), ["model"])
-    signed = _signatures(profiles, CANDIDATE_RULES)
-    good_rules = materialize(measure_rules(signed).where(F.col("precision") >= min_precision), "matching_rules")
+    signed = _signed(profiles, {",".join(rule): _hash_if_known(*rule) for rule in RULES})
+    signed = signed.withColumn("scope", F.when(F.col("rule").contains("model"), F.col("model")))
+    unlinked = _beside_first(signed).where("(chassis = first.chassis OR plate = first.plate) IS NOT TRUE")
+    matches = join_null_safe(unlinked, measure_rules(signed), ["rule", "scope"])
 
-    # Keys that share a plate show how often one vehicle is on record under two chassis numbers.
-    same_plate = measure_rules(_signatures(profiles, [SAME_PLATE])).first()
-    mismatch_rate = 1 - same_plate.precision if same_plate else 0.5
-    # There is one good rule at most per candidate and order of popularity, so they are safe to broadcast.
-    return _best_matches(signed.join(F.broadcast(good_rules), ["rule", "popularity"]), mismatch_rate)
+    weighed = matches.withColumn("support", F.col("precision") * _weight_of_evidence(profiles))
+    pairs = weighed.groupBy(
+        VEHICLES.key,
+        F.col("first.vehicle_key").alias("duplicate_of"),
+        F.when(F.col("chassis") != F.col("first.chassis"), "differ").otherwise("missing").alias("chassis"),
+    )
+    best = pairs.agg(F.expr("max(struct(support / (support + 1 - precision) AS probability, rule AS matched_on)) best"))
+    return best.select(VEHICLES.key, "duplicate_of", "best.*", "chassis").where(F.col("probability") >= min_probability)
 
 
 def vehicle_profiles(dimension: DataFrame) -> DataFrame:
@@ -67,43 +69,76 @@ def vehicle_profiles(dimension: DataFrame) -> DataFrame:
 
 
 def measure_rules(signed: DataFrame) -> DataFrame:
-    """Per rule and popularity, the share of pairs with one chassis number. Little evidence pulls it toward a half."""
-    vehicles = signed.dropna(subset="chassis").groupBy(*_GROUP, "chassis").agg(F.expr("double(count(*)) AS keys"))
-    groups = vehicles.groupBy(*_GROUP).agg(
-        F.expr("sum(keys) * (sum(keys) - 1) / 2 AS pairs"), F.expr("sum(keys * (keys - 1) / 2) AS right_pairs")
+    """Per ``rule`` and ``scope``, the model if the rule names it, the share of matching pairs that are one vehicle.
+
+    A key has the same few true partners whatever its model, but chance partners in proportion to the model's keys. Both
+    rates are measured over all models and predict a precision, which the model's own pairs then correct.
+    """
+    vehicles = signed.groupBy(*_GROUP, "scope", "chassis").agg(F.expr("double(count(chassis)) AS keys"))
+    groups = vehicles.groupBy(*_GROUP, "scope").agg(
+        F.expr("sum(keys) AS keys"), F.expr("sum(keys * (keys - 1) / 2) AS right_pairs")
+    )
+    scopes = groups.groupBy("rule", "scope").agg(
+        *map(F.expr, ("sum(keys) AS keys", "sum(keys * (keys - 1) / 2) AS pairs", "sum(right_pairs) AS right_pairs"))
+    )
+    scopes = materialize(scopes, "rule_counts")
+    rates = scopes.groupBy("rule").agg(
+        F.expr("(sum(right_pairs) + 1) / (sum(keys) + 1) AS true_rate"),
+        F.expr("(sum(pairs - right_pairs) + 1) / (sum(keys * keys) + 1) AS chance_rate"),
     )
-    return groups.groupBy("rule", "popularity").agg(F.expr("(sum(right_pairs) + 1) / (sum(pairs) + 2) AS precision"))
+    predicted = F.expr("true_rate / (true_rate + chance_rate * (keys + 1))")
+    precision = (F.col("right_pairs") + PRIOR_PAIRS * predicted) / (F.col("pairs") + PRIOR_PAIRS)
+    # One row per rule is safe to broadcast.
+    return scopes.join(F.broadcast(rates), "rule").select("rule", "scope", precision.alias("precision"))
 
 
-def _popularity(profiles: DataFrame) -> DataFrame:
-    order = F.floor(F.log(4.0, F.count("*") / RARE_MODEL_KEYS)) + 1
-    return profiles.groupBy("model").agg(F.greatest(order, F.lit(0)).alias("popularity"))
+def _hash_if_known(*names: str) -> Column:
+    incomplete = " OR ".join(f"{name} IS NULL" for name in names)
+    return F.expr(f"if({incomplete}, NULL, xxhash64({', '.join(names)}))")
 
 
-def _signatures(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per key and ``rule`` index whose traits it has, with their values hashed into a ``signature``."""
-    hashes = []
-    for rule in rules:
-        incomplete = " OR ".join(f"{name} IS NULL" for name in rule)
-        hashes.append(F.expr(f"if({incomplete}, NULL, xxhash64({', '.join(rule)}))"))
-    signed = profiles.select("*", F.posexplode(F.array(*hashes)).alias("rule", "signature")).dropna(subset="signature")
-    names_model = F.lit(["model" in rule for rule in rules])[F.col("rule")]
-    signed = signed.withColumn("popularity", F.when(names_model, F.col("popularity")).otherwise(0))
-    return signed.select(VEHICLES.key, "chassis", "plate", *_GROUP)
+def _signed(profiles: DataFrame, signatures: Mapping[str, Column]) -> DataFrame:
+    """One row per key and ``rule`` for which it has a ``signature``."""
+    by_rule = F.map_from_arrays(F.lit(list(signatures)), F.array(*signatures.values()))
+    return profiles.select("*", F.explode(by_rule).alias(*_GROUP)).dropna(subset="signature")
 
 
-def _best_matches(signed: DataFrame, mismatch_rate: float) -> DataFrame:
-    firsts = signed.groupBy(*_GROUP).agg(F.min(F.struct(VEHICLES.key, "chassis", "plate")).alias("first"))
-    unlinked = join_null_safe(signed, firsts, _GROUP).where(
-        "vehicle_key <> first.vehicle_key AND (chassis = first.chassis OR plate = first.plate) IS NOT TRUE"
-    )
-    precision, differ = F.col("precision"), F.col("chassis") != F.col("first.chassis")
-    support = F.when(differ, precision * mismatch_rate).otherwise(precision)
-    traits = F.lit([",".join(rule) for rule in CANDIDATE_RULES])[F.col("rule")]
-    match = F.struct((support / (support + 1 - precision)).alias("probability"), traits.alias("matched_on"))
-    pairs = unlinked.groupBy(
-        VEHICLES.key,
-        F.col("first.vehicle_key").alias("duplicate_of"),
-        F.when(differ, "differ").otherwise("missing").alias("chassis"),
-    )
-    return pairs.agg(F.max(match).alias("best")).select(VEHICLES.key, "duplicate_of", "best.*", "chassis")
+def _beside_first(signed: DataFrame) -> DataFrame:
+    """Each key but the least of its rule and signature, with the profile of that ``first`` one."""
+    profile = F.struct(VEHICLES.key, *IDENTIFIERS, *TRAITS)
+    firsts = signed.groupBy(*_GROUP).agg(F.min(profile).alias("first"), F.count("*").alias("members"))
+    return join_null_safe(signed, firsts.where("members > 1"), _GROUP).where("vehicle_key > first.vehicle_key")
+
+
+def _distance(name: str) -> Column:
+    """The edits between a pair's identifiers, or 0 for equal traits; else ``_FAR``. Null if either value is unknown."""
+    own, other = F.col(name), F.col("first")[name]
+    if name in IDENTIFIERS:
+        return F.levenshtein(own, other, MAX_EDITS)
+    return F.when(own == other, 0).when(own != other, _FAR)
+
+
+def _weight_of_evidence(profiles: DataFrame) -> Column:
+    """How many times likelier a pair's differences are within one vehicle than between two.
+
+    Keys that share a plate show how one vehicle's chassis numbers differ, and keys that share a chassis number show it
+    for all else. Keys of one model, grouped by lot, stand for different vehicles.
+    """
+    by_lot = F.xxhash64("model", F.xxhash64(VEHICLES.key) % 8)
+    pairs = _beside_first(_signed(profiles, {name: _hash_if_known(name) for name in IDENTIFIERS} | {"lot": by_lot}))
+    names = [*IDENTIFIERS, *TRAITS]
+    distances = pairs.select("rule", F.explode(F.map_from_arrays(F.lit(names), F.array(*map(_distance, names)))))
+    seen = Counter({row[:3]: row[3] for row in distances.dropna().groupBy("rule", "key", "value").count().collect()})
+
+    def weight(name: str) -> Column:
+        levels = range(_FAR, MAX_EDITS + 1 if name in IDENTIFIERS else 1)
+
+        def share(rule: str, level: int) -> float:
+            return (seen[rule, name, level] + 1) / (sum(seen[rule, name, each] for each in levels) + len(levels))
+
+        same = "plate" if name == "chassis" else "chassis"
+        # Unrelated values are what two vehicles are expected to have, and equal traits are counted by the rules.
+        ratios = [share(same, _FAR), 1.0, *(share(same, edits) / share("lot", edits) for edits in levels[2:])]
+        return F.coalesce(F.get(F.lit(ratios), _distance(name) - _FAR), F.lit(1.0))
+
+    return prod(map(weight, names))

@@ -2,6 +2,9 @@
 
 Emissions and tank both grow with a vehicle's size, so on their own they say little about its fuel. What tells diesel,
 petrol and gas apart is their ratio, and how they compare with those of the same model's other vehicles.
+
+A random forest sorts the vehicles into leaves, and the labels in each leaf are counted in a table. So the field, which
+is typed by hand, may have any number of labels, and each of them can be predicted.
 """
 
 import logging
@@ -14,7 +17,10 @@ from pyspark.sql import functions as F
 from fleetloom.functions.text import tidy_code
 from fleetloom.learning.holdout import Evaluated, is_held_out
 from fleetloom.learning.peers import percentile_if_known, with_peer_statistics
-from fleetloom.storage.workspace import checkpoint
+from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.ordered import number_rows
+from fleetloom.operators.skew import join_salted
+from fleetloom.storage.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +29,9 @@ PEERS = (("vehicle_type", "model"), ("company_brand", "model"))
 COMPARED = ("tank_capacity", "co2")
 MIN_EXAMPLES = 3
 
-# The field is typed by hand. Labels beyond the commonest so many are typing errors, not classes worth predicting.
-MAX_CLASSES = 32
+TREES = 10
+# MLlib grows trees for up to so many classes. Further labels share them in turn, and are told apart in the leaves.
+SPLIT_CLASSES = 100
 
 
 def predict_power_supply(staged: DataFrame, seed: int = 1) -> Evaluated:
@@ -32,29 +39,47 @@ def predict_power_supply(staged: DataFrame, seed: int = 1) -> Evaluated:
     label = tidy_code("power_supply")
     rows = staged.withColumns({"label": label, "held_out": label.isNotNull() & is_held_out("vehicle_key")})
     is_example = F.col("label").isNotNull() & ~F.col("held_out")
-    commonest_first = rows.where(is_example).groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest_first.take(MAX_CLASSES)]
+    frequencies = rows.where(is_example).groupBy("label").count()
+    labels = number_rows(frequencies, [F.desc("count"), "label"], "rank", after=-1).drop("count")
+    label_count, commonest = labels.agg(F.count("*"), F.min_by("label", "rank")).first()
 
     kept = ("vehicle_key", "label", "held_out")
-    if not labels:
+    if not label_count:
         return Evaluated(rows.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence"), None, None)
 
-    described = checkpoint(_with_usual_values(rows, rows.where(is_example)).select(*kept, _features()))
-    classes = F.lit(labels)
-    examples = described.where(is_example).withColumn("class", F.array_position(classes, F.col("label")) - 1)
-    forest = RandomForestClassifier(labelCol="class", numTrees=10, maxDepth=7, featureSubsetStrategy="0.6", seed=seed)
-    model = forest.fit(examples.where("class >= 0"))
-    scored = model.transform(described).select(
-        *kept,
-        classes[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
-    hits = (F.avg((F.col("label") == guess).cast("int")) for guess in (F.col("predicted"), labels[0]))
+    described = _with_usual_values(join_salted(rows, labels, ["label"], "left"), rows.where(is_example))
+    described = checkpoint(described.select(*kept, (F.col("rank") % SPLIT_CLASSES).alias("class"), _features()))
+    model = _forest(min(label_count, SPLIT_CLASSES), seed).fit(described.where(is_example))
+    leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
+    placed = materialize(model.transform(described).select(*kept, leaves), "leaves")
+    scored = materialize(join_salted(placed, _votes(placed, is_example), ["leaves"]).drop("leaves"), "power_supplies")
+
+    hits = (F.avg((F.col("label") == guess).cast("int")) for guess in (F.col("predicted"), commonest))
     accuracy, baseline = scored.where("held_out").agg(*hits).first()
-    log.info("power supply: held-out accuracy %s, against %s for always guessing %s", accuracy, baseline, labels[0])
+    log.info("power supply: held-out accuracy %s, against %s for always guessing %s", accuracy, baseline, commonest)
     return Evaluated(scored, accuracy, baseline)
 
 
+def _forest(classes: int, seed: int) -> RandomForestClassifier:
+    """Entropy splits many classes evenly, and they get the depth and the cut points that telling them apart takes."""
+    sizes = {"numTrees": TREES, "maxDepth": 4 + classes.bit_length(), "maxBins": 32 + 4 * classes}
+    return RandomForestClassifier(
+        labelCol="class", leafCol="leaves", impurity="entropy", featureSubsetStrategy="0.6", seed=seed, **sizes
+    )
+
+
+def _votes(placed: DataFrame, is_example: Column) -> DataFrame:
+    """Per combination of ``leaves``, the label with the greatest mean share of their examples, and that share."""
+    leaf, each_leaf = ["tree", "leaf"], F.posexplode("leaves").alias("tree", "leaf")
+    counts = placed.where(is_example).select("label", each_leaf).groupBy(*leaf, "label").count()
+    shares = join_null_safe(counts, counts.groupBy(*leaf).agg(F.sum("count").alias("examples")), leaf)
+    votes = join_null_safe(placed.select("leaves").distinct().select("leaves", each_leaf), shares, leaf)
+    # Rounding makes ties independent of the order in which the shares are summed.
+    totals = votes.groupBy("leaves", "label").agg(F.expr(f"round(sum(count / examples) / {TREES}, 9) AS confidence"))
+    best = totals.groupBy("leaves").agg(F.max(F.struct("confidence", "label")).alias("best"))
+    return best.selectExpr("leaves", "best.label AS predicted", "best.confidence")
+
+
 def _with_usual_values(rows: DataFrame, examples: DataFrame) -> DataFrame:
     """Add the median of each compared column among the model's vehicles without a battery."""
     medians = {

@@ -1,7 +1,6 @@
 """The models, each trained on and applied to a data set folder. Held-out scores go to the log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.learning.anomalies import rank_records
@@ -34,4 +33,4 @@ def learned_record_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_duplicate_vehicles(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Pairs of keys that probably describe one vehicle although chassis number and plate are missing or differ."""
-    return find_duplicates(DIMENSION.read(spark, data_dir)).where(F.col("probability") >= min_probability)
+    return find_duplicates(DIMENSION.read(spark, data_dir), min_probability)

@@ -47,6 +47,15 @@ def test_power_supply_tells_the_fuels_apart_given_enough_examples(spark, large_d
     assert predict_power_supply(STAGING.read(spark, large_data)).score > 0.9
 
 
+@pytest.mark.parametrize("labels", [40, 150])
+def test_every_power_supply_can_be_predicted_however_many_there_are(spark, labels):
+    def vehicle(number, label):
+        return {"vehicle_key": str(number), "power_supply": f"FUEL {label}", "co2": 100 + label}
+
+    result = predict_power_supply(table(spark, STAGING_SCHEMA, [vehicle(n, n % labels) for n in range(40 * labels)]))
+    assert result.score > 0.97
+
+
 def test_held_out_answers_do_not_reach_the_models(spark, sample_data):
     staged, hidden = STAGING.read(spark, sample_data), is_held_out("vehicle_key")
     falsified = staged.withColumns(
@@ -162,12 +171,32 @@ def test_different_chassis_numbers_count_against_a_match_and_linked_keys_are_lef
 
     resold = [version(f"{owner}-{n}", n, f"C{n}", f"P{n}") for n in range(100) for owner in "ab"]
     others = [version("c-1", 1, "UNKNOWN", None), version("c-2", 2, "C999", "P999"), version(None, 3, None, None)]
-    missing, differing = sorted(find_duplicates(table(spark, DIMENSION_SCHEMA, resold + others)).collect())
+    missing, differing = sorted(find_duplicates(table(spark, DIMENSION_SCHEMA, resold + others), 0).collect())
     assert (missing[:2], missing.chassis) == (("c-1", "a-1"), "missing")
     assert (differing[:2], differing.chassis) == (("c-2", "a-2"), "differ")
     assert differing.probability < 0.5 < 0.9 < missing.probability
 
 
+def test_mistyped_chassis_numbers_are_matched_and_lookalikes_are_not(spark, large_data, tmp_path):
+    dimension, pick = DIMENSION.read(spark, large_data), random.Random(3)
+    originals = pick.sample(sorted(vehicle_profiles(dimension).dropna().collect()), 200)
+
+    # Both kinds are made up for the test: all traits copied, with one character of the chassis number wrong or all new.
+    def planted(number, original):
+        place, traits = pick.randrange(len(original.chassis)), original.asDict()
+        mistyped = f"{original.chassis[:place]}Q{original.chassis[place + 1 :]}"
+        chassis = mistyped if number % 2 else f"WLK{pick.randrange(10**14):014}"
+        plate = pick.choice([None, f"ZZ{pick.randrange(10**5)}"])
+        return traits | {"vehicle_key": f"planted-{number}", "chassis_number": chassis, "registration_number": plate}
+
+    copies = table(spark, DIMENSION_SCHEMA, [planted(number, original) for number, original in enumerate(originals)])
+    dimension.union(copies).write.parquet(DIMENSION.location(str(tmp_path)))
+    pairs = queries.learned_duplicate_vehicles(spark, str(tmp_path)).where("vehicle_key LIKE 'planted%'")
+    found = {int(row.vehicle_key.removeprefix("planted-")) for row in pairs.where("chassis = 'differ'").collect()}
+    typos = sum(number % 2 for number in found)
+    assert typos / 100 >= 0.9 and typos / len(found) >= 0.95
+
+
 def test_chance_matches_of_a_common_model_do_not_spoil_the_rule_for_a_rare_one(spark):
     def version(key, model, day, chassis):
         registered = datetime(2020, 1, 1) + timedelta(day)
