@@ -11,16 +11,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.dimension import load, upkeep
+from fleetloom.dimension.catch_up import catch_up
 from fleetloom.functions.delimited import Dialect
 from fleetloom.plans.nightly import Layout, NightlyLoad
 from fleetloom.registry import all_queries
 from fleetloom.results import DONE, JobResult
+from fleetloom.sales.facts import load_facts, restate_facts
 from fleetloom.session import build_session
 from fleetloom.sources.catalog import TABLE_PREFIX, crawl
 from fleetloom.sources.drop_folder import DropFolder
 from fleetloom.stations import drop_checks, ingest
 from fleetloom.stations import schema as stations
-from fleetloom.stations.publish import publish
+from fleetloom.stations.publish import publish, publish_new_rows
+from fleetloom.storage.partitioned import unused_folders
 from fleetloom.storage.refresh import CatalogTable, Target, WarehouseTable, refresh
 from fleetloom.storage.snapshot import SnapshotTable
 from fleetloom.streaming.monitoring import maintain_hourly_metrics, maintain_sessions
@@ -73,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=text)
         return command
 
-    for add_commands in (_general_commands, _station_commands, _vehicle_commands, _dimension_commands):
+    for add_commands in (_general_commands, _station_commands, _vehicle_commands, _dimension_commands, _sales_commands):
         add_commands(add)
     return parser
 
@@ -93,7 +96,7 @@ def _general_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     add("adopt", _adopt, source="unpartitioned Parquet data", table="folder of the stored table")
     _add_target(add("export", _export, table="folder of a stored table"))
 
-    command = add("unused", _unused, table="folder of a stored table")
+    command = add("unused", _unused, table="folder of a stored table, or a landing folder")
     command.add_argument("--keep", type=int, default=7, help="number of latest versions that must stay readable")
 
     command = add("query", _query, data="data set folder")
@@ -116,7 +119,9 @@ def _station_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("--prefix", default=TABLE_PREFIX, help="start of the table's name")
     command.add_argument("--database", help="default: the session's")
 
-    _add_target(add("publish", _publish, source="catalog table"))
+    command = _add_target(add("publish", _publish, source="catalog table"))
+    command.add_argument("--progress", help=_PROGRESS)
+
     add("compact", _compact, folder="station landing folder")
 
 
@@ -144,6 +149,17 @@ def _dimension_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     command.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="time of the first bad load")
 
 
+def _sales_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    tables = {
+        "stations": "station landing folder",
+        "dimension": _DIMENSION,
+        "keys": "folder of the table of version ids",
+        "facts": "folder of the fact table",
+    }
+    add("enrich", _enrich, sales="Parquet data of card sales", **tables)
+    add("restate", _restate, journal="folder of the table of corrections", **tables)
+
+
 def _add_target(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--target", required=True, help="a table's folder or, without a slash, its name")
     command.add_argument("--warehouse", type=_toml_file, help="TOML file of JDBC options, if the target is there")
@@ -185,12 +201,12 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> JobResult:
     """Copy a stored table's latest version to the catalog or the warehouse."""
-    return refresh(_target(spark, args), SnapshotTable(spark, args.table).read())
+    return refresh(_target(spark, args), SnapshotTable(spark, args.table).read().drop(*upkeep.MARKS))
 
 
 def _unused(spark: SparkSession, args: Arguments) -> str:
-    """List the data folders of a stored table that only its old versions need."""
-    return "\n".join(SnapshotTable(spark, args.table).unused_folders(args.keep))
+    """List what only a stored table's old versions need, or where a landing folder keeps its replaced files."""
+    return "\n".join([*SnapshotTable(spark, args.table).unused_folders(args.keep), *unused_folders(spark, args.table)])
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -228,6 +244,8 @@ def _crawl(spark: SparkSession, args: Arguments) -> str:
 
 def _publish(spark: SparkSession, args: Arguments) -> JobResult:
     """Fully refresh the published station mapping."""
+    if args.progress:
+        return publish_new_rows(spark, args.source, _target(spark, args), args.progress)
     return publish(spark, args.source, _target(spark, args))
 
 
@@ -257,8 +275,8 @@ def _merge(spark: SparkSession, args: Arguments) -> JobResult:
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> JobResult:
-    """Merge every delivery since the dimension's last load, in date order."""
-    return load.catch_up(read_source(spark, args.source), SnapshotTable(spark, args.dimension))
+    """Merge every delivery after the last merged one in date order, and fit in late rows of the others."""
+    return catch_up(read_source(spark, args.source), SnapshotTable(spark, args.dimension))
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> JobResult:
@@ -289,3 +307,18 @@ def _collapse(spark: SparkSession, args: Arguments) -> None:
 def _roll_back(spark: SparkSession, args: Arguments) -> None:
     """Undo the versions that bad loads added to the dimension."""
     upkeep.roll_back(SnapshotTable(spark, args.dimension), args.cutoff)
+
+
+def _enrich(spark: SparkSession, args: Arguments) -> None:
+    """Load the sales fact table, with each sale's accounting number and vehicle version as of its time."""
+    load_facts(spark.read.parquet(args.sales), *_fact_tables(spark, args))
+
+
+def _restate(spark: SparkSession, args: Arguments) -> JobResult:
+    """Correct the sales facts after late station files and backdated versions, and journal what moved."""
+    return restate_facts(*_fact_tables(spark, args), SnapshotTable(spark, args.journal))
+
+
+def _fact_tables(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame, SnapshotTable, SnapshotTable]:
+    dimension, keys, facts = (SnapshotTable(spark, path) for path in (args.dimension, args.keys, args.facts))
+    return stations.landing_folder(spark, args.stations).read_declared(), dimension.read(), keys, facts

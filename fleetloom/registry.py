@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "stations", "vehicles", "dimension", "streaming", "profiling", "learning")
+PACKAGES = ("plans", "stations", "vehicles", "dimension", "sales", "streaming", "profiling", "learning")
 
 
 def all_queries() -> dict[str, Query]:

@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.functions.dates import DATE_PARTS
+from fleetloom.sales.dataset import SALES
 from fleetloom.sources.dataset import DatasetTable
 from fleetloom.stations.dataset import DROP_FILES
+from fleetloom.stations.dataset import LANDING as STATION_LANDING
 from fleetloom.storage.snapshot import new_table
 from fleetloom.storage.workspace import new_folder
-from fleetloom.streaming import monitoring, stations, vehicles
+from fleetloom.streaming import monitoring, sales, stations, vehicles
 from fleetloom.streaming.runner import Progress, replay
 from fleetloom.vehicles.dataset import LANDING
 from fleetloom.vehicles.schema import KEY, RECENCY
@@ -74,6 +76,14 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.read().withColumnsRenamed({"first": "first_landed", "last": "last_landed"})
 
 
+def stream_station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each accounting number's monthly turnover, with re-sent sales counted once and late ones in their month."""
+    totals, counted = new_table(spark, "turnover"), new_table(spark, "counted_sales")
+    landing = STATION_LANDING.read(spark, data_dir)
+    sales.maintain_turnover(_stream(spark, data_dir, SALES), landing, totals, counted, _progress(spark))
+    return totals.read()
+
+
 def _stream(spark: SparkSession, data_dir: str, table: DatasetTable, columns: Sequence[str] | None = None) -> DataFrame:
     schema = StructType([table.schema[name] for name in columns]) if columns else table.schema
     return replay(spark, table.location(data_dir), schema)

@@ -1,6 +1,7 @@
 """What the streaming jobs end up with, stated independently in DuckDB SQL over the data set's whole tables."""
 
 from fleetloom.dimension.sql import OPEN_END, VALID_FROM
+from fleetloom.sales.sql import NUMBER_OF_SALE, QUANTITIES, TIDY_SALES
 from fleetloom.stations.sql import DROP_RECORDS
 from fleetloom.vehicles.sql import CONFORMED, DELIVERY_DATE, LATEST_FIRST, VEHICLE_KEY
 
@@ -60,3 +61,10 @@ numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY company_id OR
 SELECT company_id, min(landed) AS first_landed, max(landed) AS last_landed, sum(n)::BIGINT AS row_count
 FROM numbered GROUP BY company_id, burst
 """
+
+STREAM_STATION_TURNOVER = f"""
+WITH {TIDY_SALES}
+SELECT date_trunc('month', sold_at)::DATE AS month_start, erp_station_number, count(*) AS sale_count,
+       coalesce(sum(amount_cents), 0)::BIGINT AS turnover_cents, {QUANTITIES}
+FROM sales LEFT JOIN {NUMBER_OF_SALE.replace("@", "station_landing")} USING (sale_id) GROUP BY 1, 2
+"""

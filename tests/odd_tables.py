@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fleetloom.dimension.schema import DIMENSION_SCHEMA
 from fleetloom.operators.conform import Kind
 from fleetloom.operators.scd import OPEN_END
+from fleetloom.sales.schema import SALES_SCHEMA
 from fleetloom.stations import schema as stations
 from fleetloom.vehicles import schema as vehicles
 from tests.support import arrow_table
@@ -36,6 +37,7 @@ SCHEMAS = {
     ),
     "vehicle_staging": vehicles.STAGING_SCHEMA,
     "vehicle_dimension": DIMENSION_SCHEMA,
+    "fuel_sales": SALES_SCHEMA,
 }
 
 TIMES = [
@@ -111,6 +113,7 @@ def write_odd_dataset(folder: Path, seed: int = 7) -> str:
             "vehicle_landing_text": _with_copies(pick, [_uploaded(pick, number) for number in range(1000, 1080)]),
             "vehicle_staging": [_staged(pick, key) for key in [*_keys()[:-8], "new-1", "new-2"]],
             "vehicle_dimension": _versions(pick),
+            "fuel_sales": _with_copies(pick, [_sale(pick, number) for number in range(900)]),
         },
     )
 
@@ -153,6 +156,9 @@ def _drop_files(pick: random.Random) -> list[dict]:
             "file_text": text,
         }
         for number, text in enumerate(texts + texts[2:7])
+    ] + [
+        {"file_path": f"year=2026/month=7/day=2/{name}", "arrived_at": TIMES[-1], "file_text": text}
+        for name, text in zip(("sent.csv", "corrected/sent.csv", "corrected/new.csv", "plain.csv.gz"), texts[8:])
     ]
 
 
@@ -189,6 +195,19 @@ def _uploaded(pick: random.Random, record_id: int) -> dict:
     return _landed(pick, record_id) | {field.source: pick.choice(UPLOADED[field.kind]) for field in typed}
 
 
+def _sale(pick: random.Random, sale_id: int) -> dict:
+    times = [*TIMES, *(datetime(2026, 7, day) for day in (1, 2, 3, 7)), datetime(2026, 3, 15), datetime(2026, 5, 29)]
+    return {
+        "sale_id": sale_id,
+        "sold_at": pick.choice([None, *(time + delay for time, delay in product(times, DELAYS))]),
+        "vendor_station_id": pick.choice([*VENDOR_IDS, "", "never listed"]),
+        **{name: pick.choice(POOLS[name]) for name in vehicles.KEY.parts},
+        "quantity_milli": pick.choice([None, 0, -5, 7000, 7001, 60_001, 2**31 - 1]),
+        "unit": pick.choice([None, "L", " l ", "KWH", "kWh", "KG"]),
+        "amount_cents": pick.choice(VALUES[Kind.INT]),
+    }
+
+
 def _keys() -> list[str | None]:
     pairs = product(POOLS["companyid"], POOLS["code"])
     joined = {"-".join(part for part in pair if part is not None) for pair in pairs}

@@ -8,6 +8,8 @@ import pytest
 from fleetloom import cli
 from fleetloom.dimension import sql as dimension_sql
 from fleetloom.dimension.dataset import DIMENSION
+from fleetloom.sales.sql import FUEL_SALES_ENRICH
+from fleetloom.stations import dataset as stations
 from fleetloom.stations.sql import STATION_CURRENT_MAPPING
 from fleetloom.storage.refresh import WarehouseTable
 from fleetloom.storage.snapshot import SnapshotTable
@@ -81,7 +83,7 @@ DIMENSION_COMMANDS = {
     "catch-up --source {landing}": dimension_sql.DIMENSION_CATCH_UP,
     "rebuild --source {landing}": dimension_sql.DIMENSION_REPLAY,
     "splice --source {landing}": dimension_sql.DIMENSION_LATE_VERSIONS,
-    "retire --staging {staging}": dimension_sql.DIMENSION_CLOSE_MISSING,
+    "retire --staging {staging}": f"SELECT * EXCLUDE (retired) FROM ({dimension_sql.DIMENSION_CLOSE_MISSING})",
     "repair": dimension_sql.DIMENSION_TIMELINE_REPAIR,
     "collapse": dimension_sql.DIMENSION_COLLAPSE_VERSIONS,
     "roll-back --cutoff 2026-09-01": dimension_sql.DIMENSION_ROLLBACK,
@@ -145,6 +147,22 @@ def test_an_export_hands_the_rows_and_options_to_the_warehouse(spark, odd_data,
     assert bag(rows) == bag(staging.read())
 
 
+def test_an_export_after_upkeep_sends_only_the_dimensions_own_columns(spark, odd_data, tmp_path, run):
+    dimension = DIMENSION.as_target(spark, odd_data)
+    run(f"repair --dimension {dimension}")
+    run(f"export --table {dimension} --target {tmp_path}/exported")
+    assert SnapshotTable(spark, f"{tmp_path}/exported").read().schema == DIMENSION.schema
+
+
+def test_sales_are_loaded_and_need_no_restating_at_once(spark, odd_data, tmp_path, run):
+    landing = stations.new_landing_folder(spark, stations.LANDING.read(spark, odd_data))
+    sources = f"--stations {landing.path} --dimension {DIMENSION.as_target(spark, odd_data)}"
+    tables = f"{sources} --keys {tmp_path}/keys --facts {tmp_path}/facts"
+    run(f"enrich --sales {odd_data}/fuel_sales.parquet {tables}")
+    assert_matches_sql(SnapshotTable(spark, f"{tmp_path}/facts").read(), FUEL_SALES_ENRICH, odd_data)
+    assert run(f"restate --journal {tmp_path}/journal {tables}") == "skipped"
+
+
 def test_a_query_runs_by_name(spark, odd_data, tmp_path, run):
     run(f"query station_current_mapping --data {odd_data} --output {tmp_path}/result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), STATION_CURRENT_MAPPING, odd_data)

@@ -7,6 +7,7 @@ import pytest
 from fleetloom.dimension import sql as dimension
 from fleetloom.plans import sql as plans
 from fleetloom.registry import all_queries
+from fleetloom.sales import sql as sales
 from fleetloom.stations import sql as stations
 from fleetloom.streaming import sql as streaming
 from fleetloom.vehicles import sql as vehicles
@@ -15,7 +16,7 @@ from tests.support import UNUSUAL_SETTINGS, assert_matches_sql
 QUERIES = all_queries()
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (plans, stations, vehicles, dimension, streaming)
+    for module in (plans, stations, vehicles, dimension, sales, streaming)
     for name, query in QUERIES.items()
     if query.__module__.startswith(module.__package__) and hasattr(module, name.upper())
 }
