@@ -59,7 +59,7 @@ def with_joined_results(
 
 
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let ``step`` drop rows and change texts, and return just the columns of ``docs``, even those named like results."""
+    """Let ``step`` drop rows and change texts. The columns stay those of ``docs``, even if named like its results."""
     stepped = step(docs.select("doc_id", "text", _whole_row(docs.drop("text")).alias("others")))
     return _unboxed(stepped.select(F.col("others").withField("text", F.col("text")).alias("row")), docs.columns, ())
 

@@ -148,8 +148,8 @@ def _quotas(rows: Iterable[tuple], seed: int) -> Iterator[tuple]:
 def _with_targets(sources: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Add the ``target``. The tokens per unit of weight are raised until no further source reaches its cap."""
     positive = weights.select("source", F.col("weight").cast("double")).where("weight > 0 AND NOT isnan(weight)")
-    weighted = join_null_safe(sources, positive.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
-    sources = materialize(weighted.fillna({"weight": 0}), "sources")
+    greatest = positive.groupBy("source").agg(F.max("weight").alias("weight"))
+    sources = materialize(join_null_safe(sources, greatest, ["source"], "left").fillna({"weight": 0}), "sources")
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     level, capped_before = 0.0, -1
     while True:

@@ -159,7 +159,8 @@ def _overlapping(sets: DataFrame, method: BottomK, store: Store) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("length", "value", "group")))["group"]
     own = join_null_safe(postings, lists, ["value"]).groupBy("id").agg(entries.alias("groups"))
     shortest = F.slice("groups", 1, F.greatest(F.size("groups") - F.col("needed") + 1, F.lit(0)).cast("int"))
-    return own.join(sets.select("id", "needed"), "id").select(F.explode(F.array_distinct(shortest)).alias("group"), "id")
+    group = F.explode(F.array_distinct(shortest)).alias("group")
+    return own.join(sets.select("id", "needed"), "id").select(group, "id")
 
 
 def _postings(batch: pa.RecordBatch) -> np.ndarray:
@@ -169,7 +170,7 @@ def _postings(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _plausible(groups: DataFrame, sets: DataFrame, method: BottomK, per_task: int) -> DataFrame:
-    """Thin out the groups by their sketches, before any text is fetched. The largest are filtered tile by tile later."""
+    """Thin out the groups by their sketches before any text is fetched. The largest are filtered later, by tile."""
     sizes = groups.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
     sized, small = join_null_safe(groups, sizes, ["group"]), F.col("members") <= per_task
     sketches = sized.where(small).join(sets, "id").select("group", "id", "sketch")

@@ -29,7 +29,7 @@ CUES = {
     "ssn": ("ssn", "social security", "taxpayer"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
 }
-COUNTER_CUES = ("order", "invoice", "isbn", "version", "serial", "ticket", "reference", "item", "build", "total", "page")
+COUNTER_CUES = ("order", "invoice", "isbn", "version", "serial", "ticket", "ref", "item", "build", "total", "page")
 UNITS = ("km", "kg", "ms", "bytes", "eur", "usd", "euros", "dollars", "people", "units", "times")
 
 
@@ -69,6 +69,7 @@ def _is_phone(value: Column) -> Column:
 _LOCAL, _WIDE_LOCAL, _LABEL = "[A-Za-z0-9._%+-]", r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]++"
 _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
 _OPEN, _CLOSE = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"
 FINDERS = (
     Finder("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True, "@"),
     Finder("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", True, DIGITS, _has_octets),
@@ -80,7 +81,7 @@ FINDERS = (
     Finder("card", f"(?=[0-9]){_OPEN}[0-9]{{4}}(?:[ .-]?[0-9]{{3,6}}){{2,3}}{_CLOSE}", needs=DIGITS),
     Finder("phone", rf"(?=[+(0-9]){_OPEN}[+(]?[0-9][ ()./0-9-]{{5,20}}[0-9]{_CLOSE}", needs=DIGITS),
     Finder("ssn", f"(?=[0-9]){_OPEN}[0-9]{{3}}[ -]?[0-9]{{2}}[ -]?[0-9]{{4}}{_CLOSE}", needs=DIGITS),
-    Finder("iban", f"(?=[A-Z]){_OPEN}[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?{_CLOSE}", needs=DIGITS),
+    Finder("iban", f"(?=[A-Z]){_OPEN}{_IBAN}{_CLOSE}", needs=DIGITS),
 )
 KINDS = tuple(CUES)
 
@@ -114,8 +115,8 @@ def train(annotated: DataFrame, precision: float = 0.97, max_examples: int = MAX
 
     trees = BoostedTrees.fit({name: columns[name][~held_back] for name in features}, positive[~held_back])
     scores = trees.predict({name: columns[name] for name in features})
-    of_kind = {name: held_back & (columns["kind"] == name) for name in KINDS}
-    return PiiModel(trees, {name: _threshold(scores[rows], positive[rows], precision) for name, rows in of_kind.items()})
+    by_kind = ((name, held_back & (columns["kind"] == name)) for name in KINDS)
+    return PiiModel(trees, {name: _threshold(scores[rows], positive[rows], precision) for name, rows in by_kind})
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:

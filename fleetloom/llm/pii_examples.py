@@ -22,7 +22,7 @@ TELLING = {
     "card": ("4###.####.####.###L", "5### #### #### ###L", "4##############L", "3###-######-####L"),
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N# #### ####", "(0N#) ### ## ##"),
     "ssn": ("N##-N#-N###",),
-    "iban": ("DEKK #### #### #### #### ##", "NLKKAAAA##########", "FRKK #### #### #### #### #### ###", "BEKK############"),
+    "iban": ("DEKK #### #### #### #### ##", "NLKKAAAA##########", "FRKK" + " ####" * 5 + " ###", "BEKK############"),
 }
 # Formats that are personal data only after a word that says so.
 AMBIGUOUS = {

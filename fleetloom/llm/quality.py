@@ -21,6 +21,7 @@ from fleetloom.llm.corpus import whole_text, with_results
 from fleetloom.llm.examples import MAX_EXAMPLES, labelled_texts
 from fleetloom.llm.tasks import limit_batches
 
+RESULTS = ("expected_grade", "tail_probability", "selected")
 BUCKETS = 1 << 16
 REPEAT_DISTANCES = 4
 SHAPE_OF_BYTE = bytes.maketrans(
@@ -49,11 +50,12 @@ def train(
 ) -> QualityModel:
     """Fit a model to at most ``max_examples`` rated documents, drawn by a hash of their ids.
 
-    ``ratings`` has ``doc_id`` and an integer ``grade`` on any scale. Null grades are ignored, and copies of a text count
-    once, with their best grade. With a single grade, every text gets it; with no ratings at all, that is grade 0.
+    ``ratings`` has ``doc_id`` and an integer ``grade`` on any scale. Null grades are ignored, and copies of a text
+    count once, with their best grade. With a single grade, every text gets it; with no ratings at all, that is grade 0.
     """
     limit_batches(docs.sparkSession)
-    examples = labelled_texts(docs, ratings.select("doc_id", F.col(grade).cast("long").alias("grade")), "grade", max_examples)
+    ratings = ratings.select("doc_id", F.col(grade).cast("long").alias("grade"))
+    examples = labelled_texts(docs, ratings, "grade", max_examples)
     hashed = examples.withColumn("order", F.xxhash64("text")).mapInArrow(
         _hashed, "order long, grade long, buckets array<int>, values array<float>"
     )
@@ -63,7 +65,8 @@ def train(
         return QualityModel(grades if len(grades) else np.zeros(1), np.zeros(BUCKETS), np.zeros(0))
 
     rows = pc.list_parent_indices(table["buckets"].combine_chunks()).to_numpy()
-    buckets, values = pc.list_flatten(table["buckets"]).to_numpy().astype(int), pc.list_flatten(table["values"]).to_numpy()
+    buckets = pc.list_flatten(table["buckets"]).to_numpy().astype(int)
+    values = pc.list_flatten(table["values"]).to_numpy()
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = parameters[:BUCKETS], parameters[BUCKETS:]
@@ -96,10 +99,9 @@ def grade_quality(docs: DataFrame, model: QualityModel, min_grade: int, min_prob
         chances = model.probabilities(texts)
         chances[np.asarray(pc.equal(pc.ascii_trim_whitespace(texts), ""))] = model.grades == model.grades[0]
         tail = chances[:, model.grades >= min_grade].sum(axis=1).clip(0, 1)
-        results = {"expected_grade": chances @ model.grades, "tail_probability": tail, "selected": tail >= min_probability}
-        return pa.record_batch(results).to_struct_array()
+        return pa.StructArray.from_arrays([chances @ model.grades, tail, tail >= min_probability], RESULTS)
 
-    return with_results(docs, graded.asNondeterministic()(whole_text()), "expected_grade", "tail_probability", "selected")
+    return with_results(docs, graded.asNondeterministic()(whole_text()), *RESULTS)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -55,7 +55,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected quality, and whether it is likely at least 1. ``held_out`` ratings weren't trained on."""
+    """Each document's expected quality, and whether it is likely 1 or more, without the ``held_out`` ratings."""
     docs = DOCUMENTS.read(spark, data_dir)
     model = quality.train(docs, LABELS.read(spark, data_dir).where(~is_held_out()), "quality")
     graded = quality.grade_quality(docs, model, min_grade=1)
@@ -101,4 +101,5 @@ def _span_report(docs: DataFrame, spans: DataFrame, finders: Sequence[Finder]) -
 
     counts = (count(finder.kind) for finder in finders if finder.base)
     rows = docs.select("doc_id").dropna().distinct().join(listed, "doc_id", "left")
-    return rows.select("doc_id", *counts, F.sha2(printed(base), 256).alias("base_sha256"), printed(found).alias("spans"))
+    digest = F.sha2(printed(base), 256).alias("base_sha256")
+    return rows.select("doc_id", *counts, digest, printed(found).alias("spans"))

@@ -16,6 +16,8 @@ REACH = 200
 
 _IS = r"""["']?+ *+[:=] *+["']?+"""
 _ASSIGNMENT = f"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]++)"
+# The published shapes of some providers' key ids.
+_KEY_ID = r"\b(?:ASIA[A-Z0-9]{16}|LTAI[A-Za-z0-9]{12,20})\b"
 # Names of settings that hold each part of a credential, and values that only stand in for a secret.
 _WHO = "user(?:_?name)?|login|uid|(?:client|app|key|tenant)_?id|access_?key|account_?(?:name|sid|id)"
 _WITH_WHAT = "pass(?:word|wd|phrase)?|pwd|pin|secret|(?:secret|private|account|access|auth)_?key|credentials?"
@@ -45,7 +47,7 @@ FINDERS = (
     Finder("assign", _ASSIGNMENT, True, ":=", _long_enough),
     Finder("access", "AKIA[A-Z0-9]{16,}+", True, ("AKIA",)),
     Finder("hex", "[0-9a-f]{24,}+", True),
-    Finder("identifier", r"\b(?:ASIA[A-Z0-9]{16}|LTAI[A-Za-z0-9]{12,20}|AC[0-9a-f]{32})\b", needs=("ASIA", "LTAI", "AC")),
+    Finder("identifier", _KEY_ID, needs=("ASIA", "LTAI")),
     Finder("identifier", _setting(_WHO), needs=":=", valid=_filled_in),
     Finder("identifier", r"(?<=://)[^\s:/@]++(?=:[^\s/@]++@)", needs=("://",)),
     Finder("secret", "[A-Za-z0-9+/_-]{20,}+={0,2}", needs="0123456789", valid=_looks_random),
@@ -83,7 +85,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
         return F.explode(F.array_distinct(F.array(*(F.floor(place / width) for place in places)))).alias("bin")
 
     seeking = parts.select("*", (~is_secret).alias("secret"), bins(start - reach, start, end, end + reach))
-    offered = parts.select("doc_id", "scope", is_secret.alias("secret"), bins(start, end), F.struct(start, end).alias("other"))
+    other = F.struct(start, end).alias("other")
+    offered = parts.select("doc_id", "scope", is_secret.alias("secret"), bins(start, end), other)
     gap = F.greatest(F.col("other.start") - end, start - F.col("other.end"))
     nearest = F.min(F.when(gap.between(0, reach), F.struct(gap, "other.start")))["start"]
     pairs = seeking.join(offered, ["doc_id", "scope", "secret", "bin"], "left")

@@ -32,7 +32,7 @@ class Finder:
 
 
 def find_spans(docs: DataFrame, finders: Sequence[Finder]) -> DataFrame:
-    """The spans of all finders, with ``finder`` (its index), ``base``, ``value``, and the text ``before`` and ``after``.
+    """All spans, with the index of their ``finder``, ``base``, ``value``, and the text ``before`` and ``after``.
 
     ``doc_id`` must identify a row. Spark reports no match positions, so they are summed from the lengths of the matches
     and of the gaps between them. Only matches and their contexts are shuffled, and end up partitioned by ``doc_id``.
@@ -41,8 +41,9 @@ def find_spans(docs: DataFrame, finders: Sequence[Finder]) -> DataFrame:
 
     def pieces(finder: Finder) -> Column:
         matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0).alias("value")
-        possible = F.exists(F.lit(list(finder.needs)), lambda part: text.contains(part)) if finder.needs else F.lit(True)
-        return F.when(possible & text.rlike(finder.pattern), F.arrays_zip(F.split(text, finder.pattern).alias("gap"), matches))
+        gaps = F.split(text, finder.pattern).alias("gap")
+        possible = F.exists(F.lit(list(finder.needs) or [""]), lambda part: text.contains(part))
+        return F.when(possible & text.rlike(finder.pattern), F.arrays_zip(gaps, matches))
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     by_finder = texts.select("doc_id", F.posexplode(F.array(*map(pieces, finders))).alias("finder", "pieces"))
@@ -89,7 +90,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     left out, and rows that share one count once, by the greatest text. Other columns pass through.
     """
     first_kind = F.min_by("kind", F.struct("start", -F.col("end"), "kind"))
-    whole = {"start": F.min("start"), "end": F.max("end"), "label": F.concat(F.lit("["), F.upper(first_kind), F.lit("]"))}
+    whole = {"start": F.min("start"), "end": F.max("end"), "label": F.format_string("[%S]", first_kind)}
     stretches = with_stretch(spans).groupBy("doc_id", "stretch").agg(*named(whole))
     resumed = F.lag("end", default=0).over(Window.partitionBy("doc_id").orderBy("start"))
     cuts = F.sort_array(F.collect_list(F.struct("start", "end", "label", "resumed")))

@@ -40,7 +40,7 @@ WITH texts AS (
     FROM texts, (SELECT DISTINCT width FROM patterns) WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM runs JOIN patterns USING (width, run))
+    FROM (SELECT *, unnest(range(start, start + width)) AS place FROM runs JOIN patterns USING (width, run))
     GROUP BY ALL
 )
 SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

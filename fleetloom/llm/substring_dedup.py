@@ -101,7 +101,8 @@ class _Anchors:
             return text, len((text or "").encode().split()), 0, []
         starts = np.array(starts)
         breaks = np.diff(starts) > self.window
-        firsts, ends = starts[np.append(True, breaks)].tolist(), (starts[np.append(breaks, True)] + self.window).tolist()
+        firsts = starts[np.append(True, breaks)].tolist()
+        ends = (starts[np.append(breaks, True)] + self.window).tolist()
         words = WORD_AND_GAP.findall(text)
         kept = ("".join(words[start:end]) for start, end in zip([0, *ends], [*firsts, len(words)]))
         repeats = [(first, end - first) for first, end in zip(firsts, ends)]

@@ -16,7 +16,7 @@ BATCH_BYTES = 4 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have the session send small batches to Python, unless it names a size. Work on a text takes many times its size."""
+    """Have the session send small batches to Python, unless it names a size. Work on texts takes much memory."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 

@@ -27,7 +27,8 @@ def garbled(random, share):
 def toxicity_model(spark):
     random = Random(0)
     texts = [(rude if number % 4 == 0 else prose)(random, random.randint(20, 300)) for number in range(400)]
-    labels = [(number, int(number % 4 == 0)) for number in range(400)] + [(1, None), (None, 1), (2, 7), (0, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(400)]
+    labels += [(1, None), (None, 1), (2, 7), (0, 1), (999, 1)]
     docs = with_clashing_columns(documents(spark, texts), "toxic", "fold")
     return toxicity.train(docs, table(spark, "doc_id long, toxic int", labels))
 
@@ -36,7 +37,8 @@ def toxicity_model(spark):
 def quality_model(spark):
     random, shares = Random(0), {1: 0.8, 2: 0.45, 4: 0.18, 5: 0.0}
     grades = random.choices(list(shares), k=500)
-    docs = with_clashing_columns(documents(spark, [*(garbled(random, shares[grade]) for grade in grades), None]), "grade")
+    texts = [garbled(random, shares[grade]) for grade in grades]
+    docs = with_clashing_columns(documents(spark, [*texts, None]), "grade")
     return quality.train(docs, table(spark, "doc_id long, grade int", [*enumerate(grades), (500, 1), (3, None)]))
 
 
@@ -50,7 +52,7 @@ def test_unseen_toxic_texts_are_told_from_ordinary_ones(spark, toxicity_model):
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     random = Random(2)
     late = f"{prose(random, 20_000)} {rude(random, 100_000)}"
-    docs = with_ids(spark, [(1, None), (2, ""), (3, "you oaf, nitwit"), (3, "you oaf, nitwit"), (None, "ka"), (4, late)])
+    docs = with_ids(spark, [(1, None), (2, ""), *[(3, "you oaf, nitwit")] * 2, (None, "ka"), (4, late)])
     scored = toxicity.score_toxicity(with_clashing_columns(docs, "score"), toxicity_model).collect()
     assert [row.score >= 0.5 for row in scored] == [False, False, True, True, False, True]
     assert scored[0].score == scored[1].score and scored[2].score == scored[3].score

@@ -50,7 +50,8 @@ def test_odd_rows_and_columns(spark, automaton_words):
     benchmark = table(spark, ITEMS, [(1, "x y"), (1, "x y"), (2, None), (3, "?!"), (None, "nameless"), (4, "É")])
     long = f"{prose(Random(0), 200_000)} x y"
     docs = with_ids(spark, [(1, "x y"), (1, "x y"), (1, "é"), (None, "nameless"), (2, None), (3, ""), (4, long)])
-    found = find_contamination(with_clashing_columns(docs, "n_hit"), benchmark, automaton_words=automaton_words).collect()
+    docs = with_clashing_columns(docs, "n_hit")
+    found = find_contamination(docs, benchmark, automaton_words=automaton_words).collect()
     assert bag((row.doc_id, row.n_words, row.n_hit, *row.item_ids) for row in found) == bag(
         [(1, 2, 2, "1"), (1, 2, 2, "1"), (1, 1, 0), (None, 1, 1), (2, 0, 0), (3, 0, 0), (4, 200_002, 2, "1")]
     )

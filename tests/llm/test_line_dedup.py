@@ -35,8 +35,8 @@ def test_the_lines_kept_are_those_of_comparing_all_pairs(spark, block_bytes):
     random = Random(block_bytes)
     lines = [prose(random, random.randint(1, 30)) for _ in range(200)] + ["", "  ", "\r"] * 10
     for length, copies in [(3, 30), (20, 40), (50, 90), (400, 6)]:
-        original = prose(random, length)
-        lines += [edited(random, original, random.randint(0, 3)) + random.choice(["", " ", "\r"]) for _ in range(copies)]
+        original, ends = prose(random, length), random.choices(["", " ", "\r"], k=copies)
+        lines += [edited(random, original, random.randint(0, 3)) + end for end in ends]
     random.shuffle(lines)
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
     assert bag(dedupe_lines(documents(spark, texts), block_bytes=block_bytes)) == bag(brute_force(texts))

@@ -59,7 +59,8 @@ def test_odd_rows_and_columns(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "x"), (3, "", "y"), (None, "c", "x"), (4, "d e f", "unlisted")]
     docs = with_clashing_columns(table(spark, DOCS, [*rows, (5, "w " * 300_000, None)]), "epoch")
     plan = plan_mix(docs, table(spark, WEIGHTS, [("x", 0.0), ("x", 1.0), ("y", 1.0), (None, 1.0)]), 1.4)
-    assert bag(plan.select("doc_id", "size", "copies")) == bag([(1, 2, 2), (2, 0, 0), (3, 0, 0), (4, 3, 0), (5, 300_000, 1)])
+    expected = [(1, 2, 2), (2, 0, 0), (3, 0, 0), (4, 3, 0), (5, 300_000, 1)]
+    assert bag(plan.select("doc_id", "size", "copies")) == bag(expected)
     mixed = apply_mix(docs, plan).collect()
     assert Counter((row.doc_id, row.epoch) for row in mixed) == Counter([(1, 1), (1, 2), (5, 1)])
     assert_passed_through(mixed)

@@ -33,7 +33,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, width, block_bytes):
     boilerplate = prose(random, 100)
     texts += [f"{boilerplate} {prose(random, random.randint(5, 120))}" for _ in range(60)]
     random.shuffle(texts)
-    assert bag(near_duplicate_classes(documents(spark, texts), BottomK(width), block_bytes)) == brute_force(texts, width)
+    found = near_duplicate_classes(documents(spark, texts), BottomK(width), block_bytes)
+    assert bag(found) == brute_force(texts, width)
 
 
 def test_the_threshold_is_inclusive_and_short_odd_and_long_texts_are_defined(spark):

@@ -17,7 +17,7 @@ def brute_force(vectors, k):
 
 @pytest.mark.parametrize(("dimensions", "block_values"), [(16, BLOCK_VALUES), (16, 200), (1100, 100_000)])
 def test_the_result_is_that_of_comparing_all_pairs(spark, dimensions, block_values):
-    """Among the vectors are many exact copies, some that int8 can't tell apart, and some that one component dominates."""
+    """There are many exact copies, some vectors that int8 can't tell apart, and some that one component dominates."""
     random = np.random.default_rng(0)
     vectors = random.normal(size=(600, dimensions)) * random.lognormal(size=(600, 1))
     vectors[:200] = vectors[0]
@@ -33,7 +33,8 @@ def test_the_result_is_that_of_comparing_all_pairs(spark, dimensions, block_valu
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0]), (2, [2.0, -1.0]), (3, [-1.0, 0.0]), (4, [9.0])]
-    vectors = with_clashing_columns(table(spark, VECTORS, [*rows, (None, [9.0, 9.0]), *enumerate(unusable, 5)]), "score")
+    rows += [(None, [9.0, 9.0]), *enumerate(unusable, 5)]
+    vectors = with_clashing_columns(table(spark, VECTORS, rows), "score")
     found = nearest(vectors.where("vec_id NOT IN (1, 2, 3)"), vectors, 20)
     assert sorted(found.collect()) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 

@@ -22,7 +22,9 @@ def test_a_query_returns_what_its_sql_does(spark, data_root, name):
     assert_matches_sql(getattr(queries, name.lower())(spark, data_dir), getattr(sql, name), data_dir)
 
 
-@pytest.mark.parametrize(("query", "patterns"), [(queries.personal_data, PLAIN_PII), (queries.leaked_secrets, PLAIN_SECRETS)])
+@pytest.mark.parametrize(
+    ("query", "patterns"), [(queries.personal_data, PLAIN_PII), (queries.leaked_secrets, PLAIN_SECRETS)]
+)
 def test_span_reports_digest_the_base_spans_and_leave_clean_documents_alone(spark, sample_data, query, patterns):
     texts = dict(DOCUMENTS.read(spark, sample_data).select("doc_id", "text").collect())
     report = query(spark, sample_data).collect()

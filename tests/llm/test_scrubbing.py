@@ -44,8 +44,10 @@ PLAIN_SECRETS = {
 
 
 def plain_spans(text, patterns):
-    found = ((kind, match, valid) for kind, (pattern, valid) in patterns.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match, valid in found if valid(match)), key=lambda span: span[1])
+    found = []
+    for kind, (pattern, valid) in patterns.items():
+        found += [(kind, *match.span()) for match in re.finditer(pattern, text) if valid(match)]
+    return sorted(found, key=lambda span: span[1])
 
 
 def jumbled(pieces, count):
@@ -116,8 +118,8 @@ def test_trees_learn_an_interaction_and_score_alike_as_an_expression(spark):
 
 
 def test_base_secrets_are_what_the_plain_patterns_find(spark):
-    pieces = [*"=:\"' \nxé😀", "Token", "api_KEY", "ſecret=", "passwd=", "abc", "0123456789ab", "AKIA", "ABCD1234", "\n\n"]
-    texts = jumbled(pieces, 3000)
+    pieces = [*"=:\"' \nxé😀", "Token", "api_KEY", "ſecret=", "passwd=", "abc", "0123456789ab", "AKIA", "ABCD1234"]
+    texts = jumbled([*pieces, "\n\n"], 3000)
     found = find_secrets(documents(spark, texts)).where("base").select(*SPAN)
     expected = [(doc_id, *span) for doc_id, text in enumerate(texts) for span in plain_spans(text, PLAIN_SECRETS)]
     assert {span[1] for span in expected} == PLAIN_SECRETS.keys() and bag(found) == bag(expected)
@@ -150,7 +152,8 @@ def test_the_reach_holds_to_the_character_wherever_the_bins_fall(spark):
 def test_odd_rows_and_columns(spark, model):
     """The long runs would take plain patterns hours, or overflow their stack."""
     leak = f"a@b.cd {ACCESS}"
-    runs = "\n".join(["x" * 300_000, "1 " * 100_000, "+1" + "(" * 100_000, "x@" + "y" * 100_000, "token" + " " * 100_000])
+    openings = {"xxx": "", "1 ": "", "(": "+1", "y": "x@", " ": "token"}
+    runs = "\n".join(opening + repeated * 100_000 for repeated, opening in openings.items())
     rows = [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, f"{runs}\n{leak}"), (5, f"{leak} " * 5000)]
     docs = with_clashing_columns(with_ids(spark, rows), "kind", "start", "value")
     for find in (lambda some: pii.find_pii(some, model), find_secrets):
