@@ -109,11 +109,8 @@ SELECT * EXCLUDE (closing)
 FROM marked
 """
 
-DIMENSION_REPLAY = f"""
-WITH loads AS (
-    SELECT {CONFORMED}, {DELIVERY_DATE} AS day FROM vehicle_landing WHERE day IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY vehicle_key, day ORDER BY record_id DESC) = 1
-),
+# Shared ending: given a step named "loads", the dimension that merging them in order of their day builds.
+REPLAYED = f"""
 opened AS (
     SELECT vehicle_key, last_modified_date, ingest_timestamp, day, {VALID_FROM} AS valid_from FROM loads
     QUALIFY row_number() OVER (PARTITION BY vehicle_key, last_modified_date ORDER BY day) = 1
@@ -130,6 +127,13 @@ WHERE s.day = d.day OR (d.vehicle_key IS NOT NULL AND (closed_on IS NULL OR s.da
 QUALIFY row_number() OVER (PARTITION BY d.vehicle_key, d.last_modified_date ORDER BY s.day DESC) = 1
 """
 
+DIMENSION_REPLAY = f"""
+WITH loads AS (
+    SELECT {CONFORMED}, {DELIVERY_DATE} AS day FROM vehicle_landing WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY vehicle_key, day ORDER BY record_id DESC) = 1
+),
+{REPLAYED}"""
+
 DIMENSION_CATCH_UP = f"""
 WITH dated AS (
     SELECT {CONFORMED}, record_id, {DELIVERY_DATE} AS day,

@@ -1,8 +1,8 @@
 """What the end-to-end runs return, stated independently in DuckDB SQL over the data set's tables."""
 
-from fleetloom.dimension.sql import MERGED
+from fleetloom.dimension.sql import MERGED, REPLAYED
 from fleetloom.stations.sql import DROP_RECORDS
-from fleetloom.vehicles.sql import ALL_DELIVERIES, VEHICLE_STAGE_LOAD
+from fleetloom.vehicles.sql import ALL_DELIVERIES, CONFORMED, LATEST_FIRST, VEHICLE_STAGE_LOAD
 
 _STATION_FEED = f"""{DROP_RECORDS},
 landed AS (
@@ -17,6 +17,15 @@ STATION_DROP_TO_PUBLISHED = f"WITH {_STATION_FEED} SELECT * FROM published"
 
 VEHICLE_LANDING_TO_DIMENSION = f"WITH {_VEHICLE_FEED} SELECT * FROM merged"
 
+VEHICLE_FEED_INCREMENTAL = f"""
+WITH loads AS (
+    SELECT {CONFORMED},
+           source_rank + if(ingest_timestamp < if(source_rank = 1, DATE '2026-02-01', DATE '2026-06-01'), 0, 1) AS day
+    FROM {ALL_DELIVERIES}
+    QUALIFY row_number() OVER (PARTITION BY vehicle_key, day ORDER BY {LATEST_FIRST}, source_rank DESC) = 1
+),
+{REPLAYED}"""
+
 NIGHTLY_LOAD = f"""
 WITH {_STATION_FEED}, loaded AS ({VEHICLE_STAGE_LOAD}),
 staged AS (FROM loaded UNION ALL BY NAME FROM vehicle_staging WHERE NOT EXISTS (FROM loaded)), {MERGED}

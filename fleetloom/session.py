@@ -37,10 +37,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply session settings for the length of a block. Only what it changed is put back, so blocks may overlap."""
+    before = {name: found for name, value in settings.items() if (found := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

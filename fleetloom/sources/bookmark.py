@@ -15,6 +15,9 @@ from fleetloom.storage.workspace import unique_name
 # Up to this many files are named one by one in a scan's filter.
 MAX_NAMED_FILES = 10_000
 
+# The lists of so many confirmed claims are merged into one, so that a run doesn't open one for each run before it.
+CLAIMS_PER_MERGE = 50
+
 _LIST_SCHEMA = "claimed_file string, modified bigint, source int, root string, location string"
 
 
@@ -70,14 +73,14 @@ class Bookmark:
         histories = (file_history(self._spark, path).withColumn("source", F.lit(n)) for n, path in enumerate(folders))
         fresh = reduce(DataFrame.union, histories).withColumnRenamed("uri", "claimed_file")
         if confirmed := self._folder.names("confirmed"):
-            fresh = fresh.where("NOT carries_on").join(self._files_of(*confirmed), ["claimed_file", "modified"], "anti")
+            fresh = fresh.where("NOT carries_on").join(self._processed(confirmed), ["claimed_file", "modified"], "anti")
         else:
             fresh = fresh.withColumn("root", F.when(~F.col("replaced"), F.col("root")))
         if fresh.isEmpty():
             return None
         name = unique_name("load")
         fresh.hint("rebalance").write.parquet(self._folder.locate(f"claims/{name}"))
-        return Claim(name, self._files_of(name))
+        return Claim(name, self._read(f"claims/{name}"))
 
     def open_claims(self) -> list[str]:
         """The names of the claims that were never confirmed."""
@@ -87,8 +90,20 @@ class Bookmark:
         """Record that the files of the named claim have been processed."""
         self._folder.write_text(f"confirmed/{name}", "")
 
-    def _files_of(self, *names: str) -> DataFrame:
-        return self._spark.read.schema(_LIST_SCHEMA).parquet(*(self._folder.locate(f"claims/{name}") for name in names))
+    def _processed(self, confirmed: list[str]) -> DataFrame:
+        """The files of the confirmed claims. A note in ``merges`` names a merged list and the claims in it."""
+        lists = {f"claims/{name}" for name in confirmed}
+        for note in self._folder.names("merges")[-1:]:
+            merged, *covered = self._folder.read_text(f"merges/{note}").split()
+            lists = lists - {f"claims/{name}" for name in covered} | {merged}
+        if len(lists) > CLAIMS_PER_MERGE:
+            merged = f"merged/{unique_name('list')}"
+            self._read(*lists).hint("rebalance").write.parquet(self._folder.locate(merged))
+            self._folder.write_text(f"merges/{len(confirmed):010d}", "\n".join([merged, *confirmed]))
+        return self._read(*lists)
+
+    def _read(self, *lists: str) -> DataFrame:
+        return self._spark.read.schema(_LIST_SCHEMA).parquet(*map(self._folder.locate, lists))
 
 
 def _modified() -> Column:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom.operators.conform import absent_fields, conform, conformed_columns
@@ -74,8 +74,12 @@ def load_new_files(spark: SparkSession, sources: Sequence[str], target: Target,
 
 
 def load_claim(claim: Claim, target: Target) -> JobResult:
-    """Like :func:`load_staging`, from the claimed files, each read in its own schema. No other file is opened."""
-    ranked = claim.read_parquet()
+    """Like :func:`load_staging`, from the claimed files, each read in its own schema. No other file is opened.
+
+    Of two equally recent records of one source, the one in the newer file wins.
+    """
+    written = F.col("_metadata.file_modification_time")
+    ranked = [(F.struct(F.lit(source), written), rows) for source, rows in claim.read_parquet()]
     # Counting Parquet rows reads no column, and takes the place of a test for emptiness.
     rows_read = sum(rows.count() for _, rows in ranked)
     if not rows_read:
@@ -84,7 +88,7 @@ def load_claim(claim: Claim, target: Target) -> JobResult:
     return JobResult(DONE, rows_read)
 
 
-def _latest(ranked: Sequence[tuple[int, DataFrame]]) -> DataFrame:
+def _latest(ranked: Sequence[tuple[int | Column, DataFrame]]) -> DataFrame:
     """The latest conformed record per vehicle. Sources whose types agree compete as they are; only winners are cast."""
     alike: list[DataFrame] = []
     for rank, rows in ranked:

@@ -102,7 +102,7 @@ FOLDERS = [
 
 def write_odd_dataset(folder: Path, seed: int = 7) -> str:
     pick = random.Random(seed)
-    return _write(
+    return write_dataset(
         folder,
         {
             "station_drop_files": _drop_files(pick),
@@ -119,10 +119,10 @@ def write_odd_dataset(folder: Path, seed: int = 7) -> str:
 
 
 def write_empty_dataset(folder: Path) -> str:
-    return _write(folder, {name: [] for name in SCHEMAS})
+    return write_dataset(folder, {name: [] for name in SCHEMAS})
 
 
-def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
     return str(folder)

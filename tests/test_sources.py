@@ -101,6 +101,17 @@ def test_a_bookmark_offers_files_until_their_claim_is_confirmed(spark, tmp_path)
     assert Bookmark(spark, progress).open_claims() == [abandoned.name]
 
 
+def test_a_bookmark_forgets_nothing_when_it_merges_its_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bookmark, "CLAIMS_PER_MERGE", 2)
+    record = Bookmark(spark, str(tmp_path / "progress"))
+    for number in range(6):
+        claim = record.claim(write_files(tmp_path / "in", {f"{number}.csv": "id"}))
+        assert claim.files.count() == 1
+        record.confirm(claim.name)
+    assert record.claim(str(tmp_path / "in")) is None
+    assert len(list((tmp_path / "progress" / "merged").iterdir())) == 2
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 100])
 def test_a_claim_too_large_to_name_its_files_gives_only_their_rows(spark, tmp_path, monkeypatch, whole_file_bytes):
     def arrive(name, text, time):
