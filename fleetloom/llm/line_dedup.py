@@ -5,7 +5,7 @@ Only hashes of the lines are shuffled to find candidates. The text of a line is
 another, for exact verification, and a distributed union-find closes the confirmed links into components.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -47,10 +47,6 @@ class Banding:
         if min(self.shingle_characters, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingle_characters, bands and rows must be positive, and threshold above 0 and at most 1")
 
-    def shingles(self, line: str) -> Iterable[str]:
-        width = self.shingle_characters
-        return [line[start : start + width] for start in range(max(len(line) - width + 1, 1))]
-
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """For each of these non-empty lines, one hash per band of its signature."""
         hashes, starts = hashing.character_shingles(lines, self.shingle_characters)
@@ -99,7 +95,7 @@ def dedupe_lines(docs: DataFrame, method: Banding = Banding(), block_bytes: int
         groups = _banded_groups(lines, method, distinct.count(), store)
         members = store(groups.join(distinct, "fingerprint").select("group", "id", "first.*"), "candidates")
         items = store(_texts_of(members, docs), "texts")
-        similarity = Similarity(method.shingles, method.threshold)
+        similarity = Similarity(_code_points, method.shingle_characters, method.threshold)
         roots = link_groups(members.select("group", "id"), items, similarity, block_bytes)
 
         winners = with_root(distinct, roots).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
@@ -107,6 +103,10 @@ def dedupe_lines(docs: DataFrame, method: Banding = Banding(), block_bytes: int
     return with_joined_results(docs, kept, evaluated_once(let(_split(), _rebuilt)), "text", "n_lines", "n_removed")
 
 
+def _code_points(lines: Sequence[str]) -> list[np.ndarray]:
+    return [np.frombuffer(line.encode("utf-32-le"), "<u4") for line in lines]
+
+
 def _split() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 

@@ -6,10 +6,9 @@ mass of near copies at linear cost. What then lies outside its largest component
 the rest of the group, so no link is lost however large the group is.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations, count
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -37,11 +36,13 @@ Link = tuple[int, int]
 class Similarity:
     """When two texts are linked.
 
-    ``shingles`` lists the elements of a text's set. ``plausible``, if given, takes the sketches of a tile's members and
-    marks in a symmetric matrix the pairs worth verifying.
+    ``spell`` gives some texts as arrays of 32-bit symbols, such as characters or numbered words, and a shingle is a run
+    of ``width`` of those. ``plausible``, if given, takes the sketches of a tile's members and marks in a symmetric
+    matrix the pairs worth verifying.
     """
 
-    shingles: Callable[[str], Iterable[Hashable]]
+    spell: Callable[[Sequence[str]], list[np.ndarray]]
+    width: int
     threshold: float
     plausible: Callable[[Sequence[bytes]], np.ndarray] | None = None
 
@@ -53,10 +54,10 @@ class Similarity:
         return verify(roots, texts, wanted)
 
     def _pair_by_pair(self, roots: Sequence[int], texts: Sequence[str], wanted: np.ndarray) -> Iterator[Link]:
-        sets = [set(self.shingles(text)) for text in texts]
+        sets = shingle_sets(self.spell(texts), self.width)
         for one, other in combinations(range(len(sets)), 2):
             if roots[one] != roots[other] and wanted[one, other]:
-                shared = len(sets[one] & sets[other])
+                shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 if shared / (len(sets[one]) + len(sets[other]) - shared) >= self.threshold:
                     yield roots[other], roots[one]
                     roots = [roots[one] if root == roots[other] else root for root in roots]
@@ -66,8 +67,7 @@ class Similarity:
         wanted &= roots[:, None] != roots
         if not len(active := np.flatnonzero(wanted.any(axis=1))):
             return
-        number = defaultdict(count().__next__).__getitem__
-        sets = [np.fromiter(set(map(number, self.shingles(texts[member]))), np.int64) for member in active]
+        sets = shingle_sets(self.spell([texts[member] for member in active]), self.width)
         sizes, shared = np.array([len(elements) for elements in sets]), overlaps(sets)
         similar = shared / (sizes[:, None] + sizes - shared) >= self.threshold
         left, right = np.nonzero(similar & wanted[active][:, active])
@@ -75,6 +75,25 @@ class Similarity:
         yield from zip(nodes[nodes != least].tolist(), least[nodes != least].tolist())
 
 
+def shingle_sets(texts: Sequence[np.ndarray], width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, as numbers that are equal only if the shingles are. A shorter text is one shingle.
+
+    Two neighbouring runs become the digits of a longer one, and are first replaced by their ranks if they don't fit.
+    """
+    starts = list(accumulate((max(len(symbols), width) for symbols in texts), initial=0))
+    numbers, covered = np.zeros(starts[-1], np.uint64), 1
+    for start, symbols in zip(starts, texts):
+        numbers[start : start + len(symbols)] = symbols + 1
+    while covered < width:
+        step, base = min(covered, width - covered), int(numbers.max()) + 1
+        if base > 1 << 32:
+            values, ranks = np.unique(numbers, return_inverse=True)
+            numbers, base = ranks.astype(np.uint64), len(values)
+        numbers, covered = numbers[:-step] * base + numbers[step:], covered + step
+    ordered = (np.sort(numbers[start : end - width + 1]) for start, end in pairwise(starts))
+    return [values[run_heads(values)] for values in ordered]
+
+
 def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     """The sizes of the intersections of different sets, from the inverted lists of their values. The diagonal is 0."""
     values = np.concatenate(sets)

@@ -8,8 +8,10 @@
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +50,6 @@ class BottomK:
         if self.shingle_words < 1 or self.size < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingle_words and size must be positive, and threshold above 0 and at most 1")
 
-    def shingles(self, text: str) -> Iterable[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        return zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words)))))
-
     def least_estimate(self, set_sizes: np.ndarray) -> np.ndarray:
         """How low the estimate for a linked pair with a set of this size can fall, by Serfling's inequality."""
         unsampled = np.maximum(1 - (self.size - 1) * self.threshold / np.maximum(set_sizes, 1), 0)
@@ -122,6 +120,12 @@ def drop_near_duplicates(docs: DataFrame, method: BottomK = BottomK()) -> DataFr
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
+def numbered_words(texts: Sequence[str]) -> list[np.ndarray]:
+    """The words of these texts, each distinct one under its own number."""
+    number = defaultdict(count().__next__).__getitem__
+    return [np.fromiter(map(number, text.encode().lower().split()), np.uint32) for text in texts]
+
+
 def _classes(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -135,7 +139,7 @@ def _classes(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
         members = store(_plausible(groups, sets, method, block_bytes // MEMBER_BYTES), "candidates")
         wanted = sets.select("id", "sketch").join(members, "id", "left_semi")
         items = wanted.join(texts.withColumnRenamed("doc_id", "id"), "id").withColumn("bytes", F.octet_length("text"))
-        similarity = Similarity(method.shingles, method.threshold, method.plausible)
+        similarity = Similarity(numbered_words, method.shingle_words, method.threshold, method.plausible)
         roots = link_groups(members, store(items, "texts"), similarity, block_bytes)
 
         classes = with_root(sets.select("id", "digest"), roots).drop("id")

@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.llm import hashing, linking
 from fleetloom.llm.corpus import keeping_columns, one_per_id
-from fleetloom.llm.linking import Similarity, link_groups, overlaps
+from fleetloom.llm.linking import Similarity, link_groups, overlaps, shingle_sets
+from fleetloom.llm.near_dedup import numbered_words
 from fleetloom.llm.packets import sharing_a_key
 from fleetloom.llm.union_find import components
 from fleetloom.session import overridden
@@ -46,6 +48,18 @@ def test_overlaps_are_counted_in_several_steps_if_need_be(monkeypatch):
     assert overlaps([np.array(list(elements)) for elements in sets]).tolist() == expected
 
 
+@pytest.mark.parametrize("alphabet", [(0, 1), (0, 254), (0, 255, 256), (0, 7, 0x10FFFF)])
+@pytest.mark.parametrize("width", [1, 5, 8, 13])
+def test_numbered_shingles_overlap_exactly_as_the_shingles_do(alphabet, width):
+    random = Random(width)
+    stock = random.choices(alphabet, k=300)
+    texts = [stock[random.randrange(100) :][: random.choice([1, 4, 8, 30, 200])] for _ in range(40)]
+    sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, 1))} for text in texts]
+    numbered = shingle_sets([np.array(text, np.uint32) for text in texts], width)
+    assert list(map(len, numbered)) == list(map(len, sets))
+    assert overlaps(numbered).tolist() == [[len(one & other) * (one is not other) for other in sets] for one in sets]
+
+
 def test_records_that_share_a_key_are_found_and_a_hot_key_is_spread(spark):
     # A third of the records share one key, and some others agree in only the first half of theirs.
     keys = ["xxhash64(if(id % 3 = 0, -1, id div 4)) AS upper", "if(id % 3 = 0, 0, id % 2) AS lower"]
@@ -82,6 +96,7 @@ def test_a_group_of_many_tiles_loses_no_link(spark):
     items = table(spark, "id long, text string", enumerate(" ".join(map(str, elements)) for elements in sets))
     items = items.selectExpr("*", "length(text) AS bytes", "CAST(NULL AS binary) AS sketch")
 
-    found = link_groups(items.selectExpr("7L AS `group`", "id"), items, Similarity(str.split, 0.8), block_bytes=20_000)
+    members = items.selectExpr("7L AS `group`", "id")
+    found = link_groups(members, items, Similarity(numbered_words, 1, 0.8), block_bytes=20_000)
     expected = similar_components(dict(enumerate(sets)))
     assert bag(found) == bag((node, root) for node, root in expected.items() if node != root)
