@@ -6,9 +6,11 @@ from threading import Event, Thread
 import pytest
 
 from fleetloom.llm import queries
+from fleetloom.session import overridden
 from tests.support import bag
 
 ATTEMPTS = 3
+WAVES_OF_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
 
 
 @contextmanager
@@ -39,7 +41,7 @@ def losing_shuffles(spark):
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.deduplicated_lines, queries.repeated_passages])
 def test_the_result_is_the_same_when_shuffle_output_vanishes(spark, sample_data, query):
     expected = bag(query(spark, sample_data))
-    with losing_shuffles(spark) as failed_tasks:
+    with overridden(spark, WAVES_OF_TASKS), losing_shuffles(spark) as failed_tasks:
         for _ in range(ATTEMPTS):
             assert bag(query(spark, sample_data)) == expected
             if failed_tasks():
