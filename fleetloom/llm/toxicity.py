@@ -7,6 +7,9 @@ windows whose gain passes each of several thresholds into a probability.
 zstandard's own trainer fills a dictionary with the commonest fragments. Those are the same for both classes, and the
 chance differences between two such dictionaries drown a few insults. So a dictionary is trained here by choosing the
 fragments that its class has significantly more often than the other, and given to zstandard as raw content.
+
+A match saves as many bytes whether its fragment is merely suspect or damning. To tell the two apart there are two pairs
+of dictionaries, a broad and a narrow one, and the calibration weighs the gains of both.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -29,13 +32,15 @@ FOLDS = 4
 # A fragment is as long as the longest minimum match that zstandard offers, so nothing shorter matches by chance.
 FRAGMENT_BYTES = 7
 FRAGMENTS_PER_DICTIONARY = 1000
-# A fragment must be so many times commoner in its class, with at least this log-likelihood ratio against chance.
-MIN_LIFT, MIN_EVIDENCE = 8, 7
+# A fragment must be so many times commoner in its class to enter the broad and the narrow dictionary.
+MIN_LIFTS = (3, 40)
+# Either takes at least this log-likelihood ratio against chance.
+MIN_EVIDENCE = 7
 
 WINDOW_BYTES = 128
 GAIN_THRESHOLDS = np.array([2, 3, 4, 6])
 PASSAGE_WINDOWS = 8
-N_FEATURES = 2 * len(GAIN_THRESHOLDS) + 2
+N_FEATURES = len(MIN_LIFTS) * (3 * len(GAIN_THRESHOLDS) + 2) + 1
 # zstandard stores a block as it is unless several bytes are saved, which would hide a single match.
 COMPRESSIBLE_TAIL = bytes(48)
 PUNCTUATION_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
@@ -43,20 +48,22 @@ PUNCTUATION_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() else ord(
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries."""
+    """The contents of each class's dictionaries, from the broad to the narrow one."""
 
-    ordinary: bytes = b""
-    toxic: bytes = b""
+    ordinary: tuple[bytes, ...] = (b"",) * len(MIN_LIFTS)
+    toxic: tuple[bytes, ...] = (b"",) * len(MIN_LIFTS)
 
     def gauge(self) -> Callable[[str], np.ndarray]:
-        """A function that gives the gain of each window of a text. Windows overlap, so that no fragment is cut."""
-        with_ordinary, with_toxic = _compressor(self.ordinary), _compressor(self.toxic)
+        """A function that gives a text's gains by pair and window. Windows overlap, so that no fragment is cut."""
+        compressors = [_compressor(content) for content in (*self.ordinary, *self.toxic)]
 
         def gains(text: str) -> np.ndarray:
             data, overlap = _normalised(text), FRAGMENT_BYTES - 1
             starts = range(0, max(len(data) - overlap, 1), WINDOW_BYTES)
-            windows = (data[start : start + WINDOW_BYTES + overlap] + COMPRESSIBLE_TAIL for start in starts)
-            return np.array([len(with_ordinary(window)) - len(with_toxic(window)) for window in windows])
+            windows = [data[start : start + WINDOW_BYTES + overlap] + COMPRESSIBLE_TAIL for start in starts]
+            lengths = np.array([len(compress(window)) for compress in compressors for window in windows])
+            with_ordinary, with_toxic = lengths.reshape(2, -1, len(windows))
+            return with_ordinary - with_toxic
 
         return gains
 
@@ -69,13 +76,13 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
     def scorer(self) -> Callable[[str], tuple[float, int, int]]:
-        """A function that gives a text's probability, its number of windows, and how many of them gain."""
+        """A function that gives a text's probability, its number of windows, and how many gain with all pairs."""
         gauge, weights = self.dictionaries.gauge(), np.array(self.weights)
 
         def score(text: str) -> tuple[float, int, int]:
             gains = gauge(text)
             probability = _logistic(_features(gains) @ weights[:-1] + weights[-1])
-            return float(probability), len(gains), np.count_nonzero(gains >= GAIN_THRESHOLDS[0])
+            return float(probability), len(gains), np.count_nonzero(gains.min(axis=0) >= GAIN_THRESHOLDS[0])
 
         return score
 
@@ -143,12 +150,15 @@ def _content(fragments: Iterable[int]) -> bytes:
 
 
 def _features(gains: np.ndarray) -> np.ndarray:
-    """The shares of windows past each threshold, the share that lose, and the densest passage's share that gain."""
-    passed = gains[:, None] >= GAIN_THRESHOLDS
-    shares = passed.sum(axis=0) / (len(gains) + 1)
-    losing = np.count_nonzero(gains <= -GAIN_THRESHOLDS[0]) / (len(gains) + 1)
-    densest = np.convolve(passed[:, 0], np.ones(PASSAGE_WINDOWS)).max() / PASSAGE_WINDOWS
-    return np.concatenate([shares, np.sqrt(shares), [losing**0.5, densest]])
+    """For each pair: the share and number of windows past each threshold, the share that lose, and the densest
+    passage's share that gain. Last comes the number of windows. Numbers enter as logarithms, scaled like the shares.
+    """
+    windows, passed = gains.shape[1], gains[:, None] >= GAIN_THRESHOLDS[:, None]
+    counts = passed.sum(axis=2).ravel()
+    shares = counts / (windows + 1)
+    losing = (gains <= -GAIN_THRESHOLDS[0]).sum(axis=1) / (windows + 1)
+    densest = [np.convolve(gained, np.ones(PASSAGE_WINDOWS)).max() / PASSAGE_WINDOWS for gained in passed[:, 0]]
+    return np.concatenate([shares, shares**0.5, losing**0.5, densest, np.log(np.append(counts + 1, windows)) / 4])
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
@@ -205,14 +215,17 @@ def _choose_fragments(counts: DataFrame) -> list[Dictionaries]:
         F.when(seen > 0, seen * F.log(seen / (own + other) / chance)).otherwise(0)
         for seen, chance in ((own, expected), (other, 1 - expected))
     )
-    telling = rows.where(own / expected >= MIN_LIFT * other / (1 - expected)).withColumn("evidence", evidence)
-    best_first = Window.partitionBy("without", "toxic").orderBy(F.desc("evidence"), "fragment")
-    ranked = telling.where(F.col("evidence") >= MIN_EVIDENCE).withColumn("rank", F.row_number().over(best_first))
+    rows = rows.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+    rows = rows.withColumn("lift", F.explode(F.lit(list(MIN_LIFTS))))
+    telling = rows.where(own / expected >= F.col("lift") * other / (1 - expected))
+    best_first = Window.partitionBy("without", "toxic", "lift").orderBy(F.desc("evidence"), "fragment")
+    ranked = telling.withColumn("rank", F.row_number().over(best_first))
     best = ranked.where(F.col("rank") <= FRAGMENTS_PER_DICTIONARY).collect()
     # The best come last, where a match is cheapest to point at.
     best.sort(key=lambda row: -row.rank)
 
-    def content(without: int, toxic: int) -> bytes:
-        return _content(row.fragment for row in best if (row.without, row.toxic) == (without, toxic))
+    def contents(without: int, toxic: int) -> tuple[bytes, ...]:
+        chosen = [row for row in best if (row.without, row.toxic) == (without, toxic)]
+        return tuple(_content(row.fragment for row in chosen if row.lift == lift) for lift in MIN_LIFTS)
 
-    return [Dictionaries(content(without, 0), content(without, 1)) for without in range(FOLDS + 1)]
+    return [Dictionaries(contents(without, 0), contents(without, 1)) for without in range(FOLDS + 1)]

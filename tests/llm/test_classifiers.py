@@ -60,6 +60,18 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
     assert toxicity.score_toxicity(documents(spark, []), toxicity_model).collect() == []
 
 
+def test_a_word_that_is_merely_commoner_in_toxic_texts_weighs_less_than_an_insult(spark):
+    random = Random(3)
+    texts = [rude(random, 60) if number % 4 == 0 else prose(random, 60) for number in range(800)]
+    texts = [f"{text} frankly" if number % 4 == 0 or number % 12 == 1 else text for number, text in enumerate(texts)]
+    labels = table(spark, "doc_id long, toxic int", [(number, int(number % 4 == 0)) for number in range(800)])
+    score = toxicity.train(documents(spark, texts), labels).scorer()
+    (blunt, _, blunt_windows), (insulting, _, insulting_windows) = (
+        score(f"{text(random, 60)} frankly") for text in (prose, rude)
+    )
+    assert blunt < 0.5 < insulting and blunt_windows == 0 < insulting_windows
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(0, 0)], 0), ([(0, 1)], 1), ([(0, 1), (1, 0)], 0.5)])
 def test_toxicity_with_too_few_labels_to_learn_from(spark, labels, score):
     docs = documents(spark, ["a", None])
