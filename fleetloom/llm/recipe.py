@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.llm import mixing, toxicity
-from fleetloom.llm.dataset import LABELS, is_held_out
+from fleetloom.llm.dataset import DOCUMENTS, LABELS, is_held_out
 
 TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -12,8 +12,8 @@ MAX_EPOCHS = 2
 
 
 def scored_for_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their ``score``, by a model of the labels that aren't held out."""
-    model = toxicity.train(docs, LABELS.read(spark, data_dir).where(~is_held_out()))
+    """Any documents with their ``score``, by a model of the data set's labelled documents that aren't held out."""
+    model = toxicity.train(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir).where(~is_held_out()))
     return toxicity.score_toxicity(docs, model)
 
 

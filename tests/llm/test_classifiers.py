@@ -89,10 +89,17 @@ def test_held_out_labels_have_no_say_in_a_score(spark, data_root, tmp_path):
     given = str(data_root / "sf0.001")
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     LABELS.read(spark, given).withColumn("toxic", flipped).write.parquet(LABELS.location(str(tmp_path)))
+    DOCUMENTS.read(spark, given).write.parquet(DOCUMENTS.location(str(tmp_path)))
     one, other = (recipe.scored_for_toxicity(spark, DOCUMENTS.read(spark, given), at) for at in (given, str(tmp_path)))
     assert bag(one) == bag(other)
 
 
+def test_documents_from_elsewhere_are_scored_by_what_the_data_set_teaches(spark, sample_data):
+    docs = with_ids(spark, [(1, "what a stupid idiot, you worthless clown"), (2, "what a fine morning for a walk")])
+    scored = sorted(recipe.scored_for_toxicity(spark, docs, sample_data).collect())
+    assert [row.score >= recipe.TOXIC_FROM for row in scored] == [True, False]
+
+
 def test_expected_grades_follow_the_ratings_and_tails_shrink(spark, quality_model):
     random, shares = Random(1), {1: 0.8, 2: 0.45, 4: 0.18, 5: 0.0}
     grades = random.choices(list(shares), k=200)
