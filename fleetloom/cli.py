@@ -28,7 +28,7 @@ from fleetloom.storage.refresh import CatalogTable, Target, WarehouseTable, refr
 from fleetloom.storage.snapshot import SnapshotTable
 from fleetloom.streaming.monitoring import maintain_hourly_metrics, maintain_sessions
 from fleetloom.streaming.runner import Progress, read_stream
-from fleetloom.streaming.stations import maintain_mapping
+from fleetloom.streaming.stations import watch_drop_folder
 from fleetloom.streaming.vehicles import emit_new_versions, maintain_history, maintain_staging
 from fleetloom.vehicles import schema as vehicles
 from fleetloom.vehicles.landing import purge_superseded
@@ -188,7 +188,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as files arrive."""
     target, progress = SnapshotTable(spark, args.target), Progress(args.progress, args.interval)
     if args.table == "mapping":
-        maintain_mapping(DropFolder(spark, args.source).stream_files(args.files_per_batch), target, progress)
+        watch_drop_folder(DropFolder(spark, args.source), target, progress, args.files_per_batch)
     else:
         records = read_stream(spark, args.source, vehicles.LANDING_SCHEMA, args.files_per_batch)
         VEHICLE_STREAMS[args.table](records, target, progress)
@@ -217,12 +217,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the station drop files, set their bad lines aside, and show their columns."""
-    files = DropFolder(spark, args.source).files()
+    folder = DropFolder(spark, args.source)
+    lines = folder.filled_lines()
     names = ("manifest", "quarantine", "accepted")
     manifest, quarantine, accepted = (SnapshotTable(spark, posixpath.join(args.output, name)) for name in names)
-    manifest.replace(drop_checks.manifest(files))
-    drop_checks.quarantine_lines(files, quarantine, accepted)
-    return drop_checks.discover_columns(files)
+    manifest.replace(drop_checks.manifest_of_lines(folder.files(), lines))
+    drop_checks.quarantine_lines(lines, quarantine, accepted)
+    return drop_checks.discover_columns(lines)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> JobResult:

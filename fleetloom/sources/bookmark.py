@@ -37,7 +37,7 @@ class Claim:
         if len(named) <= MAX_NAMED_FILES:
             # The locations are percent-encoded, so an apostrophe is all that needs escaping.
             literals = ", ".join("'" + row.claimed_file.replace("'", "\\'") + "'" for row in named)
-            return scan.where(f"_metadata.file_path IN ({literals})")
+            return scan.where(f"_metadata.file_path IN ({literals})" if named else "false")
         recent = scan.where(_modified() >= self.files.agg(F.min("modified")).first()[0])
         is_claimed = scan.metadataColumn("_metadata")["file_path"] == F.col("claimed_file")
         return recent.join(self.files.select("claimed_file"), is_claimed, "left_semi")

@@ -6,6 +6,7 @@ rename the file when it is complete. Files of zero bytes aren't listed either.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, from_epoch_micros, path_date_parts
 from fleetloom.functions.delimited import Dialect
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.paths import is_compressed, percent_decode
 from fleetloom.sources.bookmark import Claim
-from fleetloom.sources.drop_files import field, header_names, split_records
-from fleetloom.sources.large_files import below_headers, describe_splits, numbered_lines
+from fleetloom.sources.drop_files import field, header_names, split_lines
+from fleetloom.sources.large_files import describe_splits, numbered_lines, placed_lines
 from fleetloom.storage.files import Folder
 from fleetloom.storage.moves import arrow_uri
 from fleetloom.storage.workspace import materialize
@@ -26,7 +28,9 @@ from fleetloom.storage.workspace import materialize
 # The records are the same either way.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_PLACE_COLUMNS = ("line_number", "is_header")
 _LINE_COLUMNS = ("file_path", "arrived_at", *DATE_PARTS, "header", "raw_line", "column_names", "fields")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
 
@@ -59,6 +63,10 @@ class DropFolder:
 
         ``arrivals`` gives ``arrived_at`` per ``file_path`` where the files' modification times don't tell.
         """
+        return self.filled_lines(arrivals).where("NOT is_header").select(*_LINE_COLUMNS)
+
+    def filled_lines(self, arrivals: DataFrame | None = None) -> DataFrame:
+        """The :meth:`lines` and their headers, each with its ``line_number`` and whether it ``is_header``."""
 
         def dated(files: DataFrame) -> DataFrame:
             if arrivals is not None:
@@ -67,25 +75,34 @@ class DropFolder:
 
         is_large = (F.col("_metadata.file_size") > self._whole_file_bytes) | is_compressed(F.col("_metadata.file_name"))
         contents = self._scan("binaryFile")
-        small = self._as_files(contents.where(~is_large), "content")
-        lines = split_records(dated(small), self.dialect).select(*_LINE_COLUMNS)
+        small = contents.where(~is_large).select(*self._describe_scanned(), F.expr("string(content) AS file_text"))
+        lines = split_lines(dated(small), self.dialect).select(*_LINE_COLUMNS, *_PLACE_COLUMNS)
         if contents.where(is_large).isEmpty():
             return lines
-        return lines.union(self._split_among_tasks(self._scan("text", lineSep="\n").where(is_large), dated))
+        large = self._split_among_tasks(self._scan("text", lineSep="\n").where(is_large), dated)
+        return lines.union(large.select(lines.columns))
 
     def files(self) -> DataFrame:
-        """One row per file, with its whole ``file_text``. Unlike :meth:`lines`, it needs each file to fit in a task."""
-        return self._as_files(self._scan("text", wholetext=True), "value")
+        """Each file's ``file_path`` and ``arrived_at``. None is opened."""
+        return self._scan("binaryFile").select(*self._describe_scanned())
 
     def stream_files(self, files_per_batch: int | None = None) -> DataFrame:
-        """The :meth:`files` that are or will be in the folder, as a stream."""
-        reader = self._spark.readStream
+        """A stream that names the files that are or will be in the folder. :meth:`of_batch` opens them."""
+        reader = self._spark.readStream.schema(_BINARY_FILE_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._as_files(reader.text(self._root, wholetext=True, recursiveFileLookup=True), "value")
+        return reader.load(self._root, "binaryFile", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS claimed_file", "unix_micros(_metadata.file_modification_time) AS modified"
+        )
+
+    def of_batch(self, files: DataFrame) -> "DropFolder":
+        """The folder with only the files of one batch of :meth:`stream_files`."""
+        narrowed = copy(self)
+        narrowed._claim = Claim("batch", files)
+        return narrowed
 
     def _split_among_tasks(self, scan: DataFrame, dated: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The records of a line-by-line scan. What is known of a file is joined to them split by split."""
+        """The filled lines of a line-by-line scan. What is known of a file is joined to them split by split."""
 
         def cut_at_returns(files: DataFrame) -> DataFrame:
             return self._scan("text", Claim("in doubt", files.withColumnRenamed("uri", "claimed_file")), lineSep="\r")
@@ -93,17 +110,16 @@ class DropFolder:
         lines = numbered_lines(scan)
         splits = describe_splits(lines, cut_at_returns).select("*", *self._describe(F.col("uri"), F.col("modified")))
         splits = dated(splits).withColumn("column_names", header_names(F.col("header"), self.dialect))
-        records = below_headers(lines, materialize(splits, "headers"))
-        return records.withColumn("fields", self.dialect.fields(F.col("raw_line"))).select(*_LINE_COLUMNS)
+        filled = placed_lines(lines, materialize(splits, "headers"))
+        return filled.withColumn("fields", evaluated_once(self.dialect.fields(F.col("raw_line"))))
 
     def _scan(self, file_format: str, claim: Claim | None = None, **options: str | bool) -> DataFrame:
         rows = self._spark.read.load(self._root, file_format, recursiveFileLookup=True, **options)
         claim = claim or self._claim
         return claim.narrow(rows) if claim else rows
 
-    def _as_files(self, scan: DataFrame, text: str) -> DataFrame:
-        described = self._describe(F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time"))
-        return scan.select(*described, F.col(text).cast("string").alias("file_text"))
+    def _describe_scanned(self) -> tuple[Column, Column]:
+        return self._describe(F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time"))
 
     def _describe(self, uri: Column, modified: Column) -> tuple[Column, Column]:
         root = re.sub(_SCHEME_AND_HOST, "", self._root).rstrip("/") + "/"

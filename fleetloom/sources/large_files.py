@@ -49,8 +49,8 @@ def numbered_lines(scan: DataFrame) -> DataFrame:
 
 
 def describe_splits(lines: DataFrame, cut_at_returns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per split, its file's ``header``, that line's ``header_place``, and the ``unended_place`` of a last line that no
-    line feed follows and that ends in a carriage return.
+    """Per split, the ``lines_before`` it, its file's ``header``, that line's ``header_place``, and the
+    ``unended_place`` of a last line that no line feed follows and that ends in a carriage return.
 
     A plain file's size tells whether its last line was ended. For the compressed files in doubt, given as ``uri`` and
     ``modified``, ``cut_at_returns`` must return a scan that cuts at carriage returns instead.
@@ -60,10 +60,12 @@ def describe_splits(lines: DataFrame, cut_at_returns: Callable[[DataFrame], Data
         F.min(F.when(F.trim(text) != "", F.struct(place, text.alias("text")))).alias("first"),
         F.max(F.struct(place, _text().endswith("\r").alias("has_return"))).alias("last"),
         F.sum(F.octet_length("line") + 1).alias("ended_size"),
+        F.count("*").alias("lines"),
     )
     totals = {"first": F.min, "last": F.max, "ended_size": F.sum}
     of_file = {name: total(name).over(Window.partitionBy("uri")) for name, total in totals.items()}
-    splits = materialize(splits.withColumns(of_file), "splits")
+    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines")
+    splits = materialize(splits.withColumns({**of_file, "lines_before": lines_before}), "splits")
 
     # The reader drops a byte order mark, which has three bytes.
     unended = (F.col("ended_size") - 1 - F.col("size")).isin(0, -3)
@@ -76,17 +78,24 @@ def describe_splits(lines: DataFrame, cut_at_returns: Callable[[DataFrame], Data
     return splits.select(
         *_SPLIT,
         "modified",
+        "lines_before",
         F.col("first.text").alias("header"),
         F.col("first.place").alias("header_place"),
         F.when(F.col("last.has_return") & unended, F.col("last.place")).alias("unended_place"),
     )
 
 
-def below_headers(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each ``raw_line`` after the header that isn't blank, with all columns of its row in :func:`describe_splits`."""
-    raw_line = F.when(_place() == F.col("unended_place"), _text()).otherwise(_without_return())
-    below = lines.drop("modified").join(splits, _SPLIT).where(_place() > F.col("header_place"))
-    return below.withColumn("raw_line", raw_line).where(F.trim("raw_line") != "")
+def placed_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each ``raw_line`` that isn't blank, with its ``line_number`` in the file, whether it ``is_header``, and all
+    columns of its row in :func:`describe_splits`.
+    """
+    placed = {
+        "raw_line": F.when(_place() == F.col("unended_place"), _text()).otherwise(_without_return()),
+        "line_number": F.col("lines_before") + F.col("number") + 1,
+        "is_header": _place() == F.col("header_place"),
+    }
+    from_header = lines.drop("modified").join(splits, _SPLIT).where(_place() >= F.col("header_place"))
+    return from_header.withColumns(placed).where(F.trim("raw_line") != "")
 
 
 def _place() -> Column:

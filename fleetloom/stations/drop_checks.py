@@ -1,4 +1,8 @@
-"""Checks of station drop files before they are ingested. Files come as rows of path, arrival time and text."""
+"""Checks of station drop files before they are ingested.
+
+``lines`` are the files' lines that aren't blank, headers included: from ``split_lines`` for files held as rows, or from
+``DropFolder.filled_lines``, which splits a large file among tasks.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,22 +11,21 @@ from fleetloom.functions.dates import DATE_PARTS, calendar_date_of_text, path_da
 from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import is_blank
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.sources.drop_files import field, split_lines, split_records, with_records
+from fleetloom.sources.drop_files import field, with_records
 from fleetloom.stations.schema import ERP_NUMBER, PAIR, VENDOR_ID
 from fleetloom.storage.refresh import Target
 from fleetloom.storage.workspace import materialize
 
+_COUNTS = ("record_count", "ragged_records", "distinct_pairs")
+
 
-def discover_columns(files: DataFrame) -> DataFrame:
+def discover_columns(lines: DataFrame) -> DataFrame:
     """One row per name in any header: in how many files, where and since when it stands, and how it is filled.
 
     A name that a header repeats counts where it first stands.
     """
-    cells = (
-        split_lines(files)
-        .select("*", F.posexplode("column_names").alias("index", "column_name"))
-        .where("column_name <> '' AND array_position(column_names, column_name) = index + 1")
-    )
+    cells = lines.select("*", F.posexplode("column_names").alias("index", "column_name"))
+    cells = cells.where("column_name <> '' AND array_position(column_names, column_name) = index + 1")
     length = F.when(~F.col("is_header"), F.length(F.get("fields", "index")))
     return cells.groupBy("column_name").agg(
         F.count_if("is_header").alias("file_count"),
@@ -36,22 +39,42 @@ def discover_columns(files: DataFrame) -> DataFrame:
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """One row per file with its date, record counts and status, and the earlier file that it is a copy of."""
-    described = materialize(_describe(files), "drop_files")
-    originals = described.groupBy("digest").agg(F.min(F.struct("arrived_at", "file_path")).alias("original"))
-    copy_of = F.when(F.col("record_count") > 0, F.nullif("original.file_path", "file_path"))
-    counts = ("record_count", "ragged_records", "distinct_pairs")
-    with_originals = join_null_safe(described, originals, ["digest"])
-    return with_originals.select("file_path", "path_date", *counts, copy_of.alias("copy_of"), "status")
+    """One row per file with its date, record counts and status, and the earlier file with the same ``file_text``.
+
+    Each file is summed up where it is read. Copies are then found by digest, so that no text is ever shuffled.
+    """
+    ragged = F.filter("records", lambda row: F.size(row) != F.size("column_names"))
+    counted = "records", ragged, F.array_distinct(F.transform("records", _pair_as_text))
+    counts = (F.size(rows).cast("bigint").alias(name) for name, rows in zip(_COUNTS, counted))
+    marks = _names_both_ids().alias("has_ids"), F.sha2("file_text", 256).alias("digest")
+    return _judge_files(with_records(files).select("file_path", "arrived_at", *counts, *marks))
 
 
-def quarantine_lines(files: DataFrame, quarantine: Target, accepted: Target) -> None:
+def manifest_of_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The :func:`manifest` of files of any size, given as ``file_path`` and ``arrived_at``, from their lines.
+
+    A copy has the same lines under the same numbers, so line ends, a byte order mark and packing make no difference.
+    """
+    is_record = ~F.col("is_header")
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_number", "raw_line")) for seed in range(2))
+    summed = lines.groupBy("file_path").agg(
+        F.count_if(is_record).alias("record_count"),
+        F.count_if(is_record & (F.size("fields") != F.size("column_names"))).alias("ragged_records"),
+        F.count_distinct(F.when(is_record, _pair_as_text(F.col("fields")))).alias("distinct_pairs"),
+        F.bool_and(_names_both_ids()).alias("has_ids"),
+        F.concat_ws(":", *hashes).alias("digest"),
+    )
+    return _judge_files(files.join(summed, "file_path", "left").fillna(0, _COUNTS))
+
+
+def quarantine_lines(lines: DataFrame, quarantine: Target, accepted: Target) -> None:
     """Write each bad line with its place and reason to ``quarantine``, and all other records to ``accepted``.
 
-    An accepted record has its id pair, its date parts, and its file's ``column_names`` beside all its ``fields``.
+    The lines must carry their path's date parts. An accepted record has those, its id pair, and its file's
+    ``column_names`` beside all its ``fields``.
     """
     judged = (
-        split_records(files.withColumns(path_date_parts("file_path")))
+        lines.where("NOT is_header")
         .withColumns({name: field(name) for name in PAIR})
         .withColumn("reason", evaluated_once(_reason()))
     )
@@ -60,26 +83,25 @@ def quarantine_lines(files: DataFrame, quarantine: Target, accepted: Target) ->
     accepted.replace(judged.where("reason IS NULL").select(*place, *PAIR, *DATE_PARTS, "column_names", "fields"))
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    """Sum each file up where it is read. Copies are then found by digest, so that no text is ever shuffled."""
-    names, path_date = F.col("column_names"), calendar_date_of_text(*path_date_parts("file_path").values())
+def _judge_files(summed: DataFrame) -> DataFrame:
+    """The manifest of files with their counts, their ``digest``, and ``has_ids``, which is null without a header."""
+    path_date = calendar_date_of_text(*path_date_parts("file_path").values())
+    described = materialize(summed.withColumn("path_date", path_date), "drop_files")
+    originals = described.groupBy("digest").agg(F.min(F.struct("arrived_at", "file_path")).alias("original"))
+    copy_of = F.when(F.col("record_count") > 0, F.nullif("original.file_path", "file_path"))
     status = (
-        F.when(names.isNull(), "empty")
-        .when(~F.array_contains(names, VENDOR_ID) | ~F.array_contains(names, ERP_NUMBER), "missing_key_column")
-        .when(F.size("records") == 0, "no_records")
-        .when(path_date.isNull(), "undated")
+        F.when(F.col("has_ids").isNull(), "empty")
+        .when(~F.col("has_ids"), "missing_key_column")
+        .when(F.col("record_count") == 0, "no_records")
+        .when(F.col("path_date").isNull(), "undated")
         .otherwise("ok")
     )
-    return with_records(files).select(
-        "file_path",
-        "arrived_at",
-        path_date.alias("path_date"),
-        F.size("records").cast("bigint").alias("record_count"),
-        F.size(F.filter("records", lambda row: F.size(row) != F.size(names))).cast("bigint").alias("ragged_records"),
-        F.size(F.array_distinct(F.transform("records", _pair_as_text))).cast("bigint").alias("distinct_pairs"),
-        status.alias("status"),
-        F.sha2("file_text", 256).alias("digest"),
-    )
+    with_originals = join_null_safe(described, originals, ["digest"])
+    return with_originals.select("file_path", "path_date", *_COUNTS, copy_of.alias("copy_of"), status.alias("status"))
+
+
+def _names_both_ids() -> Column:
+    return F.array_contains("column_names", VENDOR_ID) & F.array_contains("column_names", ERP_NUMBER)
 
 
 def _pair_as_text(fields: Column) -> Column:

@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.dates import DATE_PARTS
+from fleetloom.functions.dates import DATE_PARTS, path_date_parts
 from fleetloom.functions.paths import percent_decode
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.sources.arrivals import split_by_arrival
 from fleetloom.sources.catalog import crawl
+from fleetloom.sources.drop_files import split_lines
 from fleetloom.sources.drop_folder import DropFolder, restore_files
 from fleetloom.stations import drop_checks, ingest, mapping, publish
 from fleetloom.stations.dataset import (
@@ -127,7 +128,7 @@ def station_publish_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the drop files and how their headers drift."""
-    return drop_checks.discover_columns(DROP_FILES.read(spark, data_dir))
+    return drop_checks.discover_columns(split_lines(DROP_FILES.read(spark, data_dir)))
 
 
 def station_drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,8 @@ def station_drop_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_drop_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set bad drop file lines aside with file, line number and reason."""
     quarantine, accepted = new_table(spark, "quarantined_lines"), new_table(spark, "accepted_lines")
-    drop_checks.quarantine_lines(DROP_FILES.read(spark, data_dir), quarantine, accepted)
+    files = DROP_FILES.read(spark, data_dir).withColumns(path_date_parts("file_path"))
+    drop_checks.quarantine_lines(split_lines(files), quarantine, accepted)
     return quarantine.read()
 
 

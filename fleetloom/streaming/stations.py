@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.dates import DATE_PARTS, path_date_parts
 from fleetloom.sources.drop_files import field, split_records
+from fleetloom.sources.drop_folder import DropFolder
 from fleetloom.stations.schema import PAIR
 from fleetloom.storage.snapshot import SnapshotTable
 from fleetloom.streaming.runner import Progress, upsert_batches
@@ -15,14 +16,29 @@ def maintain_mapping(files: DataFrame, mapping: SnapshotTable, progress: Progres
 
     ``files`` is a stream of ``file_path``, ``arrived_at`` and ``file_text``.
     """
-    sightings = split_records(files.withColumns(path_date_parts("file_path"))).select(
+    records = split_records(files.withColumns(path_date_parts("file_path")))
+    upsert_batches(_sightings(records), mapping, progress, list(PAIR), _combine)
+
+
+def watch_drop_folder(
+    folder: DropFolder, mapping: SnapshotTable, progress: Progress, files_per_batch: int | None = None
+) -> None:
+    """:func:`maintain_mapping` for files where they lie. A batch only names them, so a large one can be split."""
+
+    def read(files: DataFrame) -> DataFrame:
+        return _sightings(folder.of_batch(files).lines())
+
+    upsert_batches(folder.stream_files(files_per_batch), mapping, progress, list(PAIR), _combine, read)
+
+
+def _sightings(records: DataFrame) -> DataFrame:
+    return records.select(
         *(field(name).alias(name) for name in PAIR),
         *DATE_PARTS,
         F.col("arrived_at").alias("first_arrival"),
         F.col("arrived_at").alias("last_arrival"),
         F.lit(1).cast("bigint").alias("record_count"),
     )
-    upsert_batches(sightings, mapping, progress, list(PAIR), _combine)
 
 
 def _combine(sightings: DataFrame) -> DataFrame:

@@ -45,13 +45,13 @@ def test_compressed_files_are_read_and_hidden_ones_are_not(spark, tmp_path):
 @pytest.mark.parametrize("whole_file_bytes", [0, 300])
 def test_files_that_are_split_among_tasks_give_the_same_records(spark, odd_data, whole_file_bytes):
     path = new_drop_folder(spark, odd_data)
-    whole = DropFolder(spark, path).lines().toJSON().collect()
+    whole = DropFolder(spark, path).filled_lines().toJSON().collect()
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
         folder = DropFolder(spark, path, whole_file_bytes=whole_file_bytes)
         records = folder.records([*PAIR, *DETAILS, "remark"])
         records = records.withColumn("file_path", percent_decode(records["file_path"]))
         assert_matches_sql(records, STATION_DROP_READ, odd_data)
-        assert sorted(folder.lines().toJSON().collect()) == sorted(whole)
+        assert sorted(folder.filled_lines().toJSON().collect()) == sorted(whole)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 300])
