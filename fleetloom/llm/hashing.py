@@ -72,13 +72,25 @@ def padded(tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
     return tokens, counts + missing
 
 
+def window_sets(tokens: np.ndarray, counts: np.ndarray, width: int) -> list[np.ndarray]:
+    """The distinct hashes of each text's :func:`padded` windows, as signed numbers in rising order."""
+    hashes, counts = windows(*padded(tokens, counts, width), width)
+    ordered = map(np.sort, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
+    return [values[run_heads(values)] for values in ordered]
+
+
+def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points, and how many each text has."""
+    points = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+    return points, pc.utf8_length(texts).to_numpy()
+
+
 def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the :func:`padded` character windows of non-empty texts, and where each text's hashes begin.
 
     The places of windows that would cross into the next text repeat the first hash, which leaves the set as it is.
     """
-    points = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-    points, counts = padded(points, pc.utf8_length(texts).to_numpy(), width)
+    points, counts = padded(*characters(texts), width)
     hashes, starts = np.zeros_like(points), first_places(counts)
     for shift in range(width):
         hashes[: len(points) - shift] += points[shift:]

@@ -47,6 +47,11 @@ class Banding:
         if min(self.shingle_characters, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingle_characters, bands and rows must be positive, and threshold above 0 and at most 1")
 
+    def shingles(self, lines: pa.Array) -> list[np.ndarray]:
+        """The 64-bit hashes of each line's distinct shingles."""
+        points, counts = hashing.characters(lines)
+        return hashing.window_sets(hashing.scramble(points.astype(np.uint64)), counts, self.shingle_characters)
+
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """For each of these non-empty lines, one hash per band of its signature."""
         hashes, starts = hashing.character_shingles(lines, self.shingle_characters)
@@ -95,7 +100,7 @@ def dedupe_lines(docs: DataFrame, method: Banding = Banding(), block_bytes: int
         groups = _banded_groups(lines, method, distinct.count(), store)
         members = store(groups.join(distinct, "fingerprint").select("group", "id", "first.*"), "candidates")
         items = store(_texts_of(members, docs), "texts")
-        similarity = Similarity(_code_points, method.shingle_characters, method.threshold)
+        similarity = Similarity(_code_points, method.shingle_characters, method.threshold, method.shingles)
         roots = link_groups(members.select("group", "id"), items, similarity, block_bytes)
 
         winners = with_root(distinct, roots).groupBy("root").agg(F.min("first").alias("first")).select("first.*")

@@ -2,8 +2,9 @@
 
 Pairs exist only as matrices inside a task, which holds one tile of bounded size and returns a spanning forest of the
 links that it confirms. A small group is one tile. A large one is first dealt into random tiles, twice, which joins a
-mass of near copies at linear cost. What then lies outside its largest component is compared, tile by tile, with all
-the rest of the group, so no link is lost however large the group is.
+mass of near copies at linear cost. If much of it stays apart, :mod:`~fleetloom.llm.screening` rules out the pairs that
+provably fall short, at linear cost too. All other pairs outside its largest component are compared, tile by tile, so no
+link is lost however large the group is.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,14 +12,16 @@ from dataclasses import dataclass
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.hashing import run_heads
+from fleetloom.llm.screening import private_shares
 from fleetloom.llm.tasks import map_groups
 from fleetloom.llm.union_find import components, unite, with_root
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.storage.workspace import intermediates
+from fleetloom.storage.workspace import Store, intermediates
 
 BLOCK_BYTES = 1 << 20
 # What a member weighs beside its text. It bounds the members of a block, and so the matrices, when texts are short.
@@ -28,6 +31,11 @@ RANDOM_TILES_PER_BLOCK = 4
 MATRIX_CELLS = 1 << 21
 # Up to this size, intersecting sets is quicker than setting up matrices. The result is the same.
 FEW_MEMBERS = 16
+# With more blocks than this outside a group's core, screening costs less than it can save. The result is the same.
+FEW_BLOCKS = 4
+ROUNDING = 1e-9
+# The reasons not to compare two members, as bits: each holds if both have it. A member's side is the sum of its bits.
+IN_CORE, LOOSE, SIDES = 1, 2, 4
 
 Link = tuple[int, int]
 
@@ -37,13 +45,15 @@ class Similarity:
     """When two texts are linked.
 
     ``spell`` gives some texts as arrays of 32-bit symbols, such as characters or numbered words, and a shingle is a run
-    of ``width`` of those. ``plausible``, if given, takes the sketches of a tile's members and marks in a symmetric
-    matrix the pairs worth verifying.
+    of ``width`` of those. ``hashed`` gives the same sets of shingles as hashes, which agree between tasks.
+    ``plausible``, if given, takes the sketches of a tile's members and marks in a symmetric matrix the pairs worth
+    verifying.
     """
 
     spell: Callable[[Sequence[str]], list[np.ndarray]]
     width: int
     threshold: float
+    hashed: Callable[[pa.Array], list[np.ndarray]]
     plausible: Callable[[Sequence[bytes]], np.ndarray] | None = None
 
     def links(self, tile: Iterable[tuple[int, str, bytes | None]]) -> Iterator[Link]:
@@ -135,7 +145,7 @@ def link_groups(
         large = members.where("tiles > 1")
         if large.isEmpty():
             return roots
-        placed = store(with_root(large, roots), "placed")
+        placed = _screened(store(with_root(large, roots), "placed"), items, similarity, block_bytes, store)
         return components(verified(_remaining_tiles(placed, block_bytes)).unionByName(roots))
 
 
@@ -150,31 +160,41 @@ def _random_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"column": F.pmod(F.xxhash64("row", "group", "id"), "tiles"), "root": F.col("id")})
 
 
+def _component_weights(members: DataFrame) -> DataFrame:
+    return members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+
+
+def _screened(
+    members: DataFrame, items: DataFrame, similarity: Similarity, block_bytes: int, store: Store
+) -> DataFrame:
+    """The members that may have a further link in their group. Two that are ``loose`` have none with each other."""
+    crowded = F.sum("weight") - F.max("weight") > FEW_BLOCKS * block_bytes
+    groups = _component_weights(members).groupBy("group").agg(crowded.alias("crowded"))
+    if groups.where("crowded").isEmpty():
+        return members.withColumn("loose", F.lit(False))
+    members = join_null_safe(members, groups, ["group"])
+    crowd = members.where("crowded").select("id", "root").distinct().join(items.drop("sketch"), "id")
+    members = members.join(private_shares(store(crowd, "crowd"), similarity.hashed), "id", "left")
+    private, least = F.when(F.col("crowded"), F.col("private") - ROUNDING).otherwise(0), similarity.threshold
+    hopeful = members.where(private <= 1 - least).withColumn("loose", private > (1 - least) / (1 + least))
+    return store(hopeful, "hopeful")
+
+
 def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that bring each member outside its group's largest component, the core, together with every other member.
+    """Tiles that bring any two members of a group together, unless both are loose or in its largest component.
 
-    The outer blocks are numbered first and the core's after them. A tile is a pair of blocks, the lower an outer one.
+    Each side of a group is dealt into blocks of its own, and a tile is a pair of blocks whose sides share no bit.
     """
-    parts = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
-    groups = parts.groupBy("group").agg(
-        F.max(F.struct("weight", "members", "root")).alias("core"),
-        F.sum("weight").alias("weight"),
-        F.sum("members").alias("members"),
-    )
-    core = F.col("core")
-    layouts = groups.where(F.col("members") > core.members).select(
-        "group",
-        core.root.alias("core_root"),
-        _blocks(core.weight, core.members, block_bytes).alias("inner"),
-        _blocks(F.col("weight") - core.weight, F.col("members") - core.members, block_bytes).alias("outer"),
-    )
-    in_core, outer, draw = F.col("root") == F.col("core_root"), F.col("outer"), F.xxhash64("id")
-    blocks = join_null_safe(members, layouts, ["group"]).select(
-        "group",
-        "id",
-        "root",
-        F.when(in_core, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer)).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("inner")) - 1)).alias("other"),
+    cores = _component_weights(members).groupBy("group").agg(F.max(F.struct("weight", "root"))["root"].alias("core"))
+    side = (F.col("root") == F.col("core")).cast("int") * IN_CORE + F.col("loose").cast("int") * LOOSE
+    members = join_null_safe(members, cores, ["group"]).withColumn("side", side)
+    sides = members.groupBy("group", "side").agg(_blocks(F.sum("weight"), F.count("*"), block_bytes).alias("blocks"))
+    layouts = sides.groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("side", "blocks"))).alias("layout"))
+
+    own = F.pmod(F.xxhash64("id"), F.col("layout")[F.col("side")]) * SIDES + F.col("side")
+    facing = join_null_safe(members, layouts, ["group"]).select(
+        "group", "id", "root", "side", own.alias("own"), F.explode("layout").alias("other_side", "blocks")
     )
-    paired = blocks.where("own <> other")
+    others = F.explode(F.sequence("other_side", F.col("blocks") * SIDES - 1, F.lit(SIDES)))
+    paired = facing.where("side & other_side = 0").withColumn("other", others).where("own <> other")
     return paired.withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})

@@ -55,16 +55,18 @@ class BottomK:
         unsampled = np.maximum(1 - (self.size - 1) * self.threshold / np.maximum(set_sizes, 1), 0)
         return self.threshold - np.sqrt(unsampled * math.log(1 / self.miss_chance) / (2 * self.size)) - 1e-9
 
+    def shingles(self, texts: pa.Array) -> list[np.ndarray]:
+        """The hashes of each text's distinct shingles, in rising order."""
+        words, counts = hashing.words(pc.ascii_lower(texts))
+        return hashing.window_sets(words[0], counts, self.shingle_words)
+
     def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of ``SKETCH_SCHEMA``. A sketch is the set's size followed by the retained values, in rising order.
 
         ``needed`` is how many of them the sketch of a linked document shares at least.
         """
         for batch in batches:
-            words, counts = hashing.words(pc.ascii_lower(batch["text"]))
-            hashes, counts = hashing.windows(*hashing.padded(words[0], counts, self.shingle_words), self.shingle_words)
-            ordered = map(np.sort, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
-            sets = [values[hashing.run_heads(values)] for values in ordered]
+            sets = self.shingles(batch["text"])
             sizes = np.array([len(values) for values in sets])
             needed = np.ceil(self.least_estimate(sizes) * np.minimum(sizes, self.size))
             yield pa.record_batch(
@@ -139,8 +141,8 @@ def _classes(docs: DataFrame, method: BottomK, block_bytes: int) -> DataFrame:
         members = store(_plausible(groups, sets, method, block_bytes // MEMBER_BYTES), "candidates")
         wanted = sets.select("id", "sketch").join(members, "id", "left_semi")
         items = wanted.join(texts.withColumnRenamed("doc_id", "id"), "id").withColumn("bytes", F.octet_length("text"))
-        similarity = Similarity(numbered_words, method.shingle_words, method.threshold, method.plausible)
-        roots = link_groups(members, store(items, "texts"), similarity, block_bytes)
+        exact = Similarity(numbered_words, method.shingle_words, method.threshold, method.shingles, method.plausible)
+        roots = link_groups(members, store(items, "texts"), exact, block_bytes)
 
         classes = with_root(sets.select("id", "digest"), roots).drop("id")
         labelled = join_salted(sketched.select("doc_id", "n_shingles", "digest"), classes, ["digest"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetloom.llm import hashing, linking
 from fleetloom.llm.corpus import keeping_columns, one_per_id
 from fleetloom.llm.linking import Similarity, link_groups, overlaps, shingle_sets
-from fleetloom.llm.near_dedup import numbered_words
+from fleetloom.llm.near_dedup import BottomK, numbered_words
 from fleetloom.llm.packets import sharing_a_key
 from fleetloom.llm.union_find import components
 from fleetloom.session import overridden
@@ -97,6 +97,7 @@ def test_a_group_of_many_tiles_loses_no_link(spark):
     items = items.selectExpr("*", "length(text) AS bytes", "CAST(NULL AS binary) AS sketch")
 
     members = items.selectExpr("7L AS `group`", "id")
-    found = link_groups(members, items, Similarity(numbered_words, 1, 0.8), block_bytes=20_000)
+    by_word = Similarity(numbered_words, 1, 0.8, BottomK(shingle_words=1).shingles)
+    found = link_groups(members, items, by_word, block_bytes=20_000)
     expected = similar_components(dict(enumerate(sets)))
     assert bag(found) == bag((node, root) for node, root in expected.items() if node != root)
