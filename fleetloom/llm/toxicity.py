@@ -82,7 +82,7 @@ class ToxicityModel:
         def score(text: str) -> tuple[float, int, int]:
             gains = gauge(text)
             probability = _logistic(_features(gains) @ weights[:-1] + weights[-1])
-            return float(probability), len(gains), np.count_nonzero(gains.min(axis=0) >= GAIN_THRESHOLDS[0])
+            return float(probability), gains.shape[1], np.count_nonzero(gains.min(axis=0) >= GAIN_THRESHOLDS[0])
 
         return score
 

@@ -60,6 +60,12 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
     assert toxicity.score_toxicity(documents(spark, []), toxicity_model).collect() == []
 
 
+@pytest.mark.parametrize(("repeats", "windows", "toxic_windows"), [(0, 1, 0), (1, 1, 1), (16, 1, 1), (800, 50, 50)])
+def test_windows_are_counted_over_the_whole_text(toxicity_model, repeats, windows, toxic_windows):
+    """With its spaces the word takes eight bytes, so sixteen of it fill a window."""
+    assert toxicity_model.scorer()("nitwit " * repeats)[1:] == (windows, toxic_windows)
+
+
 def test_a_word_that_is_merely_commoner_in_toxic_texts_weighs_less_than_an_insult(spark):
     random = Random(3)
     texts = [rude(random, 60) if number % 4 == 0 else prose(random, 60) for number in range(800)]
