@@ -63,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("dedupe-lines", _dedupe_lines)
     setting(command, "--threshold", Banding.threshold, "Jaccard similarity that links two lines")
+    setting(command, "--rows", Banding.rows, "hashes in a band; fewer suit a lower threshold")
 
     command = add("dedupe", _dedupe)
     setting(command, "--threshold", BottomK.threshold, "Jaccard similarity that links two documents")
@@ -112,7 +113,7 @@ def _select_quality(spark: SparkSession, docs: DataFrame, args: Arguments) -> Da
 
 def _dedupe_lines(spark: SparkSession, docs: DataFrame, args: Arguments) -> DataFrame:
     """Keep the first of each group of similar lines."""
-    return dedupe_lines(docs, Banding(threshold=args.threshold))
+    return dedupe_lines(docs, Banding(threshold=args.threshold, rows=args.rows))
 
 
 def _dedupe(spark: SparkSession, docs: DataFrame, args: Arguments) -> DataFrame:

@@ -5,6 +5,7 @@ Only hashes of the lines are shuffled to find candidates. The text of a line is
 another, for exact verification, and a distributed union-find closes the confirmed links into components.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,18 +35,27 @@ MARGIN = " \t\v\f\r"
 class Banding:
     """Which lines are linked, and how candidates are found.
 
-    A pair of similarity ``s`` is missed with probability ``(1 - s ** rows) ** bands``. By default that is 1 in 14,000
-    at the threshold, and 1 in 2 billion at 0.9.
+    A pair of similarity ``s`` is missed with probability ``(1 - s ** rows) ** bands``. The default of 24 bands misses
+    1 in 14,000 at the threshold, and 1 in 2 billion at 0.9. A lower threshold takes more bands; fewer ``rows`` save
+    some of them, at the price of more candidates to verify.
     """
 
     shingle_characters: int = 8
     threshold: float = 0.8
-    bands: int = 24
     rows: int = 5
+    miss_chance: float = 1e-4
 
     def __post_init__(self) -> None:
-        if min(self.shingle_characters, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingle_characters, bands and rows must be positive, and threshold above 0 and at most 1")
+        if min(self.shingle_characters, self.rows) < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("shingle_characters and rows must be positive, and threshold above 0 and at most 1")
+        if not 0 < self.miss_chance < 1:
+            raise ValueError("miss_chance must lie between 0 and 1")
+
+    @property
+    def bands(self) -> int:
+        """The fewest bands that miss a pair at the threshold with at most ``miss_chance``."""
+        differing = 1 - self.threshold**self.rows
+        return math.ceil(math.log(self.miss_chance, differing)) if differing else 1
 
     def shingles(self, lines: pa.Array) -> list[np.ndarray]:
         """The 64-bit hashes of each line's distinct shingles."""

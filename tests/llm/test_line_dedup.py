@@ -52,6 +52,19 @@ def test_bands_collide_as_often_as_theory_says():
     assert collisions.any(axis=1)[similarity >= 0.8].all()
 
 
+@pytest.mark.parametrize(("threshold", "rows", "bands"), [(0.8, 5, 24), (0.5, 5, 291), (0.5, 3, 69), (1, 5, 1)])
+def test_the_bands_follow_the_threshold(threshold, rows, bands):
+    assert Banding(threshold=threshold, rows=rows).bands == bands
+
+
+def test_a_lower_threshold_loses_no_links(spark):
+    random = Random(2)
+    pairs = [(line := prose(random, 30), edited(random, line, 5)) for _ in range(200)]
+    linked = [2 * len(shingles(one) & shingles(other)) >= len(shingles(one) | shingles(other)) for one, other in pairs]
+    found = dedupe_lines(documents(spark, map("\n".join, pairs)), Banding(threshold=0.5))
+    assert [row.n_removed for row in sorted(found.collect())] == linked and 50 < sum(linked) < 200
+
+
 def test_odd_rows_and_columns(spark):
     long = "".join(chr(0x4E00 + code) for code in Random(1).choices(range(2000), k=200_000))
     rows = [(1, "hi\n\nhi\nho"), (1, "hi\n\nhi\nho"), (2, " ho "), (3, None), (4, ""), (None, "x")]
