@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetloom.llm import queries, sql
-from fleetloom.llm.dataset import BENCHMARK, DOCUMENTS
+from fleetloom.llm.dataset import BENCHMARK, DOCUMENTS, LABELS
 from fleetloom.storage.workspace import materialize
 from tests.llm.support import assert_passed_through, prose, with_clashing_columns, with_ids
 from tests.llm.test_scrubbing import PLAIN_PII, PLAIN_SECRETS, plain_spans
@@ -72,6 +72,31 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_data):
     assert_passed_through(docs.collect())
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.personal_data,
+        queries.toxicity_scores,
+        queries.leaked_secrets,
+        queries.near_duplicates,
+        queries.benchmark_overlap,
+        queries.quality_grades,
+        queries.deduplicated_lines,
+        queries.repeated_passages,
+        queries.source_mix,
+    ],
+)
+def test_bytes_that_are_not_utf8_fail_no_query(spark, data_root, tmp_path, query):
+    """The texts are deliberately corrupted for the test: a stray byte, a cut character and half a surrogate pair."""
+    given = str(data_root / "sf0.001")
+    corrupted = F.concat(F.lit(b"\xff\xe2\x82\n"), F.col("text").cast("binary"), F.lit(b" \xed\xa0\x80\n\xf0\x9f"))
+    docs = DOCUMENTS.read(spark, given).withColumn("text", corrupted.cast("string"))
+    docs.write.parquet(DOCUMENTS.location(str(tmp_path)))
+    for unchanged in (LABELS, BENCHMARK):
+        unchanged.read(spark, given).write.parquet(unchanged.location(str(tmp_path)))
+    assert len(query(spark, str(tmp_path)).collect()) == docs.count()
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sample_data}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
