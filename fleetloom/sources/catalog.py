@@ -5,16 +5,18 @@ import logging
 import posixpath
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetloom.functions.text import quote_name
-from fleetloom.sources.parquet import SchemaConflict, read_merged
+from fleetloom.sources.parquet import read_by_schema
 from fleetloom.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
 TABLE_PREFIX = "table_"
+# The table property that says whether the files disagree in a column's type.
+MIXED_TYPES = "fleetloom.mixed_types"
 
 
 def table_name(folder: str, prefix: str = TABLE_PREFIX, database: str | None = None) -> str:
@@ -27,12 +29,19 @@ def folder_of(spark: SparkSession, source: str) -> str:
     """The folder behind a catalog table. A ``source`` with a slash is a folder already."""
     if "/" in source:
         return source
-    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {source} AS JSON").first()[0])
+    described = _described(spark, source)
     if "location" not in described:
         raise ValueError(f"{source} has no folder whose files could be told apart")
     return described["location"]
 
 
+def read_in_own_types(spark: SparkSession, source: str, if_empty: StructType | None = None) -> list[DataFrame]:
+    """The rows of a catalog table or, with a slash, of a folder; as several tables if their files' types conflict."""
+    if "/" in source or _described(spark, source).get("table_properties", {}).get(MIXED_TYPES) == "true":
+        return read_by_schema(spark, folder_of(spark, source), if_empty=if_empty)
+    return [spark.table(source)]
+
+
 def crawl(
     spark: SparkSession,
     folder: str,
@@ -44,11 +53,14 @@ def crawl(
 
     Every crawl looks at the whole folder again and picks up new columns, partitions and files. No data is copied.
     Partition values stay text, so leading zeros survive. ``expected`` gives the columns while there are no files.
+
+    A column that the files hold in several types is logged, and registered as the oldest has it. Until the folder is
+    migrated, Spark may fail to read that column through the table; :func:`read_in_own_types` doesn't.
     """
     root = Folder(spark, folder)
     name = table_name(root.uri, prefix, database)
     partition_columns = _partition_columns(root)
-    found = read_merged(spark, root.uri, if_empty=expected).schema
+    found, mixed = _columns_of(spark, root.uri, expected)
     columns = [column for column in found if column.name not in partition_columns]
     origin = f"crawled from {root.uri}"
 
@@ -57,7 +69,7 @@ def crawl(
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).description != origin:
             raise ValueError(f"the table {name} exists and wasn't {origin}")
-        if _registered_partition_columns(spark, name) != partition_columns:
+        if _registered_partition_columns(spark, name) != partition_columns or _retyped(spark, name, columns):
             # The table is external, so this only drops its definition.
             spark.sql(f"DROP TABLE {name}")
     if spark.catalog.tableExists(name):
@@ -69,6 +81,9 @@ def crawl(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :location COMMENT :origin",
             args={"location": root.uri, "origin": origin},
         )
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{MIXED_TYPES}' = {bool(mixed)})")
+    if mixed:
+        log.warning("the files of %s have several types for %s", name, ", ".join(mixed))
     if partition_columns:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
@@ -76,6 +91,20 @@ def crawl(
     return name
 
 
+def _described(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
+def _columns_of(spark: SparkSession, folder: str, expected: StructType | None) -> tuple[list[StructField], list[str]]:
+    """Each column as the oldest file with it has it, and the names of those that other files hold in another type."""
+    found = [column for rows in read_by_schema(spark, folder, if_empty=expected) for column in rows.schema]
+    oldest: dict[str, StructField] = {}
+    for column in found:
+        oldest.setdefault(column.name.lower(), column)
+    mixed = {column.name.lower() for column in found if column.dataType != oldest[column.name.lower()].dataType}
+    return list(oldest.values()), sorted(mixed)
+
+
 def _partition_columns(root: Folder) -> list[str]:
     """The names along the first chain of ``name=value`` folders. Spark refuses folders whose chains disagree."""
     columns, directory = [], ""
@@ -89,11 +118,13 @@ def _registered_partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
 
-def _add_new_columns(spark: SparkSession, name: str, columns: list[StructField]) -> None:
+def _retyped(spark: SparkSession, name: str, columns: list[StructField]) -> bool:
     known = {column.name.lower(): column.dataType for column in spark.table(name).schema}
-    changed = [column.name for column in columns if known.get(column.name.lower(), column.dataType) != column.dataType]
-    if changed:
-        raise SchemaConflict(f"the files have other types than {name} for {', '.join(changed)}")
+    return any(known.get(column.name.lower(), column.dataType) != column.dataType for column in columns)
+
+
+def _add_new_columns(spark: SparkSession, name: str, columns: list[StructField]) -> None:
+    known = {column.lower() for column in spark.table(name).columns}
     added = [column for column in columns if column.name.lower() not in known]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")

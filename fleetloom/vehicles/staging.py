@@ -11,8 +11,8 @@ from fleetloom.operators.conform import absent_fields, conform, conformed_column
 from fleetloom.operators.latest import keep_latest
 from fleetloom.results import DONE, SKIPPED, JobResult
 from fleetloom.sources.bookmark import Bookmark, Claim
-from fleetloom.sources.catalog import folder_of
-from fleetloom.sources.parquet import read_by_schema, read_merged
+from fleetloom.sources.catalog import folder_of, read_in_own_types
+from fleetloom.sources.parquet import read_merged
 from fleetloom.storage.refresh import Target, refresh
 from fleetloom.vehicles.schema import COLUMN_MAP, KEY, LANDING_SCHEMA, RECENCY, STAGING_SCHEMA, delivery_date
 
@@ -44,15 +44,12 @@ def stage_each_delivery(delivered: DataFrame) -> DataFrame:
 def load_staging(spark: SparkSession, sources: Sequence[str], target: Target, uploads: str | None = None) -> JobResult:
     """Replace staging with the latest record per vehicle, unless the sources hold no rows.
 
-    A source is a catalog table or, with a slash, a folder. Sources, and the files of a folder, may disagree in names
+    A source is a catalog table or, with a slash, a folder. Sources, and the files of each, may disagree in names
     and types. Of two equally recent records, the one of the later source wins. ``uploads`` is a source that ranks below
     all others and has only some columns: where its record wins, the others keep their latest delivered values.
     """
-
-    def tables(source: str) -> list[DataFrame]:
-        return read_by_schema(spark, source, if_empty=LANDING_SCHEMA) if "/" in source else [spark.table(source)]
-
-    ranked = [(rank, rows) for rank, source in enumerate(sources) for rows in tables(source)]
+    tables = (read_in_own_types(spark, source, if_empty=LANDING_SCHEMA) for source in sources)
+    ranked = [(rank, rows) for rank, of_source in enumerate(tables) for rows in of_source]
     latest, landed = _latest(ranked), [rows for _, rows in ranked]
     if uploads:
         landed.append(read_source(spark, uploads))

@@ -164,6 +164,20 @@ def test_every_crawl_picks_up_new_files_partitions_and_columns(spark, tmp_path):
     assert spark.catalog.getTable(name).tableType == "EXTERNAL"
 
 
+def test_a_crawl_reports_mixed_types_and_follows_their_migration(spark, tmp_path, caplog):
+    folder, database = str(tmp_path / "prices"), unique_name("db")
+    table(spark, "id int, price int, day string", [(1, 5, "03")]).write.parquet(folder, "append", "day")
+    crawl(spark, folder, database=database)
+    drifted = table(spark, "id int, price string, remark string, day string", [(2, "6.5", "x", "04")])
+    drifted.write.parquet(folder, "append", "day")
+    name = crawl(spark, folder, database=database)
+    assert "several types for price" in caplog.text and dict(spark.table(name).dtypes)["price"] == "int"
+    assert bag(spark.table(name).drop("price")) == bag([(1, None, "03"), (2, "x", "04")])
+
+    drifted.write.parquet(folder, "overwrite", "day")
+    assert bag(spark.table(crawl(spark, folder, database=database))) == bag(drifted)
+
+
 def test_a_crawl_does_not_take_over_another_folders_table(spark, tmp_path):
     database = unique_name("db")
     for parent in ("one", "two"):
