@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from fleetloom.llm.corpus import one_per_id
 from fleetloom.llm.tasks import map_groups
 from fleetloom.operators.skew import join_salted
+from fleetloom.session import shuffle_partitions
 from fleetloom.storage.workspace import materialize
 
-BLOCK_VALUES = 1 << 19
+BLOCK_VALUES = 1 << 21
+# A vector is shipped once per block of the other side, so blocks shrink only to keep all tasks busy, at most by this.
+MAX_SHRINKAGE = 4
 PRODUCTS_AT_ONCE = 1 << 19
 # Sums of up to so many products of int8 codes are exact in single precision, which unlike integers has a fast kernel.
 EXACT_IN_SINGLE = (1 << 24) // 127**2
@@ -33,8 +36,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, block_values: int
     """Each query's ``k`` nearest candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a long ``vec_id`` and an ``embedding``; other columns are ignored. The score is the inner product
-    of the original vectors, ties go to the smaller ``vec_id``, and a query never finds its own id. A block holds about
-    ``block_values`` components.
+    of the original vectors, ties go to the smaller ``vec_id``, and a query never finds its own id. A block holds up to
+    about ``block_values`` components.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, take no part, nor do rows without
     ``vec_id``. Rows that share one count once, by the greatest vector. Only vectors of the same length are compared.
@@ -43,10 +46,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, block_values: int
     if k < 1:
         raise ValueError("k must be positive")
     queries, candidates = _usable(queries), _usable(candidates)
-    blocks = F.ceil(F.sum("dimensions") / block_values)
-    grid = queries.groupBy("dimensions").agg(blocks.alias("query_blocks"))
-    grid = grid.join(candidates.groupBy("dimensions").agg(blocks.alias("candidate_blocks")), "dimensions")
-    grid = materialize(grid, "grid")
+    grid = materialize(_grid(queries, candidates, block_values), "grid")
 
     def tiled(vectors: DataFrame, own: str, other: str) -> DataFrame:
         # The aliases tell the two sides apart when they stem from one table.
@@ -81,6 +81,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).withColumn("dimensions", F.size("embedding"))
 
 
+def _grid(queries: DataFrame, candidates: DataFrame, block_values: int) -> DataFrame:
+    """For each number of ``dimensions`` on both sides, the numbers of ``query_blocks`` and ``candidate_blocks``."""
+    values = queries.groupBy("dimensions").agg(F.sum("dimensions").alias("query"))
+    values = values.join(candidates.groupBy("dimensions").agg(F.sum("dimensions").alias("candidate")), "dimensions")
+    tile_per_task = F.sqrt(F.col("query") / shuffle_partitions(queries.sparkSession) * F.col("candidate"))
+    size = F.least(F.lit(block_values), F.greatest(tile_per_task, F.lit(block_values / MAX_SHRINKAGE)))
+    blocks = (F.ceil(F.col(side) / size).alias(f"{side}_blocks") for side in ("query", "candidate"))
+    return values.select("dimensions", *blocks)
+
+
 @dataclass(frozen=True)
 class _Block:
     """Vectors with their int8 ``codes``, the ``scales`` that restore them, and the norms of the ``errors`` left."""
@@ -109,22 +119,28 @@ def _search(queries: _Block, candidates: _Block, k: int) -> Iterator[tuple[int,
     """Each query's best candidates in one tile."""
     exact_type = np.float32 if candidates.codes.shape[1] <= EXACT_IN_SINGLE else np.float64
     codes, step = candidates.codes.astype(exact_type).T, max(PRODUCTS_AT_ONCE // len(candidates.ids), 1)
-    kth = max(len(candidates.ids) - k, 0)
+    # By Cauchy-Schwarz: the query's error times the candidate, plus the rounded query times the candidate's error.
+    # Bounds and estimates are in units of the query's scale, which doesn't change the order of its candidates.
+    query_terms = np.column_stack([queries.errors, queries.norms + queries.errors]) / queries.scales[:, None]
+    candidate_terms = np.stack([candidates.norms, candidates.errors])
+    # One more than k, since the query itself may be among the best.
+    kth = max(len(candidates.ids) - k - 1, 0)
     for first in range(0, len(queries.ids), step):
         rows = slice(first, first + step)
-        estimates = (queries.codes[rows].astype(exact_type) @ codes) * np.outer(queries.scales[rows], candidates.scales)
-        # By Cauchy-Schwarz: the query's error times the candidate, plus the rounded query times the candidate's error.
-        slack = np.outer(queries.errors[rows], candidates.norms)
-        slack += np.outer(queries.norms[rows] + queries.errors[rows], candidates.errors)
-        other = queries.ids[rows, None] != candidates.ids
-        assured = np.partition(np.where(other, estimates - slack, -np.inf), kth, axis=1)[:, kth, None]
-        left, right = np.nonzero(other & ~(estimates + slack < assured))
+        estimates = (queries.codes[rows].astype(exact_type) @ codes) * candidates.scales
+        slack = query_terms[rows] @ candidate_terms
+        assured = estimates - slack
+        assured.partition(kth, axis=1)
+        estimates += slack
+        left, right = np.divmod(np.flatnonzero(~(estimates < assured[:, kth, None])), len(candidates.ids))
+        other = queries.ids[rows][left] != candidates.ids[right]
+        left, right = left[other], right[other]
 
         # Summing in the order of the components makes equal vectors tie exactly, whichever tiles they are in.
         scores = np.zeros(len(left))
         for of_queries, of_candidates in zip(queries.vectors[rows].T, candidates.vectors.T):
             scores += of_queries[left] * of_candidates[right]
-        bounds = pairwise(np.searchsorted(left, np.arange(len(other) + 1)))
+        bounds = pairwise(np.searchsorted(left, np.arange(len(estimates) + 1)))
         for query, (start, end) in zip(queries.ids[rows].tolist(), bounds):
             best = heapq.nsmallest(k, zip((-scores[start:end]).tolist(), candidates.ids[right[start:end]].tolist()))
             yield query, [vec_id for _, vec_id in best], [-negated for negated, _ in best]
