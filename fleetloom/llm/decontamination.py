@@ -7,7 +7,8 @@ where it is read, without a shuffle, and only texts with a match have their word
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import repeat
 
 import ahocorasick
@@ -108,6 +109,18 @@ class Scanner:
         return len(words), sum(end - first for first, end in hit), sorted(by_item.keys() - {None}), spans, matches
 
 
+@dataclass
+class _Part:
+    """Items to broadcast. A worker keeps a broadcast from task to task, and so builds their automaton only once."""
+
+    items: list[Item]
+    window: int
+
+    @cached_property
+    def scanner(self) -> Scanner:
+        return Scanner(self.items, self.window)
+
+
 def _normal_words(text: str) -> list[bytes]:
     return text.encode().translate(NORMAL_BYTES).split()
 
@@ -127,8 +140,8 @@ def _digest() -> Column:
 
 
 def _scan(spark: SparkSession, items: list[Item], window: int, *earlier: Column) -> Column:
-    shared = spark.sparkContext.broadcast(items)
-    return map_values(lambda: Scanner(shared.value, window).scan, SCAN_SCHEMA, whole_text(), *earlier)
+    part = spark.sparkContext.broadcast(_Part(items, window))
+    return map_values(lambda: part.value.scanner.scan, SCAN_SCHEMA, whole_text(), *earlier)
 
 
 def _parts(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterator[list[Item]]:
