@@ -1,7 +1,7 @@
 """Finding benchmark questions and answers in a corpus, with an Aho-Corasick automaton (Aho and Corasick 1975).
 
-The automaton's symbols are normalised words and its patterns are all windows of all items. Each text is scanned once
-where it is read, without a shuffle, and only texts with a match have their word offsets mapped to characters.
+The automaton takes one step per normalised word, and its patterns are all windows of all items. Each text is scanned
+once where it is read, without a shuffle, and only texts with a match have their word offsets mapped to characters.
 """
 
 import re
@@ -26,6 +26,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NORMAL_BYTES = bytes(code if re.match(WORD, chr(code)) else ord(" ") for code in range(256)).lower()
 
 AUTOMATON_WORDS = 400_000
+# A state's transitions are searched one by one, so a symbol for every word would make each step cost the vocabulary.
+SYMBOLS = 64
 RESULTS = ("n_words", "n_hit", "item_ids", "spans")
 MATCH_TYPE = "struct<first_word: int, end_word: int, item_id: string>"
 SCAN_SCHEMA = (
@@ -76,18 +78,22 @@ def find_contamination(
 
 
 class Scanner:
-    """The automaton for some items. Words that no item has share the symbol 0."""
+    """The automaton for some items.
+
+    Their words share ``SYMBOLS`` symbols, and all other words are 0. Each match is confirmed on the words themselves.
+    """
 
     def __init__(self, items: Iterable[Item], window: int) -> None:
         self.symbols: dict[bytes, int] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
         owners = defaultdict(set)
         for item_id, text in items:
-            symbols = tuple(self.symbols.setdefault(word, len(self.symbols) + 1) for word in _normal_words(text))
-            for start in range(max(len(symbols) - window + 1, 1) if symbols else 0):
-                owners[symbols[start : start + window]].add(item_id)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for pattern, item_ids in owners.items():
-            self.automaton.add_word(pattern, (len(pattern), tuple(item_ids)))
+            words = _normal_words(text)
+            symbols = tuple(self.symbols.setdefault(word, len(self.symbols) % SYMBOLS + 1) for word in words)
+            for start in range(max(len(words) - window + 1, 1) if words else 0):
+                self.automaton.add_word(symbols[start : start + window])
+                owners[b" ".join(words[start : start + window])].add(item_id)
+        self.owners = {pattern: tuple(item_ids) for pattern, item_ids in owners.items()}
         self.automaton.make_automaton()
 
     def scan(self, text: str, earlier: list[dict] | None = None) -> tuple:
@@ -96,9 +102,10 @@ class Scanner:
         for match in earlier or ():
             by_item[match["item_id"]].append((match["first_word"], match["end_word"]))
         if self.symbols and words:
-            for last, (length, item_ids) in self.automaton.iter(tuple(map(self.symbols.get, words, repeat(0)))):
-                for item_id in item_ids:
-                    by_item[item_id].append((last + 1 - length, last + 1))
+            for last, length in self.automaton.iter(tuple(map(self.symbols.get, words, repeat(0)))):
+                first, end = last + 1 - length, last + 1
+                for item_id in self.owners.get(b" ".join(words[first:end]), ()):
+                    by_item[item_id].append((first, end))
         if not by_item:
             return len(words), 0, [], [], []
 

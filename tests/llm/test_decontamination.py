@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from fleetloom.llm.decontamination import AUTOMATON_WORDS, find_contamination
+from fleetloom.llm.decontamination import AUTOMATON_WORDS, SYMBOLS, Scanner, find_contamination
 from tests.llm.support import assert_passed_through, documents, prose, with_clashing_columns, with_ids, words
 from tests.support import bag, executed_plan, table
 
@@ -37,6 +37,13 @@ def test_hits_equal_those_of_trying_every_window_however_the_benchmark_is_split(
     assert [(row.n_words, row.n_hit, row.item_ids) for row in found] == [brute_force(text, items) for text in texts]
 
 
+def test_words_that_share_a_symbol_are_not_taken_for_each_other():
+    scanner = Scanner([(str(number), f"a{number} b{number}") for number in range(SYMBOLS)], 10)
+    twin = f"b{SYMBOLS // 2}"
+    assert scanner.symbols[twin.encode()] == scanner.symbols[b"b0"]
+    assert scanner.scan(f"a0 {twin} a1 b1")[:3] == (4, 2, ["1"])
+
+
 def test_questions_and_answers_are_found_at_their_places_in_the_original(spark):
     benchmark = table(spark, "item_id string, question string, answer string", [("q1", "what is 6 x 7?", "forty-two")])
     text = "😀 É -- WHAT  is\n6*X*7 ... É, then: Forty_Two! forty twos"
