@@ -2,8 +2,11 @@
 
 A rule is a set of traits that survive a resale. Keys with chassis numbers show how often two keys that agree in a
 rule's traits are the same vehicle. That gives a match its odds, which are then weighed with the rest of the evidence:
-traits that disagree, and how many edits lie between the two chassis numbers and the two plates. Pairs within a group
-are only counted; each key is compared with just the least of its group.
+traits that disagree, and how many edits lie between the two chassis numbers and the two plates.
+
+Only identifiers a few edits apart can raise the odds. A likely pair therefore either has such identifiers, and is found
+by their edit signatures, or matches under a rule that is precise enough by itself, whose groups hold few vehicles. All
+other pairs are only counted.
 """
 
 from collections import Counter
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetloom.dimension.schema import VEHICLES
 from fleetloom.functions.text import empty_to_null, serial_number, tidy_code
 from fleetloom.operators.joins import join_null_safe
+from fleetloom.operators.spelling import close_pairs
 from fleetloom.storage.workspace import materialize
 
 # Every rule has the day of first registration and at least two of these.
@@ -24,7 +28,7 @@ TRAITS = ("model", "tank_capacity", "battery_capacity", "co2", "horse_power")
 RULES = tuple(("vehicle_date", *traits) for size in range(2, len(TRAITS) + 1) for traits in combinations(TRAITS, size))
 IDENTIFIERS = ("chassis", "plate")
 
-# Identifiers up to so many edits apart may be a typing error. Each distance gets its own weight.
+# Identifiers up to so many edits apart, as far as close_pairs looks, may be a typing error. Each distance has a weight.
 MAX_EDITS = 2
 # A model's own pairs outweigh what its popularity predicts once there are more than these.
 PRIOR_PAIRS = 10
@@ -34,24 +38,28 @@ _GROUP = ["rule", "signature"]
 
 
 def find_duplicates(dimension: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Pairs of a key and the least key that a rule matches it with, where no chassis number or plate is shared.
+    """Pairs of a key and every lesser key that a rule matches it with, where no chassis number or plate is shared.
 
-    ``matched_on`` names the traits of the best such rule, and ``chassis`` says whether a number is ``missing`` or the
-    two ``differ``. Only ``min_probability`` decides which pairs are returned.
+    Of keys that are equal in all traits and identifiers, the least stands for the others as ``duplicate_of``.
+    ``matched_on`` names the traits of the best rule, and ``chassis`` says whether a number is ``missing`` or the two
+    ``differ``. Only ``min_probability`` decides which pairs are returned; at 0 that is all pairs of every group.
     """
     profiles = materialize(vehicle_profiles(dimension), "vehicle_profiles")
-    signed = _signed(profiles, {",".join(rule): _hash_if_known(*rule) for rule in RULES})
-    signed = signed.withColumn("scope", F.when(F.col("rule").contains("model"), F.col("model")))
-    unlinked = _beside_first(signed).where("(chassis = first.chassis OR plate = first.plate) IS NOT TRUE")
-    matches = join_null_safe(unlinked, measure_rules(signed), ["rule", "scope"])
-
-    weighed = matches.withColumn("support", F.col("precision") * _weight_of_evidence(profiles))
-    pairs = weighed.groupBy(
+    firsts = profiles.groupBy("vehicle_date", *IDENTIFIERS, *TRAITS).agg(F.min(VEHICLES.key).alias(VEHICLES.key))
+    rules, ratios = measure_rules(_by_rule(profiles)), _likelihood_ratios(profiles)
+    mistyped = join_null_safe(_beside_close(profiles, firsts), rules, ["rule", "scope"])
+    alike = _beside_alike(profiles, firsts, rules, ratios["chassis"][0], min_probability)
+    matches = mistyped.unionByName(alike).where("vehicle_key > first.vehicle_key")
+    unlinked = matches.where("(chassis = first.chassis OR plate = first.plate) IS NOT TRUE")
+
+    weights = (F.coalesce(F.get(F.lit(each), _distance(name) - _FAR), F.lit(1.0)) for name, each in ratios.items())
+    pairs = unlinked.withColumn("weight", prod(weights)).groupBy(
         VEHICLES.key,
         F.col("first.vehicle_key").alias("duplicate_of"),
         F.when(F.col("chassis") != F.col("first.chassis"), "differ").otherwise("missing").alias("chassis"),
     )
-    best = pairs.agg(F.expr("max(struct(support / (support + 1 - precision) AS probability, rule AS matched_on)) best"))
+    scored = F.struct(_probability(F.col("weight")).alias("probability"), F.col("rule").alias("matched_on"))
+    best = pairs.agg(F.max(scored).alias("best"))
     return best.select(VEHICLES.key, "duplicate_of", "best.*", "chassis").where(F.col("probability") >= min_probability)
 
 
@@ -103,10 +111,55 @@ def _signed(profiles: DataFrame, signatures: Mapping[str, Column]) -> DataFrame:
     return profiles.select("*", F.explode(by_rule).alias(*_GROUP)).dropna(subset="signature")
 
 
+def _by_rule(profiles: DataFrame) -> DataFrame:
+    signed = _signed(profiles, {",".join(rule): _hash_if_known(*rule) for rule in RULES})
+    return signed.withColumn("scope", F.when(F.col("rule").contains("model"), F.col("model")))
+
+
+def _profile() -> Column:
+    return F.struct(VEHICLES.key, *IDENTIFIERS, *TRAITS)
+
+
+def _probability(weight: Column | float) -> Column:
+    support = F.col("precision") * weight
+    return support / (support + 1 - F.col("precision"))
+
+
+def _beside_close(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each key with every ``first`` whose chassis number or plate is close to its own, under all rules they match in.
+
+    Every rule has the day, so one search per day serves them all.
+    """
+    within = ["vehicle_date", "identifier"]
+    words = F.explode(F.map_from_arrays(F.lit(list(IDENTIFIERS)), F.array(*IDENTIFIERS)))
+    own = profiles.select("*", words.alias("identifier", "word"))
+    others = firsts.select("vehicle_date", _profile().alias("first"), words.alias("identifier", "other"))
+    pairs = own.join(close_pairs(own, *within), [*within, "word"]).join(others, [*within, "other"])
+    shared = F.array(F.lit("vehicle_date"), *(F.when(_distance(name) == 0, name) for name in TRAITS))
+    signed = _by_rule(pairs.select(*profiles.columns, "first"))
+    return signed.where(F.size(F.array_except(F.split("rule", ","), shared)) == 0)
+
+
+def _beside_alike(
+    profiles: DataFrame, firsts: DataFrame, rules: DataFrame, unrelated: float, min_probability: float
+) -> DataFrame:
+    """Each key with every ``first`` of its groups with which it may reach ``min_probability`` by their traits alone.
+
+    A key picks the chassis numbers to meet before it meets their keys, so that keys which share one never do. It picks
+    only the missing number if the weight of two ``unrelated`` ones would rule the pair out.
+    """
+    likely = join_null_safe(_by_rule(profiles), rules.where(_probability(1.0) >= min_probability), ["rule", "scope"])
+    offered = _by_rule(firsts).select(*_GROUP, F.col("chassis").alias("sought"), _profile().alias("first"))
+    meets_all = F.col("chassis").isNull() | (_probability(unrelated) >= min_probability)
+    picked = join_null_safe(likely.where(meets_all), offered.drop("first").distinct(), _GROUP)
+    seeking = picked.where("(chassis = sought) IS NOT TRUE")
+    seeking = seeking.unionByName(likely.where(~meets_all), allowMissingColumns=True)
+    return join_null_safe(seeking, offered, [*_GROUP, "sought"]).drop("sought")
+
+
 def _beside_first(signed: DataFrame) -> DataFrame:
     """Each key but the least of its rule and signature, with the profile of that ``first`` one."""
-    profile = F.struct(VEHICLES.key, *IDENTIFIERS, *TRAITS)
-    firsts = signed.groupBy(*_GROUP).agg(F.min(profile).alias("first"), F.count("*").alias("members"))
+    firsts = signed.groupBy(*_GROUP).agg(F.min(_profile()).alias("first"), F.count("*").alias("members"))
     return join_null_safe(signed, firsts.where("members > 1"), _GROUP).where("vehicle_key > first.vehicle_key")
 
 
@@ -118,8 +171,8 @@ def _distance(name: str) -> Column:
     return F.when(own == other, 0).when(own != other, _FAR)
 
 
-def _weight_of_evidence(profiles: DataFrame) -> Column:
-    """How many times likelier a pair's differences are within one vehicle than between two.
+def _likelihood_ratios(profiles: DataFrame) -> dict[str, list[float]]:
+    """Per column and distance from ``_FAR`` on, how many times likelier it is within one vehicle than between two.
 
     Keys that share a plate show how one vehicle's chassis numbers differ, and keys that share a chassis number show it
     for all else. Keys of one model, grouped by lot, stand for different vehicles.
@@ -130,7 +183,7 @@ def _weight_of_evidence(profiles: DataFrame) -> Column:
     distances = pairs.select("rule", F.explode(F.map_from_arrays(F.lit(names), F.array(*map(_distance, names)))))
     seen = Counter({row[:3]: row[3] for row in distances.dropna().groupBy("rule", "key", "value").count().collect()})
 
-    def weight(name: str) -> Column:
+    def ratios(name: str) -> list[float]:
         levels = range(_FAR, MAX_EDITS + 1 if name in IDENTIFIERS else 1)
 
         def share(rule: str, level: int) -> float:
@@ -138,7 +191,6 @@ def _weight_of_evidence(profiles: DataFrame) -> Column:
 
         same = "plate" if name == "chassis" else "chassis"
         # Unrelated values are what two vehicles are expected to have, and equal traits are counted by the rules.
-        ratios = [share(same, _FAR), 1.0, *(share(same, edits) / share("lot", edits) for edits in levels[2:])]
-        return F.coalesce(F.get(F.lit(ratios), _distance(name) - _FAR), F.lit(1.0))
+        return [share(same, _FAR), 1.0, *(share(same, edits) / share("lot", edits) for edits in levels[2:])]
 
-    return prod(map(weight, names))
+    return {name: ratios(name) for name in names}

@@ -36,7 +36,18 @@ def most_frequent_neighbour(words: DataFrame) -> DataFrame:
     return best.selectExpr("word", "frequency", "winner.word AS neighbour", distance)
 
 
-def _forks(words: DataFrame) -> DataFrame:
+def close_pairs(words: DataFrame, *within: str) -> DataFrame:
+    """Each non-null ``word`` with every ``other`` one at most two edits away that has the same values ``within``.
+
+    Only words that share a cut meet, so the work follows the number of close pairs and not that of all pairs.
+    """
+    words = materialize(words.select(*within, "word").dropna().distinct(), "words")
+    shapes = _shapes(words, *within).select(*within, "word", "shape")
+    pairs = shapes.join(shapes.withColumnRenamed("word", "other"), [*within, "shape"])
+    return pairs.where("word <> other").select(*within, "word", "other").distinct()
+
+
+def _forks(words: DataFrame, *within: str) -> DataFrame:
     """Per word, the lengths of the ``heads`` and ``tails`` after which another word goes on differently.
 
     Words and their beginnings travel as hashes. A collision can only add a cut, which does no harm.
@@ -44,9 +55,9 @@ def _forks(words: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("id", "forward").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     pieces = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{0,{PIECE}}}"), 0)).alias("number", "piece")
     steps = (
-        words.selectExpr("word", "xxhash64(word) AS id", "length(word) AS length")
-        .selectExpr("id", "length", "stack(2, true, word, false, reverse(word)) AS (forward, text)")
-        .select("id", "length", "forward", pieces)
+        words.select(*within, "word", F.xxhash64(*within, "word").alias("id"), F.length("word").alias("length"))
+        .selectExpr(*within, "id", "length", "stack(2, true, word, false, reverse(word)) AS (forward, text)")
+        .select(*within, "id", "length", "forward", pieces)
         .where(f"number * {PIECE} <= length")
         .withColumn("before", F.bit_xor(F.xxhash64("number", "piece")).over(earlier))
         .selectExpr("*", f"explode(sequence(0, least(length(piece), {PIECE - 1}))) AS inside")
@@ -54,7 +65,7 @@ def _forks(words: DataFrame) -> DataFrame:
             "id",
             "forward",
             f"number * {PIECE} + inside AS size",
-            "xxhash64(forward, before, left(piece, inside)) AS stem",
+            f"xxhash64({', '.join([*within, 'forward'])}, before, left(piece, inside)) AS stem",
             "substr(piece, inside + 1, 1) AS next",
         )
     )
@@ -69,22 +80,21 @@ def _forks(words: DataFrame) -> DataFrame:
     )
 
 
-def _shapes(words: DataFrame) -> DataFrame:
+def _shapes(words: DataFrame, *within: str) -> DataFrame:
     """The ways to cut each word. Besides the tails at forks, the one that leaves the middle empty is always tried.
 
     Words that share a cut marked as ``one_edit`` are at most that far apart.
     """
     return (
-        words.selectExpr("*", "xxhash64(word) AS id")
-        .join(_forks(words), "id", "left")
+        words.withColumn("id", F.xxhash64(*within, "word"))
+        .join(_forks(words, *within), "id", "left")
         .selectExpr("*", "explode(array_union(coalesce(heads, array()), array(0))) AS head")
         .selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (x, y)")
         .selectExpr("*", "length(word) - head - x - y AS rest")
         .selectExpr("*", "explode(array_union(coalesce(tails, array()), array(rest))) AS tail")
         .where("tail BETWEEN 0 AND rest")
         .selectExpr(
-            "word",
-            "frequency",
+            *words.columns,
             "y = 0 AND tail = rest AS one_edit",
             "array(left(word, head), substr(word, head + x + 1, rest - tail), right(word, tail)) AS shape",
         )

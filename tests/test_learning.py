@@ -207,3 +207,51 @@ def test_chance_matches_of_a_common_model_do_not_spoil_the_rule_for_a_rare_one(s
     unknown = [version("x-common", "Common", 1, None), version("x-rare", "Rare", 1, None)]
     pairs = find_duplicates(table(spark, DIMENSION_SCHEMA, lookalikes + resold + unknown))
     assert bag(pairs.select("vehicle_key", "duplicate_of")) == bag([("x-rare", "a-1")])
+
+
+def fleet_order(spark, identifiers):
+    """Made-up keys with equal traits on one day, beside resales of other days to learn from, half re-plated."""
+
+    def version(key, day, chassis, plate):
+        traits = {"model": "M", "vehicle_date": datetime(2020, 1, 1) + timedelta(day), "co2": 100}
+        return {"vehicle_key": key, "chassis_number": chassis, "registration_number": plate, **traits}
+
+    numbers = enumerate(random.Random(0).sample(range(10**11, 10**12), 300), 1)
+    resold = [
+        version(f"{owner}-{day}", day, f"C{n}", f"{owner * 3 if day % 2 else 'P'}{n}")
+        for day, n in numbers
+        for owner in "xy"
+    ]
+    return table(spark, DIMENSION_SCHEMA, resold + [version(key, 0, *own) for key, own in identifiers.items()])
+
+
+def test_twins_are_found_behind_a_lookalike_with_a_smaller_key(spark):
+    identifiers = {
+        "a": ("ZZZ99999999", "AA111"),
+        "b": ("WVW12345678", "BB222"),
+        "c": ("WVW12Q45678", "CC333"),
+        "d": ("WVW1234567", "DD444"),
+    }
+    pairs = find_duplicates(fleet_order(spark, identifiers)).select("vehicle_key", "duplicate_of")
+    assert bag(pairs) == bag([("c", "b"), ("d", "b"), ("d", "c")])
+
+
+def test_only_the_probability_decides_which_pairs_of_a_group_are_returned(spark):
+    pick = random.Random(1)
+
+    def number():
+        return pick.choice([None, *["1" + "".join(pick.choices("AB2", k=pick.randrange(2, 7)))] * 3])
+
+    identifiers = {f"k{n:02}": own for n, own in enumerate(dict.fromkeys((number(), number()) for _ in range(25)))}
+    unlinked = [
+        (key, other)
+        for key, own in identifiers.items()
+        for other, theirs in identifiers.items()
+        if other < key and not any(one and one == two for one, two in zip(own, theirs))
+    ]
+    dimension = fleet_order(spark, identifiers)
+    scored = find_duplicates(dimension, 0).collect()
+    likely = [row for row in scored if row.probability >= 0.5]
+    assert bag(row[:2] for row in scored) == bag(unlinked)
+    assert {row.chassis for row in likely} == {"differ", "missing"} and len(likely) < len(scored)
+    assert sorted(find_duplicates(dimension).collect()) == sorted(likely)

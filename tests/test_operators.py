@@ -25,7 +25,7 @@ from fleetloom.operators.ordered import (
 )
 from fleetloom.operators.sessions import merge_spans, to_spans
 from fleetloom.operators.skew import hot_keys, join_salted
-from fleetloom.operators.spelling import most_frequent_neighbour
+from fleetloom.operators.spelling import close_pairs, most_frequent_neighbour
 from fleetloom.session import overridden
 from fleetloom.sources.parquet import SchemaConflict
 from tests.support import bag, table
@@ -211,6 +211,14 @@ def test_spelling_neighbours_agree_with_comparing_all_pairs(spark, alphabet, len
     assert bag(most_frequent_neighbour(words)) == bag(map(expected, frequencies))
 
 
+def test_close_pairs_agree_with_comparing_all_pairs_of_a_group(spark):
+    pick = random.Random(0)
+    rows = {(pick.randrange(3), "".join(pick.choices("abc", k=pick.randrange(9)))) for _ in range(300)}
+    words = table(spark, "lot int, word string", [*rows, (0, None)])
+    expected = words.join(words.toDF("lot", "other"), "lot").where("levenshtein(word, other) IN (1, 2)")
+    assert bag(close_pairs(words, "lot")) == bag(expected)
+
+
 def test_spellings_of_very_long_words_are_matched_whole(spark):
     word = "".join(random.Random(0).choices("abcdé", k=200_000))
     twin, other = f"{word[:64]}x{word[65:150_000]}{word[150_001:]}", f"{word}xyz"
