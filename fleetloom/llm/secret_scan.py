@@ -1,18 +1,20 @@
 """Finding credentials, including those that only their parts together give away, in column expressions only.
 
 Strict patterns give the base spans, which are always reported. Weak patterns find the parts of a credential: who signs
-in, with what, and where. Any one of those is common in harmless text, so it is reported only if an interval join finds
-a complementary part nearby in the same scope. Blank lines and ``[section]`` headers end a scope.
+in, with what, and where. Any one of those is common in harmless text, so it is reported only if its scope holds a
+complementary part. An interval join finds those nearby, and a pass over the scope in each direction all others. Blank
+lines and ``[section]`` headers end a scope.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetloom.llm.corpus import one_per_id
 from fleetloom.llm.spans import Finder, beyond_base, find_spans
 from fleetloom.storage.workspace import materialize
 
-REACH = 200
+# Partners up to so many characters away are found by the join. The result doesn't depend on it.
+NEARBY = 200
 
 _IS = r"""["']?+ *+[:=] *+["']?+"""
 _ASSIGNMENT = f"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]++)"
@@ -59,24 +61,31 @@ FINDERS = (
     Finder("boundary", r"\n[ \t\r]*+(?:\n|\[[^\[\]\n]++\])", needs=("\n\n", "\n\r", "\n ", "\n\t", "\n[")),
 )
 SECRET_KINDS = ("assign", "hex", "secret")
+_SPAN = ("doc_id", "kind", "start", "end", "base")
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """One row per span: ``doc_id``, ``kind``, ``start``, ``end``, ``base``, and the ``partner_start`` of its nearest
     complementary part, if it has one.
 
-    A secret is complemented by an identifier or an endpoint, and either of those by a secret, if the two don't overlap
-    and at most ``reach`` characters lie between them. Of two as near, the earlier is the partner. Weak spans inside a
-    base span are left out. :func:`~fleetloom.llm.spans.redact` takes the result.
+    A secret is complemented by an identifier or an endpoint, and either of those by a secret, if the two share a scope
+    and don't overlap. Any number of characters may lie between them, unless ``reach`` limits it. Of two as near, the
+    earlier is the partner. Weak spans inside a base span are left out. :func:`~fleetloom.llm.spans.redact` takes the
+    result.
 
     Null and empty texts have no spans, and texts of any length are searched whole. Rows without ``doc_id`` are left
     out, and rows that share one count once, by the greatest text. Other columns are ignored, and no rows give no rows.
     """
     found = find_spans(one_per_id(docs.select("doc_id", "text")), FINDERS)
-    spans = beyond_base(found.select("doc_id", "kind", "start", "end", "base"))
+    spans = beyond_base(found.select(*_SPAN))
     scope = F.count_if(F.col("kind") == "boundary").over(Window.partitionBy("doc_id").orderBy("start"))
     parts = materialize(spans.withColumn("scope", scope).where("kind <> 'boundary'"), "credential_parts")
+    linked = _with_distant_partner(_with_partner(parts, NEARBY)) if reach is None else _with_partner(parts, reach)
+    return linked.where("base OR partner_start IS NOT NULL").drop("scope")
 
+
+def _with_partner(parts: DataFrame, reach: int) -> DataFrame:
+    """Add the ``partner_start`` of each part's nearest complement within ``reach``, or null."""
     # A partner has an end within reach of one of the part's own. Joining by bins of that width therefore finds it, and
     # a part meets only the few others that fit into its bins, however many the scope has.
     start, end, is_secret, width = F.col("start"), F.col("end"), F.col("kind").isin(*SECRET_KINDS), reach + 1
@@ -90,5 +99,29 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     gap = F.greatest(F.col("other.start") - end, start - F.col("other.end"))
     nearest = F.min(F.when(gap.between(0, reach), F.struct(gap, "other.start")))["start"]
     pairs = seeking.join(offered, ["doc_id", "scope", "secret", "bin"], "left")
-    linked = pairs.groupBy("doc_id", "kind", "start", "end", "base").agg(nearest.alias("partner_start"))
-    return linked.where("base OR partner_start IS NOT NULL")
+    return pairs.groupBy(*_SPAN, "scope").agg(nearest.alias("partner_start"))
+
+
+def _with_distant_partner(parts: DataFrame) -> DataFrame:
+    """Where ``partner_start`` is null, fill in that of the nearest complement in the whole scope.
+
+    Parts may overlap, so their starts and ends are passed separately: a start looks back to the last end of a
+    complement, and an end looks ahead to the next start of one.
+    """
+    start, end, opens, is_secret = F.col("start"), F.col("end"), F.col("opens"), F.col("kind").isin(*SECRET_KINDS)
+    edges = parts.selectExpr("*", "stack(2, start, true, `end`, false) AS (place, opens)")
+    # Spark computes a frame that runs to the last row anew for every row, so looking ahead is done in reverse order.
+    passed = Window.partitionBy("doc_id", "scope").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def least_of_complements(value: Column, window: WindowSpec) -> Column:
+        of_secrets, of_others = (F.min(F.when(side, value)).over(window) for side in (is_secret, ~is_secret))
+        return F.when(is_secret, of_others).otherwise(of_secrets)
+
+    closed = F.when(~opens, F.struct((-end).alias("offset"), start))
+    opened = F.when(opens, F.struct(start.alias("offset"), start))
+    behind = least_of_complements(closed, passed.orderBy("place", "opens"))
+    ahead = least_of_complements(opened, passed.orderBy(F.desc("place"), F.desc("opens")))
+    seen = edges.withColumn("other", F.when(opens, behind).otherwise(ahead))
+    gap = F.col("other.offset") + F.when(opens, start).otherwise(-end)
+    nearest = F.min(F.when(gap.isNotNull(), F.struct(gap, "other.start")))["start"]
+    return seen.groupBy(*_SPAN, "scope").agg(F.coalesce(F.min("partner_start"), nearest).alias("partner_start"))

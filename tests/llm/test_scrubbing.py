@@ -149,6 +149,25 @@ def test_the_reach_holds_to_the_character_wherever_the_bins_fall(spark):
     assert bag(found) == bag((doc_id, *pair[::way]) for doc_id, pair in starts.items() for way in (1, -1))
 
 
+def test_parts_are_linked_across_a_long_section_and_a_key_of_many_lines_is_redacted_whole(spark):
+    options, key = "retry_interval_ms = 2500\n" * 10, "\n".join([f"{RANDOM_TOKEN}+/{RANDOM_TOKEN}"] * 25)
+    apart = f"[db]\nuser=alice\n{options}[other]\npwd=tr0ub"
+    cases = {
+        f"[db]\nuser=alice\n{options}pwd=tr0ub": f"[db]\n[IDENTIFIER]\n{options}[SECRET]",
+        f"host=db.example.com\nuser=deploy\n{key}": "[ENDPOINT]\n[IDENTIFIER]" + "\n[SECRET]" * 25,
+        apart: apart,
+    }
+    docs = documents(spark, cases)
+    assert [row.text for row in redact(docs, find_secrets(docs)).orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_the_partner_is_the_nearest_complement_however_far_away(spark):
+    parts = ["user=alice ", "pwd=tr0ub ", f"https://example.com/{RANDOM_TOKEN} ", f"pwd={RANDOM_TOKEN} ", f"{ACCESS} "]
+    texts = jumbled([*parts, *[" " * 250] * 4, "\n\n"], 300)
+    docs = documents(spark, texts)
+    assert bag(find_secrets(docs)) == bag(find_secrets(docs, reach=max(map(len, texts))))
+
+
 def test_odd_rows_and_columns(spark, model):
     """The long runs would take plain patterns hours, or overflow their stack."""
     leak = f"a@b.cd {ACCESS}"
