@@ -34,6 +34,8 @@ class Finder:
 def find_spans(docs: DataFrame, finders: Sequence[Finder]) -> DataFrame:
     """All spans, with the index of their ``finder``, ``base``, ``value``, and the text ``before`` and ``after``.
 
+    The context is ``CONTEXT_CHARACTERS`` on either side, or as many as the text has, other matches included.
+
     ``doc_id`` must identify a row. Spark reports no match positions, so they are summed from the lengths of the matches
     and of the gaps between them. Only matches and their contexts are shuffled, and end up partitioned by ``doc_id``.
     """
@@ -49,23 +51,28 @@ def find_spans(docs: DataFrame, finders: Sequence[Finder]) -> DataFrame:
     by_finder = texts.select("doc_id", F.posexplode(F.array(*map(pieces, finders))).alias("finder", "pieces"))
     found = by_finder.select("doc_id", "finder", F.posexplode("pieces").alias("place", "piece"))
     gap, context = F.col("piece.gap"), F.lit(CONTEXT_CHARACTERS)
-    around = {"skipped": F.length(gap), "before": F.right(gap, context), "opening": F.left(gap, context)}
+    around = {"skipped": F.length(gap), "closing": F.right(gap, context), "opening": F.left(gap, context)}
     found = found.select("doc_id", "finder", "place", "piece.value", *named(around)).repartition("doc_id")
 
     value, finder = F.col("value"), F.col("finder")
     in_order = Window.partitionBy("doc_id", "finder").orderBy("place")
     end = F.sum(F.col("skipped") + F.length(value)).over(in_order)
+    # No match is empty, so a context reaches over at most as many pieces as it has characters.
+    tail, head = F.right(F.concat("closing", value), context), F.left(F.concat_ws("", "opening", value), context)
+    earlier = F.collect_list(tail).over(in_order.rowsBetween(-CONTEXT_CHARACTERS, -1))
+    later = F.collect_list(head).over(in_order.rowsBetween(1, CONTEXT_CHARACTERS))
     located = {
+        "before": F.right(F.concat_ws("", earlier, "closing"), context),
         "kind": F.lit([each.kind for each in finders])[finder],
         "start": end - F.length(value),
         "end": end,
         "base": F.lit([each.base for each in finders])[finder],
-        "after": F.lead("opening").over(in_order),
+        "after": F.left(F.concat_ws("", later), context),
     }
     valid = F.when(value.isNull(), False)
     for index, each in enumerate(finders):
         valid = valid.when(finder == index, each.valid(value)) if each.valid else valid
-    return found.select("doc_id", "finder", "value", "before", *named(located)).where(valid.otherwise(True))
+    return found.select("doc_id", "finder", "value", *named(located)).where(valid.otherwise(True))
 
 
 def beyond_base(spans: DataFrame) -> DataFrame:

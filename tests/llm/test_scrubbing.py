@@ -10,7 +10,7 @@ from fleetloom.llm import pii
 from fleetloom.llm.boosting import BoostedTrees
 from fleetloom.llm.pii_examples import made_up_examples
 from fleetloom.llm.secret_scan import find_secrets
-from fleetloom.llm.spans import redact
+from fleetloom.llm.spans import CONTEXT_CHARACTERS, Finder, find_spans, redact
 from tests.llm.support import assert_passed_through, documents, with_clashing_columns, with_ids
 from tests.support import bag, executed_plan, table
 
@@ -93,6 +93,21 @@ def test_format_and_context_decide_about_further_candidates(spark, model):
     assert values(pii.find_pii(documents(spark, cases), model), list(cases)) == list(cases.values())
 
 
+def test_one_cue_counts_for_the_numbers_listed_after_it(spark, model):
+    numbers = ["4155550132", "4155550133", "4155550134"]
+    texts = [f"{cue}: {', '.join(numbers)}" for cue in ("phone", "order")]
+    assert values(pii.find_pii(documents(spark, texts), model), texts) == [[("phone", each) for each in numbers], []]
+
+
+def test_the_context_is_the_text_around_a_span_with_other_matches_in_it(spark):
+    texts = [*jumbled(["1", "22", "x", ", ", "é😀", "-" * 45, "3" * 45], 200), "x" * 100]
+    spans = find_spans(documents(spark, texts), [Finder("number", "[0-9]++"), Finder("mark", "x")]).collect()
+    assert len(spans) == sum(len(re.findall("[0-9]+|x", text)) for text in texts)
+    for span in spans:
+        assert span.before == texts[span.doc_id][: span.start][-CONTEXT_CHARACTERS:]
+        assert span.after == texts[span.doc_id][span.end :][:CONTEXT_CHARACTERS]
+
+
 def test_precision_and_recall_on_unseen_examples(spark, model):
     examples = made_up_examples(spark, 1500, seed=1)
     marked = set(examples.selectExpr("doc_id", "inline(spans)").collect())
