@@ -5,7 +5,7 @@ rule's traits are the same vehicle. That gives a match its odds, which are then
 traits that disagree, and how many edits lie between the two chassis numbers and the two plates.
 
 Only identifiers a few edits apart can raise the odds. A likely pair therefore either has such identifiers, and is found
-by their edit signatures, or matches under a rule that is precise enough by itself, whose groups hold few vehicles. All
+by the pieces they share, or matches under a rule that is precise enough by itself, whose groups hold few vehicles. All
 other pairs are only counted.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.dimension.schema import VEHICLES
+from fleetloom.functions.evaluation import evaluated_once
 from fleetloom.functions.text import empty_to_null, serial_number, tidy_code
 from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.spelling import close_pairs
@@ -45,22 +46,22 @@ def find_duplicates(dimension: DataFrame, min_probability: float = 0.5) -> DataF
     ``differ``. Only ``min_probability`` decides which pairs are returned; at 0 that is all pairs of every group.
     """
     profiles = materialize(vehicle_profiles(dimension), "vehicle_profiles")
-    firsts = profiles.groupBy("vehicle_date", *IDENTIFIERS, *TRAITS).agg(F.min(VEHICLES.key).alias(VEHICLES.key))
-    rules, ratios = measure_rules(_by_rule(profiles)), _likelihood_ratios(profiles)
-    mistyped = join_null_safe(_beside_close(profiles, firsts), rules, ["rule", "scope"])
-    alike = _beside_alike(profiles, firsts, rules, ratios["chassis"][0], min_probability)
+    rules, ratios = materialize(measure_rules(_by_rule(profiles)), "rules"), _likelihood_ratios(profiles)
+    mistyped = join_null_safe(_beside_close(profiles), rules, ["rule", "scope"])
+    alike = _beside_alike(profiles, rules, ratios["chassis"][0], min_probability)
     matches = mistyped.unionByName(alike).where("vehicle_key > first.vehicle_key")
     unlinked = matches.where("(chassis = first.chassis OR plate = first.plate) IS NOT TRUE")
 
     weights = (F.coalesce(F.get(F.lit(each), _distance(name) - _FAR), F.lit(1.0)) for name, each in ratios.items())
-    pairs = unlinked.withColumn("weight", prod(weights)).groupBy(
+    weighed = unlinked.withColumn("weight", evaluated_once(prod(weights)))
+    scored = weighed.withColumn("probability", _probability(F.col("weight")))
+    pairs = scored.where(F.col("probability") >= min_probability).groupBy(
         VEHICLES.key,
         F.col("first.vehicle_key").alias("duplicate_of"),
         F.when(F.col("chassis") != F.col("first.chassis"), "differ").otherwise("missing").alias("chassis"),
     )
-    scored = F.struct(_probability(F.col("weight")).alias("probability"), F.col("rule").alias("matched_on"))
-    best = pairs.agg(F.max(scored).alias("best"))
-    return best.select(VEHICLES.key, "duplicate_of", "best.*", "chassis").where(F.col("probability") >= min_probability)
+    best = pairs.agg(F.max(F.struct("probability", F.col("rule").alias("matched_on"))).alias("best"))
+    return best.select(VEHICLES.key, "duplicate_of", "best.*", "chassis")
 
 
 def vehicle_profiles(dimension: DataFrame) -> DataFrame:
@@ -125,7 +126,13 @@ def _probability(weight: Column | float) -> Column:
     return support / (support + 1 - F.col("precision"))
 
 
-def _beside_close(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
+def _firsts(keys: DataFrame, *group: str) -> DataFrame:
+    """Per ``group`` of keys of one day, the profile of the ``first`` of those equal in all traits and identifiers."""
+    least = keys.groupBy(*group, *IDENTIFIERS, *TRAITS).agg(F.min(VEHICLES.key).alias(VEHICLES.key))
+    return least.select(*group, _profile().alias("first"))
+
+
+def _beside_close(profiles: DataFrame) -> DataFrame:
     """Each key with every ``first`` whose chassis number or plate is close to its own, under all rules they match in.
 
     Every rule has the day, so one search per day serves them all.
@@ -133,30 +140,44 @@ def _beside_close(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
     within = ["vehicle_date", "identifier"]
     words = F.explode(F.map_from_arrays(F.lit(list(IDENTIFIERS)), F.array(*IDENTIFIERS)))
     own = profiles.select("*", words.alias("identifier", "word"))
-    others = firsts.select("vehicle_date", _profile().alias("first"), words.alias("identifier", "other"))
-    pairs = own.join(close_pairs(own, *within), [*within, "word"]).join(others, [*within, "other"])
+    close = materialize(close_pairs(own, *within), "close_identifiers")
+    own = own.join(close, [*within, "word"], "left_semi")
+    others = _firsts(own, *within, "word").withColumnRenamed("word", "other")
+    pairs = own.join(close, [*within, "word"]).join(others, [*within, "other"])
     shared = F.array(F.lit("vehicle_date"), *(F.when(_distance(name) == 0, name) for name in TRAITS))
     signed = _by_rule(pairs.select(*profiles.columns, "first"))
     return signed.where(F.size(F.array_except(F.split("rule", ","), shared)) == 0)
 
 
-def _beside_alike(
-    profiles: DataFrame, firsts: DataFrame, rules: DataFrame, unrelated: float, min_probability: float
-) -> DataFrame:
+def _beside_alike(profiles: DataFrame, rules: DataFrame, unrelated: float, min_probability: float) -> DataFrame:
     """Each key with every ``first`` of its groups with which it may reach ``min_probability`` by their traits alone.
 
     A key picks the chassis numbers to meet before it meets their keys, so that keys which share one never do. It picks
     only the missing number if the weight of two ``unrelated`` ones would rule the pair out.
     """
     likely = join_null_safe(_by_rule(profiles), rules.where(_probability(1.0) >= min_probability), ["rule", "scope"])
-    offered = _by_rule(firsts).select(*_GROUP, F.col("chassis").alias("sought"), _profile().alias("first"))
     meets_all = F.col("chassis").isNull() | (_probability(unrelated) >= min_probability)
-    picked = join_null_safe(likely.where(meets_all), offered.drop("first").distinct(), _GROUP)
+    likely = _in_open_groups(likely, meets_all)
+    offered = _firsts(likely, *_GROUP).withColumn("sought", F.col("first.chassis"))
+    numbers = likely.selectExpr(*_GROUP, "chassis AS sought").distinct()
+    picked = join_null_safe(likely.where(meets_all), numbers, _GROUP)
     seeking = picked.where("(chassis = sought) IS NOT TRUE")
     seeking = seeking.unionByName(likely.where(~meets_all), allowMissingColumns=True)
     return join_null_safe(seeking, offered, [*_GROUP, "sought"]).drop("sought")
 
 
+def _in_open_groups(signed: DataFrame, meets_all: Column) -> DataFrame:
+    """The rows of the groups in which a key that ``meets_all`` has company that no chassis number links it with.
+
+    Most groups are one vehicle. They are told apart by a few bytes a key, so that their profiles needn't be paired.
+    """
+    signed = signed.withColumn("group", F.xxhash64(*_GROUP))
+    vehicle = F.xxhash64("chassis", F.when(F.col("chassis").isNull(), F.struct(F.lit(0), VEHICLES.key)))
+    groups = signed.groupBy("group").agg((F.bool_or(meets_all) & (F.min(vehicle) != F.max(vehicle))).alias("open"))
+    groups = materialize(groups.where("open").select("group"), "open_groups")
+    return materialize(signed.join(groups, "group", "left_semi").drop("group"), "open_members")
+
+
 def _beside_first(signed: DataFrame) -> DataFrame:
     """Each key but the least of its rule and signature, with the profile of that ``first`` one."""
     firsts = signed.groupBy(*_GROUP).agg(F.min(_profile()).alias("first"), F.count("*").alias("members"))

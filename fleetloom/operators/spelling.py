@@ -16,6 +16,8 @@ from fleetloom.storage.workspace import materialize
 
 # Beginnings of words are hashed piece by piece, so that the work grows with a word's length and not its square.
 PIECE = 64
+# Comparing a word with so many others costs about as much as cutting it in all ways.
+CROWD = 1000
 
 
 def most_frequent_neighbour(words: DataFrame) -> DataFrame:
@@ -36,15 +38,55 @@ def most_frequent_neighbour(words: DataFrame) -> DataFrame:
     return best.selectExpr("word", "frequency", "winner.word AS neighbour", distance)
 
 
-def close_pairs(words: DataFrame, *within: str) -> DataFrame:
+def close_pairs(words: DataFrame, *within: str, crowd: int = CROWD) -> DataFrame:
     """Each non-null ``word`` with every ``other`` one at most two edits away that has the same values ``within``.
 
-    Only words that share a cut meet, so the work follows the number of close pairs and not that of all pairs.
+    Two edits leave a third of a word whole, so it is only compared with the words that hold one of its thirds. Where
+    more than ``crowd`` words have the same third, all that hold it meet by their cuts instead. That takes many more
+    rows per word but no comparisons, and finds the same pairs.
     """
     words = materialize(words.select(*within, "word").dropna().distinct(), "words")
+    own = _thirds(words.withColumn("size", F.length("word")), *within).where("shift = 0").drop("shift")
+    sizes = words.groupBy(*within).agg(F.collect_set(F.length("word")).alias("sizes"))
+    sized = join_null_safe(words, sizes, within) if within else words.crossJoin(sizes)
+    sized = sized.withColumn("size", F.explode("sizes")).where("length(word) - size BETWEEN 0 AND 2")
+    held = _thirds(sized, *within).drop("shift")
+    crowded = materialize(own.groupBy("third").count().where(F.col("count") > crowd).select("third"), "crowded")
+
+    pairs = (
+        own.join(crowded, "third", "left_anti")
+        .join(held.withColumnRenamed("word", "other"), ["third", *within])
+        .where("(word < other OR length(word) < length(other)) AND levenshtein(word, other, 2) > 0")
+        .select(*within, "word", "other")
+    )
+    if not crowded.isEmpty():
+        pairs = pairs.union(_sharing_a_cut(held.join(crowded, "third", "left_semi"), *within))
+    return pairs.selectExpr(*within, "stack(2, word, other, other, word) AS (word, other)").distinct()
+
+
+def _thirds(words: DataFrame, *within: str) -> DataFrame:
+    """The hash of each stretch of a word that may be a whole ``third`` of a close word of ``size`` characters.
+
+    The first third starts the word and the last one ends it. If neither is whole, each has one of the two edits, so the
+    middle one's ``shift`` is at most one character from either end. A collision can only add a comparison.
+    """
+    places = "stack(5, 0, 0, 1, -1, 1, 0, 1, 1, 2, longer) AS (part, shift)"
+    start, end = "(size * part div 3)", "(size * (part + 1) div 3)"
+    stretch = F.expr(f"substr(word, {start} + shift + 1, {end} - {start})")
+    return (
+        words.selectExpr(*within, "word", "size", "length(word) - size AS longer")
+        .selectExpr("*", places)
+        .where("part <> 1 OR longer - shift <= 1")
+        .select(*within, "word", "shift", F.xxhash64(*within, "size", "part", stretch).alias("third"))
+    )
+
+
+def _sharing_a_cut(words: DataFrame, *within: str) -> DataFrame:
+    """Each word with every greater ``other`` at most two edits away. The work follows the number of these pairs."""
+    words = materialize(words.select(*within, "word").distinct(), "crowded_words")
     shapes = _shapes(words, *within).select(*within, "word", "shape")
     pairs = shapes.join(shapes.withColumnRenamed("word", "other"), [*within, "shape"])
-    return pairs.where("word <> other").select(*within, "word", "other").distinct()
+    return pairs.where("word < other").select(*within, "word", "other")
 
 
 def _forks(words: DataFrame, *within: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -79,3 +82,11 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it finally ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> float:
+    """How many rows pass through the shuffles of the plan, to three digits each."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan.getvalue())))

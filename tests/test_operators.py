@@ -219,6 +219,20 @@ def test_close_pairs_agree_with_comparing_all_pairs_of_a_group(spark):
     assert bag(close_pairs(words, "lot")) == bag(expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 4, 1000])
+def test_close_pairs_are_the_same_whichever_words_count_as_crowded(spark, crowd):
+    pick = random.Random(1)
+
+    def edited(word):
+        place = pick.randrange(len(word) + 1)
+        return word[:place] + pick.choice(["", *"abcdé"]) + word[place + pick.randrange(2) :]
+
+    stems = ["".join(pick.choices("abcdé", k=length)) for length in range(20)]
+    words = table(spark, "word string", {(edited(edited(stem)),) for stem in stems * 25} | set(zip(stems)))
+    expected = words.crossJoin(words.toDF("other")).where("levenshtein(word, other) IN (1, 2)")
+    assert bag(close_pairs(words, crowd=crowd)) == bag(expected)
+
+
 def test_spellings_of_very_long_words_are_matched_whole(spark):
     word = "".join(random.Random(0).choices("abcdé", k=200_000))
     twin, other = f"{word[:64]}x{word[65:150_000]}{word[150_001:]}", f"{word}xyz"

@@ -13,6 +13,7 @@ from fleetloom.operators.joins import join_null_safe
 from fleetloom.operators.latest import keep_latest
 from fleetloom.operators.ordered import number_rows, previous, running_sum, scan_in_order
 from fleetloom.operators.skew import join_salted
+from fleetloom.operators.spelling import close_pairs
 from fleetloom.session import overridden
 from fleetloom.sources.drop_files import field, split_records
 from fleetloom.stations.dataset import DROP_FILES
@@ -20,7 +21,7 @@ from fleetloom.vehicles import deliveries
 from fleetloom.vehicles.dataset import LANDING, STAGING
 from fleetloom.vehicles.schema import RECENCY, landing_folder
 from fleetloom.vehicles.staging import conform_records, delivered_records
-from tests.support import executed_plan
+from tests.support import executed_plan, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -115,3 +116,11 @@ def test_many_events_and_many_overlapping_intervals_of_one_key_are_not_paired(sp
     joined = as_of_join(events, nested, "key", "time", "id", ["valid_from"])
     innermost = F.least("time", 2 * size - 1 - F.col("time"))
     assert joined.where((F.col("valid_from") == innermost) & (F.col("matches") == innermost + 1)).count() == 2 * size
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_close_identifiers_are_found_with_a_few_shuffled_rows_each_as_their_groups_grow(spark, size):
+    # Made-up chassis numbers that all start alike, one of them also with a character too many.
+    words = spark.range(size).selectExpr("id % 5 AS day", "concat('WVWZZZ', left(md5(string(id)), 11)) AS word")
+    mistyped = words.orderBy("word").limit(1).withColumn("word", F.expr("concat(word, 'Q')")).localCheckpoint()
+    assert size < shuffled_rows(close_pairs(words.union(mistyped), "day")) < 15 * size
