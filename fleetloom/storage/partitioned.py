@@ -19,6 +19,7 @@ from fleetloom.session import shuffle_partitions
 from fleetloom.sources.parquet import no_rows, read_merged
 from fleetloom.storage.files import Folder
 from fleetloom.storage.moves import list_files, move_files
+from fleetloom.storage.task_size import bounded_sorts
 from fleetloom.storage.workspace import unique_name
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -99,7 +100,9 @@ class PartitionedFolder:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without a shuffle, as a file per task and partition. A repeated run adds them again."""
         self.recover()
-        self._write(rows, self._folder.uri)
+        # Each task sorts its rows by partition before it writes them.
+        with bounded_sorts(self.spark):
+            self._write(rows, self._folder.uri)
 
     def append_once(self, rows: DataFrame, change: str) -> None:
         """Add files for ``rows`` unless a change of this name has been made; afterwards they are there exactly once."""

@@ -14,6 +14,7 @@ from fleetloom.sources.bookmark import Bookmark, Claim
 from fleetloom.sources.catalog import folder_of, read_in_own_types
 from fleetloom.sources.parquet import read_merged
 from fleetloom.storage.refresh import Target, refresh
+from fleetloom.storage.task_size import bounded_sorts
 from fleetloom.vehicles.schema import COLUMN_MAP, KEY, LANDING_SCHEMA, RECENCY, STAGING_SCHEMA, delivery_date
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,8 @@ def load_staging(spark: SparkSession, sources: Sequence[str], target: Target, up
         landed.append(read_source(spark, uploads))
         latest = _overlay(latest, landed[-1])
     any_record = reduce(DataFrame.union, (rows.select() for rows in landed))
-    return refresh(target, latest.select(*STAGING_SCHEMA.names), source=any_record)
+    with bounded_sorts(spark, landed):
+        return refresh(target, latest.select(*STAGING_SCHEMA.names), source=any_record)
 
 
 def load_new_files(spark: SparkSession, sources: Sequence[str], target: Target, progress: str) -> JobResult:
@@ -81,7 +83,9 @@ def load_claim(claim: Claim, target: Target) -> JobResult:
     rows_read = sum(rows.count() for _, rows in ranked)
     if not rows_read:
         return JobResult(SKIPPED, rows_read=0)
-    target.replace(_latest(ranked).select(*STAGING_SCHEMA.names))
+    latest = _latest(ranked)
+    with bounded_sorts(latest.sparkSession, [rows for _, rows in ranked]):
+        target.replace(latest.select(*STAGING_SCHEMA.names))
     return JobResult(DONE, rows_read)
 
 
