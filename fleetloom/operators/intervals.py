@@ -61,6 +61,9 @@ def _timeline(intervals: DataFrame, key: str, hot: Sequence) -> DataFrame:
     place = [key, "_time", "_position", "_open"]
     evident = edges.where(~outlasted).select(*place, F.when(F.col("_open") > 0, F.col("_newest")).alias("_best"))
     searched = _best_covering(edges.where(outlasted).select(*place), edges, key)
+    if hot:
+        # Hot keys are swept apart from the others, which would repeat the search.
+        searched = materialize(searched, "searched_edges")
     return evident.union(searched).select(key, "_time", "_position", F.struct("_open", "_best").alias("_state"))
 
 

@@ -17,7 +17,7 @@ from fleetloom.stations.mapping import number_timelines
 from fleetloom.stations.schema import ERP_NUMBER, VENDOR_ID
 from fleetloom.storage.refresh import Target
 from fleetloom.storage.snapshot import BatchId, SnapshotTable
-from fleetloom.storage.workspace import materialized
+from fleetloom.storage.workspace import materialize, materialized
 from fleetloom.vehicles.schema import vehicle_key
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,9 @@ def _with_references(sales: DataFrame, stations: DataFrame, dimension: DataFrame
     versions = dimension.select(*VEHICLES.version, "valid_from", "valid_to")
     numbered = join_null_safe(versions, key_map.read_or_empty(KEY_MAP_SCHEMA), VEHICLES.version)
     hot = hot_vehicles(sales, dimension)
-    return with_version(with_station_number(sales, number_timelines(stations)), numbered, ["version_id"], hot)
+    # The sales of hot vehicles are matched apart from the others, and both need the timelines.
+    timelines = materialize(number_timelines(stations), "number_timelines")
+    return with_version(with_station_number(sales, timelines), numbered, ["version_id"], hot)
 
 
 def _correction_of(facts: SnapshotTable) -> BatchId:

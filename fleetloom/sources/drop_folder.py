@@ -7,6 +7,7 @@ rename the file when it is complete. Files of zero bytes aren't listed either.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -28,6 +29,13 @@ from fleetloom.storage.workspace import materialize
 # The records are the same either way.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# Settings for reading a folder of very many small files. By default Spark starts a task for every 32 of them, and
+# lists up to 32 subfolders one after the other, which is all the days of every month.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "16",
+}
+
 _PLACE_COLUMNS = ("line_number", "is_header")
 _LINE_COLUMNS = ("file_path", "arrived_at", *DATE_PARTS, "header", "raw_line", "column_names", "fields")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -70,7 +78,9 @@ class DropFolder:
 
         def dated(files: DataFrame) -> DataFrame:
             if arrivals is not None:
-                files = files.drop("arrived_at").join(arrivals.select("file_path", "arrived_at"), "file_path", "left")
+                # Dealt out by path, large files are parsed by many tasks; the scan hands them to the first few.
+                times = arrivals.select("file_path", "arrived_at").hint("shuffle_hash")
+                files = files.drop("arrived_at").join(times, "file_path", "left")
             return files.withColumns(path_date_parts("file_path"))
 
         is_large = (F.col("_metadata.file_size") > self._whole_file_bytes) | is_compressed(F.col("_metadata.file_name"))
@@ -138,12 +148,13 @@ def restore_files(files: DataFrame, path: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
+        create_dir = lru_cache(maxsize=4096)(file_system.create_dir)
         for batch in batches:
             for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if any(not part or part.startswith(("_", ".")) for part in name.split("/")):
                     raise ValueError(f"{name!r} is hidden or lies outside the drop folder")
                 target = f"{base}/{name}"
-                file_system.create_dir(target.rpartition("/")[0])
+                create_dir(target.rpartition("/")[0])
                 with file_system.open_output_stream(target, compression=None) as stream:
                     stream.write(text.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})

@@ -17,9 +17,10 @@ from fleetloom.functions.dates import DATE_PARTS, moment, naive_utc
 from fleetloom.functions.delimited import Dialect
 from fleetloom.operators.skew import join_salted
 from fleetloom.results import DONE, SKIPPED, JobResult
+from fleetloom.session import overridden
 from fleetloom.sources.bookmark import Bookmark
 from fleetloom.sources.drop_files import field, header_names
-from fleetloom.sources.drop_folder import DropFolder
+from fleetloom.sources.drop_folder import MANY_SMALL_FILES, DropFolder
 from fleetloom.stations.schema import DETAILS, ERP_NUMBER, PAIR, VENDOR_ID, landing_folder
 from fleetloom.storage.partitioned import PartitionedFolder
 from fleetloom.storage.workspace import materialize
@@ -98,9 +99,10 @@ def backfill(
     """
     landing = landing_folder(spark, target)
     landing.recover()
-    lines = _lines_with_ids(DropFolder(spark, source, dialect=dialect), arrivals)
     key = [*PAIR, *DATE_PARTS]
-    corrections = _choose(lines, key, ["arrived_at"], run_time, dialect)
+    with overridden(spark, MANY_SMALL_FILES):
+        lines = _lines_with_ids(DropFolder(spark, source, dialect=dialect), arrivals)
+        corrections = _choose(lines, key, ["arrived_at"], run_time, dialect)
     if not corrections.records:
         return JobResult(SKIPPED, rows_read=0)
 

@@ -45,10 +45,15 @@ def number_lookup(landing: DataFrame) -> DataFrame:
 def number_timelines(landing: DataFrame) -> DataFrame:
     """Per tidied vendor id, the ``numbers`` that :func:`number_lookup` has given it over time, each with its first day.
 
-    An id has at most one entry per calendar day, however many rows and numbers it has.
+    An id has at most one entry per calendar day, however many rows and numbers it has. Most ids only ever have one
+    number, and of those only the first day is looked at.
     """
-    listings = _dated(landing).select(*_tidy_pair(), "feed_date").distinct().dropna()
-    counted = listings.withColumn("listings", F.row_number().over(Window.partitionBy(*PAIR).orderBy("feed_date")))
+    listings = _dated(landing).select(*_tidy_pair(), "feed_date")
+    pairs = listings.groupBy(*PAIR).agg(F.sort_array(F.collect_set("feed_date")).alias("days"))
+    pairs = materialize(pairs, "listed_days").dropna()
+    pairs = join_null_safe(pairs, pairs.groupBy(VENDOR_ID).agg(F.count("*").alias("numbers")), [VENDOR_ID])
+    deciding = F.when(F.col("numbers") == 1, F.slice("days", 1, 1)).otherwise(F.col("days"))
+    counted = pairs.select(*PAIR, F.posexplode(deciding).alias("listings", "feed_date"))
     best = F.max(F.struct("listings", ERP_NUMBER))[ERP_NUMBER]
     days = counted.groupBy(VENDOR_ID, "feed_date").agg(best.alias("number"))
     before = F.lag("number").over(Window.partitionBy(VENDOR_ID).orderBy("feed_date"))

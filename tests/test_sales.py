@@ -44,3 +44,21 @@ def test_turnover_stopped_after_noting_a_batchs_sales_counts_them_once(spark, od
         maintain_turnover(*arguments)
     maintain_turnover(*arguments)
     assert_matches_sql(totals.read(), STREAM_STATION_TURNOVER, odd_data)
+
+
+def test_loading_and_restating_read_the_station_listings_once_each_despite_hot_vehicles(unusual_session, odd_data):
+    spark = unusual_session
+    sales, stations, dimension = (table.read(spark, odd_data) for table in (SALES, LANDING, DIMENSION))
+    keys, facts, journal = (new_table(spark, label) for label in ("keys", "facts", "journal"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = stations.mapInArrow(counting, stations.schema)
+    load_facts(sales, counted, dimension, keys, facts)
+    assert rows_read.value == stations.count() > 0
+    restate_facts(counted, dimension, keys, facts, journal)
+    assert rows_read.value == 2 * stations.count()
