@@ -25,18 +25,21 @@ def as_of_join(
     columns: Sequence[str],
     bounds: tuple[str, str] = ("valid_from", "valid_to"),
     hot: Sequence | None = None,
+    hot_intervals: Sequence | None = None,
 ) -> DataFrame:
     """Add to each event the number of ``matches`` among its key's intervals, and the ``columns`` of the best one.
 
     An interval includes its start but not its end. The best is the one that started last, then the one that is greatest
     in ``columns``, nulls lowest. A null key, time or bound matches nothing, and every event stays. ``event_id`` is an
     integer column by which simultaneous events can be spread over tasks; for ``hot``, see :func:`scan_in_order`.
+    ``hot_intervals`` names the keys that are hot by their intervals alone; by default all hot keys are taken to be.
     """
     start, end = map(F.col, bounds)
     usable = intervals.where(F.col(key).isNotNull() & (start < end))
     hot = hot_keys(events.select(key).union(usable.select(key)), key) if hot is None else hot
     interval = F.struct(start.alias("_start"), *columns, end.alias("_end"))
-    timeline = _timeline(usable.select(key, interval.alias("_interval")), key, hot)
+    hot_intervals = hot if hot_intervals is None else hot_intervals
+    timeline = _timeline(usable.select(key, interval.alias("_interval")), key, hot_intervals, swept_apart=bool(hot))
 
     probes = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True), "_position": F.col(event_id)})
     mixed = probes.unionByName(timeline.withColumn("_is_event", F.lit(False)), allowMissingColumns=True)
@@ -46,7 +49,7 @@ def as_of_join(
     return swept.select(*events.columns, F.coalesce("_found._open", F.lit(0)).alias("matches"), *best)
 
 
-def _timeline(intervals: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def _timeline(intervals: DataFrame, key: str, hot: Sequence, swept_apart: bool) -> DataFrame:
     """One row per edge, with the ``_state`` after it: how many intervals are open, and the best of them."""
     edges = intervals.selectExpr("*", "stack(2, _interval._start, 1, _interval._end, -1) AS (_time, _change)")
     scans = {
@@ -61,7 +64,7 @@ def _timeline(intervals: DataFrame, key: str, hot: Sequence) -> DataFrame:
     place = [key, "_time", "_position", "_open"]
     evident = edges.where(~outlasted).select(*place, F.when(F.col("_open") > 0, F.col("_newest")).alias("_best"))
     searched = _best_covering(edges.where(outlasted).select(*place), edges, key)
-    if hot:
+    if swept_apart:
         # Hot keys are swept apart from the others, which would repeat the search.
         searched = materialize(searched, "searched_edges")
     return evident.union(searched).select(key, "_time", "_position", F.struct("_open", "_best").alias("_state"))

@@ -99,7 +99,8 @@ def scan_in_order(
         return _scan(rows, [key], order, *steps)
 
     listed = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(listed)
+    # Never null, and in a form that scans can use to skip the files and pages that hold only the other side's rows.
+    is_hot = (F.col(key).isNull() | listed) if None in hot else (F.col(key).isNotNull() & listed)
     sliced = _pin_slices(rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order))
     for scans in steps:
         sliced = _scan_slices(sliced, key, order, scans)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.text import quote_name
@@ -22,18 +22,28 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("_rows")).take(shuffle_partitions(spark))]
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The :func:`hot_keys` over one or more columns, in the form that :func:`join_salted` takes."""
+    return hot_keys(rows.select(_digest(keys).alias("digest")), "digest")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: list[int] | None = None
+) -> DataFrame:
     """:func:`join_null_safe` against a ``lookup`` of one row per key, with the hot keys of ``rows`` spread over tasks.
 
     Use it where rows may be copies of each other: adaptive execution spots skew by compressed size, and overlooks them.
     A row's salt is the number of the task that reads it, so a repeated task sends it to the same place again. The keys
-    must have the same types on both sides.
+    must have the same types on both sides. They are counted here unless ``hot`` gives their :func:`hot_digests`.
     """
-    digest = F.xxhash64(*map(quote_name, keys))
-    hot = hot_keys(rows.select(digest.alias("digest")), "digest")
+    hot = hot_digests(rows, keys) if hot is None else hot
     if not hot:
         return join_null_safe(rows, lookup, keys, how)
-    salts = F.when(digest.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(_digest(keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _digest(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quote_name, keys))

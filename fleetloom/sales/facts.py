@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from fleetloom.dimension.schema import KEY_MAP_SCHEMA, VEHICLES
 from fleetloom.functions.text import tidy_code
 from fleetloom.operators.intervals import as_of_join
 from fleetloom.operators.joins import join_null_safe
-from fleetloom.operators.skew import hot_keys, join_salted
+from fleetloom.operators.skew import hot_digests, hot_keys, join_salted
 from fleetloom.results import DONE, SKIPPED, JobResult
 from fleetloom.stations.mapping import number_timelines
 from fleetloom.stations.schema import ERP_NUMBER, VENDOR_ID
@@ -27,16 +28,24 @@ REFERENCES = (ERP_NUMBER, "version_id")
 FACT_COLUMNS = ("sale_id", "sold_at", VENDOR_ID, ERP_NUMBER, VEHICLES.key, "version_id", *MEASURES)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The stations and vehicles with too many sales for one task. They only affect speed, never the result."""
+
+    station_digests: list[int]
+    vehicles: list
+
+
 def tidy_sales(sales: DataFrame) -> DataFrame:
     """Each sale once, with its tidied station id and its ``vehicle_key``. Rows with one ``sale_id`` are copies."""
     keys = tidy_code(VENDOR_ID).alias(VENDOR_ID), vehicle_key().alias(VEHICLES.key)
     return sales.select("sale_id", "sold_at", *keys, *MEASURES).distinct()
 
 
-def with_station_number(sales: DataFrame, timelines: DataFrame) -> DataFrame:
+def with_station_number(sales: DataFrame, timelines: DataFrame, hot: list[int] | None = None) -> DataFrame:
     """Add the accounting number that each sale's station had on its day, given the stations' ``number_timelines``."""
     so_far = F.filter("numbers", lambda entry: entry.since <= F.col("sold_at").cast("date"))
-    joined = join_salted(sales, timelines, [VENDOR_ID], "left")
+    joined = join_salted(sales, timelines, [VENDOR_ID], "left", hot)
     return joined.withColumn(ERP_NUMBER, F.try_element_at(so_far, F.lit(-1))["number"]).drop("numbers")
 
 
@@ -45,34 +54,46 @@ def hot_vehicles(sales: DataFrame, dimension: DataFrame) -> list:
     return hot_keys(sales.select(VEHICLES.key).union(dimension.select(VEHICLES.key)), VEHICLES.key)
 
 
-def with_version(sales: DataFrame, dimension: DataFrame, columns: Sequence[str], hot: Sequence) -> DataFrame:
+def with_version(
+    sales: DataFrame, dimension: DataFrame, columns: Sequence[str], hot: Sequence, hot_histories: Sequence | None = None
+) -> DataFrame:
     """Add the number of ``matches`` among the vehicle's versions at the time of sale, and ``columns`` of the last."""
-    return as_of_join(sales, dimension, VEHICLES.key, "sold_at", "sale_id", [VEHICLES.modified, *columns], hot=hot)
+    added = [VEHICLES.modified, *columns]
+    return as_of_join(sales, dimension, VEHICLES.key, "sold_at", "sale_id", added, hot=hot, hot_intervals=hot_histories)
 
 
 def load_facts(
     sales: DataFrame, stations: DataFrame, dimension: DataFrame, key_map: SnapshotTable, facts: Target
-) -> None:
+) -> HotKeys:
     """Replace the fact table with each sale, its station's number and its vehicle's ``version_id`` as of its time.
 
     ``stations`` is the station landing table. ``key_map`` is first extended by the versions that it lacks. A sale
-    without a time or a match stays, with nulls.
+    without a time or a match stays, with nulls. Returns the hot keys, which :func:`restate_facts` can use again.
     """
     with materialized(tidy_sales(sales), "sales") as tidy:
-        facts.replace(_with_references(tidy, stations, dimension, key_map).select(*FACT_COLUMNS))
+        hot = _count_hot_keys(tidy, dimension)
+        facts.replace(_with_references(tidy, stations, dimension, key_map, hot).select(*FACT_COLUMNS))
+    return hot
 
 
 def restate_facts(
-    stations: DataFrame, dimension: DataFrame, key_map: SnapshotTable, facts: SnapshotTable, journal: SnapshotTable
+    stations: DataFrame,
+    dimension: DataFrame,
+    key_map: SnapshotTable,
+    facts: SnapshotTable,
+    journal: SnapshotTable,
+    hot: HotKeys | None = None,
 ) -> JobResult:
     """Give every stored sale the number and version that it has by the present tables, and journal those that move.
 
     Corrections are journalled first and applied from the journal, so a run that stopped in between is completed by the
-    next. Only the fact files with a corrected sale are rewritten.
+    next. Only the fact files with a corrected sale are rewritten. A stored sale never changes its station id or vehicle
+    key, so the ``hot`` keys that :func:`load_facts` returned still hold; without them the facts are counted again.
     """
     _apply_journal(facts, journal)
     old = {name: f"old_{name}" for name in REFERENCES}
-    compared = _with_references(facts.read().withColumnsRenamed(old), stations, dimension, key_map)
+    stored = facts.read().withColumnsRenamed(old)
+    compared = _with_references(stored, stations, dimension, key_map, hot or _count_hot_keys(stored, dimension))
     moved = compared.where(" OR ".join(f"{before} IS DISTINCT FROM {name}" for name, before in old.items()))
     values = (column for name, before in old.items() for column in (before, f"{name} AS new_{name}"))
     entries = moved.selectExpr("sale_id", "sold_at", "amount_cents", *values)
@@ -85,14 +106,23 @@ def restate_facts(
     return JobResult(DONE)
 
 
-def _with_references(sales: DataFrame, stations: DataFrame, dimension: DataFrame, key_map: SnapshotTable) -> DataFrame:
+def _count_hot_keys(sales: DataFrame, dimension: DataFrame) -> HotKeys:
+    return HotKeys(hot_digests(sales, [VENDOR_ID]), hot_vehicles(sales, dimension))
+
+
+def _with_references(
+    sales: DataFrame, stations: DataFrame, dimension: DataFrame, key_map: SnapshotTable, hot: HotKeys
+) -> DataFrame:
     extend_key_map(dimension, key_map)
     versions = dimension.select(*VEHICLES.version, "valid_from", "valid_to")
     numbered = join_null_safe(versions, key_map.read_or_empty(KEY_MAP_SCHEMA), VEHICLES.version)
-    hot = hot_vehicles(sales, dimension)
+    # A vehicle with many sales seldom has many versions, and only a long history needs to be put in order in slices.
+    hot_histories = hot_keys(dimension, VEHICLES.key)
+    vehicles = list(dict.fromkeys([*hot.vehicles, *hot_histories]))
     # The sales of hot vehicles are matched apart from the others, and both need the timelines.
     timelines = materialize(number_timelines(stations), "number_timelines")
-    return with_version(with_station_number(sales, timelines), numbered, ["version_id"], hot)
+    placed = with_station_number(sales, timelines, hot.station_digests)
+    return with_version(placed, numbered, ["version_id"], vehicles, hot_histories)
 
 
 def _correction_of(facts: SnapshotTable) -> BatchId:

@@ -10,7 +10,7 @@ from fleetloom.dimension.dataset import DIMENSION
 from fleetloom.dimension.queries import vehicle_dimension_merge
 from fleetloom.sales import reports
 from fleetloom.sales.dataset import SALES
-from fleetloom.sales.facts import load_facts, restate_facts
+from fleetloom.sales.facts import HotKeys, load_facts, restate_facts
 from fleetloom.sales.schema import JOURNAL_SCHEMA
 from fleetloom.stations import dataset as stations
 from fleetloom.stations.queries import station_landing_backfill
@@ -20,16 +20,16 @@ from fleetloom.vehicles import dataset as vehicles
 
 def fuel_sales_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table: each sale with its station's accounting number and its vehicle's version, as of its time."""
-    _, facts = _loaded(spark, data_dir)
+    _, facts, _ = _loaded(spark, data_dir)
     return facts.read()
 
 
 def fuel_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the facts after the late station files and the staged vehicles are loaded; returns the journal."""
-    key_map, facts = _loaded(spark, data_dir)
+    key_map, facts, hot = _loaded(spark, data_dir)
     landing, dimension = station_landing_backfill(spark, data_dir), vehicle_dimension_merge(spark, data_dir)
     journal = new_table(spark, "sales_journal")
-    restate_facts(landing, dimension, key_map, facts, journal)
+    restate_facts(landing, dimension, key_map, facts, journal, hot)
     return journal.read_or_empty(JOURNAL_SCHEMA).drop("facts_version")
 
 
@@ -44,7 +44,7 @@ def vehicle_energy_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.energy_use(SALES.read(spark, data_dir), vehicles.LANDING.read(spark, data_dir))
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> tuple[SnapshotTable, SnapshotTable]:
+def _loaded(spark: SparkSession, data_dir: str) -> tuple[SnapshotTable, SnapshotTable, HotKeys]:
     key_map, facts = new_table(spark, "version_ids"), new_table(spark, "sales_facts")
-    load_facts(*(table.read(spark, data_dir) for table in (SALES, stations.LANDING, DIMENSION)), key_map, facts)
-    return key_map, facts
+    hot = load_facts(*(table.read(spark, data_dir) for table in (SALES, stations.LANDING, DIMENSION)), key_map, facts)
+    return key_map, facts, hot

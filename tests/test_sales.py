@@ -1,17 +1,21 @@
 """The sales jobs that change two tables, stopped between the two."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetloom.dimension.dataset import DIMENSION
+from fleetloom.operators.skew import HOT_KEY_SETTING
 from fleetloom.sales.dataset import SALES
 from fleetloom.sales.facts import load_facts, restate_facts
+from fleetloom.session import overridden
 from fleetloom.stations.dataset import LANDING
 from fleetloom.storage.snapshot import SnapshotTable, new_table
 from fleetloom.streaming.runner import Progress, replay
 from fleetloom.streaming.sales import maintain_turnover
 from fleetloom.streaming.sql import STREAM_STATION_TURNOVER
-from tests.support import Stop, assert_matches_sql, bag, stop
+from tests.support import Stop, assert_matches_sql, bag, stop, table
 
 
 def test_a_restatement_stopped_after_the_journal_is_completed_without_doubling_it(spark, odd_data, monkeypatch):
@@ -62,3 +66,41 @@ def test_loading_and_restating_read_the_station_listings_once_each_despite_hot_v
     assert rows_read.value == stations.count() > 0
     restate_facts(counted, dimension, keys, facts, journal)
     assert rows_read.value == 2 * stations.count()
+
+
+def count_reads(stored, monkeypatch):
+    """A running count of the rows that jobs read from a stored table from now on."""
+    rows_read, read = stored.spark.sparkContext.accumulator(0), stored.read
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(stored, "read", lambda: read().mapInArrow(counting, read().schema))
+    return rows_read
+
+
+def test_restating_after_a_load_neither_counts_the_sales_again_nor_slices_short_histories(unusual_session, monkeypatch):
+    spark, (march, may, june, end) = unusual_session, (datetime(2026, month, 1) for month in (3, 5, 6, 12))
+    # Made-up sales: six of a pool vehicle, one of them twice and one without a time, and six without any key.
+    pool = {"vendor_station_id": "S1", "companyid": "7", "code": "POOL"}
+    sales = [pool | {"sale_id": n, "sold_at": june if n else None} for n in (*range(6), 5)]
+    sales += [{"sale_id": n, "sold_at": june} for n in range(6, 12)]
+    first = {"vehicle_key": "7-POOL", "valid_from": march, "valid_to": end}
+    second = first | {"last_modified_date": may, "valid_from": may}
+    listing = table(spark, LANDING.schema, [("S1", "042", None, None, june, "2026", "05", "01")])
+    before, after = (table(spark, DIMENSION.schema, rows) for rows in ([first], [first, second]))
+    keys, facts, journal = (new_table(spark, label) for label in ("keys", "facts", "journal"))
+
+    with overridden(spark, {HOT_KEY_SETTING: "5"}):
+        hot = load_facts(table(spark, SALES.schema, sales), listing.limit(0), before, keys, facts)
+        facts_read, keys_read = count_reads(facts, monkeypatch), count_reads(keys, monkeypatch)
+        restate_facts(listing, after, keys, facts, journal, hot)
+
+    assert set(hot.vehicles) == {"7-POOL", None} and len(hot.station_digests) == 2
+    moves = journal.read().drop("sold_at", "amount_cents", "facts_version")
+    assert bag(moves) == bag((n, None, "42", 1, 2) for n in range(1, 6))
+    # The facts are read for the hot vehicles and for the others; the key map twice to extend it, and once extended.
+    assert facts_read.value <= 2 * 12
+    assert keys_read.value <= 2 * 1 + 2

@@ -98,6 +98,15 @@ def test_the_rows_of_a_hot_key_are_scanned_by_many_tasks(spark, skewed):
         assert largest_share(scanned.where("before IS NOT NULL")) < 0.1
 
 
+@pytest.mark.parametrize("hot", [[0], [0, None]])
+def test_the_split_into_hot_and_other_keys_reaches_the_scan_and_loses_no_null_key(spark, tmp_path, hot):
+    spark.range(30).selectExpr("id", "nullif(id % 3, 2) AS key").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    scanned = scan_in_order(rows, "key", ["id"], {"place": running_sum(F.lit(1))}, hot=hot)
+    assert re.search(r"PushedFilters: \[[^]]*Not\(EqualTo\(key,0\)\)", executed_plan(scanned))
+    assert sorted((row.id, row.place) for row in scanned.collect()) == [(n, n // 3 + 1) for n in range(30)]
+
+
 def test_numbers_stay_right_when_all_shuffle_output_is_lost_as_with_an_executor(spark, skewed):
     numbered = number_rows(skewed, ["id"], "number")
     scanned = scan_in_order(numbered, "key", ["id"], {"place": running_sum(F.lit(1))})
