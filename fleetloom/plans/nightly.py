@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +23,7 @@ from fleetloom.stations.publish import publish, register_landing
 from fleetloom.stations.schema import PUBLISHED_SCHEMA, landing_folder
 from fleetloom.storage.files import Folder, has_scheme
 from fleetloom.storage.snapshot import SnapshotTable
+from fleetloom.storage.task_size import packed_scans
 from fleetloom.vehicles.schema import LANDING_SCHEMA, STAGING_SCHEMA
 from fleetloom.vehicles.staging import load_new_files, load_staging
 
@@ -78,7 +80,9 @@ class NightlyLoad:
             (self.station_ingest, self.station_landing_register, self.station_publish),
             (self.vehicle_stage_load, self.vehicle_dimension_merge),
         )
-        with ThreadPoolExecutor(len(feeds)) as pool:
+        # In an incremental load both feeds size the session's scans. Set here, neither undoes that for the other.
+        scans = packed_scans(self._spark) if self._incremental else nullcontext()
+        with scans, ThreadPoolExecutor(len(feeds)) as pool:
             runs = [pool.submit(inheritable_thread_target(self._spark)(self._run_in_order), jobs) for jobs in feeds]
         for run in runs:
             run.result()

@@ -23,6 +23,7 @@ from fleetloom.sources.drop_files import field, header_names
 from fleetloom.sources.drop_folder import MANY_SMALL_FILES, DropFolder
 from fleetloom.stations.schema import DETAILS, ERP_NUMBER, PAIR, VENDOR_ID, landing_folder
 from fleetloom.storage.partitioned import PartitionedFolder
+from fleetloom.storage.task_size import packed_scans
 from fleetloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -74,12 +75,13 @@ def ingest_new_files(
     for name in filter(landing.has_change, bookmark.open_claims()):
         bookmark.confirm(name)
 
-    claim = bookmark.claim(source)
-    if claim is None:
-        log.info("there are no new files in %s", source)
-        return JobResult(SKIPPED, rows_read=0)
-    drop = DropFolder(spark, source, claim, dialect)
-    result = _land(drop, landing, run_time or datetime.now(timezone.utc), claim.name)
+    with packed_scans(spark):
+        claim = bookmark.claim(source)
+        if claim is None:
+            log.info("there are no new files in %s", source)
+            return JobResult(SKIPPED, rows_read=0)
+        drop = DropFolder(spark, source, claim, dialect)
+        result = _land(drop, landing, run_time or datetime.now(timezone.utc), claim.name)
     bookmark.confirm(claim.name)
     return result
 

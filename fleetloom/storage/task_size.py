@@ -15,6 +15,9 @@ from fleetloom.storage.workspace import stored_bytes
 # A task that sorts its rows reads at most so many bytes of files, or one Parquet row group if that is larger.
 SORTED_BYTES = 16 * 1024 * 1024
 
+# What opening a file counts for in a scan of many small ones, which gives a task 256 of them at most.
+SMALL_FILE_COST = 64 * 1024
+
 _SPLIT, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -35,6 +38,17 @@ def bounded_sorts(spark: SparkSession, shuffled: Sequence[DataFrame] = ()) -> It
             yield
 
 
+@contextmanager
+def packed_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task takes many small files, and no more bytes than it can sort. Lower settings are kept.
+
+    By default Spark counts 4 MB for opening a file, so tiny files make tasks that cost more to start than to run.
+    """
+    limits = {_SPLIT: SORTED_BYTES, _OPEN_COST: SMALL_FILE_COST}
+    with overridden(spark, {name: str(limit) for name, limit in limits.items() if _bytes_of(spark, name) > limit}):
+        yield
+
+
 def _bytes_of(spark: SparkSession, setting: str) -> int:
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(setting))
 

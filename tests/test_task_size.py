@@ -1,6 +1,7 @@
 """Jobs that sort whole records meet a larger input with more tasks, however few the session would start."""
 
 import random
+from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.session import overridden
+from fleetloom.stations import schema as stations
+from fleetloom.stations.ingest import ingest_new_files
+from fleetloom.storage.task_size import packed_scans
 from fleetloom.vehicles.schema import LANDING_SCHEMA, landing_folder
 from fleetloom.vehicles.staging import load_new_files, load_staging
-from tests.support import arrow_table, data_files
+from tests.support import arrow_table, bag, data_files, write_files
 
 FILES, RECORDS = 20, 5000
 ONE_CORE = {
@@ -56,5 +60,32 @@ def test_the_latest_records_are_chosen_in_bounded_parts(spark, landed, tmp_path,
     assert sum(sizes.values()) == RECORDS and max(sizes.values()) < 0.4 * RECORDS
 
 
+def test_an_incremental_ingest_packs_tiny_files_into_few_tasks(spark, tmp_path):
+    # Made-up drop files that all repeat one pair and one record without ids, and two files without records.
+    text = "vendor_station_id;erp_station_number;station_name\nS1;7;name {0:03}\n;;unknown {0:03}\n"
+    files = {f"year=2026/month=5/day=1/{n}.csv": text.format(n) for n in range(500)}
+    source = write_files(tmp_path / "in", files | {"blank.csv": " \n", "header.csv": "vendor_station_id"})
+    target, context, tracker = str(tmp_path / "landing"), spark.sparkContext, spark.sparkContext.statusTracker()
+
+    context.setLocalProperty("spark.jobGroup.id", source)
+    try:
+        with overridden(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+            result = ingest_new_files(spark, source, target, str(tmp_path / "progress"), datetime(2026, 6, 1))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    landed = stations.landing_folder(spark, target).read().select(*stations.PAIR, "station_name")
+    assert result.rows_read == 1000
+    assert bag(landed) == bag([("S1", "7", "name 499"), (None, None, "unknown 499")])
+    stages = [stage for job in tracker.getJobIdsForGroup(source) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) == 2
+
+
+def test_packing_small_files_still_spreads_larger_ones_over_tasks(spark, landed):
+    with packed_scans(spark):
+        sizes = rows_per_task(spark.read.parquet(landed))
+    assert sum(sizes.values()) == RECORDS and max(sizes.values()) < 0.4 * RECORDS
+
+
 def rows_per_task(rows):
     return dict(rows.localCheckpoint().groupBy(F.spark_partition_id()).count().collect())
