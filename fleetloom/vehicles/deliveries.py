Shuffle whole records once in vehicle_delivery_changes

Symptom: vehicle_delivery_changes wrote and read 346 MB of shuffle for 0.06 GB of input (the large input).
Evidence: All 26 columns were shuffled twice: 199 MB by vehicle and delivery to pick the last record, then 147 MB by vehicle to compare deliveries.
Fix: One shuffle by vehicle serves both steps. Pool keys are counted and reduced beforehand, so their records never meet in one task. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 355 s, shuffle 4.02 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.22 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 2019 -> 950 s, shuffle 25.67 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 7.31 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 370 -> 247 s, shuffle 2.98 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.23 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -11,11 +11,16 @@ from fleetloom.functions.text import empty_to_null
 from fleetloom.operators.conform import empty_strings_to_null
 from fleetloom.operators.diff import changed_names
 from fleetloom.operators.latest import keep_latest
+from fleetloom.operators.skew import HOT_KEY_SETTING, hot_keys
+from fleetloom.session import overridden
 from fleetloom.vehicles.schema import SOURCE_COLUMNS, delivery_date, vehicle_key
 
 MAX_KM_PER_DAY = 1000
 BASELINE_DELIVERIES = 3
 
+# More records than five years of daily deliveries give one vehicle. It only affects speed, never the result.
+POOL_RECORDS = 2000
+
 
 def dated_records(landing: DataFrame) -> DataFrame:
     """The rows that belong to a delivery, with ``vehicle_key`` and ``delivery_date``."""
@@ -31,7 +36,7 @@ def changes(landing: DataFrame) -> DataFrame:
     )
     by_date = Window.partitionBy("vehicle_key").orderBy("delivery_date")
     sightings = (
-        keep_latest(values, ["vehicle_key", "delivery_date"], ["record_id"])
+        _latest_by_vehicle(values)
         .join(_calendar(dated), "delivery_date")
         .withColumns(
             {
@@ -149,6 +154,22 @@ def odometer_steps(landing: DataFrame, max_km_per_day: int = MAX_KM_PER_DAY) ->
     )
 
 
+def _latest_by_vehicle(records: DataFrame) -> DataFrame:
+    """The last record per key and delivery, partitioned by key alone, so that a window over it needs no new shuffle.
+
+    Pool keys are reduced beforehand, as all their records would meet in one task. No key may be null.
+    """
+    sighting = ["vehicle_key", "delivery_date"]
+    with overridden(records.sparkSession, {HOT_KEY_SETTING: str(POOL_RECORDS)}):
+        pools = hot_keys(records, "vehicle_key")
+    if pools:
+        is_pool = F.col("vehicle_key").isin(pools)
+        records = records.where(~is_pool).union(keep_latest(records.where(is_pool), sighting, ["record_id"]))
+    # A vehicle's records are nearly alike, so side by side they compress well in the shuffle.
+    by_vehicle = records.sortWithinPartitions("vehicle_key").repartition("vehicle_key")
+    return keep_latest(by_vehicle, sighting, ["record_id"])
+
+
 def _per_delivery(landing: DataFrame, column: str, name: str) -> DataFrame:
     """A column's value per vehicle and delivery, from the record that came last."""
     keyed = dated_records(landing).where("vehicle_key IS NOT NULL")

@@ -21,7 +21,7 @@ from fleetloom.vehicles import deliveries
 from fleetloom.vehicles.dataset import LANDING, STAGING
 from fleetloom.vehicles.schema import RECENCY, landing_folder
 from fleetloom.vehicles.staging import conform_records, delivered_records
-from tests.support import executed_plan, shuffled_rows
+from tests.support import executed_plan, shuffled_rows, table
 
 
 @pytest.fixture(autouse=True)
@@ -62,6 +62,24 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, odd_data):
     assert set(re.findall(r"(\w+):", read)) == {"companyid", "code", "lastodometer", *RECENCY}
 
 
+@pytest.mark.parametrize("pool_size", [3, 3000])
+def test_delivery_changes_shuffle_a_record_once_and_only_the_last_ones_of_a_pool(spark, pool_size):
+    # Made-up deliveries: steady vehicles, a pool, and a third day on which the only record has no key.
+    listed = [(str(n), day, 0) for day in (1, 2) for n in range(200)] + [(None, 3, 0), ("undated", 32, 0)]
+    listed += [("POOL", day, n * day) for day in (1, 2) for n in range(pool_size)]
+    rows = [
+        {"record_id": number, "code": code, "co2": co2, "ingest_year": 2026, "ingest_month": 5, "ingest_day": day}
+        for number, (code, day, co2) in enumerate(listed)
+    ]
+    landing = table(spark, LANDING.schema, rows + rows[-1:] * pool_size).repartition(2, "code").localCheckpoint()
+    changes = deliveries.changes(landing)
+
+    assert 400 <= shuffled_rows(changes) < 450
+    removed = [(key, 3, "removed", None) for key in (*map(str, range(200)), "POOL")]
+    found = [(key, day.day, change, columns) for key, day, change, columns in changes.collect()]
+    assert sorted(found) == sorted([("POOL", 2, "changed", "co2"), *removed])
+
+
 def test_a_bound_on_the_delivery_date_prunes_partitions(spark, odd_data, tmp_path):
     folder = landing_folder(spark, str(tmp_path))
     folder.append(LANDING.read(spark, odd_data))
